@@ -1,0 +1,159 @@
+"""Number the lines or CSV records of files, from 1, and count each file's.
+
+Files come either whole (``file_name, content``) or as the lines of separately read blocks
+(``file_name, block, text``). Both forms give the same rows. A line ends at LF or CRLF, a final line end
+starts no new line, and a byte-order mark is not part of the text.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from spendmatch.functions.csv_text import ends_inside_quotes, split_records
+from spendmatch.sources.scratch import materialize
+
+_BLOCK = ["file_name", "block"]
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def _content() -> Column:
+    content = F.col("content")
+    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+
+
+def _without_final_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by one row per line, with ``line_no``, ``line_count`` and ``line``."""
+    kept = [name for name in files.columns if name != "content"]
+    split = files.select(*kept, F.split(F.replace(_content(), F.lit("\r\n"), F.lit("\n")), "\n").alias("pieces"))
+    count = F.size("pieces").cast("long") - (F.element_at("pieces", -1) == "").cast("long")
+    return (
+        split.withColumn("line_count", count)
+        .select(*kept, "line_count", F.posexplode("pieces").alias("position", "line"))
+        .where(F.col("position") < F.col("line_count"))
+        .select(*kept, (F.col("position").cast("long") + 1).alias("line_no"), "line_count", "line")
+    )
+
+
+def records_of_files(files: DataFrame, skip_lines: int = 0) -> DataFrame:
+    """``file_name, record_no, record_count, record``. A record keeps the line breaks inside its quotes."""
+    body = _content()
+    if skip_lines:
+        body = F.get(F.split(body, "\n", skip_lines + 1), skip_lines)
+    return (
+        files.select("file_name", split_records(body).alias("records"))
+        .withColumn("record_count", F.size("records").cast("long"))
+        .select("file_name", "record_count", F.posexplode("records").alias("position", "record"))
+        .select(
+            "file_name",
+            (F.col("position").cast("long") + 1).alias("record_no"),
+            "record_count",
+            F.regexp_replace("record", r"\r?\n\z", "").alias("record"),
+        )
+    )
+
+
+def _number_block_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` and ``line_count``. Only one row per block passes through a per-file window.
+
+    The lines are written out first, because a second scan need not cut the files at the same places.
+    """
+    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()), "block-lines")
+    blocks = lines.groupBy(*_BLOCK).agg(F.max("serial").alias("last_serial"), F.count("*").alias("lines"))
+    in_file = Window.partitionBy("file_name")
+    shifts = blocks.select(
+        *_BLOCK,
+        (F.sum("lines").over(in_file.orderBy("block")) - F.col("last_serial")).alias("shift"),
+        F.sum("lines").over(in_file).alias("line_count"),
+    )
+    return lines.join(materialize(shifts, "block-shifts"), _BLOCK).select(
+        *_BLOCK, (F.col("serial") + F.col("shift")).alias("line_no"), "line_count", "text"
+    )
+
+
+def lines_of_blocks(lines: DataFrame) -> DataFrame:
+    """As ``lines_of_files``, for lines that are still in the order in which their blocks were scanned."""
+    return _number_block_lines(lines).select(
+        "file_name", "line_no", "line_count", _without_final_return(F.col("text")).alias("line")
+    )
+
+
+def _chain_quote_states(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Turn each piece's own effect on quoting into the joint effect of all pieces up to it.
+
+    ``open_if_closed`` and ``open_if_open`` say whether a quoted field is open after a piece of text,
+    given the state before it. A piece thus keeps the state, flips it, or sets it regardless. The state
+    after several is the last one that was set, flipped as often as it has been flipped since.
+    """
+    if_closed, if_open = F.col("open_if_closed"), F.col("open_if_open")
+    flipped = F.col("flipped")
+    last_set = F.last(F.when(if_closed == if_open, if_open != flipped), ignorenulls=True).over(in_order)
+    return (
+        pieces.withColumn("flipped", F.count_if(if_closed & ~if_open).over(in_order) % 2 == 1)
+        .withColumns(
+            {
+                "open_if_closed": F.coalesce(last_set, F.lit(False)) != flipped,
+                "open_if_open": F.coalesce(last_set, F.lit(True)) != flipped,
+            }
+        )
+        .drop("flipped")
+    )
+
+
+def _as_block_started(name: str) -> Column:
+    return F.when(F.col("starts_open"), F.col(f"{name}_if_open")).otherwise(F.col(f"{name}_if_closed"))
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """For each block: whether it starts inside quotes, the records ended before it, and the file's total."""
+    in_file = Window.partitionBy("file_name")
+    in_order = in_file.orderBy("block")
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.max_by("open_if_closed", "line_no").alias("open_if_closed"),
+        F.max_by("open_if_open", "line_no").alias("open_if_open"),
+        F.count_if("ends_if_closed").alias("ended_if_closed"),
+        F.count_if("ends_if_open").alias("ended_if_open"),
+    )
+    ended = _as_block_started("ended")
+    return (
+        _chain_quote_states(blocks, in_order)
+        .withColumn("starts_open", F.lag("open_if_closed", default=False).over(in_order))
+        .select(
+            *_BLOCK,
+            "starts_open",
+            (F.sum(ended).over(in_order) - ended).alias("ended_before_block"),
+            F.sum(ended).over(in_file).alias("record_count"),
+        )
+    )
+
+
+def records_of_blocks(lines: DataFrame, skip_lines: int = 0) -> DataFrame:
+    """As ``records_of_files``, for files read in blocks.
+
+    A block cannot know whether it starts inside a quoted field. So each is worked out for both cases,
+    and a pass over one summary row per block then settles which case holds.
+    """
+    text, is_last = F.col("text"), F.col("line_no") == F.col("line_count")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    own_effects = (
+        _number_block_lines(lines)
+        .where(F.col("line_no") > skip_lines)
+        .withColumn("open_if_closed", ends_inside_quotes(text))
+        .withColumn("open_if_open", ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)))
+    )
+    both_cases = _chain_quote_states(own_effects, in_block)
+    for case in ("if_closed", "if_open"):
+        both_cases = both_cases.withColumn(f"ends_{case}", ~F.col(f"open_{case}") | is_last)
+        both_cases = both_cases.withColumn(f"ended_{case}", F.count_if(f"ends_{case}").over(earlier))
+
+    joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    return (
+        both_cases.join(_block_starts(both_cases), _BLOCK)
+        .withColumn("record_no", F.col("ended_before_block") + _as_block_started("ended") + 1)
+        .groupBy("file_name", "record_no", "record_count")
+        .agg(joined_lines.alias("record"))
+        .withColumn("record", _without_final_return(F.col("record")))
+    )

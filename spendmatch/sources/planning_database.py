@@ -1,0 +1,48 @@
+"""The planning view, read over JDBC."""
+
+import re
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendmatch import schemas
+
+
+@dataclass(frozen=True)
+class PlanningDatabase:
+    """Where the view is and how to reach it.
+
+    ``properties`` go to the JDBC driver, and are the place for a user name and password. ``connections``
+    is how many the database is asked to serve at once.
+    """
+
+    url: str = field(repr=False)
+    view: str
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w+(\.\w+)*", self.view):
+            raise ValueError(f"Not a plain view name: {self.view!r}")
+
+
+def read_planning_view(spark: SparkSession, database: PlanningDatabase) -> DataFrame:
+    """Read the view in parallel, by ranges of ``placement_key``.
+
+    The first and last range are open-ended, so the bounds only balance the read and cannot lose a row.
+    Plain comparisons that are applied to the result, such as those on the month, run in the database.
+    """
+    properties = {"fetchsize": "10000"} | database.properties
+    key_range = f"(SELECT MIN(placement_key) AS lowest, MAX(placement_key) AS highest FROM {database.view}) key_range"
+    lowest, highest = spark.read.jdbc(database.url, key_range, properties=properties).first()
+    view = spark.read.jdbc(
+        database.url,
+        database.view,
+        column="placement_key",
+        lowerBound=int(lowest or 0),
+        upperBound=int(highest or 0),
+        numPartitions=database.connections,
+        properties=properties,
+    )
+    return view.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schemas.PLAN_SOURCE))

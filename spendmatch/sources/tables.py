@@ -1,0 +1,62 @@
+"""Parquet tables and CSV exports.
+
+A writer takes an output folder and a name, and replaces only ``<folder>/<name>``. Whatever else the
+folder holds is never touched.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
+
+from spendmatch.sources.folders import Location
+
+# RFC 4180 quoting. Spark would otherwise escape quotes with a backslash and trim the padding of names.
+CSV_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet table, partitioned or not, with its declared schema. A missing table is an error."""
+    Location(spark, path).require()
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces its whole target, whatever overwrite mode the session has."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+
+
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files, while splitting oversized ones."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table ``<folder>/<name>`` and return it as stored."""
+    path = f"{folder}/{name}"
+    replacing_writer(clustered(rows, partition_by), partition_by).parquet(path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def export_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the export ``<folder>/<name>``: UTF-8 part files, each with a header, nulls as empty fields."""
+    replacing_writer(clustered(rows, partition_by), partition_by).options(**CSV_DIALECT).csv(f"{folder}/{name}")
+
+
+def write_ordered_text(
+    rows: DataFrame, folder: str, name: str, *, partition_by: Sequence[str], order_by: str, text: str
+) -> None:
+    """Replace ``<folder>/<name>`` with one line of ``text`` per row.
+
+    A partition's part files, read in the order of their names, give its lines in order. A long
+    partition is written by several tasks.
+    """
+    order = [*partition_by, order_by]
+    lines = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*partition_by, text)
+    replacing_writer(lines, partition_by).text(f"{folder}/{name}")
