@@ -8,6 +8,7 @@ from spendmatch.functions.dates import business_date
 from spendmatch.schemas import DATE
 
 RAW_SUFFIX = "_raw"
+MONTHLY_EXPORT_NAME = "monthly_plan_%s_%s"
 _RAW_REPORT_NAME = r"(?s)\A(.+)_(\d{4}-\d{2}-\d{2})_raw\.csv\z"
 
 
@@ -49,3 +50,8 @@ def landed_name() -> Column:
 def landed_run_date(name: Column | str) -> Column:
     """The run date in a landed name of either format; null if it has none."""
     return parse_value(F.regexp_extract(name, r"_(\d{4}-\d{2}-\d{2})_raw\.(?:csv|xml)\z", 1), DATE)
+
+
+def monthly_export_name(month: Column, run_date: Column) -> Column:
+    """The name of a month's plan export on a run date."""
+    return F.format_string(MONTHLY_EXPORT_NAME, F.date_format(month, "yyyy-MM"), run_date.cast("string"))

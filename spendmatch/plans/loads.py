@@ -15,8 +15,10 @@ from spendmatch import schemas
 from spendmatch.functions.file_names import run_date_of
 from spendmatch.operators import parsing
 from spendmatch.operators.flattening import flatten_plan
+from spendmatch.plans.report_files import CLEAN_REPORTS
 from spendmatch.sources import stores
 from spendmatch.sources.append_table import AppendTable
+from spendmatch.sources.folders import Location
 from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.tables import read_table, write_table
 from spendmatch.sources.text_files import list_files, read_lines, read_records
@@ -98,6 +100,22 @@ def load_reports(
     return delivery.read()
 
 
+def load_staged_reports(
+    spark: SparkSession, staging: str, table: str, load: str, quarantine: str | None = None
+) -> DataFrame:
+    """Append staged reports, which have neither envelope nor header, as the named load; return the table.
+
+    Fields bind by position. Staged lines carry no numbers, so a reject is known by its report and its text.
+    """
+    delivery, folder = stores.delivery_table(spark, table), f"{staging}/{CLEAN_REPORTS}"
+    Location(spark, folder).require()
+    staged = spark.read.schema("line string, business_date date, clean_name string").text(folder, lineSep="\n")
+    lines = staged.withColumnRenamed("clean_name", "file_name").withColumn("line_no", F.lit(None).cast("long"))
+    if not delivery.has_finished(load):
+        append_parsed(delivery, parsing.parse_csv(lines, "line", schemas.REPORT_ROW), "line", load, quarantine)
+    return delivery.read()
+
+
 def load_plan_files(spark: SparkSession, staging: str, table: str, quarantine: str | None = None) -> DataFrame:
     """Append the CSV plan extracts in a folder to the plan table, and return the table.
 

@@ -10,6 +10,8 @@ from spendmatch.operators.report_review import footer_verdicts
 from spendmatch.sources.tables import read_table, write_ordered_text, write_table
 from spendmatch.sources.text_files import read_lines, read_records
 
+CLEAN_REPORTS = "clean_reports"
+
 
 def stage_reports(
     spark: SparkSession,
@@ -24,7 +26,7 @@ def stage_reports(
     """
     lines = parsing.clean_lines(read_lines(spark, landing, "*_raw.csv"), leading, trailing)
     write_ordered_text(
-        lines, staging, "clean_reports", partition_by=["business_date", "clean_name"], order_by="line_no", text="line"
+        lines, staging, CLEAN_REPORTS, partition_by=["business_date", "clean_name"], order_by="line_no", text="line"
     )
     return lines
 

@@ -64,13 +64,13 @@ SELECT file_id, report_id, end_date, stem || extension AS local_name,
 FROM ({NAMED_FILES_SQL}) WHERE status = 'REPORT_AVAILABLE'
 """
 
-_READABLE_PAGES = """
+READABLE_PAGES_SQL = """
 SELECT *, json_extract(page, '$.items[*]') AS items
 FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS page FROM catalog_pages)
 WHERE json_type(page, '$.items') = 'ARRAY'
 """
 
-_COUNTED_PAGES = f"FROM ({_READABLE_PAGES}) QUALIFY page_id = max(page_id) OVER (PARTITION BY listing_id, page_no)"
+_COUNTED_PAGES = f"FROM ({READABLE_PAGES_SQL}) QUALIFY page_id = max(page_id) OVER (PARTITION BY listing_id, page_no)"
 
 
 def _items_sql(pages: str, kind: str) -> str:
@@ -112,7 +112,7 @@ WITH stored AS (
     SELECT file_id, report_id, file_name, status, file_format, date_range.end_date AS end_date FROM report_files
 ), crawled AS (
     SELECT file_id, report_id, file_name, status, file_format, end_date
-    FROM (SELECT fetched_at, page_id, place, {_FILE_VALUES} FROM ({_items_sql(_READABLE_PAGES, "files")}))
+    FROM (SELECT fetched_at, page_id, place, {_FILE_VALUES} FROM ({_items_sql(READABLE_PAGES_SQL, "files")}))
     WHERE file_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY fetched_at DESC, page_id DESC, place DESC) = 1
 ), changed AS (FROM crawled EXCEPT FROM stored)
@@ -125,7 +125,7 @@ SELECT listing_id, saved_pages, saved_pages - coalesce(readable, 0) AS unreadabl
        coalesce(item_total, 0)::BIGINT AS item_count, last_page,
        last_page IS NOT NULL AND list_has_all(page_numbers, generate_series(1, last_page)) AS complete
 FROM (SELECT listing_id, count(*) AS saved_pages FROM catalog_pages GROUP BY ALL)
-LEFT JOIN (SELECT listing_id, count(*) AS readable FROM ({_READABLE_PAGES}) GROUP BY ALL) USING (listing_id)
+LEFT JOIN (SELECT listing_id, count(*) AS readable FROM ({READABLE_PAGES_SQL}) GROUP BY ALL) USING (listing_id)
 LEFT JOIN (
     SELECT listing_id, sum(len(items)) AS item_total, list(page_no) AS page_numbers,
            min(page_no) FILTER (len(items) = 0 OR coalesce(json_extract_string(page, '$.nextPageToken'), '') = '')

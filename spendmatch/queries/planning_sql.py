@@ -1,8 +1,10 @@
 """What the planning queries return, in DuckDB's SQL."""
 
-from spendmatch.queries.shared_sql import CURRENT_PLAN_SQL, MONTHLY_PLAN_SQL, flattened_plan_sql
+from spendmatch.queries.shared_sql import CURRENT_PLAN_SQL, MONTHLY_PLAN_SQL, PLAN_COLUMNS, inherited_terms_sql
 
-CLIENT_PLANS_SQL = flattened_plan_sql("month_start >= DATE '2018-07-01'")
+CLIENT_PLANS_SQL = f"""
+SELECT client_key, {PLAN_COLUMNS} FROM ({inherited_terms_sql("month_start >= DATE '2018-07-01'")})
+"""
 
 MONTHLY_OVERVIEW_SQL = """
 SELECT month_start, count(*) FILTER (kind = 'package') AS header_rows, count(*) FILTER (kind <> 'package') AS line_rows,

@@ -1,26 +1,28 @@
 """Building blocks of the DuckDB statements that the tests compare the named queries with."""
 
+from pyspark.sql.types import StructType
+
 from spendmatch import schemas
 
+PLAN_COLUMNS = ", ".join(schemas.PLAN.names)
+
 CURRENT_PLAN_SQL = """
 SELECT DISTINCT * FROM plan_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM plan_snapshots)
 """
 
 
-def flattened_plan_sql(condition: str) -> str:
-    """The flattened interactive rows of the planning view that meet a condition, with their ``client_key``."""
+def inherited_terms_sql(condition: str) -> str:
+    """The interactive lines of the planning view that meet a condition, with their headers' terms."""
     terms = ("cost_method", "planned_cost", "planned_impressions", "placement_rate")
-    columns = ", ".join(
-        f"CASE WHEN h.placement_key IS NULL THEN l.{name} ELSE h.{name} END AS {name}" if name in terms else f"l.{name}"
-        for name in schemas.PLAN.names[2:]
-    )
+    inherited = ", ".join(f"if(h.placement_key IS NULL, l.{name}, h.{name}) AS {name}" for name in terms)
     return f"""
     WITH selected AS MATERIALIZED (
         SELECT *, lower(rtrim(client, ' ')) AS client_key, lower(rtrim(package_type, ' ')) AS kind,
                row_number() OVER () AS row_no
         FROM plan_source WHERE client IS NOT NULL AND lower(rtrim(media, ' ')) = 'interactive' AND {condition}
     )
-    SELECT l.client_key, DATE '2020-03-21' AS snapshot_date, strftime(l.month_start, '%b-%Y') AS month_label, {columns}
+    SELECT l.* REPLACE ({inherited}),
+           DATE '2020-03-21' AS snapshot_date, strftime(l.month_start, '%b-%Y') AS month_label
     FROM selected l LEFT JOIN (FROM selected WHERE kind = 'package') h
       ON h.client_key = l.client_key AND h.placement_key = l.package_id
     WHERE l.kind <> 'package'
@@ -34,7 +36,7 @@ def flattened_plan_sql(condition: str) -> str:
 
 def _client_extract_sql(months: str) -> str:
     condition = f"lower(rtrim(client, ' ')) = 'acme' AND {months}"
-    return f"SELECT * EXCLUDE (client_key) FROM ({flattened_plan_sql(condition)})"
+    return f"SELECT {PLAN_COLUMNS} FROM ({inherited_terms_sql(condition)})"
 
 
 MONTHLY_PLAN_SQL = _client_extract_sql("month_start = DATE '2020-02-01'")
@@ -63,45 +65,53 @@ def divided_sql(amount: str, divisor: str) -> str:
     return f"(({rounded})::DECIMAL(30,0) * 0.000001)"
 
 
-def ruled_bill_sql(delivery: str, plan: str, child_scope: str, snapshot: str | None = None) -> str:
-    """The bill for a delivery query and a plan query, with the ``pricing_rule`` of each row.
+def matched_sql(delivery: str, plan: str, child_scope: str, snapshot: str | None = None) -> str:
+    """A delivery query's daily groups beside their rows of a plan query.
 
     ``snapshot`` is an expression for the one snapshot that a day may match.
     """
     delivery_side = ", ".join(f"d.{name} AS delivery_{name}" for name in schemas.REPORT_ROW.names[1:])
     plan_side = ", ".join(f"p.{name} AS plan_{name}" for name in schemas.PLAN.names[2:])
     return f"""
-    SELECT d.delivery_date, d.month_label AS delivery_month, {delivery_side}, p.month_label AS plan_month, {plan_side},
-           p.child_num,
-           CASE WHEN p.planned_cost = 0 THEN 'zero_plan'
-                WHEN lower(rtrim(d.placement_cost_structure, ' ')) = 'cpa' THEN 'cpa'
-                WHEN lower(rtrim(d.placement_cost_structure, ' ')) = 'cpm' THEN 'cpm'
-                WHEN lower(rtrim(p.cost_method, ' ')) = 'flat'
-                 AND lower(rtrim(p.package_type, ' ')) IN ('child', 'standalone')
-                THEN 'flat_' || lower(rtrim(p.package_type, ' '))
-                ELSE 'no_rule' END AS pricing_rule,
-           (CASE WHEN pricing_rule IN ('zero_plan', 'cpa') THEN 0
-                 WHEN pricing_rule = 'cpm' THEN {divided_sql("d.impressions * p.placement_rate", "1000")}
-                 WHEN pricing_rule = 'flat_child'
-                 THEN {divided_sql("p.planned_cost", "day(last_day(d.delivery_date)) * p.child_num")}
-                 WHEN pricing_rule = 'flat_standalone'
-                 THEN {divided_sql("p.planned_cost", "day(last_day(d.delivery_date))")}
-            END)::DECIMAL(18,6) AS delivered_cost
+    SELECT d.delivery_date, d.month_label AS delivery_month, {delivery_side},
+           p.month_label AS plan_month, {plan_side}, p.child_num
     FROM (SELECT *, {snapshot or "NULL"} AS in_force FROM ({daily_delivery_sql(delivery)})) d
     LEFT JOIN (
         SELECT *, CASE WHEN package_id IS NOT NULL THEN count(*) OVER (PARTITION BY {child_scope}) END AS child_num
         FROM ({plan})
     ) p ON p.adserver_placement_id = d.placement_id AND p.month_label = d.month_label
         {"AND p.snapshot_date = d.in_force" if snapshot else ""}
-    WHERE d.campaign NOT ILIKE '%DART Search%'
+    """
+
+
+def ruled_bill_sql(matched: str) -> str:
+    """The bill for matched rows, with the ``pricing_rule`` of each."""
+    return f"""
+    SELECT *,
+           CASE WHEN plan_planned_cost = 0 THEN 'zero_plan'
+                WHEN lower(rtrim(delivery_placement_cost_structure, ' ')) = 'cpa' THEN 'cpa'
+                WHEN lower(rtrim(delivery_placement_cost_structure, ' ')) = 'cpm' THEN 'cpm'
+                WHEN lower(rtrim(plan_cost_method, ' ')) = 'flat'
+                 AND lower(rtrim(plan_package_type, ' ')) IN ('child', 'standalone')
+                THEN 'flat_' || lower(rtrim(plan_package_type, ' '))
+                ELSE 'no_rule' END AS pricing_rule,
+           (CASE WHEN pricing_rule IN ('zero_plan', 'cpa') THEN 0
+                 WHEN pricing_rule = 'cpm' THEN {divided_sql("delivery_impressions * plan_placement_rate", "1000")}
+                 WHEN pricing_rule = 'flat_child'
+                 THEN {divided_sql("plan_planned_cost", "day(last_day(delivery_date)) * child_num")}
+                 WHEN pricing_rule = 'flat_standalone'
+                 THEN {divided_sql("plan_planned_cost", "day(last_day(delivery_date))")}
+            END)::DECIMAL(18,6) AS delivered_cost
+    FROM ({matched}) WHERE delivery_campaign NOT ILIKE '%DART Search%'
     """
 
 
 def bill_sql(delivery: str, plan: str, child_scope: str, snapshot: str | None = None) -> str:
-    return f"SELECT * EXCLUDE (pricing_rule) FROM ({ruled_bill_sql(delivery, plan, child_scope, snapshot)})"
+    matched = matched_sql(delivery, plan, child_scope, snapshot)
+    return f"SELECT * EXCLUDE (pricing_rule) FROM ({ruled_bill_sql(matched)})"
 
 
-RULED_CURRENT_BILL_SQL = ruled_bill_sql("FROM delivery", CURRENT_PLAN_SQL, "package_id, month_label")
+RULED_CURRENT_BILL_SQL = ruled_bill_sql(matched_sql("FROM delivery", CURRENT_PLAN_SQL, "package_id, month_label"))
 CURRENT_BILL_SQL = bill_sql("FROM delivery", CURRENT_PLAN_SQL, "package_id, month_label")
 
 DAILY_IMPRESSIONS_SQL = """
@@ -127,14 +137,16 @@ SELECT buy_type, buy_id, month_label, max(planned_impressions) AS goal, max(plac
 FROM ({BUY_ROWS_SQL}) WHERE method = 'cpm' AND planned_impressions > 0 GROUP BY buy_type, buy_id, month_label
 """
 
-RAW_REPORTS_SQL = r"""
-SELECT file_name, content, regexp_extract(file_name, '^(.+)_\d{4}-\d{2}-\d{2}_raw\.csv$', 1) AS report,
-       try_cast(regexp_extract(file_name, '^.+_(\d{4}-\d{2}-\d{2})_raw\.csv$', 1) AS DATE) - 1 AS business_date,
-       CASE WHEN content = '' THEN []
-            ELSE regexp_split_to_array(regexp_replace(content, '\r?\n$', ''), '\r?\n') END AS lines
-FROM raw_reports WHERE business_date IS NOT NULL
+SPLIT_FILES_SQL = r"""
+SELECT *, CASE WHEN content = '' THEN []
+               ELSE regexp_split_to_array(regexp_replace(content, '\r?\n$', ''), '\r?\n') END AS lines,
+       regexp_extract(file_name, '^(.+)_\d{4}-\d{2}-\d{2}_raw\.csv$', 1) AS report,
+       try_cast(regexp_extract(file_name, '^.+_(\d{4}-\d{2}-\d{2})_raw\.csv$', 1) AS DATE) - 1 AS business_date
+FROM raw_reports
 """
 
+RAW_REPORTS_SQL = f"SELECT * FROM ({SPLIT_FILES_SQL}) WHERE business_date IS NOT NULL"
+
 DATA_LINES_SQL = f"""
 SELECT file_name, report, business_date, unnest(range(13, len(lines))) AS line_no,
        unnest(lines[13:len(lines) - 1]) AS line
@@ -159,7 +171,7 @@ def value_sql(text: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {kind}) END"
 
 
-def parsed_sql(rows: str, text: str, schema: schemas.StructType) -> str:
+def parsed_sql(rows: str, text: str, schema: StructType) -> str:
     """A query's rows with the typed columns of their CSV ``text``, and the ``reason`` for rejecting it."""
     kinds = {f"f[{place}]": (column.name, column.dataType.simpleString()) for place, column in enumerate(schema, 1)}
     values = ", ".join(f"{value_sql(field, kind)} AS {name}" for field, (name, kind) in kinds.items())
@@ -178,15 +190,16 @@ PARSED_LINES_SQL = parsed_sql(DATA_LINES_SQL, "line", schemas.REPORT_ROW)
 
 LOADED_DELIVERY_SQL = f"SELECT {', '.join(schemas.DELIVERY.names)} FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL"
 
-SETTLED_RUNS_SQL = """
+POLL_OUTCOMES_SQL = """
+SELECT *, CASE WHEN status = 'REPORT_AVAILABLE' THEN 'ready' WHEN status IS DISTINCT FROM 'PROCESSING' THEN 'failed'
+               WHEN elapsed_seconds > 3600 THEN 'overdue' ELSE 'pending' END AS outcome
+FROM file_polls
+"""
+
+SETTLED_RUNS_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY polled_at) AS polls,
        min(polled_at) OVER (PARTITION BY file_id) AS first_polled_at
-FROM (
-    SELECT DISTINCT *, CASE WHEN status = 'REPORT_AVAILABLE' THEN 'ready'
-                            WHEN status IS DISTINCT FROM 'PROCESSING' THEN 'failed'
-                            WHEN elapsed_seconds > 3600 THEN 'overdue' ELSE 'pending' END AS outcome
-    FROM file_polls
-)
+FROM (SELECT DISTINCT * FROM ({POLL_OUTCOMES_SQL}))
 QUALIFY polled_at = coalesce(
     min(CASE WHEN outcome <> 'pending' THEN polled_at END) OVER (PARTITION BY file_id),
     max(polled_at) OVER (PARTITION BY file_id))
