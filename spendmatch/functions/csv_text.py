@@ -18,7 +18,7 @@ _FIELD_IN_FILE = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
 
 _VALUE_PATTERNS = {
     DateType: r"\A(?!0000)\d{4}-\d{2}-\d{2}\z",
-    LongType: r"\A([+-]?\d+)(?:\.0)?\z",
+    LongType: r"\A[+-]?\d+(?:\.0)?\z",
     DecimalType: r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z",
 }
 
@@ -68,5 +68,5 @@ def parse_value(text: Column, kind: DataType) -> Column:
     """
     if isinstance(kind, StringType):
         return F.when(text != "", text)
-    pattern = _VALUE_PATTERNS[type(kind)]
-    return F.regexp_extract(text, pattern, 1 if isinstance(kind, LongType) else 0).try_cast(kind)
+    digits = F.substring_index(text, ".", 1) if isinstance(kind, LongType) else text
+    return F.when(text.rlike(_VALUE_PATTERNS[type(kind)]), digits.try_cast(kind))

@@ -9,25 +9,31 @@ from spendmatch.schemas import DATE
 
 RAW_SUFFIX = "_raw"
 MONTHLY_EXPORT_NAME = "monthly_plan_%s_%s"
-_RAW_REPORT_NAME = r"(?s)\A(.+)_(\d{4}-\d{2}-\d{2})_raw\.csv\z"
+_DATED_ENDING = "_yyyy-MM-dd_raw.csv"
 
 
-def report_of(file_name: Column | str) -> Column:
+def report_of(file_name: str) -> Column:
     """The report in a name like ``<report>_<run date>_raw.csv``."""
-    return F.regexp_extract(file_name, _RAW_REPORT_NAME, 1)
+    return F.left(file_name, F.length(file_name) - len(_DATED_ENDING))
 
 
-def run_date_of(file_name: Column | str) -> Column:
+def landed_run_date(file_name: str) -> Column:
+    """The date that stands where a landed name, of either format, has its run date; null if none does."""
+    return parse_value(F.substring(file_name, 1 - len(_DATED_ENDING), len("yyyy-MM-dd")), DATE)
+
+
+def run_date_of(file_name: str) -> Column:
     """The run date in a raw report's name; null for any other name, or for a date that does not exist."""
-    return parse_value(F.regexp_extract(file_name, _RAW_REPORT_NAME, 2), DATE)
+    has_form = F.col(file_name).endswith("_raw.csv") & (F.substring(file_name, -len(_DATED_ENDING), 1) == "_")
+    return F.when(has_form & (F.length(file_name) > len(_DATED_ENDING)), landed_run_date(file_name))
 
 
-def business_date_of(file_name: Column | str) -> Column:
+def business_date_of(file_name: str) -> Column:
     """The last day that the raw report of this name covers."""
     return business_date(run_date_of(file_name))
 
 
-def clean_name_of(file_name: Column | str) -> Column:
+def clean_name_of(file_name: str) -> Column:
     """The name of a raw report once it is trimmed: ``<report>_<business date>.csv``."""
     return F.concat(report_of(file_name), F.lit("_"), business_date_of(file_name).cast("string"), F.lit(".csv"))
 
@@ -47,11 +53,6 @@ def landed_name() -> Column:
     return local_name(F.date_add("date_range.end_date", 1), RAW_SUFFIX)
 
 
-def landed_run_date(name: Column | str) -> Column:
-    """The run date in a landed name of either format; null if it has none."""
-    return parse_value(F.regexp_extract(name, r"_(\d{4}-\d{2}-\d{2})_raw\.(?:csv|xml)\z", 1), DATE)
-
-
 def monthly_export_name(month: Column, run_date: Column) -> Column:
     """The name of a month's plan export on a run date."""
     return F.format_string(MONTHLY_EXPORT_NAME, F.date_format(month, "yyyy-MM"), run_date.cast("string"))

@@ -17,7 +17,8 @@ from spendmatch.functions.text import fold, reads_as, words
 from spendmatch.models.regression import fit_regression, load_regression, report_quality
 from spendmatch.operators.billing import current_bill
 from spendmatch.sources.scratch import materialize
-from spendmatch.sources.tables import read_table, write_table
+from spendmatch.sources.stores import read_table
+from spendmatch.sources.writers import write_table
 
 # No amount of money is as large as e to this power; the limit keeps a wild extrapolation finite.
 _MAX_LOG_COST = 50.0

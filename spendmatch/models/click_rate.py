@@ -15,7 +15,8 @@ from spendmatch.functions.text import words
 from spendmatch.models.regression import fit_regression, load_regression, report_quality
 from spendmatch.operators.rollup import PLACEMENT_DAY, keyed
 from spendmatch.sources.scratch import materialize
-from spendmatch.sources.tables import read_table, write_table
+from spendmatch.sources.stores import read_table
+from spendmatch.sources.writers import write_table
 
 # What the name suggests counts for as much as this many of the placement's own clicks.
 PRIOR_CLICKS = 10

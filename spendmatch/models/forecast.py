@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from spendmatch import schemas
 from spendmatch.models.regression import report_quality
 from spendmatch.operators.rollup import daily_impressions
-from spendmatch.sources.tables import read_table, write_table
+from spendmatch.sources.stores import read_table
+from spendmatch.sources.writers import write_table
 
 HORIZON_DAYS = 14
 

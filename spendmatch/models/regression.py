@@ -8,7 +8,7 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmatch.sources.tables import write_table
+from spendmatch.sources.writers import write_table
 
 log = logging.getLogger(__name__)
 

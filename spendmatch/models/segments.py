@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spendmatch import schemas
 from spendmatch.functions.measures import total
 from spendmatch.sources.scratch import cached, materialize
-from spendmatch.sources.tables import read_table, write_table
+from spendmatch.sources.stores import read_table
+from spendmatch.sources.writers import write_table
 
 SEGMENTS = 6
 MIN_IMPRESSIONS = 1000

@@ -18,7 +18,8 @@ from spendmatch.models.regression import fit_regression, load_regression, report
 from spendmatch.operators.report_runs import report_definitions, settle_runs
 from spendmatch.operators.skew import skew_join, with_running_totals
 from spendmatch.sources.scratch import materialize
-from spendmatch.sources.tables import read_table, write_table
+from spendmatch.sources.stores import read_table
+from spendmatch.sources.writers import write_table
 
 # What is typical of its kind counts for as much as this many of a report's own runs.
 PRIOR_RUNS = 2

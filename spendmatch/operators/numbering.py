@@ -3,6 +3,9 @@
 Files come either whole (``file_name, content``) or as the lines of separately read blocks
 (``file_name, block, text``). Both forms give the same rows. A line ends at LF or CRLF, a final line end
 starts no new line, and a byte-order mark is not part of the text.
+
+Arrays are exploded with the outer form. For the plain one, Spark adds a test for emptiness that splits
+every file twice more.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,15 +28,14 @@ def _without_final_return(text: Column) -> Column:
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per line, with ``line_no``, ``line_count`` and ``line``."""
-    kept = [name for name in files.columns if name != "content"]
-    split = files.select(*kept, F.split(F.replace(_content(), F.lit("\r\n"), F.lit("\n")), "\n").alias("pieces"))
+    """``file_name, line_no, line_count, line``."""
+    split = files.withColumn("pieces", F.split(F.replace(_content(), F.lit("\r\n"), F.lit("\n")), "\n"))
     count = F.size("pieces").cast("long") - (F.element_at("pieces", -1) == "").cast("long")
     return (
         split.withColumn("line_count", count)
-        .select(*kept, "line_count", F.posexplode("pieces").alias("position", "line"))
+        .select("file_name", "line_count", F.posexplode_outer("pieces").alias("position", "line"))
         .where(F.col("position") < F.col("line_count"))
-        .select(*kept, (F.col("position").cast("long") + 1).alias("line_no"), "line_count", "line")
+        .select("file_name", (F.col("position").cast("long") + 1).alias("line_no"), "line_count", "line")
     )
 
 
@@ -45,7 +47,8 @@ def records_of_files(files: DataFrame, skip_lines: int = 0) -> DataFrame:
     return (
         files.select("file_name", split_records(body).alias("records"))
         .withColumn("record_count", F.size("records").cast("long"))
-        .select("file_name", "record_count", F.posexplode("records").alias("position", "record"))
+        .select("file_name", "record_count", F.posexplode_outer("records").alias("position", "record"))
+        .where(F.col("position").isNotNull())
         .select(
             "file_name",
             (F.col("position").cast("long") + 1).alias("record_no"),

@@ -86,8 +86,3 @@ def missing_days(files: DataFrame) -> DataFrame:
         )
         .where(F.col("missing_days") > 0)
     )
-
-
-def archived_files(archive: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``file_bytes`` of an archive's files."""
-    return archive.select("file_name", F.octet_length("content").cast("long").alias("file_bytes"))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.operators import billing, repricing
+from spendmatch.operators.skew import skew_join
 from spendmatch.operators.statements import publisher_statements
 from spendmatch.plans import loads
 from spendmatch.sources import stores
 from spendmatch.sources.scratch import materialize
-from spendmatch.sources.tables import export_csv, read_table, write_table
+from spendmatch.sources.stores import read_table
 from spendmatch.sources.upsert_table import Change
+from spendmatch.sources.writers import export_csv, write_table
 
 
 def _read_inputs(spark: SparkSession, delivery: str, plan: str) -> tuple[DataFrame, DataFrame]:
@@ -68,9 +70,9 @@ def load_and_bill(
     If a load fails there is no bill, and a restart appends nothing twice.
     """
     delivery = loads.load_reports(spark, landing, delivery_table)
-    loads.load_plan(spark, plan_source, plan_table, client, since, run_date)
-    extract = stores.plan_table(spark, plan_table).read_load(loads.extract_load(client, run_date))
-    return _export(billing.cost_match(delivery, extract), out, run_date)
+    plan = loads.load_plan(spark, plan_source, plan_table, client, since, run_date)
+    extract = plan.read_load(loads.extract_load(client, run_date))
+    return _export(billing.cost_match(delivery.read(), extract), out, run_date)
 
 
 def rebill(spark: SparkSession, plan: str, table: str, out: str) -> DataFrame:
@@ -89,10 +91,10 @@ def rebill(spark: SparkSession, plan: str, table: str, out: str) -> DataFrame:
     outdated = materialize(repricing.outdated_months(bill.read(), new_plan), "outdated-months")
     months = bill.partitions_of(outdated)
     stored = bill.read(months)
-    old_rows = stored.join(outdated, repricing.BILLED_MONTH, "left_semi")
+    old_rows = skew_join(stored, outdated, repricing.BILLED_MONTH, "left_semi")
     new_rows = materialize(billing.price_days(billing.billed_days(old_rows), new_plan), "repriced")
     adjustments = write_table(repricing.adjustments(old_rows, new_rows), out, name)
-    unchanged_rows = stored.join(outdated, repricing.BILLED_MONTH, "left_anti")
+    unchanged_rows = skew_join(stored, outdated, repricing.BILLED_MONTH, "left_anti")
     bill.replace(new_rows.unionByName(unchanged_rows), months, Change(name))
     return adjustments
 

@@ -11,7 +11,8 @@ from spendmatch.operators import catalog, listings
 from spendmatch.operators.report_runs import run_outcomes
 from spendmatch.sources import stores
 from spendmatch.sources.scratch import cached, materialize
-from spendmatch.sources.tables import read_table, write_table
+from spendmatch.sources.stores import read_table
+from spendmatch.sources.writers import write_table
 
 
 def _read_lookups(spark: SparkSession, requests: str, profiles: str, reports: str) -> list[DataFrame]:

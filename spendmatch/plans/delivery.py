@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmatch import schemas
 from spendmatch.operators import delivery_review, parsing
-from spendmatch.operators.numbering import lines_of_files
 from spendmatch.operators.restatement import newest_versions, unkeyed
 from spendmatch.operators.rollup import keyed, rollup_delivery
 from spendmatch.operators.timelines import name_history
 from spendmatch.sources import stores
+from spendmatch.sources.archive import archived_lines
 from spendmatch.sources.scratch import cached
-from spendmatch.sources.tables import read_table, write_table
+from spendmatch.sources.stores import read_table
 from spendmatch.sources.upsert_table import Change
+from spendmatch.sources.writers import write_table
 
 
 def write_rollup(spark: SparkSession, delivery: str, out: str) -> DataFrame:
@@ -55,7 +56,7 @@ def upsert_delivery(spark: SparkSession, rows: DataFrame, table: str, quarantine
 
 def upsert_reports(spark: SparkSession, archive: str, table: str, quarantine: str, batch: str) -> DataFrame:
     """Upsert the rows of archived reports by placement and day. Loading the same reports again changes nothing."""
-    lines = lines_of_files(read_table(spark, archive, schemas.FILE_ARCHIVE))
+    lines = archived_lines(read_table(spark, archive, schemas.FILE_ARCHIVE))
     with cached(parsing.parse_reports(lines)) as parsed:
         write_table(parsing.rejected(parsed, "line"), f"{quarantine}/rejected_lines", f"batch={batch}")
         return upsert_delivery(spark, parsing.accepted(parsed, schemas.DELIVERY), table, quarantine, batch)

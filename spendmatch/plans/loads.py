@@ -20,8 +20,9 @@ from spendmatch.sources import stores
 from spendmatch.sources.append_table import AppendTable
 from spendmatch.sources.folders import Location
 from spendmatch.sources.scratch import cached, materialize
-from spendmatch.sources.tables import read_table, write_table
+from spendmatch.sources.stores import read_table
 from spendmatch.sources.text_files import list_files, read_lines, read_records
+from spendmatch.sources.writers import write_table
 
 
 class MissingReportError(FileNotFoundError):
@@ -75,7 +76,7 @@ def load_reports(
     quarantine: str | None = None,
     staging: str | None = None,
     run_date: date | None = None,
-) -> DataFrame:
+) -> AppendTable:
     """Append the raw reports in a landing folder to the delivery table, and return the table.
 
     Files with other names are listed in the quarantine. With a ``run_date`` only that day's reports are
@@ -97,12 +98,12 @@ def load_reports(
         if staging:
             lines = write_table(parsing.trim_lines(lines), f"{staging}/delivery", f"load={load}")
         append_parsed(delivery, parsing.parse_reports(lines), "line", load, quarantine, reports)
-    return delivery.read()
+    return delivery
 
 
 def load_staged_reports(
     spark: SparkSession, staging: str, table: str, load: str, quarantine: str | None = None
-) -> DataFrame:
+) -> AppendTable:
     """Append staged reports, which have neither envelope nor header, as the named load; return the table.
 
     Fields bind by position. Staged lines carry no numbers, so a reject is known by its report and its text.
@@ -113,10 +114,10 @@ def load_staged_reports(
     lines = staged.withColumnRenamed("clean_name", "file_name").withColumn("line_no", F.lit(None).cast("long"))
     if not delivery.has_finished(load):
         append_parsed(delivery, parsing.parse_csv(lines, "line", schemas.REPORT_ROW), "line", load, quarantine)
-    return delivery.read()
+    return delivery
 
 
-def load_plan_files(spark: SparkSession, staging: str, table: str, quarantine: str | None = None) -> DataFrame:
+def load_plan_files(spark: SparkSession, staging: str, table: str, quarantine: str | None = None) -> AppendTable:
     """Append the CSV plan extracts in a folder to the plan table, and return the table.
 
     Planning desks name their columns as they like, so the header line is dropped and fields bind by position.
@@ -126,7 +127,7 @@ def load_plan_files(spark: SparkSession, staging: str, table: str, quarantine: s
     if not extracts.isEmpty():
         records = read_records(spark, staging, skip_lines=1).join(extracts, "file_name", "left_semi")
         append_parsed(plan, parsing.parse_plan_records(records), "record", _next_file_load(plan), quarantine, extracts)
-    return plan.read()
+    return plan
 
 
 def extract_load(client: str, run_date: date) -> str:
@@ -142,7 +143,7 @@ def load_plan(
     since: date,
     run_date: date,
     staging: str | None = None,
-) -> DataFrame:
+) -> AppendTable:
     """Append a client's flattened plan to the plan table as the day's snapshot, and return the table.
 
     The extract is staged in full before the table is touched, so one that fails appends nothing.
@@ -152,7 +153,7 @@ def load_plan(
         extract = flatten_plan(read_table(spark, plan_source, schemas.PLAN_SOURCE), client, run_date, since=since)
         staging = staging or f"{table}/_staging"
         plan.append(write_table(extract, f"{staging}/plan", f"load={load}"), load)
-    return plan.read()
+    return plan
 
 
 def daily_load(

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.operators import parsing
-from spendmatch.operators.numbering import lines_of_files
 from spendmatch.operators.report_review import footer_verdicts
-from spendmatch.sources.tables import read_table, write_ordered_text, write_table
+from spendmatch.sources.archive import archived_lines
+from spendmatch.sources.stores import read_table
 from spendmatch.sources.text_files import read_lines, read_records
+from spendmatch.sources.writers import write_ordered_text, write_table
 
 CLEAN_REPORTS = "clean_reports"
 
@@ -49,13 +50,13 @@ def trim_reports(
 
 def write_rejects(spark: SparkSession, archive: str, out: str) -> DataFrame:
     """Store every line of the archived reports that cannot be loaded, with its place and the reason."""
-    lines = lines_of_files(read_table(spark, archive, schemas.FILE_ARCHIVE))
+    lines = archived_lines(read_table(spark, archive, schemas.FILE_ARCHIVE))
     return write_table(parsing.rejected(parsing.parse_reports(lines), "line"), out, "rejected_lines")
 
 
 def check_footers(spark: SparkSession, archive: str, out: str) -> DataFrame:
     """Judge every archived report by its totals line, and store the list of those to fetch again."""
     files = read_table(spark, archive, schemas.FILE_ARCHIVE)
-    verdicts = write_table(footer_verdicts(files, lines_of_files(files)), out, "footer_verdicts")
+    verdicts = write_table(footer_verdicts(files, archived_lines(files)), out, "footer_verdicts")
     write_table(verdicts.where(F.col("verdict") != "ok").select("file_name", "verdict"), out, "fetch_again")
     return verdicts

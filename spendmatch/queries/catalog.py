@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmatch.operators import catalog, listings
-from spendmatch.operators.report_review import archived_files
 from spendmatch.operators.report_runs import wait_times
 from spendmatch.plans import catalog as jobs
 from spendmatch.queries.standard import RUN_DATE, path_of, paths_of, table
+from spendmatch.sources.archive import archived_files
 from spendmatch.sources.scratch import scratch_folder
 
 LANDING_CHECK_DAYS = 8

@@ -8,7 +8,7 @@ from spendmatch.operators.restatement import overcount
 from spendmatch.plans import delivery
 from spendmatch.queries.standard import CLOSING_MONTH, RUN_DATE, path_of, table
 from spendmatch.sources.scratch import scratch_folder
-from spendmatch.sources.tables import write_table
+from spendmatch.sources.writers import write_table
 
 
 def daily_delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,10 +17,11 @@ def daily_delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_rollup_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roll-up table as of the end of the month being closed, with all later loads merged in."""
+    """The roll-up table as of the end of the month being closed, once all later rows were offered to it twice."""
     rows, rollup = table(spark, data_dir, "delivery"), scratch_folder(spark, "rollup")
     is_later = F.col("business_date") > F.last_day(F.lit(CLOSING_MONTH))
     delivery.merge_into_rollup(spark, rows.where(~is_later), rollup, "history")
+    delivery.merge_into_rollup(spark, rows.where(is_later), rollup, f"up-to-{RUN_DATE}")
     return delivery.merge_into_rollup(spark, rows.where(is_later), rollup, f"up-to-{RUN_DATE}")
 
 

@@ -4,29 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmatch.functions.measures import money_total, total
-from spendmatch.operators.report_review import archived_files, missing_days
+from spendmatch.operators.report_review import missing_days
 from spendmatch.plans import loads, report_files
 from spendmatch.queries.standard import CLIENT, FIRST_MONTH, RUN_DATE, path_of, table, unpacked
 from spendmatch.sources import stores
 from spendmatch.sources.append_table import AppendTable
+from spendmatch.sources.archive import archived_files
 from spendmatch.sources.scratch import scratch_folder
 
 
 def load_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery table that results from loading all raw reports into an empty one."""
-    return loads.load_reports(spark, unpacked(spark, data_dir, "raw_reports"), scratch_folder(spark, "delivery"))
+    return loads.load_reports(spark, unpacked(spark, data_dir, "raw_reports"), scratch_folder(spark, "delivery")).read()
 
 
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plan once the run date's extract has been appended as a new snapshot."""
     plan = scratch_folder(spark, "plan")
     loads.import_plan(spark, path_of(data_dir, "plan_snapshots"), plan)
-    return loads.load_plan(spark, path_of(data_dir, "plan_source"), plan, CLIENT, FIRST_MONTH, RUN_DATE)
+    return loads.load_plan(spark, path_of(data_dir, "plan_source"), plan, CLIENT, FIRST_MONTH, RUN_DATE).read()
 
 
 def import_plan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan table that results from loading the planning desks' CSV extracts into an empty one."""
-    return loads.load_plan_files(spark, unpacked(spark, data_dir, "raw_plans"), scratch_folder(spark, "plan"))
+    return loads.load_plan_files(spark, unpacked(spark, data_dir, "raw_plans"), scratch_folder(spark, "plan")).read()
 
 
 def _control_totals(stored: AppendTable, name: str, impressions: str, amount: str) -> DataFrame:

@@ -8,7 +8,7 @@ from spendmatch import schemas
 from spendmatch.operators.billing import current_bill
 from spendmatch.sources.archive import unpack_archive
 from spendmatch.sources.scratch import scratch_folder
-from spendmatch.sources.tables import read_table
+from spendmatch.sources.stores import read_table
 
 CLIENT = "ACME"
 RUN_DATE = date(2020, 3, 21)

@@ -11,19 +11,11 @@ from spendmatch.functions import dates, file_names
 from spendmatch.functions.pricing import pricing_rule
 from spendmatch.functions.run_status import is_available, poll_outcome
 from spendmatch.operators import billing, catalog, flattening, listings, parsing, rollup
-from spendmatch.operators.numbering import lines_of_files, records_of_files
+from spendmatch.operators.numbering import records_of_files
 from spendmatch.operators.skew import skew_join
 from spendmatch.plans import loads, planning, report_files
-from spendmatch.queries.standard import (
-    CLIENT,
-    CLOSING_MONTH,
-    FIRST_MONTH,
-    RUN_DATE,
-    delivery_and_plan,
-    path_of,
-    table,
-    unpacked,
-)
+from spendmatch.queries.standard import CLIENT, CLOSING_MONTH, FIRST_MONTH, RUN_DATE, delivery_and_plan, table, unpacked
+from spendmatch.sources.archive import archived_lines
 from spendmatch.sources.scratch import scratch_folder
 
 _PRICING_INPUTS = (
@@ -37,7 +29,7 @@ _PRICING_INPUTS = (
 
 
 def _report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines_of_files(table(spark, data_dir, "raw_reports"))
+    return archived_lines(table(spark, data_dir, "raw_reports"))
 
 
 def trim_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +53,7 @@ def load_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery table that results from staging the raw reports and then importing the headerless files."""
     work = scratch_folder(spark, "staged-load")
     report_files.stage_reports(spark, unpacked(spark, data_dir, "raw_reports"), work)
-    return loads.load_staged_reports(spark, work, f"{work}/delivery", f"staged-{RUN_DATE}")
+    return loads.load_staged_reports(spark, work, f"{work}/delivery", f"staged-{RUN_DATE}").read()
 
 
 def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendmatch import schemas
-from spendmatch.sources.folders import Location
-from spendmatch.sources.tables import clustered, read_table, replacing_writer, write_table
+from spendmatch.sources.folders import Location, plain_name
+from spendmatch.sources.scratch import no_rows
+from spendmatch.sources.writers import clustered, replacing_writer, write_table
 
+_FILES_FOLDER = "_loads/files"
 _SOURCE_FILES = schemas.schema_of(file_name=schemas.TEXT)
 
 
+def _finished(spark: SparkSession, path: str) -> Location:
+    return Location(spark, f"{path}/_loads/finished")
+
+
+def is_append_table(spark: SparkSession, path: str) -> bool:
+    return _finished(spark, path).exists()
+
+
+def read_finished_loads(spark: SparkSession, path: str, schema: StructType, folder: str = "") -> DataFrame:
+    """The rows that the finished loads of the table at ``path`` wrote to it, or to one of its own folders."""
+    started = {name.removeprefix("load=") for name in Location(spark, f"{path}/{folder}").names()}
+    if not started:
+        return no_rows(spark, schema)
+    unfinished = sorted(started - set(_finished(spark, path).names()))
+    with_load = schemas.schema_of(**schemas.columns_of(schema), load=schemas.TEXT)
+    rows = spark.read.schema(with_load).parquet(f"{path}/{folder}")
+    return rows.where(~F.col("load").isin(unfinished)).select(*schema.names)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table laid out as ``load=<name>/<partition_by>=<value>/``, which any Parquet reader can open.
@@ -26,44 +47,33 @@ class AppendTable:
     schema: StructType
     partition_by: str
 
-    @property
-    def _finished(self) -> Location:
-        return Location(self.spark, f"{self.path}/_loads/finished")
-
     def finished_loads(self) -> list[str]:
-        return self._finished.names()
+        return _finished(self.spark, self.path).names()
 
     def has_finished(self, load: str) -> bool:
-        return (self._finished / load).exists()
+        return (_finished(self.spark, self.path) / load).exists()
 
     def append(self, rows: DataFrame, load: str, source_files: DataFrame | None = None) -> None:
         """Add rows as the named load, remembering the ``file_name`` of the files they came from."""
-        if self.has_finished(load):
+        if self.has_finished(plain_name(load)):
             return
         if any(not name.startswith("load=") for name in Location(self.spark, self.path).names()):
             raise ValueError(f"{self.path} holds data in another layout; import it into a new table first.")
+        finished, partition = _finished(self.spark, self.path), [self.partition_by]
+        finished.make_folder()
         if source_files is not None:
-            write_table(source_files.select("file_name"), f"{self.path}/_loads/files", f"load={load}")
-        partition = [self.partition_by]
-        replacing_writer(clustered(rows.select(*self.schema.names), partition), partition).parquet(
-            f"{self.path}/load={load}"
-        )
-        self._finished.publish(load)
+            write_table(source_files.select("file_name"), f"{self.path}/{_FILES_FOLDER}", f"load={load}")
+        writer = replacing_writer(clustered(rows.select(*self.schema.names), partition), partition)
+        writer.parquet(f"{self.path}/load={load}")
+        finished.publish(load)
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
-        return self._read_finished(self.path, self.schema)
+        return read_finished_loads(self.spark, self.path, self.schema)
 
     def read_load(self, load: str) -> DataFrame:
-        return read_table(self.spark, f"{self.path}/load={load}", self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/load={load}").select(*self.schema.names)
 
     def source_files(self) -> DataFrame:
         """The names of the files that finished loads have taken in."""
-        return self._read_finished(f"{self.path}/_loads/files", _SOURCE_FILES)
-
-    def _read_finished(self, path: str, schema: StructType) -> DataFrame:
-        started = {name.removeprefix("load=") for name in Location(self.spark, path).names()}
-        if not started:
-            return self.spark.createDataFrame([], schema).limit(0)
-        rows = read_table(self.spark, path, schemas.schema_of(**schemas.columns_of(schema), load=schemas.TEXT))
-        return rows.where(~F.col("load").isin(sorted(started - set(self.finished_loads())))).drop("load")
+        return read_finished_loads(self.spark, self.path, _SOURCE_FILES, _FILES_FOLDER)

@@ -1,21 +1,29 @@
 """Folders and small marker files, on whichever file system the session's Hadoop configuration reaches."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def plain_name(name: str) -> str:
+    """Check that a name can only ever mean one entry directly inside a folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w=.-]*", name):
+        raise ValueError(f"Not a plain name: {name!r}")
+    return name
+
+
 class Location:
     """A file or folder, addressed by a path or a URI."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._text = path
+        self.text = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self._text}/{name}")
+        return Location(self._spark, f"{self.text}/{name}")
 
     @property
     def uri(self) -> str:
@@ -28,7 +36,7 @@ class Location:
     def require(self) -> None:
         """Fail if the location is missing, so that absent input never passes for empty input."""
         if not self.exists():
-            raise FileNotFoundError(f"Input does not exist: {self._text}")
+            raise FileNotFoundError(f"Input does not exist: {self.text}")
 
     def names(self) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
@@ -40,13 +48,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> str:
-        """Make a new folder in this one, which is removed when the application ends, and return its path."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._files.deleteOnExit(folder._path)
-        return folder._text
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -63,4 +64,18 @@ class Location:
         finally:
             stream.close()
         if target.exists() or not self._files.rename(draft._path, target._path):
-            raise FileExistsError(f"Another writer has already created {target._text}")
+            raise FileExistsError(f"Another writer has already created {target.text}")
+
+
+class TemporaryFolder(Location):
+    """A folder with a new, random name that this run makes for itself. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{plain_name(purpose)}-{uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -2,11 +2,15 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from spendmatch.sources.folders import Location
+from spendmatch.sources.folders import TemporaryFolder
+
+_scoped_folders: ContextVar[ExitStack | None] = ContextVar("scoped_folders", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,7 +26,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder(purpose)
+    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    if scope := _scoped_folders.get():
+        scope.callback(folder.discard)
+    return folder.text
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside the block when it ends, so that a long-lived job piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scoped_folders.reset, _scoped_folders.set(scope))
+        yield
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so prunes from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,19 +1,30 @@
 """The stored tables that jobs share, and how each is partitioned."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendmatch import schemas
 from spendmatch.functions.dates import labelled_month, month_partition
-from spendmatch.sources.append_table import AppendTable
-from spendmatch.sources.upsert_table import UpsertTable
+from spendmatch.sources.append_table import AppendTable, is_append_table, read_finished_loads
+from spendmatch.sources.folders import Location
+from spendmatch.sources.upsert_table import UpsertTable, is_upsert_table, read_current_version
 
 # File ids are issued in rising order. Keeping neighbours together confines a day's changes to a few buckets.
 FILE_BUCKETS = 256
 FILE_IDS_TOGETHER = 2**16
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read plain Parquet, or a table that these jobs keep, with its declared schema. A missing one is an error."""
+    Location(spark, path).require()
+    if is_upsert_table(spark, path):
+        return read_current_version(spark, path, schema)
+    if is_append_table(spark, path):
+        return read_finished_loads(spark, path, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def by_month(spark: SparkSession, path: str, schema: StructType, day: Column | str) -> UpsertTable:
     """A changing table with one partition for each month of ``day``."""
     return UpsertTable(spark, path, schema, "month", month_partition(day))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendmatch.sources.folders import Location
-from spendmatch.sources.tables import clustered
+from spendmatch.sources.scratch import no_rows
+from spendmatch.sources.writers import clustered
 
 
 class Change(NamedTuple):
@@ -24,9 +25,34 @@ class Change(NamedTuple):
         return f"{self.source}-{self.serial:08d}"
 
 
+def _pointers(spark: SparkSession, path: str) -> Location:
+    return Location(spark, f"{path}/_pointers")
+
+
+def _current_pointer(spark: SparkSession, path: str) -> dict:
+    pointers = _pointers(spark, path)
+    published = pointers.names()
+    if not published:
+        return {"number": 0, "folders": {}, "changes": {}}
+    return json.loads((pointers / published[-1]).read_text())
+
+
+def is_upsert_table(spark: SparkSession, path: str) -> bool:
+    return _pointers(spark, path).exists()
+
+
+def read_current_version(
+    spark: SparkSession, path: str, schema: StructType, partitions: Collection[str] | None = None
+) -> DataFrame:
+    """The current rows of the table at ``path``, or of the given partitions only."""
+    folders = _current_pointer(spark, path)["folders"]
+    chosen = [f"{path}/{folder}" for value, folder in folders.items() if partitions is None or value in partitions]
+    return spark.read.schema(schema).parquet(*chosen) if chosen else no_rows(spark, schema)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table laid out as ``version=<v>/<partition_name>=<value>/``.
+    """A table laid out as ``versions/<version>/<partition_name>=<value>/``.
 
     Parquet cannot be updated in place, and overwriting a folder that is being read destroys it. So a
     write puts the partitions it changes in a new version folder, and then publishes a small pointer
@@ -43,69 +69,52 @@ class UpsertTable:
     partition_name: str
     partition: Column
 
-    @property
-    def _pointers(self) -> Location:
-        return Location(self.spark, f"{self.path}/_pointers")
-
-    def _pointer(self) -> dict:
-        published = self._pointers.names()
-        if not published:
-            return {"number": 0, "versions": {}, "changes": {}}
-        return json.loads((self._pointers / published[-1]).read_text())
-
     def has_applied(self, change: Change) -> bool:
-        return self._pointer()["changes"].get(change.source, -1) >= change.serial
+        return _current_pointer(self.spark, self.path)["changes"].get(change.source, -1) >= change.serial
 
     def folders(self) -> dict[str, str]:
         """The folder that holds each partition now. All others may be removed once no reader needs them."""
-        return {
-            value: f"{self.path}/version={version}/{self.partition_name}={value}"
-            for value, version in self._pointer()["versions"].items()
-        }
+        return _current_pointer(self.spark, self.path)["folders"]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the whole table, or of the given partitions only."""
-        folders = [path for value, path in self.folders().items() if partitions is None or value in partitions]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return read_current_version(self.spark, self.path, self.schema, partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which the rows belong."""
         return {value for (value,) in rows.select(self.partition).distinct().collect()}
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, change: Change | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, change: Change | None = None) -> None:
         """Make ``rows`` the content of the given partitions, even if that empties them, or of the table."""
         if change and self.has_applied(change):
             return
-        before = self._pointer()
+        pointers, before = _pointers(self.spark, self.path), _current_pointer(self.spark, self.path)
+        pointers.make_folder()
         number = before["number"] + 1
-        version = f"{number}-{uuid4().hex[:8]}"
-        written = self._write(rows, version)
-        if partitions is not None and not written <= set(partitions):
-            raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(written - set(partitions))}")
-        replaced = before["versions"] if partitions is None else partitions
-        kept = {value: held for value, held in before["versions"].items() if value not in replaced}
+        written = self._write(rows, f"versions/{number}-{uuid4().hex[:8]}")
+        if partitions is not None and (strays := written.keys() - partitions):
+            raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
+        replaced = before["folders"] if partitions is None else partitions
         after = {
             "number": number,
-            "versions": kept | dict.fromkeys(written, version),
+            "folders": {value: held for value, held in before["folders"].items() if value not in replaced} | written,
             "changes": before["changes"] | ({change.source: change.serial} if change else {}),
         }
-        self._pointers.publish(f"{number:012d}.json", json.dumps(after, indent=1, sort_keys=True))
+        pointers.publish(f"{number:012d}.json", json.dumps(after, indent=1, sort_keys=True))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: Change | None = None
     ) -> set[str]:
         """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, rows)``, and return them."""
+        if not self.folders():
+            self.replace(combine(self.read(), rows), change=change)
+            return set(self.folders())
         touched = self.partitions_of(rows)
         if touched:
             self.replace(combine(self.read(touched), rows), touched, change)
         return touched
 
-    def _write(self, rows: DataFrame, version: str) -> set[str]:
-        folder, name = f"{self.path}/version={version}", self.partition_name
+    def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
+        folder, name = f"{self.path}/{version}", self.partition_name
         typed = rows.to(self.schema).withColumn(name, self.partition)
         clustered(typed, [name]).write.partitionBy(name).parquet(folder)
-        return {entry.removeprefix(f"{name}=") for entry in Location(self.spark, folder).names()}
+        return {entry.removeprefix(f"{name}="): f"{version}/{entry}" for entry in Location(self.spark, folder).names()}

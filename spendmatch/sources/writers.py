@@ -1,4 +1,4 @@
-"""Parquet tables and CSV exports.
+"""Write Parquet tables, CSV exports and text files.
 
 A writer takes an output folder and a name, and replaces only ``<folder>/<name>``. Whatever else the
 folder holds is never touched.
@@ -6,10 +6,9 @@ folder holds is never touched.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from spendmatch.sources.folders import Location
+from spendmatch.sources.folders import plain_name
 
 # RFC 4180 quoting. Spark would otherwise escape quotes with a backslash and trim the padding of names.
 CSV_DIALECT = {
@@ -21,12 +20,6 @@ CSV_DIALECT = {
 }
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table, partitioned or not, with its declared schema. A missing table is an error."""
-    Location(spark, path).require()
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
 def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces its whole target, whatever overwrite mode the session has."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
@@ -39,14 +32,15 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table ``<folder>/<name>`` and return it as stored."""
-    path = f"{folder}/{name}"
+    path = f"{folder}/{plain_name(name)}"
     replacing_writer(clustered(rows, partition_by), partition_by).parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def export_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the export ``<folder>/<name>``: UTF-8 part files, each with a header, nulls as empty fields."""
-    replacing_writer(clustered(rows, partition_by), partition_by).options(**CSV_DIALECT).csv(f"{folder}/{name}")
+    writer = replacing_writer(clustered(rows, partition_by), partition_by)
+    writer.options(**CSV_DIALECT).csv(f"{folder}/{plain_name(name)}")
 
 
 def write_ordered_text(
@@ -58,5 +52,7 @@ def write_ordered_text(
     partition is written by several tasks.
     """
     order = [*partition_by, order_by]
-    lines = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*partition_by, text)
-    replacing_writer(lines, partition_by).text(f"{folder}/{name}")
+    # The count is explicit because the cost lies in the number of files, which adaptive coalescing does not see.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select(*partition_by, text)
+    replacing_writer(lines, partition_by).text(f"{folder}/{plain_name(name)}")

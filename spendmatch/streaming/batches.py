@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from spendmatch.sources.folders import Location
+from spendmatch.sources.scratch import scratch_scope
 from spendmatch.sources.upsert_table import Change
 
 # A backlog is worked off in batches of at most this many files.
@@ -44,6 +45,11 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``apply`` for each batch: at an interval such as ``"5 minutes"``, or else until the input runs dry."""
     name = _stream_name(stream.sparkSession, checkpoint)
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, Change(name, number)))
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, Change(name, number))
+
+    writer = stream.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint).start()

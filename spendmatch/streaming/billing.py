@@ -16,8 +16,8 @@ from spendmatch.operators.rollup import daily_impressions, rollup_delivery
 from spendmatch.operators.skew import skew_join
 from spendmatch.schemas import DATE, LONG, TEXT, schema_of
 from spendmatch.sources import stores
-from spendmatch.sources.scratch import materialize
-from spendmatch.sources.tables import read_table
+from spendmatch.sources.scratch import cached, materialize
+from spendmatch.sources.stores import read_table
 from spendmatch.sources.upsert_table import Change, UpsertTable
 from spendmatch.streaming.batches import follow_table, start_batches
 
@@ -30,9 +30,9 @@ def stream_bill(
     terms = materialize(payable_plan(read_table(spark, plan, schemas.PLAN)), "payable-plan")
 
     def add(batch: DataFrame, change: Change) -> None:
-        daily = rollup_delivery(billable(batch))
-        months = bill.partitions_of(daily.withColumnRenamed("month_label", "delivery_month"))
-        bill.replace(add_delivery(bill.read(months), daily, terms), months, change)
+        with cached(rollup_delivery(billable(batch))) as daily:
+            months = bill.partitions_of(daily.withColumnRenamed("month_label", "delivery_month"))
+            bill.replace(add_delivery(bill.read(months), daily, terms), months, change)
 
     return start_batches(follow_table(spark, arrivals, schemas.DELIVERY), checkpoint, add, every)
 

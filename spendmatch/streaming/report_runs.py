@@ -12,7 +12,7 @@ from spendmatch.operators.skew import skew_join
 from spendmatch.schemas import LONG, TEXT, TIME, columns_of, schema_of
 from spendmatch.sources import stores
 from spendmatch.sources.scratch import cached
-from spendmatch.sources.tables import read_table
+from spendmatch.sources.stores import read_table
 from spendmatch.sources.upsert_table import Change, UpsertTable
 from spendmatch.streaming.batches import follow_table, start_batches
 
