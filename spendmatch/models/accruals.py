@@ -33,13 +33,15 @@ def placement_months(bill: DataFrame) -> DataFrame:
     """One row per placement month with impressions. ``actual_cost`` is null if any of its rows is unpriced."""
     impressions, structure = F.col("delivery_impressions"), "delivery_placement_cost_structure"
     cpm_rate = F.when(reads_as(structure, "CPM"), F.col("delivery_placement_rate").cast("double"))
+    busiest_day = F.max(F.struct(impressions, fold(structure).alias("structure")))
     return (
         bill.dropna(subset=["delivery_placement_id", "delivery_date"])
-        .groupBy(F.col("delivery_placement_id").alias("placement_id"), month_start("delivery_date").alias("month_start"))
+        .withColumnRenamed("delivery_placement_id", "placement_id")
+        .groupBy("placement_id", month_start("delivery_date").alias("month_start"))
         .agg(
             F.sum(impressions).alias("impressions"),
             F.when(F.count("delivered_cost") == F.count("*"), money_sum("delivered_cost")).alias("actual_cost"),
-            F.coalesce(F.max(F.struct(impressions, fold(structure).alias("name")))["name"], F.lit("")).alias("structure"),
+            F.coalesce(busiest_day["structure"], F.lit("")).alias("structure"),
             F.avg(F.when(cpm_rate > 0, cpm_rate)).alias("cpm_rate"),
             F.count("*").alias("days"),
             F.min("delivery_placement").alias("placement"),
@@ -88,7 +90,7 @@ def estimate_costs(months: DataFrame, model: str) -> DataFrame:
     spark = months.sparkSession
     structures = read_table(spark, f"{model}/structures", _STRUCTURES)
     average_price = structures.select(F.sum("cost").cast("double") / F.sum("served")).scalar()
-    mostly_free = structures.where(F.col("free_months") * 2 > F.col("months")).select("structure", F.lit(True).alias("free"))
+    mostly_free = structures.select("structure", (F.col("free_months") * 2 > F.col("months")).alias("free"))
     paid_cost = F.exp(F.least(F.col("prediction") + F.col("log_quote"), F.lit(_MAX_LOG_COST)))
     scored = load_regression(spark, model).transform(_with_features(months)).join(mostly_free, "structure", "left")
     return scored.select(

@@ -83,7 +83,8 @@ def evaluate_click_model(spark: SparkSession, delivery: str, out: str, holdout_f
     """
     rows, model = read_table(spark, delivery, schemas.DELIVERY), f"{out}/click_rate_model"
     days = materialize(plausible_days(rows), "click-days")
-    earlier, later = days.where(F.col("delivery_date") < holdout_from), days.where(F.col("delivery_date") >= holdout_from)
+    is_earlier = F.col("delivery_date") < holdout_from
+    earlier, later = days.where(is_earlier), days.where(~is_earlier)
     if earlier.isEmpty():
         return later.drop("placement").withColumns({"baseline_rate": F.lit(0.0), "predicted_rate": F.lit(0.0)}).limit(0)
 

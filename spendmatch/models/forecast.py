@@ -67,13 +67,14 @@ def fit_placements(delivery: DataFrame, cutoff: date) -> DataFrame:
 def forecast_impressions(delivery: DataFrame, cutoff: date) -> DataFrame:
     """The ``predicted`` impressions for the days after the cutoff, beside the ``actual`` ones where they exist."""
     horizon = F.sequence(F.lit(cutoff + timedelta(days=1)), F.lit(cutoff + timedelta(days=HORIZON_DAYS)))
-    predicted = F.expm1(F.col("level") + F.col("dip") * _is_weekend("forecast_date").cast("int"))
+    size = F.col("level") + F.col("dip") * _is_weekend("forecast_date").cast("int")
+    predicted = F.expm1(F.greatest(size, F.lit(0.0)))
     actuals = daily_impressions(delivery.where(F.col("delivery_date") > cutoff))
     return (
         fit_placements(delivery, cutoff)
         .withColumn("forecast_date", F.explode(horizon))
         .join(actuals.toDF("placement_id", "forecast_date", "actual"), ["placement_id", "forecast_date"], "left")
-        .select("placement_id", "forecast_date", "baseline", "actual", F.greatest(predicted, F.lit(0.0)).alias("predicted"))
+        .select("placement_id", "forecast_date", "baseline", "actual", predicted.alias("predicted"))
     )
 
 

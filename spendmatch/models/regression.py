@@ -26,10 +26,9 @@ def fit_regression(examples: DataFrame, folder: str, numbers: Sequence[str] = ()
     Ridge regression by normal equations takes one distributed pass. There must be at least one example.
     """
     size = examples.count()
+    vocabulary = {"vocabSize": VOCABULARY_SIZE, "minDF": min(MIN_TOKEN_ROWS, size)}
     stages = [
-        CountVectorizer(
-            inputCol="tokens", outputCol="has_token", vocabSize=VOCABULARY_SIZE, minDF=min(MIN_TOKEN_ROWS, size), binary=True
-        ),
+        CountVectorizer(inputCol="tokens", outputCol="has_token", binary=True, **vocabulary),
         VectorAssembler(inputCols=["has_token", *numbers], outputCol="features"),
         LinearRegression(weightCol="weight", solver="normal", regParam=PRIOR_ROWS / size, standardization=False),
     ]

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
@@ -28,41 +28,55 @@ _RATES = {"click_rate": "clicks", "viewable_rate": "viewable_impressions", "comp
 def placement_rates(delivery: DataFrame) -> DataFrame:
     """The three rates of each placement that has enough impressions for them to mean something."""
     impressions = total("impressions")
+    rates = (F.try_divide(total(measure), impressions).alias(rate) for rate, measure in _RATES.items())
     return (
         delivery.where(F.col("placement_id").isNotNull())
         .groupBy("placement_id")
-        .agg(impressions.alias("served"), *(F.try_divide(total(of), impressions).alias(rate) for rate, of in _RATES.items()))
+        .agg(impressions.alias("served"), *rates)
         .where(F.col("served") >= MIN_IMPRESSIONS)
         .drop("served")
     )
 
 
+def _varies(moments: Row) -> bool:
+    return (moments.spread or 0) > _NO_SPREAD
+
+
+def _points(rates: DataFrame, scaling: Row) -> DataFrame:
+    """Add the standardised rates as ``features``, and lay the rows out by id alone."""
+    scaled = [
+        (F.col(rate) - scaling[rate].mean) / scaling[rate].spread if _varies(scaling[rate]) else F.lit(0.0)
+        for rate in _RATES
+    ]
+    tasks = max(MIN_TASKS, scaling.placements // PLACEMENTS_PER_TASK)
+    laid_out = rates.repartition(tasks, "placement_id").sortWithinPartitions("placement_id")
+    return laid_out.withColumn("features", array_to_vector(F.array(*scaled)))
+
+
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
+    """Costs are compared to nine digits, so that the order of a floating-point sum cannot pick the winner."""
     fits = (KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3).fit(points) for seed in range(STARTS))
     return min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
 
 
+def _store(assigned: DataFrame, centres: list[list[float]], out: str) -> DataFrame:
+    listed = F.posexplode(F.lit(centres)).alias("segment", "scaled_rates")
+    write_table(assigned.sparkSession.range(1, numPartitions=1).select(listed), out, "segment_centres")
+    return write_table(assigned.select("placement_id", *_RATES, "segment"), out, "placement_segments")
+
+
 def segment_placements(spark: SparkSession, delivery: str, out: str, segments: int = SEGMENTS) -> DataFrame:
     """Cluster placements by their standardised rates, and store the segments, their centres and the scaling.
 
-    The points are laid out by id, whatever the cluster and the order of the input, and the seeds are
-    fixed. So a rerun finds the same groups.
+    The seeds are fixed, and the layout of the points depends neither on the cluster nor on the order of
+    the input, so a rerun finds the same groups. Placements that are all alike form one segment.
     """
     rates = materialize(placement_rates(read_table(spark, delivery, schemas.DELIVERY)), "placement-rates")
     moments = (F.struct(F.avg(rate).alias("mean"), F.stddev_pop(rate).alias("spread")).alias(rate) for rate in _RATES)
     scaling = write_table(rates.agg(F.count("*").alias("placements"), *moments), out, "segment_scaling").first()
-    if not scaling.placements:
-        return rates.withColumn("segment", F.lit(0))
+    if not any(_varies(scaling[rate]) for rate in _RATES):
+        return _store(rates.withColumn("segment", F.lit(0)), [[0.0] * len(_RATES)], out)
 
-    scaled = [
-        (F.col(rate) - scaling[rate].mean) / scaling[rate].spread if scaling[rate].spread > _NO_SPREAD else F.lit(0.0)
-        for rate in _RATES
-    ]
-    tasks = max(MIN_TASKS, scaling.placements // PLACEMENTS_PER_TASK)
-    laid_out = rates.repartition(tasks, "placement_id").sortWithinPartitions("placement_id")
-    with cached(laid_out.withColumn("features", array_to_vector(F.array(*scaled)))) as points:
-        model = _best_clustering(points, segments)
-        centres = [(segment, centre.tolist()) for segment, centre in enumerate(model.clusterCenters())]
-        write_table(spark.createDataFrame(centres, "segment int, scaled_rates array<double>"), out, "segment_centres")
-        assigned = model.transform(points).select(*rates.columns, F.col("prediction").alias("segment"))
-        return write_table(assigned, out, "placement_segments")
+    with cached(_points(rates, scaling)) as points:
+        model = _best_clustering(points, segments).setPredictionCol("segment")
+        return _store(model.transform(points), [centre.tolist() for centre in model.clusterCenters()], out)

@@ -39,14 +39,14 @@ def finished_runs(polls: DataFrame, reports: DataFrame, files: DataFrame) -> Dat
         "span": F.floor(F.log2(days_covered)),
         "weekday": F.weekday("first_polled_at"),
     }
-    tokens = F.array(F.lit("*"), *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()))
+    tokens = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items())
     return skew_join(runs, report_definitions(reports), ["report_id"], "left").select(
         "file_id",
         "report_id",
         "first_polled_at",
         "elapsed_seconds",
         (F.col("outcome") == "overdue").alias("overdue"),
-        tokens.alias("tokens"),
+        F.array(F.lit("*"), *tokens).alias("tokens"),
     )
 
 

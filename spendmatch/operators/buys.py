@@ -134,7 +134,9 @@ def allocate_package_fees(delivery: DataFrame, plan: DataFrame) -> DataFrame:
         (weighted_fee % total_weight).cast("long").alias("remainder"),
     )
     largest_first = [F.desc("remainder"), "placement_id"]
-    ranked = with_running_totals(shares, group_by=package, order_by=largest_first, shares=F.lit(1), cents=F.col("cents"))
+    ranked = with_running_totals(
+        shares, group_by=package, order_by=largest_first, shares=F.lit(1), cents=F.col("cents")
+    )
     gets_leftover_cent = F.col("shares_so_far") <= F.col("fee_cents") - F.col("cents_in_all")
     cents = F.col("cents") + gets_leftover_cent.cast("long")
     allocated = (cents.cast("decimal(19,0)") / 100).cast(CENTS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.functions.dates import month_start
+from spendmatch.functions.evaluation import computed_once
 from spendmatch.functions.measures import total
 from spendmatch.operators.rollup import daily_impressions
 
@@ -72,7 +73,7 @@ def anomalies(delivery: DataFrame, days_back: int = 14, min_days: int = 7, facto
         daily_impressions(delivery)
         .withColumn("recent", F.sort_array(F.collect_list("impressions").over(recent)))
         .withColumn("baseline", F.when(known >= min_days, (lower.cast("double") + upper) / 2))
-        .withColumn("anomaly", F.explode(F.array(F.when(baseline > 0, anomaly))))
+        .withColumn("anomaly", computed_once(F.when(baseline > 0, anomaly)))
         .where(F.col("anomaly").isNotNull())
         .drop("recent")
     )

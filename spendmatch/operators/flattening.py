@@ -37,6 +37,8 @@ def select_plan(
     """One medium's rows for a client, or for all, in one ``month`` or from the month ``since`` on."""
     if (month is None) == (since is None):
         raise ValueError("Give either a month or a first month.")
+    if month is not None and month.day != 1:
+        raise ValueError(f"A month is named by its first day, not by {month}.")
     of_client = F.col("client").isNotNull() if client is None else reads_as("client", client)
     in_period = F.col("month_start") == month if since is None else F.col("month_start") >= since
     return source.where(of_client & reads_as("media", media) & in_period)

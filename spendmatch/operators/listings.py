@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.functions.csv_text import parse_value
+from spendmatch.functions.evaluation import computed_once
 from spendmatch.operators.skew import skew_join, with_running_totals
 
-# Items stay JSON text at first, so that one odd item cannot spoil its page.
-_PAGE_SCHEMA = "array<struct<items: array<string>, nextPageToken: string, endOfBody: boolean>>"
+_PAGE_SCHEMA = "array<struct<items: array<{item}>, nextPageToken: string, endOfBody: boolean>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ITEM_SCHEMAS = {
     "profiles": "profileId variant, userName variant, accountId variant",
@@ -18,16 +18,28 @@ _ITEM_SCHEMAS = {
 _PAGE = ["listing_id", "page_no"]
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``items`` and ``next_token``. ``items`` is null unless the body is one JSON object with such an array.
+def _parse_body(item_type: str) -> Column:
+    """The body as a struct, or null if it is not exactly one JSON object.
 
     Spark stops reading after the first JSON value. To notice anything behind it, the body is parsed as
     the first element of an array whose second must be our own end mark.
     """
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"endOfBody":true}]')), _PAGE_SCHEMA, _STRICT_JSON)
-    page = F.when((F.size("parsed") == 2) & F.get("parsed", 1)["endOfBody"], F.get("parsed", 0))
-    return pages.withColumn("parsed", F.explode(F.array(parsed))).select(
-        *pages.columns, page["items"].alias("items"), page["nextPageToken"].alias("next_token")
+    marked = F.concat(F.lit("["), "body", F.lit(',{"endOfBody":true}]'))
+    values = F.from_json(marked, _PAGE_SCHEMA.format(item=item_type), _STRICT_JSON)
+    return F.get(F.filter(F.array(values), lambda both: (F.size(both) == 2) & F.get(both, 1)["endOfBody"]), 0)[0]
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add ``next_token`` and ``items``, which is null unless the body is one JSON object with such an array.
+
+    Items stay JSON text, so that one odd item cannot spoil its page. They are read as variants, which
+    keep a string apart from an object. Variants refuse repeated keys, so such a page is read as text.
+    """
+    as_variants = F.transform("page.items", lambda item: F.to_json(item))
+    return pages.withColumn("page", _parse_body("variant")).select(
+        *pages.columns,
+        computed_once(F.coalesce(as_variants, _parse_body("string")["items"])).alias("items"),
+        F.col("page.nextPageToken").alias("next_token"),
     )
 
 

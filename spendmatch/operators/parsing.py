@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, NumericType, StructType
 
 from spendmatch import schemas
 from spendmatch.functions.csv_text import ends_inside_quotes, join_fields, parse_value, split_fields
+from spendmatch.functions.evaluation import computed_once
 from spendmatch.functions.file_names import business_date_of, clean_name_of
 
 # The envelope of a delivery report: a preamble and a column header above the rows, and totals below.
@@ -54,9 +55,7 @@ def parse_csv(rows: DataFrame, text_column: str, schema: StructType) -> DataFram
     typed = rows.withColumn("fields", split_fields(F.col(text_column))).withColumns(
         {column.name: parse_value(fields[column.name], column.dataType) for column in schema}
     )
-    # A filter on a plain column would be pushed down, and would then split the line again for every
-    # field that it looks at. It cannot pass a generator.
-    return typed.withColumn("reason", F.explode(F.array(reason))).drop("fields")
+    return typed.withColumn("reason", computed_once(reason)).drop("fields")
 
 
 def accepted(parsed: DataFrame, schema: StructType) -> DataFrame:

@@ -93,7 +93,9 @@ def top_placements(bill: DataFrame, top: int = 10) -> DataFrame:
     ranked = spend.withColumn("cost_rank", F.row_number().over(costliest_first)).where(F.col("cost_rank") <= top)
     totals = spend.groupBy("statement").agg(F.sum("spend").cast("double").alias("total_spend"))
     share = (F.col("spend") / F.col("total_spend")).alias("spend_share")
-    return ranked.join(totals, "statement").select("publisher", "month_label", "cost_rank", "placement_id", "spend", share)
+    return ranked.join(totals, "statement").select(
+        "publisher", "month_label", "cost_rank", "placement_id", "spend", share
+    )
 
 
 def cpm_quantiles(bill: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def _read_lookups(spark: SparkSession, requests: str, profiles: str, reports: st
     ]
 
 
-def resolve_requests(spark: SparkSession, requests: str, profiles: str, reports: str, files: str, out: str) -> DataFrame:
+def resolve_requests(
+    spark: SparkSession, requests: str, profiles: str, reports: str, files: str, out: str
+) -> DataFrame:
     """Find each request's report file, and store the ready downloads apart from the unresolved requests."""
     lookups = _read_lookups(spark, requests, profiles, reports)
     resolved = materialize(catalog.resolve_files(*lookups, read_table(spark, files, schemas.REPORT_FILES)), "resolved")

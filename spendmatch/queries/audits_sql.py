@@ -97,8 +97,10 @@ FROM running WHERE hits > 0
 FLAT_FEE_RECOVERY_SQL = f"""
 SELECT buy_type, buy_id, month_label, fee, coalesce(sum(delivered_cost), 0)::DECIMAL(28,6) AS billed,
        count(DISTINCT delivery_date) AS billed_days, (fee - billed)::DECIMAL(28,6) AS unbilled
-FROM (SELECT buy_type, buy_id, month_label, max(planned_cost) AS fee FROM ({BUY_ROWS_SQL}) WHERE method = 'flat' GROUP BY ALL)
-LEFT JOIN (
+FROM (
+    SELECT buy_type, buy_id, month_label, max(planned_cost) AS fee
+    FROM ({BUY_ROWS_SQL}) WHERE method = 'flat' GROUP BY ALL
+) LEFT JOIN (
     SELECT CASE WHEN plan_package_id IS NULL THEN 'placement' ELSE 'package' END AS buy_type,
            coalesce(plan_package_id, plan_adserver_placement_id) AS buy_id, plan_month AS month_label, delivery_date,
            delivered_cost

@@ -42,8 +42,9 @@ GROUP BY 1, 2 HAVING old_cost IS DISTINCT FROM new_cost
 """
 
 RULE_SUMMARY_SQL = f"""
-SELECT delivery_month AS month_label, pricing_rule, count(*) AS row_count, count(*) - count(plan_month) AS unmatched_rows,
-       count(*) - count(delivered_cost) AS unpriced_rows, coalesce(sum(delivery_impressions), 0)::BIGINT AS impressions,
+SELECT delivery_month AS month_label, pricing_rule, count(*) AS row_count,
+       count(*) - count(plan_month) AS unmatched_rows, count(*) - count(delivered_cost) AS unpriced_rows,
+       coalesce(sum(delivery_impressions), 0)::BIGINT AS impressions,
        sum(delivered_cost)::DECIMAL(28,6) AS delivered_cost
 FROM ({RULED_CURRENT_BILL_SQL}) GROUP BY 1, 2
 """
@@ -95,13 +96,15 @@ WITH named AS (
     )
     GROUP BY ALL
 ), days AS (
-    SELECT *, unnest(generate_series(month_start, last_day(month_start), INTERVAL 1 DAY))::DATE AS pace_date FROM budgets
+    SELECT *, unnest(generate_series(month_start, last_day(month_start), INTERVAL 1 DAY))::DATE AS pace_date
+    FROM budgets
 ), costs AS (
     SELECT lower(rtrim(plan_campaign, ' ')) AS campaign, delivery_date AS pace_date, sum(delivered_cost) AS cost
     FROM ({CURRENT_BILL_SQL}) GROUP BY ALL
 )
 SELECT campaign, pace_date, budget, coalesce(cost, 0)::DECIMAL(28,6) AS spend,
        (sum(spend) OVER (PARTITION BY campaign, month_start ORDER BY pace_date))::DECIMAL(28,6) AS spend_to_date,
-       CASE WHEN budget > 0 THEN spend_to_date / (budget::DOUBLE * day(pace_date) / day(last_day(pace_date))) END AS pace
+       CASE WHEN budget > 0
+            THEN spend_to_date / (budget::DOUBLE * day(pace_date) / day(last_day(pace_date))) END AS pace
 FROM days LEFT JOIN costs USING (campaign, pace_date) WHERE pace_date <= (SELECT max(delivery_date) FROM delivery)
 """

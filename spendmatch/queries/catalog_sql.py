@@ -70,11 +70,12 @@ FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS page FROM cata
 WHERE json_type(page, '$.items') = 'ARRAY'
 """
 
-_COUNTED_PAGES = f"FROM ({READABLE_PAGES_SQL}) QUALIFY page_id = max(page_id) OVER (PARTITION BY listing_id, page_no)"
+_LAST_COPY = "QUALIFY page_id = max(page_id) OVER (PARTITION BY listing_id, page_no)"
 
 
-def _items_sql(pages: str, kind: str) -> str:
-    return f"SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM ({pages}) WHERE kind = '{kind}'"
+def _items_sql(kind: str, copies: str = _LAST_COPY) -> str:
+    pages = f"FROM ({READABLE_PAGES_SQL}) WHERE kind = '{kind}' {copies}"
+    return f"SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM ({pages})"
 
 
 def _text_sql(path: str) -> str:
@@ -96,23 +97,23 @@ report_id, {_id_sql("id")} AS file_id, {_text_sql("fileName")} AS file_name, {_t
 LISTED_PROFILES_SQL = f"""
 SELECT {_LISTED}, {_id_sql("profileId")} AS profile_id, {_text_sql("userName")} AS user_name,
        {_text_sql("accountId")} AS account_id
-FROM ({_items_sql(_COUNTED_PAGES, "profiles")})
+FROM ({_items_sql("profiles")})
 """
 
 LISTED_REPORTS_SQL = f"""
 SELECT {_LISTED}, profile_id, {_id_sql("id")} AS report_id, {_text_sql("name")} AS report_name,
        {_text_sql("type")} AS report_type
-FROM ({_items_sql(_COUNTED_PAGES, "reports")})
+FROM ({_items_sql("reports")})
 """
 
-LISTED_FILES_SQL = f"SELECT {_LISTED}, {_FILE_VALUES} FROM ({_items_sql(_COUNTED_PAGES, 'files')})"
+LISTED_FILES_SQL = f"SELECT {_LISTED}, {_FILE_VALUES} FROM ({_items_sql('files')})"
 
 MERGED_FILES_SQL = f"""
 WITH stored AS (
     SELECT file_id, report_id, file_name, status, file_format, date_range.end_date AS end_date FROM report_files
 ), crawled AS (
     SELECT file_id, report_id, file_name, status, file_format, end_date
-    FROM (SELECT fetched_at, page_id, place, {_FILE_VALUES} FROM ({_items_sql(READABLE_PAGES_SQL, "files")}))
+    FROM (SELECT fetched_at, page_id, place, {_FILE_VALUES} FROM ({_items_sql("files", copies="")}))
     WHERE file_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY fetched_at DESC, page_id DESC, place DESC) = 1
 ), changed AS (FROM crawled EXCEPT FROM stored)
@@ -130,7 +131,7 @@ LEFT JOIN (
     SELECT listing_id, sum(len(items)) AS item_total, list(page_no) AS page_numbers,
            min(page_no) FILTER (len(items) = 0 OR coalesce(json_extract_string(page, '$.nextPageToken'), '') = '')
                AS last_page
-    FROM ({_COUNTED_PAGES}) GROUP BY ALL
+    FROM (FROM ({READABLE_PAGES_SQL}) {_LAST_COPY}) GROUP BY ALL
 ) USING (listing_id)
 """
 

@@ -106,8 +106,8 @@ def _rate_sql(numerator: str, denominator: str) -> str:
 
 WEEKLY_PERFORMANCE_SQL = f"""
 WITH weeks AS (
-    SELECT campaign_id, date_trunc('week', delivery_date)::DATE AS week_start, count(DISTINCT placement_id) AS placements,
-           coalesce(sum(impressions), 0)::BIGINT AS impressions,
+    SELECT campaign_id, date_trunc('week', delivery_date)::DATE AS week_start,
+           count(DISTINCT placement_id) AS placements, coalesce(sum(impressions), 0)::BIGINT AS impressions,
            {_rate_sql("clicks", "impressions")} AS click_rate,
            {_rate_sql("viewable_impressions", "impressions")} AS viewable_rate,
            {_rate_sql("video_completions", "video_plays")} AS completion_rate,
@@ -121,7 +121,8 @@ FROM weeks w LEFT JOIN weeks earlier ON earlier.campaign_id = w.campaign_id AND
 HEAVY_PLACEMENTS_SQL = """
 SELECT *, (sum(impressions) OVER (PARTITION BY month_start))::BIGINT AS month_impressions
 FROM (
-    SELECT date_trunc('month', delivery_date)::DATE AS month_start, placement_id, sum(impressions)::BIGINT AS impressions
+    SELECT date_trunc('month', delivery_date)::DATE AS month_start, placement_id,
+           sum(impressions)::BIGINT AS impressions
     FROM delivery WHERE delivery_date IS NOT NULL AND placement_id IS NOT NULL AND impressions > 0 GROUP BY ALL
 )
 QUALIFY impressions * 200 >= month_impressions

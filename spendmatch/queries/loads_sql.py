@@ -36,12 +36,15 @@ def _records_sql(files: str) -> str:
     """
 
 
-PLAN_RECORDS_SQL = _records_sql(r"SELECT file_name, regexp_replace(content, '^[^\n]*\n?', '') AS content FROM raw_plans")
+PLAN_RECORDS_SQL = _records_sql(
+    r"SELECT file_name, regexp_replace(content, '^[^\n]*\n?', '') AS content FROM raw_plans"
+)
 
 PLAN_AFTER_LOAD_SQL = f"SELECT * FROM plan_snapshots UNION ALL {FISCAL_PLAN_SQL}"
 
 IMPORTED_PLAN_SQL = f"""
-SELECT {", ".join(schemas.PLAN.names)} FROM ({parsed_sql(PLAN_RECORDS_SQL, "record", schemas.PLAN)}) WHERE reason IS NULL
+SELECT {", ".join(schemas.PLAN.names)}
+FROM ({parsed_sql(PLAN_RECORDS_SQL, "record", schemas.PLAN)}) WHERE reason IS NULL
 """
 
 CONTROL_TOTALS_SQL = f"""
@@ -64,7 +67,8 @@ FROM ({DATA_LINES_SQL})
 TRIMMED_RECORDS_SQL = rf"""
 SELECT file_name, record_no - 11 AS record_no, len(fields)::INT AS field_count,
        coalesce(array_to_string(list_transform(fields, lambda f:
-           CASE WHEN regexp_matches(f, '[",\r\n]') THEN '"' || replace(f, '"', '""') || '"' ELSE f END), ','), '') AS record
+           CASE WHEN regexp_matches(f, '[",\r\n]') THEN '"' || replace(f, '"', '""') || '"' ELSE f END
+       ), ','), '') AS record
 FROM (
     SELECT file_name, record_no, CASE WHEN record = '' THEN [] ELSE {fields_sql("record")} END AS fields
     FROM ({_records_sql("FROM raw_reports WHERE ends_with(file_name, '.csv')")})

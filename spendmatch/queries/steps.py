@@ -187,9 +187,11 @@ def flat_standalone_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item of every readable saved page, as JSON text, with its place."""
+    """The id of every profile, report and file on every readable saved page, with its place."""
     pages = listings.parse_pages(table(spark, data_dir, "catalog_pages"))
-    return pages.select("page_id", "listing_id", "kind", "page_no", F.posexplode("items").alias("position", "item"))
+    items = pages.select("page_id", "listing_id", "kind", "page_no", F.posexplode("items").alias("position", "item"))
+    item_id = F.coalesce(F.get_json_object("item", "$.id"), F.get_json_object("item", "$.profileId"))
+    return items.withColumn("item_id", item_id).drop("item")
 
 
 def _requested(spark: SparkSession, data_dir: str, rows: DataFrame, key: str, wanted: Column) -> DataFrame:

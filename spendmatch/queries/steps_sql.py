@@ -88,7 +88,7 @@ FLAT_STANDALONE_DAYS_SQL = f"{EXPLAINED_COSTS_SQL} WHERE pricing_rule = 'flat_st
 
 PAGE_ITEMS_SQL = f"""
 SELECT page_id, listing_id, kind, page_no, (generate_subscripts(items, 1) - 1)::INT AS position,
-       unnest(items)::VARCHAR AS item
+       coalesce(unnest(items) ->> '$.id', unnest(items) ->> '$.profileId') AS item_id
 FROM ({READABLE_PAGES_SQL})
 """
 

@@ -36,7 +36,8 @@ QUALIFY row_number() OVER (PARTITION BY buy_type, buy_id, month_label ORDER BY r
 """
 
 PLAN_REGISTER_SQL = """
-SELECT placement_number, month_label, min(snapshot_date) OVER (PARTITION BY placement_number, month_label) AS first_seen,
+SELECT placement_number, month_label,
+       min(snapshot_date) OVER (PARTITION BY placement_number, month_label) AS first_seen,
        snapshot_date AS last_seen, planned_cost, placement_rate, adserver_placement_id,
        snapshot_date < (SELECT max(snapshot_date) FROM plan_snapshots) AS cancelled
 FROM plan_snapshots WHERE placement_number IS NOT NULL

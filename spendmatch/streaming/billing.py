@@ -39,7 +39,9 @@ def stream_bill(
 
 def goals_reached(days: DataFrame, members: DataFrame) -> DataFrame:
     """The first day on which each CPM buy's impressions, counted from the month's start, reached its goal."""
-    served = days.withColumns({"adserver_placement_id": F.col("placement_id"), "month_label": month_label("delivery_date")})
+    served = days.withColumns(
+        {"adserver_placement_id": F.col("placement_id"), "month_label": month_label("delivery_date")}
+    )
     month_to_date = Window.partitionBy(*BUY_MONTH).orderBy("delivery_date")
     return (
         skew_join(members, served, SERVED_MONTH)
@@ -57,7 +59,9 @@ def goals_reached(days: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def goal_alerts_table(spark: SparkSession, path: str) -> UpsertTable:
-    schema = schema_of(buy_type=TEXT, buy_id=LONG, month_label=TEXT, goal=LONG, reached_on=DATE, impressions_to_date=LONG)
+    schema = schema_of(
+        buy_type=TEXT, buy_id=LONG, month_label=TEXT, goal=LONG, reached_on=DATE, impressions_to_date=LONG
+    )
     return stores.by_month(spark, path, schema, labelled_month("month_label"))
 
 

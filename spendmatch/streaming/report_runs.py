@@ -75,7 +75,8 @@ def stream_download_delays(
     delays = delays_table(spark, table)
     event_schema = schema_of(landed_name=TEXT, file_id=LONG, at=TIME)
     events = stores.by_month(spark, f"{table}/_state/events", event_schema, landed_run_date("landed_name"))
-    names = read_table(spark, files, schemas.REPORT_FILES).select("file_id", landed_name().alias("landed_name")).dropna()
+    catalog = read_table(spark, files, schemas.REPORT_FILES)
+    names = catalog.select("file_id", landed_name().alias("landed_name")).dropna()
 
     def add(batch: DataFrame, change: Change) -> None:
         ready_runs = batch.groupBy("file_id").agg(F.min("at").alias("at")).join(names, "file_id")
