@@ -105,7 +105,8 @@ def write_accruals(spark: SparkSession, delivery: str, plan: str, out: str, hold
 
     Without months to learn from there is no model, and the result is empty.
     """
-    bill = current_bill(read_table(spark, delivery, schemas.DELIVERY), read_table(spark, plan, schemas.PLAN))
+    inputs = read_table(spark, delivery, schemas.DELIVERY), read_table(spark, plan, schemas.PLAN)
+    bill = current_bill(*inputs, spelled=False)
     months, model = materialize(placement_months(bill), "placement-months"), f"{out}/cost_model"
     teaches = F.col("actual_cost").isNotNull() & (F.col("month_start") < holdout_from)
     if months.where(teaches).isEmpty():

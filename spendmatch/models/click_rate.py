@@ -26,14 +26,14 @@ _HISTORY = schemas.schema_of(
 )
 
 
-def plausible_days(delivery: DataFrame) -> DataFrame:
-    """Impressions, clicks and a name per placement day, for the days on which the two figures make sense."""
-    return (
-        keyed(delivery)
-        .groupBy(*PLACEMENT_DAY)
-        .agg(*(total(name).alias(name) for name in ("impressions", "clicks")), F.min("placement").alias("placement"))
-        .where((F.col("impressions") > 0) & F.col("clicks").between(0, F.col("impressions")))
-    )
+def placement_days(delivery: DataFrame) -> DataFrame:
+    """Impressions, clicks and a name per placement day."""
+    figures = (total(name).alias(name) for name in ("impressions", "clicks"))
+    return keyed(delivery).groupBy(*PLACEMENT_DAY).agg(*figures, F.min("placement").alias("placement"))
+
+
+def _plausible(days: DataFrame) -> DataFrame:
+    return days.where((F.col("impressions") > 0) & F.col("clicks").between(0, F.col("impressions")))
 
 
 def _tokens() -> Column:
@@ -43,7 +43,7 @@ def _tokens() -> Column:
 
 def train_click_model(days: DataFrame, model: str) -> None:
     """Save each placement's past totals, and a regression of its log click rate on the words of its name."""
-    totals = days.groupBy("placement_id").agg(
+    totals = _plausible(days).groupBy("placement_id").agg(
         F.min("placement").alias("placement"),
         F.sum("impressions").alias("past_impressions"),
         F.sum("clicks").alias("past_clicks"),
@@ -58,7 +58,7 @@ def train_click_model(days: DataFrame, model: str) -> None:
 
 
 def expected_click_rates(days: DataFrame, model: str) -> DataFrame:
-    """Score placement days with a saved model: its ``predicted_rate``, and the overall ``baseline_rate``."""
+    """Score the plausible days with a saved model: its ``predicted_rate``, and the overall ``baseline_rate``."""
     spark = days.sparkSession
     history = read_table(spark, f"{model}/placement_history", _HISTORY).drop("placement")
     named = days.groupBy("placement_id").agg(F.min("placement").alias("placement")).withColumn("tokens", _tokens())
@@ -73,7 +73,7 @@ def expected_click_rates(days: DataFrame, model: str) -> DataFrame:
         .fillna(0, ["past_impressions", "past_clicks"])
         .select("placement_id", overall.alias("baseline_rate"), blended.alias("predicted_rate"))
     )
-    return days.drop("placement").join(rates, "placement_id")
+    return _plausible(days).drop("placement").join(rates, "placement_id")
 
 
 def evaluate_click_model(spark: SparkSession, delivery: str, out: str, holdout_from: date) -> DataFrame:
@@ -82,10 +82,10 @@ def evaluate_click_model(spark: SparkSession, delivery: str, out: str, holdout_f
     Without days to train on there is no model, and the result is empty.
     """
     rows, model = read_table(spark, delivery, schemas.DELIVERY), f"{out}/click_rate_model"
-    days = materialize(plausible_days(rows), "click-days")
+    days = materialize(placement_days(rows), "click-days")
     is_earlier = F.col("delivery_date") < holdout_from
     earlier, later = days.where(is_earlier), days.where(~is_earlier)
-    if earlier.isEmpty():
+    if _plausible(earlier).isEmpty():
         return later.drop("placement").withColumns({"baseline_rate": F.lit(0.0), "predicted_rate": F.lit(0.0)}).limit(0)
 
     train_click_model(earlier, model)

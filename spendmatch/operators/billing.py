@@ -105,9 +105,12 @@ def payable_plan(plan: DataFrame) -> DataFrame:
     return with_child_count(current_plan(plan), _CHILD_SCOPES["month"])
 
 
-def current_bill(delivery: DataFrame, plan: DataFrame) -> DataFrame:
-    """The bill to pay: the newest plan only, with flat fees divided among that month's children."""
-    return cost_match(delivery, plan, snapshots="latest", child_scope="month")
+def current_bill(delivery: DataFrame, plan: DataFrame, *, spelled: bool = True) -> DataFrame:
+    """The bill to pay: the newest plan only, with flat fees divided among that month's children.
+
+    Summaries show no delivery names, and run faster with ``spelled`` false; see ``rollup_delivery``.
+    """
+    return price_days(rollup_delivery(billable(delivery), spelled=spelled), payable_plan(plan))
 
 
 def planned(bill: DataFrame) -> DataFrame:

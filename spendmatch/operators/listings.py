@@ -98,14 +98,16 @@ def page_items(parsed: DataFrame, kind: str, *context: Column | str) -> DataFram
 def flatten_listings(parsed: DataFrame, kind: str) -> DataFrame:
     """The items of each listing of a kind, numbered in listing order by ``list_pos``.
 
-    Of a page's readable copies the last saved counts. Positions come from a running total over pages,
-    so the items themselves are never sorted.
+    Of a page's readable copies the last saved counts. Positions come from a running total of the page
+    sizes, so the items themselves are never sorted.
     """
     readable = parsed.where((F.col("kind") == kind) & F.col("items").isNotNull())
-    last_saved = F.max_by(F.struct("kind", "profile_id", "report_id", "items"), "page_id")
-    counted = readable.groupBy(*_PAGE).agg(last_saved.alias("page")).select(*_PAGE, "page.*")
-    numbered = with_running_totals(counted, group_by=["listing_id"], order_by=["page_no"], items=F.size("items"))
-    numbered = numbered.withColumn("items_before", F.col("items_so_far") - F.size("items"))
+    counted = readable.groupBy(*_PAGE).agg(
+        F.max("page_id").alias("page_id"), F.max_by(F.size("items"), "page_id").alias("item_count")
+    )
+    running = with_running_totals(counted, group_by=["listing_id"], order_by=["page_no"], items=F.col("item_count"))
+    offsets = running.select("page_id", (F.col("items_so_far") - F.col("item_count")).alias("items_before"))
+    numbered = readable.join(offsets, "page_id")
     return page_items(numbered, kind, "listing_id", (F.col("items_before") + F.col("position") + 1).alias("list_pos"))
 
 

@@ -1,4 +1,14 @@
-"""Find by name the plan line of a placement that delivers although nobody entered its ad-server id."""
+"""Find by name the plan line of a placement that delivers although nobody entered its ad-server id.
+
+Similarity is the Jaccard index of two names' words. The result is exact, yet names are never compared
+all against all. Equal names are reduced to one, and the rest take one of two routes:
+
+* Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) pairs
+  only names that share one of their rarest words.
+* In a crowded campaign even the rarest word of a short name is common. There each short name lists the
+  sets of words that it could share with a match, and the lines are reduced to the best one per set.
+  No pairs are formed, so the work grows only in proportion to the number of names.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +17,17 @@ from spendmatch.functions.dates import month_label, month_start
 from spendmatch.functions.text import fold, words
 from spendmatch.operators.billing import trafficked
 from spendmatch.operators.rollup import keyed
-from spendmatch.operators.skew import skew_join
+from spendmatch.operators.skew import skew_join, spread
 from spendmatch.operators.snapshots import current_plan
 from spendmatch.sources.scratch import materialize
 
 _BLOCK = ["campaign", "month_label"]
 _NAME = [*_BLOCK, "words"]
 
+# A campaign month is crowded with more names than this on both sides. A short name has at most 2^12 word sets.
+CROWD_SIZE = 1000
+SHORT_NAME_WORDS = 12
+
 # Keeps a bound such as 0.3 * 10 from being rounded up to 4.
 _SLACK = 1e-9
 
@@ -40,56 +54,104 @@ def _open_lines(current: DataFrame) -> DataFrame:
     return lines.dropna()
 
 
-def _prefix_words(names: DataFrame, threshold: float) -> DataFrame:
-    """One row per name and word of its prefix: its rarest words, of which a similar name must share one."""
+def _is_line() -> Column:
+    return F.col("placement_number").isNotNull()
+
+
+def _distinct_names(rows: DataFrame, crowd_size: int) -> DataFrame:
+    """Each side's names with their ``shareable`` words, which the other side has too, from the rarest up."""
+    names = rows.groupBy(*_NAME, _is_line()).agg(F.min("placement_number").alias("placement_number"))
+    names = names.select(*_NAME, "placement_number")
+    lines, placements = F.count_if(_is_line()), F.count_if(~_is_line())
     uses = names.withColumn("word", F.explode("words"))
-    is_line = F.col("placement_number").isNotNull()
-    pairings = uses.groupBy(*_BLOCK, "word").agg(
-        (F.count_if(is_line).cast("double") * F.count_if(~is_line)).alias("pairings")
-    )
-    size = F.size("words")
-    prefix = F.slice("rarest_first", 1, (size - F.ceil(size * threshold - _SLACK) + 1).cast("int"))
-    return (
-        skew_join(uses, pairings, [*_BLOCK, "word"])
+    pairings = uses.groupBy(*_BLOCK, "word").agg((lines.cast("double") * placements).alias("pairings"))
+    blocks = names.groupBy(*_BLOCK).agg((F.least(lines, placements) > crowd_size).alias("crowded"))
+    ordered = (
+        skew_join(uses, pairings.where(F.col("pairings") > 0), [*_BLOCK, "word"])
         .groupBy(*names.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("pairings", "word"))).alias("rarest_first"))
-        .select(*names.columns, F.posexplode(prefix).alias("position", "entry"))
-        .where(F.col("entry.pairings") > 0)
-        .select(*names.columns, "entry.word", (size - F.col("position")).alias("words_left"))
+        .agg(F.sort_array(F.collect_list(F.struct("pairings", "word")))["word"].alias("shareable"))
     )
+    by_sets = F.col("crowded") & (F.size("shareable") <= SHORT_NAME_WORDS)
+    return skew_join(ordered, blocks, _BLOCK).withColumn("by_sets", by_sets).drop("crowded")
+
+
+def _least_shared(threshold: float) -> Column:
+    """How many of its words a name must share with any match."""
+    return F.ceil(F.size("words") * threshold - _SLACK).cast("int")
 
 
 def _similarity(shared: Column) -> Column:
-    return shared / (F.size("words") + F.size("line_words") - shared)
+    return shared / (F.size("words") + F.col("line_size") - shared)
+
+
+def _matches_by_prefix(names: DataFrame, threshold: float) -> DataFrame:
+    """Candidates for every pair of names of which at least one does not go by word sets."""
+    shareable = F.size("shareable")
+    prefix = F.slice("shareable", 1, F.greatest(shareable - _least_shared(threshold) + 1, F.lit(0)))
+    entries = names.select("*", F.posexplode(prefix).alias("position", "word"))
+    words_left = shareable - F.col("position")
+    lines = entries.where(_is_line()).select(
+        *_BLOCK,
+        "word",
+        "placement_number",
+        F.col("by_sets").alias("line_by_sets"),
+        F.col("shareable").alias("line_words"),
+        F.size("words").alias("line_size"),
+        words_left.alias("line_words_left"),
+    )
+    kinds_of_line = F.array_distinct(F.array(F.lit(False), ~F.col("by_sets")))
+    placements = entries.where(~_is_line()).withColumn("line_by_sets", F.explode(kinds_of_line))
+    similarity = _similarity(F.size(F.array_intersect("shareable", "line_words")))
+    return (
+        skew_join(placements.drop("placement_number"), lines, [*_BLOCK, "word", "line_by_sets"])
+        .where(_similarity(F.least(words_left, "line_words_left")) >= threshold)
+        .select(*_NAME, "placement_number", similarity.alias("similarity"))
+    )
 
 
-def suggest_matches(delivery: DataFrame, plan: DataFrame, threshold: float = 0.5) -> DataFrame:
+def _matches_by_sets(names: DataFrame, threshold: float) -> DataFrame:
+    """Candidates among the names that go by word sets.
+
+    Of the lines that hold a given set, the shortest is the most similar. A set that is less than all the
+    two names share understates their similarity, but then the full set is listed as well.
+    """
+    choices = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("shareable")).cast("int") - 1)
+    chosen_words = F.filter("shareable", lambda _, place: F.getbit("choice", place) == 1)
+    sets = (
+        names.where("by_sets")
+        .withColumn("choice", F.explode(choices))
+        .where(F.bit_count("choice") >= _least_shared(threshold))
+        .withColumn("word_set", F.array_join(chosen_words, " "))
+    )
+    shortest = F.min(F.struct(F.size("words").alias("line_size"), "placement_number"))
+    lines = sets.where(_is_line()).groupBy(*_BLOCK, "word_set").agg(shortest.alias("line"))
+    placements = sets.where(~_is_line()).select(*_NAME, "word_set", F.bit_count("choice").alias("shared"))
+    matched = skew_join(placements, lines.select(*_BLOCK, "word_set", "line.*"), [*_BLOCK, "word_set"])
+    return matched.select(*_NAME, "placement_number", _similarity(F.col("shared")).alias("similarity"))
+
+
+def suggest_matches(
+    delivery: DataFrame, plan: DataFrame, threshold: float = 0.5, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """For each unplanned placement month, the untrafficked line of its campaign with the most similar name.
 
-    Similarity is the Jaccard index of the names' words. The result is exact, but names are not compared
-    all against all: equal names are reduced to one, and prefix filtering (Xiao et al., "Efficient
-    Similarity Joins for Near Duplicate Detection", 2008) pairs only those that share a rare word.
+    ``crowd_size`` only chooses between the two routes; the result does not depend on it.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     current = current_plan(plan)
     rows = _unplanned_names(delivery, current).unionByName(_open_lines(current), allowMissingColumns=True)
     rows = materialize(rows, "placement-names")
-    is_line = F.col("placement_number").isNotNull()
-    names = rows.groupBy(*_NAME, is_line).agg(F.min("placement_number").alias("placement_number"))
-    prefixes = materialize(_prefix_words(names.select(*_NAME, "placement_number"), threshold), "name-prefixes")
-
-    lines = prefixes.where(is_line).withColumnsRenamed({"words": "line_words", "words_left": "line_words_left"})
-    can_reach = _similarity(F.least("words_left", "line_words_left")) >= threshold
-    similarity = _similarity(F.size(F.array_intersect("words", "line_words")))
+    names = spread(materialize(_distinct_names(rows, crowd_size), "distinct-names"), *_NAME)
     best = (
-        skew_join(prefixes.where(~is_line).drop("placement_number"), lines, [*_BLOCK, "word"])
-        .where(can_reach & (similarity >= threshold))
+        _matches_by_prefix(names, threshold)
+        .unionByName(_matches_by_sets(names, threshold))
+        .where(F.col("similarity") >= threshold)
         .groupBy(*_NAME)
-        .agg(F.min(F.struct((-similarity).alias("distance"), "placement_number")).alias("best"))
+        .agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "placement_number")).alias("best"))
     )
     return (
-        skew_join(rows.where(~is_line), best, _NAME)
+        skew_join(rows.where(~_is_line()), best, _NAME)
         .groupBy("placement_id", "month_label")
         .agg(F.min("best").alias("best"))
         .select("placement_id", "month_label", "best.placement_number", (-F.col("best.distance")).alias("similarity"))

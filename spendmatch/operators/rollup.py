@@ -17,19 +17,21 @@ def keyed(delivery: DataFrame) -> DataFrame:
     return delivery.where(F.col("placement_id").isNotNull() & F.col("delivery_date").isNotNull())
 
 
-def rollup_delivery(delivery: DataFrame) -> DataFrame:
+def rollup_delivery(delivery: DataFrame, *, spelled: bool = True) -> DataFrame:
     """Sum the six measures to the grain of billing: day, campaign, placement and the ad server's terms.
 
     Spellings that differ in case or padding fall together, and the smallest is shown. Rolling up a
     roll-up together with further rows gives the same as rolling up all the rows at once.
+
+    Keeping a spelling makes Spark sort the rows and shuffle each name twice. A caller that shows no
+    names can set ``spelled`` to false, and gets the same groups with their names folded.
     """
     kinds = schemas.columns_of(schemas.DAILY_DELIVERY)
+    folded = [fold(name) if spelled else fold(name).alias(name) for name in _NAMES]
+    spellings = [F.min(name).alias(name) for name in _NAMES if spelled]
     return (
-        delivery.groupBy(*PLACEMENT_DAY, "campaign_id", "placement_rate", *map(fold, _NAMES))
-        .agg(
-            *(F.min(name).alias(name) for name in _NAMES),
-            *(F.sum(name).cast(kinds[name]).alias(name) for name in schemas.MEASURES),
-        )
+        delivery.groupBy(*PLACEMENT_DAY, "campaign_id", "placement_rate", *folded)
+        .agg(*spellings, *(F.sum(name).cast(kinds[name]).alias(name) for name in schemas.MEASURES))
         .withColumn("month_label", month_label("delivery_date"))
         .select(*kinds)
     )

@@ -101,7 +101,7 @@ def rebill(spark: SparkSession, plan: str, table: str, out: str) -> DataFrame:
 
 def export_statements(spark: SparkSession, delivery: str, plan: str, out: str) -> DataFrame:
     """Export what each publisher is owed as CSV, one folder per month."""
-    bill = billing.current_bill(*_read_inputs(spark, delivery, plan))
+    bill = billing.current_bill(*_read_inputs(spark, delivery, plan), spelled=False)
     statements = materialize(publisher_statements(bill), "statements")
     export_csv(statements.withColumn("month", F.col("month_label")), out, "publisher_statements", ["month"])
     return statements

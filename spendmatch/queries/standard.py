@@ -34,7 +34,8 @@ def delivery_and_plan(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def bill_to_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_bill(*delivery_and_plan(spark, data_dir))
+    """The current bill as input to a summary, with the ad server's names folded."""
+    return current_bill(*delivery_and_plan(spark, data_dir), spelled=False)
 
 
 def unpacked(spark: SparkSession, data_dir: str, archive: str) -> str:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from spendmatch.operators.skew import task_count
 from spendmatch.sources.folders import plain_name
 
 # RFC 4180 quoting. Spark would otherwise escape quotes with a backslash and trim the padding of names.
@@ -53,6 +54,5 @@ def write_ordered_text(
     """
     order = [*partition_by, order_by]
     # The count is explicit because the cost lies in the number of files, which adaptive coalescing does not see.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select(*partition_by, text)
+    lines = rows.repartitionByRange(task_count(rows), *order).sortWithinPartitions(*order).select(*partition_by, text)
     replacing_writer(lines, partition_by).text(f"{folder}/{plain_name(name)}")

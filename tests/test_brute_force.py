@@ -41,8 +41,9 @@ def test_a_package_that_does_not_exist_links_nothing(spark):
     assert bag(groups) == bag([(1, 1, 1, 0), (2, 2, 3, 2), (3, 2, 3, 2), (4, 2, 3, 2), (5, 5, 1, 0)])
 
 
+@pytest.mark.parametrize("crowd_size", [0, 1000], ids=["crowded", "quiet"])
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_suggestions_equal_the_best_of_all_pairs(spark, threshold):
+def test_suggestions_equal_the_best_of_all_pairs(spark, threshold, crowd_size):
     chance = random.Random(2)
     vocabulary = [f"w{number}" for number in range(40)] + ["café", "特集"]
 
@@ -62,7 +63,8 @@ def test_suggestions_equal_the_best_of_all_pairs(spark, threshold):
     delivery = grid("placement_id campaign placement", *((p, c, "_".join(w).upper()) for p, c, w in served))
     columns = "placement_number campaign placement adserver_placement_id"
     plan = grid(columns, *((n, f"{c.lower()} ", " | ".join(w), None) for n, c, w in lines))
-    found = suggest_matches(frame(spark, "delivery", *delivery), frame(spark, "plan_snapshots", *plan), threshold)
+    tables = frame(spark, "delivery", *delivery), frame(spark, "plan_snapshots", *plan)
+    found = suggest_matches(*tables, threshold, crowd_size)
     expected = [(placement, min(pairs)[1], -min(pairs)[0]) for placement, pairs in best.items()]
     assert expected and bag(found.drop("month_label")) == bag(expected)
 
