@@ -50,6 +50,7 @@ JOBS: tuple[Callable, ...] = (
     delivery.write_name_history,
     billing.export_bill,
     billing.store_bill,
+    billing.update_bill,
     billing.load_and_bill,
     billing.rebill,
     billing.export_statements,

@@ -5,6 +5,7 @@ and outages. The model fits the first two on a log scale and clips the rest. It
 over a placement's recent days, so it needs no Python and no loop.
 """
 
+from calendar import SATURDAY
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,7 +32,7 @@ POOLED_DIP_DAYS = 1
 
 
 def _is_weekend(day: str) -> Column:
-    return F.weekday(day) >= 5
+    return F.weekday(day) >= int(SATURDAY)
 
 
 def fit_placements(delivery: DataFrame, cutoff: date) -> DataFrame:
@@ -50,7 +51,7 @@ def fit_placements(delivery: DataFrame, cutoff: date) -> DataFrame:
     pooled_dip = shapes.select(F.coalesce(F.avg("own_dip"), F.lit(0.0))).scalar()
     own_part = F.coalesce("own_dip", F.lit(0.0)) * F.col("evidence")
     dip = (own_part + pooled_dip * POOLED_DIP_DAYS) / (F.col("evidence") + POOLED_DIP_DAYS)
-    running = shapes.where(F.col("recent_days") >= MIN_RECENT_DAYS).select("placement_id", "baseline", dip.alias("dip"))
+    running = shapes.where(F.col("recent_days") >= MIN_RECENT_DAYS).withColumn("dip", dip)
 
     typical = F.col("typical")
     clipped = F.least(F.greatest("weekday_size", typical - MAX_LOG_SWING), typical + MAX_LOG_SWING)
@@ -59,16 +60,20 @@ def fit_placements(delivery: DataFrame, cutoff: date) -> DataFrame:
         days.join(running, "placement_id")
         .withColumn("weekday_size", size - F.col("dip") * weekend.cast("int"))
         .withColumn("typical", F.median(F.when(recent, F.col("weekday_size"))).over(Window.partitionBy("placement_id")))
-        .groupBy("placement_id", "baseline", "dip")
+        .groupBy("placement_id", "baseline", "recent_days", "dip")
         .agg((F.sum(clipped * weight) / F.sum(weight)).alias("level"))
     )
 
 
+def expected_impressions(on_weekend: Column) -> Column:
+    """What a fitted placement serves on a day on which it delivers."""
+    return F.expm1(F.greatest(F.col("level") + F.col("dip") * on_weekend.cast("int"), F.lit(0.0)))
+
+
 def forecast_impressions(delivery: DataFrame, cutoff: date) -> DataFrame:
     """The ``predicted`` impressions for the days after the cutoff, beside the ``actual`` ones where they exist."""
     horizon = F.sequence(F.lit(cutoff + timedelta(days=1)), F.lit(cutoff + timedelta(days=HORIZON_DAYS)))
-    size = F.col("level") + F.col("dip") * _is_weekend("forecast_date").cast("int")
-    predicted = F.expm1(F.greatest(size, F.lit(0.0)))
+    predicted = expected_impressions(_is_weekend("forecast_date"))
     actuals = daily_impressions(delivery.where(F.col("delivery_date") > cutoff))
     return (
         fit_placements(delivery, cutoff)

@@ -85,6 +85,25 @@ def shortfall_carryover(delivery: DataFrame, plan: DataFrame, run_date: date) ->
     )
 
 
+def capped_spend(bill: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each CPM buy's daily charges, and the part that is payable if a month may not cost more than planned.
+
+    A day pays what it adds to the capped running total, so a later correction refunds only what was paid.
+    A buy without a planned cost above 0 has no cap.
+    """
+    caps = _bought_as(plan, "CPM").groupBy(*BUY_MONTH).agg(F.max("planned_cost").alias("cap"))
+    priced = bill.where(reads_as("plan_cost_method", "CPM") & F.col("delivered_cost").isNotNull())
+    charged, cap = F.col("charged"), F.col("cap")
+    to_date = F.sum(charged).over(Window.partitionBy(*BUY_MONTH).orderBy("delivery_date"))
+    return (
+        _with_buy(priced, "plan_package_id", "plan_adserver_placement_id")
+        .groupBy(*BUY, F.col("plan_month").alias("month_label"), "delivery_date")
+        .agg(money_total("delivered_cost").alias("charged"))
+        .join(caps.where(cap > 0), BUY_MONTH, "left")
+        .withColumn("payable", (F.least(to_date, cap) - F.least(to_date - charged, cap)).cast(MONEY_SUM))
+    )
+
+
 def flat_fee_recovery(bill: DataFrame, plan: DataFrame) -> DataFrame:
     """Each flat monthly fee beside what daily billing charged for it. Idle days leave part of it unbilled."""
     fees = _bought_as(plan, "Flat").groupBy(*BUY_MONTH).agg(F.max("planned_cost").alias("fee"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendmatch.functions.dates import week_start
 from spendmatch.functions.measures import total
-from spendmatch.functions.run_status import DEADLINE_SECONDS, poll_outcome
+from spendmatch.functions.run_status import DEADLINE_SECONDS, PROCESSING, poll_outcome
 from spendmatch.operators.skew import skew_join
 
 
@@ -38,6 +38,20 @@ def run_outcomes(polls: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) ->
     )
 
 
+def stale_statuses(polls: DataFrame, files: DataFrame) -> DataFrame:
+    """The catalog's files whose last check showed a final status that the catalog does not have.
+
+    A request for such a file is turned away although it is ready, or is sent to a download that fails.
+    """
+    last_checks = (
+        polls.groupBy("file_id")
+        .agg(F.max_by("status", "polled_at").alias("checked_status"), F.max("polled_at").alias("checked_at"))
+        .where(F.col("checked_status") != PROCESSING)
+    )
+    listed = files.select("file_id", "report_id", F.col("status").alias("catalog_status"))
+    return listed.join(last_checks, "file_id").where(~F.col("catalog_status").eqNullSafe(F.col("checked_status")))
+
+
 def report_definitions(reports: DataFrame) -> DataFrame:
     """One row per report, however many profiles see it."""
     return reports.groupBy("report_id").agg(*(F.min(name).alias(name) for name in ("report_type", "report_name")))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.functions.measures import money_sum
-from spendmatch.operators.billing import PLAN_SIDE, billed_days, price_days, trafficked
-from spendmatch.operators.rollup import rollup_delivery
+from spendmatch.operators.billing import PLAN_SIDE, billed_days, current_bill, price_days, trafficked
+from spendmatch.operators.restatement import corrected_delivery
+from spendmatch.operators.rollup import keyed, rollup_delivery
 from spendmatch.operators.skew import skew_join
 
 BILLED_MONTH = ["delivery_placement_id", "delivery_month"]
@@ -48,6 +49,12 @@ def adjustments(old_bill: DataFrame, new_bill: DataFrame) -> DataFrame:
     )
 
 
+def restatement_credits(delivery: DataFrame, plan: DataFrame) -> DataFrame:
+    """The adjustments that are due because the bill counts double imports and superseded versions."""
+    billed, due = (current_bill(rows, plan, spelled=False) for rows in (keyed(delivery), corrected_delivery(delivery)))
+    return adjustments(billed, due)
+
+
 def add_delivery(bill: DataFrame, daily: DataFrame, sized_plan: DataFrame) -> DataFrame:
     """The bill once further rolled-up delivery is added to it.
 

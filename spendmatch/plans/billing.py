@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.operators import billing, repricing
+from spendmatch.operators.rollup import rollup_delivery
 from spendmatch.operators.skew import skew_join
 from spendmatch.operators.statements import publisher_statements
 from spendmatch.plans import loads
 from spendmatch.sources import stores
-from spendmatch.sources.scratch import materialize
+from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.stores import read_table
-from spendmatch.sources.upsert_table import Change
+from spendmatch.sources.upsert_table import Change, UpsertTable
 from spendmatch.sources.writers import export_csv, write_table
 
 
@@ -54,6 +55,26 @@ def store_bill(
     return bill.read()
 
 
+def add_to_bill(bill: UpsertTable, delivery: DataFrame, sized_plan: DataFrame, change: Change) -> None:
+    """Add new delivery rows to a bill table, rewriting only the months that they touch."""
+    with cached(rollup_delivery(billing.billable(delivery))) as daily:
+        months = bill.partitions_of(daily.withColumnRenamed("month_label", "delivery_month"))
+        bill.replace(repricing.add_delivery(bill.read(months), daily, sized_plan), months, change)
+
+
+def update_bill(spark: SparkSession, delivery_table: str, plan: str, table: str) -> DataFrame:
+    """Add to the bill table each load of the delivery table that it does not have yet.
+
+    This is the daily job for a large history: it reads no delivery but the new loads. Start it on an
+    empty table, and use ``rebill`` when the plan changes.
+    """
+    delivery, bill = stores.delivery_table(spark, delivery_table), stores.bill_table(spark, table)
+    terms = materialize(billing.payable_plan(read_table(spark, plan, schemas.PLAN)), "payable-plan")
+    for load in stores.pending_loads(delivery, bill):
+        add_to_bill(bill, delivery.read_load(load), terms, Change(load))
+    return bill.read()
+
+
 def load_and_bill(
     spark: SparkSession,
     landing: str,

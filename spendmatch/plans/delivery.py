@@ -37,10 +37,10 @@ def merge_into_rollup(spark: SparkSession, increment: DataFrame, table: str, nam
 
 def update_rollup(spark: SparkSession, delivery_table: str, table: str) -> DataFrame:
     """Merge into the roll-up table each load of the delivery table that it does not have yet."""
-    delivery = stores.delivery_table(spark, delivery_table)
-    for load in delivery.finished_loads():
+    delivery, rollup = stores.delivery_table(spark, delivery_table), stores.rollup_table(spark, table)
+    for load in stores.pending_loads(delivery, rollup):
         merge_into_rollup(spark, delivery.read_load(load), table, load)
-    return stores.rollup_table(spark, table).read()
+    return rollup.read()
 
 
 def upsert_delivery(spark: SparkSession, rows: DataFrame, table: str, quarantine: str, batch: str) -> DataFrame:

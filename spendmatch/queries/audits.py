@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmatch.operators import audit, buys
+from spendmatch.operators import audit, buys, repricing
 from spendmatch.operators.name_matching import suggest_matches
 from spendmatch.queries.standard import RUN_DATE, bill_to_pay, delivery_and_plan, table
 
@@ -55,3 +55,13 @@ def cpm_overdelivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortfall_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impressions that publishers still owe on each CPM buy, month by month."""
     return buys.shortfall_carryover(*delivery_and_plan(spark, data_dir), RUN_DATE)
+
+
+def budget_capped_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CPM buy's daily charges, and what is payable if a month may not cost more than planned."""
+    return buys.capped_spend(bill_to_pay(spark, data_dir), table(spark, data_dir, "plan_snapshots"))
+
+
+def restatement_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What double imports and superseded versions add to each placement month of the bill."""
+    return repricing.restatement_credits(*delivery_and_plan(spark, data_dir))

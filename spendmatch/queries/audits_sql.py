@@ -7,6 +7,8 @@ from spendmatch.queries.shared_sql import (
     CURRENT_PLAN_SQL,
     MONTHLY_IMPRESSIONS_SQL,
     RULED_CURRENT_BILL_SQL,
+    adjustments_sql,
+    bill_sql,
     divided_sql,
 )
 
@@ -155,3 +157,32 @@ WITH RECURSIVE months AS (
 )
 SELECT * EXCLUDE (step) FROM carried
 """
+
+CAPPED_SPEND_SQL = f"""
+WITH days AS (
+    SELECT if(plan_package_id IS NULL, 'placement', 'package') AS buy_type,
+           coalesce(plan_package_id, plan_adserver_placement_id) AS buy_id, plan_month AS month_label, delivery_date,
+           sum(delivered_cost)::DECIMAL(28,6) AS charged
+    FROM ({CURRENT_BILL_SQL}) WHERE lower(rtrim(plan_cost_method, ' ')) = 'cpm' AND delivered_cost IS NOT NULL
+    GROUP BY ALL
+), caps AS (
+    SELECT buy_type, buy_id, month_label, max(planned_cost) AS cap
+    FROM ({BUY_ROWS_SQL}) WHERE method = 'cpm' AND planned_cost > 0 GROUP BY ALL
+), paid AS (
+    SELECT *, least(cap, sum(charged) OVER (PARTITION BY buy_type, buy_id, month_label ORDER BY delivery_date)) AS total
+    FROM days LEFT JOIN caps USING (buy_type, buy_id, month_label)
+)
+SELECT * EXCLUDE (total), (total - lag(total, 1, 0) OVER by_day)::DECIMAL(28,6) AS payable
+FROM paid WINDOW by_day AS (PARTITION BY buy_type, buy_id, month_label ORDER BY delivery_date)
+"""
+
+_KEYED = "FROM delivery WHERE placement_id IS NOT NULL AND delivery_date IS NOT NULL"
+
+_CORRECTED = f"""
+SELECT DISTINCT * {_KEYED} QUALIFY business_date = max(business_date) OVER (PARTITION BY placement_id, delivery_date)
+"""
+
+RESTATEMENT_CREDITS_SQL = adjustments_sql(
+    bill_sql(_KEYED, CURRENT_PLAN_SQL, "package_id, month_label"),
+    bill_sql(_CORRECTED, CURRENT_PLAN_SQL, "package_id, month_label"),
+)

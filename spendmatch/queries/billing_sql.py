@@ -6,6 +6,7 @@ from spendmatch.queries.shared_sql import (
     FISCAL_PLAN_SQL,
     LOADED_DELIVERY_SQL,
     RULED_CURRENT_BILL_SQL,
+    adjustments_sql,
     bill_sql,
 )
 
@@ -29,17 +30,9 @@ SELECT DISTINCT * FROM plan_snapshots
 WHERE snapshot_date = (SELECT DISTINCT snapshot_date FROM plan_snapshots ORDER BY 1 DESC LIMIT 1 OFFSET 1)
 """
 
-ADJUSTMENTS_SQL = f"""
-SELECT delivery_placement_id AS placement_id, delivery_month AS month_label,
-       (sum(delivered_cost) FILTER (NOT is_new))::DECIMAL(28,6) AS old_cost,
-       (sum(delivered_cost) FILTER (is_new))::DECIMAL(28,6) AS new_cost,
-       (coalesce(new_cost, 0) - coalesce(old_cost, 0))::DECIMAL(28,6) AS adjustment
-FROM (
-    SELECT *, true AS is_new FROM ({CURRENT_BILL_SQL})
-    UNION ALL SELECT *, false FROM ({bill_sql("FROM delivery", _PREVIOUS_PLAN, "package_id, month_label")})
-)
-GROUP BY 1, 2 HAVING old_cost IS DISTINCT FROM new_cost
-"""
+_PREVIOUS_BILL = bill_sql("FROM delivery", _PREVIOUS_PLAN, "package_id, month_label")
+
+ADJUSTMENTS_SQL = adjustments_sql(_PREVIOUS_BILL, CURRENT_BILL_SQL)
 
 RULE_SUMMARY_SQL = f"""
 SELECT delivery_month AS month_label, pricing_rule, count(*) AS row_count,

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmatch.operators import catalog, listings
-from spendmatch.operators.report_runs import wait_times
+from spendmatch.operators.report_runs import stale_statuses, wait_times
 from spendmatch.plans import catalog as jobs
 from spendmatch.queries.standard import RUN_DATE, path_of, paths_of, table
 from spendmatch.sources.archive import archived_files
@@ -36,6 +36,11 @@ def report_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return wait_times(table(spark, data_dir, "file_polls"), table(spark, data_dir, "reports"))
 
 
+def stale_catalog_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose status in the catalog is contradicted by their last status check."""
+    return stale_statuses(table(spark, data_dir, "file_polls"), table(spark, data_dir, "report_files"))
+
+
 def download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that are ready to download, with their local names and whether those collide."""
     return jobs.write_manifest(spark, path_of(data_dir, "report_files"), scratch_folder(spark, "manifest"))

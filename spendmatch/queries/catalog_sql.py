@@ -58,6 +58,13 @@ FROM (
 )
 """
 
+STALE_STATUSES_SQL = """
+SELECT file_id, f.report_id, f.status AS catalog_status, p.status AS checked_status, polled_at AS checked_at
+FROM report_files f
+JOIN (FROM file_polls QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY polled_at DESC) = 1) p USING (file_id)
+WHERE p.status <> 'PROCESSING' AND p.status IS DISTINCT FROM f.status
+"""
+
 DOWNLOAD_MANIFEST_SQL = f"""
 SELECT file_id, report_id, end_date, stem || extension AS local_name,
        count(*) OVER (PARTITION BY local_name) AS same_name_files

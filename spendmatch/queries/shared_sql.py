@@ -111,6 +111,18 @@ def bill_sql(delivery: str, plan: str, child_scope: str, snapshot: str | None =
     return f"SELECT * EXCLUDE (pricing_rule) FROM ({ruled_bill_sql(matched)})"
 
 
+def adjustments_sql(old_bill: str, new_bill: str) -> str:
+    """The placement months whose cost differs between two bills."""
+    return f"""
+    SELECT delivery_placement_id AS placement_id, delivery_month AS month_label,
+           (sum(delivered_cost) FILTER (NOT is_new))::DECIMAL(28,6) AS old_cost,
+           (sum(delivered_cost) FILTER (is_new))::DECIMAL(28,6) AS new_cost,
+           (coalesce(new_cost, 0) - coalesce(old_cost, 0))::DECIMAL(28,6) AS adjustment
+    FROM (SELECT *, true AS is_new FROM ({new_bill}) UNION ALL SELECT *, false FROM ({old_bill}))
+    GROUP BY 1, 2 HAVING old_cost IS DISTINCT FROM new_cost
+    """
+
+
 RULED_CURRENT_BILL_SQL = ruled_bill_sql(matched_sql("FROM delivery", CURRENT_PLAN_SQL, "package_id, month_label"))
 CURRENT_BILL_SQL = bill_sql("FROM delivery", CURRENT_PLAN_SQL, "package_id, month_label")
 

@@ -25,6 +25,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def pending_loads(source: AppendTable, target: UpsertTable) -> list[str]:
+    """The finished loads that have not been merged into a derived table yet.
+
+    A table that has rows but none of the loads was built some other way, and merging would double them.
+    """
+    Location(source.spark, source.path).require()
+    loads, merged = source.finished_loads(), target.applied_changes()
+    if target.folders() and merged.keys().isdisjoint(loads):
+        raise ValueError(f"{target.path} was not built from the loads of {source.path}")
+    return [load for load in loads if load not in merged]
+
+
 def by_month(spark: SparkSession, path: str, schema: StructType, day: Column | str) -> UpsertTable:
     """A changing table with one partition for each month of ``day``."""
     return UpsertTable(spark, path, schema, "month", month_partition(day))

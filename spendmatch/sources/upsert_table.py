@@ -69,8 +69,12 @@ class UpsertTable:
     partition_name: str
     partition: Column
 
+    def applied_changes(self) -> dict[str, int]:
+        """The last serial that the table has taken from each source."""
+        return _current_pointer(self.spark, self.path)["changes"]
+
     def has_applied(self, change: Change) -> bool:
-        return _current_pointer(self.spark, self.path)["changes"].get(change.source, -1) >= change.serial
+        return self.applied_changes().get(change.source, -1) >= change.serial
 
     def folders(self) -> dict[str, str]:
         """The folder that holds each partition now. All others may be removed once no reader needs them."""

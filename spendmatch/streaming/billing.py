@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendmatch import schemas
 from spendmatch.functions.dates import labelled_month, month_label
-from spendmatch.operators.billing import billable, payable_plan
+from spendmatch.operators.billing import payable_plan
 from spendmatch.operators.buys import BUY_MONTH, SERVED_MONTH, cpm_members
-from spendmatch.operators.repricing import add_delivery
-from spendmatch.operators.rollup import daily_impressions, rollup_delivery
+from spendmatch.operators.rollup import daily_impressions
 from spendmatch.operators.skew import skew_join
+from spendmatch.plans.billing import add_to_bill
 from spendmatch.schemas import DATE, LONG, TEXT, schema_of
 from spendmatch.sources import stores
-from spendmatch.sources.scratch import cached, materialize
+from spendmatch.sources.scratch import materialize
 from spendmatch.sources.stores import read_table
 from spendmatch.sources.upsert_table import Change, UpsertTable
 from spendmatch.streaming.batches import follow_table, start_batches
@@ -30,9 +30,7 @@ def stream_bill(
     terms = materialize(payable_plan(read_table(spark, plan, schemas.PLAN)), "payable-plan")
 
     def add(batch: DataFrame, change: Change) -> None:
-        with cached(rollup_delivery(billable(batch))) as daily:
-            months = bill.partitions_of(daily.withColumnRenamed("month_label", "delivery_month"))
-            bill.replace(add_delivery(bill.read(months), daily, terms), months, change)
+        add_to_bill(bill, batch, terms, change)
 
     return start_batches(follow_table(spark, arrivals, schemas.DELIVERY), checkpoint, add, every)
 

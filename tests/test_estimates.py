@@ -11,10 +11,12 @@ from spendmatch.models.click_rate import evaluate_click_model
 from spendmatch.models.forecast import forecast_impressions
 from spendmatch.models.segments import segment_placements
 from spendmatch.models.timeout_risk import evaluate_timeout_model, ranking_quality
+from spendmatch.operators.buys import BUY_MONTH, cpm_progress
 from spendmatch.queries import models
 from spendmatch.queries.billing import approx_cpm_quantiles
 from spendmatch.queries.delivery import approx_active_placements
 from spendmatch.queries.shared_sql import CURRENT_BILL_SQL, SETTLED_RUNS_SQL
+from spendmatch.queries.standard import delivery_and_plan
 from tests.duck import assert_matches_sql, connect
 from tests.rows import bag, frame, grid, stored
 
@@ -90,6 +92,14 @@ def test_the_forecast_shrugs_off_a_spike_and_ignores_what_was_not_known(spark):
         assert row.predicted == pytest.approx(500 if row.forecast_date.weekday() >= 5 else 1000, rel=0.05)
 
 
+def test_the_month_end_projection_beats_a_straight_line(spark, medium_data):
+    delivery, plan = delivery_and_plan(spark, medium_data)
+    final = cpm_progress(delivery, plan.where("snapshot_date <= '2020-02-15'")).withColumnRenamed("delivered", "final")
+    rows = models.month_end_projection(spark, medium_data).join(final, [*BUY_MONTH, "goal"], "left").toPandas()
+    assert len(rows) == final.where("month_label = 'Feb-2020'").count() == rows.final.count()
+    assert (rows.projected - rows.final).abs().sum() < (rows.delivered * 29 / 15 - rows.final).abs().sum()
+
+
 def test_click_rates_beat_the_overall_rate(spark, odd_data):
     scored = models.click_rate_model(spark, odd_data)
     assert_matches_sql(

@@ -36,6 +36,20 @@ def test_an_increment_rewrites_only_its_months_and_counts_once(spark, tmp_path):
     assert rollup.folders()["2020-01"] == january
 
 
+def test_a_bill_built_load_by_load_equals_the_bill_of_all_delivery(spark, tmp_path):
+    plan = frame(spark, "plan_snapshots", {}, {"month_label": "Jan-2020"})
+    loaded = stores.delivery_table(spark, str(tmp_path / "loaded"))
+    inputs = loaded.path, stored(plan, tmp_path / "plan")
+    for load, rows in {"first": [{}, {"delivery_date": "2020-01-05"}], "second": [{}, {"placement_id": 2}]}.items():
+        loaded.append(frame(spark, "delivery", *rows), load)
+        billing.update_bill(spark, *inputs, str(tmp_path / "bill"))
+    assert bag(billing.update_bill(spark, *inputs, str(tmp_path / "bill"))) == bag(current_bill(loaded.read(), plan))
+
+    billing.store_bill(spark, *inputs, str(tmp_path / "whole"))
+    with pytest.raises(ValueError, match="not built from the loads"):
+        billing.update_bill(spark, *inputs, str(tmp_path / "whole"))
+
+
 def test_a_restated_day_replaces_its_older_figures(spark, tmp_path):
     history = grid(
         "placement_id delivery_date business_date impressions",
