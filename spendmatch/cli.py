@@ -1,11 +1,12 @@
-"""The command line: one command per job, with the job's parameters as its options."""
+"""The command line: one command per job and per report, with the function's parameters as its options."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
@@ -14,7 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendmatch.models import accruals, click_rate, forecast, segments, timeout_risk
 from spendmatch.plans import billing, catalog, delivery, loads, planning, report_files
+from spendmatch.plans.reports import REPORTS, run_report
 from spendmatch.session import build_session
+from spendmatch.sources.database import DatabaseTable
+from spendmatch.sources.upsert_table import superseded_folders
 from spendmatch.streaming import (
     billing as live_billing,
     delivery as live_delivery,
@@ -26,6 +30,8 @@ from spendmatch.streaming import (
 JOBS: tuple[Callable, ...] = (
     loads.import_delivery,
     loads.import_plan,
+    loads.pull_delivery,
+    loads.pull_plan,
     loads.load_reports,
     loads.load_staged_reports,
     loads.load_plan_files,
@@ -35,6 +41,7 @@ JOBS: tuple[Callable, ...] = (
     report_files.trim_reports,
     report_files.write_rejects,
     report_files.check_footers,
+    planning.pull_planning_view,
     planning.export_monthly_plan,
     planning.export_fiscal_plan,
     planning.store_client_plans,
@@ -45,9 +52,11 @@ JOBS: tuple[Callable, ...] = (
     planning.check_plan,
     delivery.write_rollup,
     delivery.update_rollup,
+    delivery.import_restated_delivery,
     delivery.upsert_reports,
     delivery.check_delivery,
     delivery.write_name_history,
+    delivery.summarise_activity,
     billing.export_bill,
     billing.store_bill,
     billing.update_bill,
@@ -74,45 +83,70 @@ JOBS: tuple[Callable, ...] = (
     accruals.write_accruals,
     segments.segment_placements,
     timeout_risk.evaluate_timeout_model,
+    superseded_folders,
 )
 
-_CONVERTERS = {str: str, int: int, date: date.fromisoformat, dict: json.loads}
+_CONVERTERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    dict: json.loads,
+    DataFrame: str,
+    DatabaseTable: DatabaseTable.from_file,
+}
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
-    if get_origin(kind) is UnionType:
-        (kind,) = set(get_args(kind)) - {NoneType}
-    values = {"choices": get_args(kind)} if get_origin(kind) is Literal else {"type": _CONVERTERS[kind]}
-    if parameter.default is parameter.empty:
-        presence = {"required": True}
-    else:
-        presence = {"default": parameter.default, "help": "default: %(default)s"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **values, **presence)
+def _add_options(command: argparse.ArgumentParser, parameters: Iterable[inspect.Parameter]) -> None:
+    for parameter in parameters:
+        kind = parameter.annotation
+        if get_origin(kind) is UnionType:
+            (kind,) = set(get_args(kind)) - {NoneType}
+        values = {"choices": get_args(kind)} if get_origin(kind) is Literal else {"type": _CONVERTERS[kind]}
+        if parameter.default is parameter.empty:
+            presence = {"required": True}
+        else:
+            presence = {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **values, **presence)
+
+
+def _add_command(add_parser: Callable[..., argparse.ArgumentParser], function: Callable) -> argparse.ArgumentParser:
+    text = inspect.getdoc(function).replace("``", "")
+    command = add_parser(function.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
+    _add_options(command, (value for name, value in inspect.signature(function).parameters.items() if name != "spark"))
+    return command
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendmatch", description="Load ad delivery and bill it against media plans.")
     parser.add_argument("--master", help="the Spark master; by default the one given to spark-submit")
     parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
-    commands = parser.add_subparsers(required=True, metavar="job")
+    jobs = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
-        summary = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=summary.splitlines()[0], description=summary)
-        command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+        _add_command(jobs.add_parser, job).set_defaults(job=job)
+
+    reports = jobs.add_parser("report", help="Run one of the reports.").add_subparsers(required=True, metavar="report")
+    shared = inspect.signature(run_report).parameters
+    for report in REPORTS:
+        command = _add_command(reports.add_parser, report)
+        _add_options(command, [shared["out"], shared["file_format"]])
+        command.set_defaults(job=partial(run_report, report=report))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A streaming job runs until its input is used up or, with ``--every``, until it is stopped."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job, master, show = options.pop("job"), options.pop("master"), options.pop("show")
+    if "out" in options and not (options["out"] or show):
+        parser.error("a report needs --out, or --show before the command")
     logging.basicConfig()
     logging.getLogger("spendmatch").setLevel(logging.INFO)
     result = job(build_session(master), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif isinstance(result, DataFrame) and show:
         result.show(show, truncate=False)

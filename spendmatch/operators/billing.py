@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
@@ -49,16 +49,16 @@ def trafficked(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("adserver_placement_id").isNotNull())
 
 
+def as_billed(side: dict[str, str]) -> list[Column]:
+    """The columns of one side, under the names that they have in the bill."""
+    return [F.col(name).alias(billed) for name, billed in side.items()]
+
+
 def match_plan(daily: DataFrame, sized_plan: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Pair each daily group with every plan row of its placement and month. Unplanned groups stay, once."""
-    left = daily.select("placement_id", "month_label", *also_on, *(F.col(a).alias(b) for a, b in DELIVERY_SIDE.items()))
-    right = trafficked(sized_plan).select(
-        F.col("adserver_placement_id").alias("placement_id"),
-        "month_label",
-        *also_on,
-        *(F.col(name).alias(billed) for name, billed in PLAN_SIDE.items()),
-        "child_num",
-    )
+    left = daily.select("placement_id", "month_label", *also_on, *as_billed(DELIVERY_SIDE))
+    served_as = F.col("adserver_placement_id").alias("placement_id")
+    right = trafficked(sized_plan).select(served_as, "month_label", *also_on, *as_billed(PLAN_SIDE), "child_num")
     matched = skew_join(left, right, ["placement_id", "month_label", *also_on], "left")
     return matched.select(*DELIVERY_SIDE.values(), *PLAN_SIDE.values(), "child_num", *also_on)
 

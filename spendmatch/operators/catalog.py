@@ -14,8 +14,9 @@ from spendmatch import schemas
 from spendmatch.functions.dates import business_date
 from spendmatch.functions.file_names import landed_name, local_name
 from spendmatch.functions.run_status import is_available
-from spendmatch.operators.listings import page_items
+from spendmatch.operators.listings import page_items, paging_check
 from spendmatch.operators.skew import skew_join
+from spendmatch.sources.scratch import materialize
 
 Pick = Literal["first", "last"]
 
@@ -112,6 +113,34 @@ def landing_check(files: DataFrame, landed: DataFrame, first_day: date, last_day
     )
 
 
+def report_changes(pages: DataFrame, reports: DataFrame) -> DataFrame:
+    """The reports that a crawl shows to be new, changed or gone. Requests go by name, so a renaming breaks them.
+
+    A profile is judged by its latest complete listing alone, because a lost page would pass for deleted
+    reports. Of several sightings the last saved counts. The pages must have been through ``parse_pages``.
+    """
+    walk, report = ["profile_id", "listing_id"], ["profile_id", "report_id"]
+    pages = materialize(pages.where(F.col("kind") == "reports"), "report-pages")
+    latest_walks = (
+        skew_join(pages, paging_check(pages).where("complete"), ["listing_id"], "left_semi")
+        .groupBy("profile_id")
+        .agg(F.max(F.struct("fetched_at", "listing_id"))["listing_id"].alias("listing_id"))
+    )
+    latest_walks = materialize(latest_walks, "latest-walks")
+    details = F.struct("report_name", "report_type")
+    crawled = (
+        page_items(skew_join(pages, latest_walks, walk, "left_semi"), "reports", "page_id", "position")
+        .where(F.col("report_id").isNotNull())
+        .groupBy(*report)
+        .agg(F.max_by(details, F.struct("page_id", "position")).alias("new"))
+    )
+    stored = skew_join(reports, latest_walks, ["profile_id"], "left_semi").select(*report, details.alias("old"))
+    change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone").otherwise("changed")
+    sides = [F.col(f"{side}.report_{of}").alias(f"{side}_{of}") for of in ("name", "type") for side in ("old", "new")]
+    differing = stored.join(crawled, report, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select(*report, change.alias("change_type"), *sides)
+
+
 def crawled_files(parsed_pages: DataFrame) -> DataFrame:
     """Every sighting of a file in a crawl. ``file_id`` is null for an item without a usable id."""
     return page_items(parsed_pages, "files", "fetched_at", "page_id", "position", "item_json")

@@ -111,21 +111,24 @@ def flatten_listings(parsed: DataFrame, kind: str) -> DataFrame:
     return page_items(numbered, kind, "listing_id", (F.col("items_before") + F.col("position") + 1).alias("list_pos"))
 
 
-def paging_check(parsed: DataFrame) -> DataFrame:
-    """For each listing, whether every page from the first to the one that ends it was saved and is readable."""
+def paging_check(pages: DataFrame) -> DataFrame:
+    """For each listing, whether every page from the first to the one that ends it was saved and is readable.
+
+    The pages must have been through ``parse_pages``.
+    """
     readable = F.col("items").isNotNull()
     saved_order = F.when(readable, F.col("page_id"))
     ends_listing = (F.size("items") == 0) | (F.coalesce("next_token", F.lit("")) == "")
-    pages = parsed.groupBy(*_PAGE).agg(
+    counted = pages.groupBy(*_PAGE).agg(
         F.count("*").alias("copies"),
         F.count_if(~readable).alias("unreadable"),
         F.max_by(F.size("items"), saved_order).alias("item_count"),
         F.max_by(ends_listing, saved_order).alias("ends_listing"),
     )
-    ends = pages.where("ends_listing").groupBy("listing_id").agg(F.min("page_no").alias("last_page"))
+    ends = counted.where("ends_listing").groupBy("listing_id").agg(F.min("page_no").alias("last_page"))
     needed_pages = F.count_if(F.col("item_count").isNotNull() & F.col("page_no").between(1, F.col("last_page")))
     return (
-        skew_join(pages, ends, ["listing_id"], "left")
+        skew_join(counted, ends, ["listing_id"], "left")
         .groupBy("listing_id")
         .agg(
             F.sum("copies").alias("saved_pages"),

@@ -1,5 +1,7 @@
 """Checks and summaries of the plan itself, before any delivery is priced against it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from spendmatch.functions.dates import fiscal_quarter, fiscal_year
 from spendmatch.functions.measures import money_total
 from spendmatch.functions.text import fold, reads_as
 from spendmatch.operators.billing import package_sizes
-from spendmatch.operators.flattening import is_header, package_headers, plan_lines
+from spendmatch.operators.flattening import flatten_plan, is_header, package_headers, plan_lines
 from spendmatch.operators.skew import skew_join
-from spendmatch.operators.snapshots import current_plan
+from spendmatch.operators.snapshots import current_plan, snapshot_diff
 
 
 def _header_months(source: DataFrame) -> DataFrame:
@@ -51,6 +53,12 @@ def integrity_findings(source: DataFrame) -> DataFrame:
     )
 
 
+def pending_changes(source: DataFrame, plan: DataFrame, client: str, since: date, run_date: date) -> DataFrame:
+    """The lines that an extract on the run date would add, remove or change, for review before it is loaded."""
+    in_force = current_plan(plan.where(F.col("snapshot_date") < run_date))
+    return snapshot_diff(in_force.unionByName(flatten_plan(source, client, run_date, since=since)))
+
+
 def child_count_dilution(plan: DataFrame) -> DataFrame:
     """How many times larger a package's whole-table child count is than its real size in each month."""
     monthly = (

@@ -63,12 +63,12 @@ def footer_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def missing_days(files: DataFrame) -> DataFrame:
+def missing_days(landed: DataFrame) -> DataFrame:
     """Each report's runs of business dates without a usable file, from ``file_name`` and ``file_bytes``.
 
     Every report is expected on every day that any of them spans. An empty file counts as missing.
     """
-    reports = raw_reports(files)
+    reports = raw_reports(landed)
     day_before = reports.select(F.date_sub(F.min("business_date"), 1)).scalar()
     day_after = reports.select(F.date_add(F.max("business_date"), 1)).scalar()
     landed_days = F.sort_array(F.collect_set(F.when(F.col("file_bytes") > 0, F.col("business_date"))))

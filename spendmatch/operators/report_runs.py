@@ -28,16 +28,45 @@ def settle_runs(polls: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -> D
     )
 
 
+def _checks_of_runs(polls: DataFrame, deadline_seconds: int) -> DataFrame:
+    """The time of every distinct check, as ``checked_at``, beside its settled run."""
+    checks = polls.select("file_id", F.col("polled_at").alias("checked_at")).distinct()
+    return skew_join(checks, settle_runs(polls, deadline_seconds), ["file_id"])
+
+
 def run_outcomes(polls: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -> DataFrame:
     """Each run's outcome, and the number of distinct checks that it took to get there."""
-    checks = polls.select("file_id", F.col("polled_at").alias("checked_at")).distinct()
     return (
-        skew_join(checks, settle_runs(polls, deadline_seconds), ["file_id"])
+        _checks_of_runs(polls, deadline_seconds)
         .groupBy("file_id", "report_id", "outcome", "status", "elapsed_seconds")
         .agg(F.count_if(F.col("checked_at") <= F.col("polled_at")).alias("polls"))
     )
 
 
+def polling_efficiency(polls: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -> DataFrame:
+    """What the waits between status checks cost, by the day on which runs began.
+
+    Short waits use up request quota, and a check after the deciding one is wasted. Long waits leave a
+    finished report lying: ``unnoticed_seconds`` is the longest that the day's ready reports can have done so.
+    """
+    checked_at, decided_at = F.col("checked_at"), F.col("polled_at")
+    last_wait = (decided_at - F.max(F.when(checked_at < decided_at, checked_at))).cast("long")
+    return (
+        _checks_of_runs(polls, deadline_seconds)
+        .groupBy("file_id", "outcome", "polled_at", F.col("first_polled_at").cast("date").alias("run_date"))
+        .agg(
+            F.count("*").alias("checks"),
+            F.count_if(checked_at > decided_at).alias("wasted_checks"),
+            F.when(F.col("outcome") == "ready", last_wait).alias("unnoticed_seconds"),
+        )
+        .groupBy("run_date")
+        .agg(
+            F.count("*").alias("runs"),
+            *(total(name).alias(name) for name in ("checks", "wasted_checks", "unnoticed_seconds")),
+        )
+    )
+
+
 def stale_statuses(polls: DataFrame, files: DataFrame) -> DataFrame:
     """The catalog's files whose last check showed a final status that the catalog does not have.
 

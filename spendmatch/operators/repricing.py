@@ -1,11 +1,20 @@
-"""Bring a stored bill up to date by pricing again only what has changed."""
+"""Differences between bills, and bringing a stored one up to date by pricing again only what has changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.functions.measures import money_sum
-from spendmatch.operators.billing import PLAN_SIDE, billed_days, current_bill, price_days, trafficked
+from spendmatch.operators.billing import (
+    PLAN_SIDE,
+    billable,
+    billed_days,
+    current_bill,
+    payable_plan,
+    price_days,
+    trafficked,
+    with_child_count,
+)
 from spendmatch.operators.restatement import corrected_delivery
 from spendmatch.operators.rollup import keyed, rollup_delivery
 from spendmatch.operators.skew import skew_join
@@ -55,6 +64,19 @@ def restatement_credits(delivery: DataFrame, plan: DataFrame) -> DataFrame:
     return adjustments(billed, due)
 
 
+def late_true_ups(delivery: DataFrame, plan: DataFrame, grace_days: int = 3) -> DataFrame:
+    """The adjustments that late rows make to invoices which were cut ``grace_days`` after each month's end."""
+    dated = delivery.where(F.col("delivery_date").isNotNull())
+    in_time = dated.where(F.col("business_date") <= F.date_add(F.last_day("delivery_date"), grace_days))
+    return adjustments(*(current_bill(rows, plan, spelled=False) for rows in (in_time, dated)))
+
+
+def overbilling(delivery: DataFrame, plan: DataFrame) -> DataFrame:
+    """The adjustments from the bill under the plan as stored, every snapshot of it, to the bill to pay."""
+    daily = rollup_delivery(billable(delivery), spelled=False)
+    return adjustments(price_days(daily, with_child_count(plan)), price_days(daily, payable_plan(plan)))
+
+
 def add_delivery(bill: DataFrame, daily: DataFrame, sized_plan: DataFrame) -> DataFrame:
     """The bill once further rolled-up delivery is added to it.
 

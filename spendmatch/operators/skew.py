@@ -21,14 +21,9 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
-def task_count(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows that are small but costly to process. Adaptive execution, seeing only bytes, would merge them."""
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def with_running_totals(

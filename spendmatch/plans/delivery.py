@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmatch import schemas
-from spendmatch.operators import delivery_review, parsing
+from spendmatch.operators import activity, delivery_review, parsing
 from spendmatch.operators.restatement import newest_versions, unkeyed
 from spendmatch.operators.rollup import keyed, rollup_delivery
 from spendmatch.operators.timelines import name_history
 from spendmatch.sources import stores
-from spendmatch.sources.archive import archived_lines
 from spendmatch.sources.scratch import cached
 from spendmatch.sources.stores import read_table
+from spendmatch.sources.text_files import open_files
 from spendmatch.sources.upsert_table import Change
-from spendmatch.sources.writers import write_table
+from spendmatch.sources.writers import write_side_table, write_table
 
 
 def write_rollup(spark: SparkSession, delivery: str, out: str) -> DataFrame:
@@ -49,26 +49,36 @@ def upsert_delivery(spark: SparkSession, rows: DataFrame, table: str, quarantine
     Rows without that key are set aside under the name of the ``batch``.
     """
     restated = stores.restated_delivery_table(spark, table)
-    write_table(unkeyed(rows), f"{quarantine}/unkeyed_rows", f"batch={batch}")
+    write_side_table(unkeyed(rows), f"{quarantine}/unkeyed_rows", f"batch={batch}")
     restated.merge(keyed(rows), newest_versions)
     return restated.read()
 
 
-def upsert_reports(spark: SparkSession, archive: str, table: str, quarantine: str, batch: str) -> DataFrame:
-    """Upsert the rows of archived reports by placement and day. Loading the same reports again changes nothing."""
-    lines = archived_lines(read_table(spark, archive, schemas.FILE_ARCHIVE))
-    with cached(parsing.parse_reports(lines)) as parsed:
-        write_table(parsing.rejected(parsed, "line"), f"{quarantine}/rejected_lines", f"batch={batch}")
+def import_restated_delivery(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
+    """Start a restated delivery table from stored delivery, keeping each placement day's newest version."""
+    return upsert_delivery(spark, read_table(spark, source, schemas.DELIVERY), table, quarantine, "history")
+
+
+def upsert_reports(spark: SparkSession, landing: str, table: str, quarantine: str, batch: str) -> DataFrame:
+    """Upsert the rows of raw reports by placement and day. Loading the same reports again changes nothing."""
+    with cached(parsing.parse_reports(open_files(spark, landing).lines())) as parsed:
+        write_side_table(parsing.rejected(parsed, "line"), f"{quarantine}/rejected_lines", f"batch={batch}")
         return upsert_delivery(spark, parsing.accepted(parsed, schemas.DELIVERY), table, quarantine, batch)
 
 
 def check_delivery(spark: SparkSession, delivery: str, out: str) -> DataFrame:
     """Store the faulty delivery rows with their faults, and return the fault counts of each business date."""
     rows = read_table(spark, delivery, schemas.DELIVERY)
-    write_table(delivery_review.faulty_rows(rows), out, "faulty_delivery")
+    write_side_table(delivery_review.faulty_rows(rows), out, "faulty_delivery")
     return delivery_review.quality_summary(rows)
 
 
 def write_name_history(spark: SparkSession, delivery: str, out: str) -> DataFrame:
     """Store which name each placement went by, and when."""
     return write_table(name_history(read_table(spark, delivery, schemas.DELIVERY)), out, "placement_name_history")
+
+
+def summarise_activity(spark: SparkSession, delivery: str, out: str) -> DataFrame:
+    """Store a sketch of each day's placements and campaigns, and return the estimates that they give per period."""
+    daily = activity.daily_activity(read_table(spark, delivery, schemas.DELIVERY))
+    return activity.activity_by_period(write_table(daily, out, "daily_activity"))

@@ -15,14 +15,14 @@ from spendmatch import schemas
 from spendmatch.functions.file_names import run_date_of
 from spendmatch.operators import parsing
 from spendmatch.operators.flattening import flatten_plan
-from spendmatch.plans.report_files import CLEAN_REPORTS
+from spendmatch.plans.report_files import read_staged_reports
 from spendmatch.sources import stores
 from spendmatch.sources.append_table import AppendTable
-from spendmatch.sources.folders import Location
+from spendmatch.sources.database import DatabaseTable, read_by_position
 from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.stores import read_table
-from spendmatch.sources.text_files import list_files, read_lines, read_records
-from spendmatch.sources.writers import write_table
+from spendmatch.sources.text_files import TextFiles, open_files
+from spendmatch.sources.writers import write_side_table, write_table
 
 
 class MissingReportError(FileNotFoundError):
@@ -39,6 +39,20 @@ def import_plan(spark: SparkSession, source: str, table: str) -> None:
     stores.plan_table(spark, table).append(read_table(spark, source, schemas.PLAN), "history")
 
 
+def pull_delivery(spark: SparkSession, source: DatabaseTable, table: str, business_date: date) -> None:
+    """Start a delivery table from a database table that has a report's 13 columns, in order.
+
+    Such a table does not say which report brought a row, so all rows get the given business date.
+    """
+    rows = read_by_position(spark, source, schemas.REPORT_ROW).withColumn("business_date", F.lit(business_date))
+    stores.delivery_table(spark, table).append(rows, "history")
+
+
+def pull_plan(spark: SparkSession, source: DatabaseTable, table: str) -> None:
+    """Start a plan table from a database table that has an extract's 14 columns, in order."""
+    stores.plan_table(spark, table).append(read_by_position(spark, source, schemas.PLAN), "history")
+
+
 def _quarantine_of(table: AppendTable, quarantine: str | None) -> str:
     return quarantine or f"{table.path}/_quarantine"
 
@@ -55,13 +69,14 @@ def append_parsed(
     rejected_text = F.when(F.col("reason").isNotNull(), F.col(text_column))
     with cached(parsed.withColumn(text_column, rejected_text)) as rows:
         rejects_folder = f"{_quarantine_of(table, quarantine)}/rejected_{text_column}s"
-        write_table(parsing.rejected(rows, text_column), rejects_folder, f"load={load}")
+        write_side_table(parsing.rejected(rows, text_column), rejects_folder, f"load={load}")
         table.append(parsing.accepted(rows, table.schema), load, source_files)
 
 
-def _new_files(table: AppendTable, files: DataFrame) -> DataFrame:
-    """The files that no finished load has taken in, pinned so that one landing meanwhile waits for the next."""
-    return materialize(files.select("file_name").join(table.source_files(), "file_name", "left_anti"), "new-files")
+def _new_files(table: AppendTable, files: TextFiles) -> DataFrame:
+    """The listing of the files that no finished load has taken in."""
+    unseen = files.listing.join(table.source_files(), "file_name", "left_anti")
+    return materialize(unseen.hint("rebalance"), "new-files")
 
 
 def _next_file_load(table: AppendTable) -> str:
@@ -77,27 +92,25 @@ def load_reports(
     staging: str | None = None,
     run_date: date | None = None,
 ) -> AppendTable:
-    """Append the raw reports in a landing folder to the delivery table, and return the table.
+    """Append the raw reports of a landing folder, or of an archive, to the delivery table; return the table.
 
     Files with other names are listed in the quarantine. With a ``run_date`` only that day's reports are
     loaded, and it is an error if there is none. With ``staging`` the trimmed lines are kept there first.
     """
     delivery = stores.delivery_table(spark, table)
-    landed = list_files(spark, landing, f"*_{run_date}_raw.csv" if run_date else "*")
-    if run_date and landed.isEmpty():
+    landed = open_files(spark, landing, f"_{run_date}_raw.csv" if run_date else "")
+    if run_date and landed.listing.where(F.col("file_bytes") > 0).isEmpty():
         raise MissingReportError(f"No report for {run_date} has landed in {landing}")
-    new_files, named_date = _new_files(delivery, landed), run_date_of("file_name")
+    new_files, is_report = _new_files(delivery, landed), run_date_of("file_name").isNotNull()
     if not run_date:
-        write_table(new_files.where(named_date.isNull()), _quarantine_of(delivery, quarantine), "skipped_files")
+        skipped = new_files.where(~is_report).select("file_name")
+        write_table(skipped, _quarantine_of(delivery, quarantine), "skipped_files")
 
-    reports = new_files.where(named_date.isNotNull())
-    new_days = reports.agg(F.concat_ws(",", F.collect_set(named_date.cast("string")))).first()[0]
-    if new_days:
-        load = _next_file_load(delivery)
-        lines = read_lines(spark, landing, f"*_{{{new_days}}}_raw.csv").join(reports, "file_name", "left_semi")
+    if reports := landed.only(new_files.where(is_report)):
+        load, lines = _next_file_load(delivery), reports.lines()
         if staging:
             lines = write_table(parsing.trim_lines(lines), f"{staging}/delivery", f"load={load}")
-        append_parsed(delivery, parsing.parse_reports(lines), "line", load, quarantine, reports)
+        append_parsed(delivery, parsing.parse_reports(lines), "line", load, quarantine, reports.listing)
     return delivery
 
 
@@ -108,9 +121,7 @@ def load_staged_reports(
 
     Fields bind by position. Staged lines carry no numbers, so a reject is known by its report and its text.
     """
-    delivery, folder = stores.delivery_table(spark, table), f"{staging}/{CLEAN_REPORTS}"
-    Location(spark, folder).require()
-    staged = spark.read.schema("line string, business_date date, clean_name string").text(folder, lineSep="\n")
+    delivery, staged = stores.delivery_table(spark, table), read_staged_reports(spark, staging)
     lines = staged.withColumnRenamed("clean_name", "file_name").withColumn("line_no", F.lit(None).cast("long"))
     if not delivery.has_finished(load):
         append_parsed(delivery, parsing.parse_csv(lines, "line", schemas.REPORT_ROW), "line", load, quarantine)
@@ -122,11 +133,10 @@ def load_plan_files(spark: SparkSession, staging: str, table: str, quarantine: s
 
     Planning desks name their columns as they like, so the header line is dropped and fields bind by position.
     """
-    plan = stores.plan_table(spark, table)
-    extracts = _new_files(plan, list_files(spark, staging))
-    if not extracts.isEmpty():
-        records = read_records(spark, staging, skip_lines=1).join(extracts, "file_name", "left_semi")
-        append_parsed(plan, parsing.parse_plan_records(records), "record", _next_file_load(plan), quarantine, extracts)
+    plan, staged = stores.plan_table(spark, table), open_files(spark, staging)
+    if extracts := staged.only(_new_files(plan, staged)):
+        parsed = parsing.parse_plan_records(extracts.records(skip_lines=1))
+        append_parsed(plan, parsed, "record", _next_file_load(plan), quarantine, extracts.listing)
     return plan
 
 

@@ -1,17 +1,15 @@
-"""Prepare and vet downloaded reports, without loading them."""
+"""Prepare and vet downloaded reports, without loading them. ``landing`` is a folder or an archive table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmatch import schemas
 from spendmatch.operators import parsing
 from spendmatch.operators.report_review import footer_verdicts
-from spendmatch.sources.archive import archived_lines
-from spendmatch.sources.stores import read_table
-from spendmatch.sources.text_files import read_lines, read_records
-from spendmatch.sources.writers import write_ordered_text, write_table
+from spendmatch.sources.folders import Location
+from spendmatch.sources.text_files import open_files
+from spendmatch.sources.writers import write_ordered_text, write_side_table, write_table
 
-CLEAN_REPORTS = "clean_reports"
+_CLEAN_REPORTS = "clean_reports"
 
 
 def stage_reports(
@@ -25,13 +23,20 @@ def stage_reports(
 
     The result is headerless CSV under ``<staging>/clean_reports``, as bulk importers want it.
     """
-    lines = parsing.clean_lines(read_lines(spark, landing, "*_raw.csv"), leading, trailing)
+    lines = parsing.clean_lines(open_files(spark, landing).lines(in_order=True), leading, trailing)
     write_ordered_text(
-        lines, staging, CLEAN_REPORTS, partition_by=["business_date", "clean_name"], order_by="line_no", text="line"
+        lines, staging, _CLEAN_REPORTS, partition_by=["business_date", "clean_name"], order_by="line_no", text="line"
     )
     return lines
 
 
+def read_staged_reports(spark: SparkSession, staging: str) -> DataFrame:
+    """Each staged ``line`` with its ``business_date`` and ``clean_name``. A missing staging folder is an error."""
+    folder = f"{staging}/{_CLEAN_REPORTS}"
+    Location(spark, folder).require()
+    return spark.read.schema("line string, business_date date, clean_name string").text(folder, lineSep="\n")
+
+
 def trim_reports(
     spark: SparkSession,
     landing: str,
@@ -43,20 +48,20 @@ def trim_reports(
 
     This keeps the column header, and keeps names that span lines in one piece.
     """
-    records = parsing.trim_records(read_records(spark, landing, "*.csv"), leading, trailing)
+    records = parsing.trim_records(open_files(spark, landing, ".csv").records(in_order=True), leading, trailing)
     write_ordered_text(records, out, "trimmed_reports", partition_by=["file_name"], order_by="record_no", text="record")
     return records
 
 
-def write_rejects(spark: SparkSession, archive: str, out: str) -> DataFrame:
-    """Store every line of the archived reports that cannot be loaded, with its place and the reason."""
-    lines = archived_lines(read_table(spark, archive, schemas.FILE_ARCHIVE))
-    return write_table(parsing.rejected(parsing.parse_reports(lines), "line"), out, "rejected_lines")
+def write_rejects(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """Store every line of the raw reports that cannot be loaded, with its place and the reason."""
+    parsed = parsing.parse_reports(open_files(spark, landing).lines())
+    return write_side_table(parsing.rejected(parsed, "line"), out, "rejected_lines")
 
 
-def check_footers(spark: SparkSession, archive: str, out: str) -> DataFrame:
-    """Judge every archived report by its totals line, and store the list of those to fetch again."""
-    files = read_table(spark, archive, schemas.FILE_ARCHIVE)
-    verdicts = write_table(footer_verdicts(files, archived_lines(files)), out, "footer_verdicts")
-    write_table(verdicts.where(F.col("verdict") != "ok").select("file_name", "verdict"), out, "fetch_again")
+def check_footers(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """Judge every raw report by its totals line, and store the list of those to fetch again."""
+    files = open_files(spark, landing)
+    verdicts = write_table(footer_verdicts(files.listing, files.lines()), out, "footer_verdicts")
+    write_side_table(verdicts.where(F.col("verdict") != "ok").select("file_name", "verdict"), out, "fetch_again")
     return verdicts

@@ -65,3 +65,13 @@ def budget_capped_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What double imports and superseded versions add to each placement month of the bill."""
     return repricing.restatement_credits(*delivery_and_plan(spark, data_dir))
+
+
+def late_delivery_true_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rows that came over three days after a month's end add to the invoice that was cut by then."""
+    return repricing.late_true_ups(*delivery_and_plan(spark, data_dir))
+
+
+def stored_plan_overbilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the bill under all stored snapshots is from the bill to pay, per placement month."""
+    return repricing.overbilling(*delivery_and_plan(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the audit queries return, in DuckDB's SQL."""
 
+from spendmatch.queries.billing_sql import STORED_PLAN_BILL_SQL
 from spendmatch.queries.shared_sql import (
     BUY_ROWS_SQL,
     CPM_BUYS_SQL,
@@ -186,3 +187,9 @@ RESTATEMENT_CREDITS_SQL = adjustments_sql(
     bill_sql(_KEYED, CURRENT_PLAN_SQL, "package_id, month_label"),
     bill_sql(_CORRECTED, CURRENT_PLAN_SQL, "package_id, month_label"),
 )
+
+_IN_TIME = "FROM delivery WHERE delivery_date IS NULL OR business_date - last_day(delivery_date) <= 3"
+
+LATE_TRUE_UPS_SQL = adjustments_sql(bill_sql(_IN_TIME, CURRENT_PLAN_SQL, "package_id, month_label"), CURRENT_BILL_SQL)
+
+OVERBILLING_SQL = adjustments_sql(STORED_PLAN_BILL_SQL, CURRENT_BILL_SQL)

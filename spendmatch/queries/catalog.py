@@ -4,11 +4,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmatch.operators import catalog, listings
-from spendmatch.operators.report_runs import stale_statuses, wait_times
+from spendmatch.operators import catalog, listings, report_runs
 from spendmatch.plans import catalog as jobs
-from spendmatch.queries.standard import RUN_DATE, path_of, paths_of, table
-from spendmatch.sources.archive import archived_files
+from spendmatch.queries.standard import RUN_DATE, archived, path_of, paths_of, table
 from spendmatch.sources.scratch import scratch_folder
 
 LANDING_CHECK_DAYS = 8
@@ -33,12 +31,17 @@ def report_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each type of report takes, and how often it fails or misses the deadline, week by week."""
-    return wait_times(table(spark, data_dir, "file_polls"), table(spark, data_dir, "reports"))
+    return report_runs.wait_times(table(spark, data_dir, "file_polls"), table(spark, data_dir, "reports"))
+
+
+def polling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's status checks, those that were wasted, and how long finished reports can have gone unnoticed."""
+    return report_runs.polling_efficiency(table(spark, data_dir, "file_polls"))
 
 
 def stale_catalog_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose status in the catalog is contradicted by their last status check."""
-    return stale_statuses(table(spark, data_dir, "file_polls"), table(spark, data_dir, "report_files"))
+    return report_runs.stale_statuses(table(spark, data_dir, "file_polls"), table(spark, data_dir, "report_files"))
 
 
 def download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +72,12 @@ def merge_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("file_id", "report_id", "file_name", "status", "file_format", "date_range.end_date", "action")
 
 
+def report_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report definitions that the crawl shows to be new, changed or gone."""
+    pages = listings.parse_pages(table(spark, data_dir, "catalog_pages"))
+    return catalog.report_changes(pages, table(spark, data_dir, "reports"))
+
+
 def catalog_paging_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which crawled listings are complete, and which have a lost or broken page."""
     return listings.paging_check(listings.parse_pages(table(spark, data_dir, "catalog_pages")))
@@ -77,5 +86,5 @@ def catalog_paging_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_landing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the catalog offers for the last eight business dates against those that landed."""
     period = RUN_DATE - timedelta(days=LANDING_CHECK_DAYS), RUN_DATE - timedelta(days=1)
-    landed = archived_files(table(spark, data_dir, "raw_reports"))
+    landed = archived(spark, data_dir, "raw_reports").listing
     return catalog.landing_check(table(spark, data_dir, "report_files"), landed, *period)

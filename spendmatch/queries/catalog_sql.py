@@ -58,6 +58,19 @@ FROM (
 )
 """
 
+POLLING_EFFICIENCY_SQL = f"""
+SELECT first_polled_at::DATE AS run_date, count(*) AS runs, sum(all_checks)::BIGINT AS checks,
+       sum(all_checks - polls)::BIGINT AS wasted_checks,
+       coalesce(sum(waited) FILTER (outcome = 'ready'), 0)::BIGINT AS unnoticed_seconds
+FROM ({SETTLED_RUNS_SQL})
+JOIN (
+    SELECT *, count(*) OVER (PARTITION BY file_id) AS all_checks,
+           date_sub('second', lag(polled_at) OVER (PARTITION BY file_id ORDER BY polled_at), polled_at) AS waited
+    FROM (SELECT DISTINCT file_id, polled_at FROM file_polls)
+) USING (file_id, polled_at)
+GROUP BY ALL
+"""
+
 STALE_STATUSES_SQL = """
 SELECT file_id, f.report_id, f.status AS catalog_status, p.status AS checked_status, polled_at AS checked_at
 FROM report_files f
@@ -128,18 +141,46 @@ SELECT *, CASE WHEN file_id IN (SELECT file_id FROM stored) THEN 'updated' ELSE
 UNION ALL SELECT *, 'unchanged' FROM stored ANTI JOIN changed USING (file_id)
 """
 
-PAGING_CHECK_SQL = f"""
-SELECT listing_id, saved_pages, saved_pages - coalesce(readable, 0) AS unreadable_pages,
-       coalesce(item_total, 0)::BIGINT AS item_count, last_page,
-       last_page IS NOT NULL AND list_has_all(page_numbers, generate_series(1, last_page)) AS complete
-FROM (SELECT listing_id, count(*) AS saved_pages FROM catalog_pages GROUP BY ALL)
-LEFT JOIN (SELECT listing_id, count(*) AS readable FROM ({READABLE_PAGES_SQL}) GROUP BY ALL) USING (listing_id)
-LEFT JOIN (
-    SELECT listing_id, sum(len(items)) AS item_total, list(page_no) AS page_numbers,
-           min(page_no) FILTER (len(items) = 0 OR coalesce(json_extract_string(page, '$.nextPageToken'), '') = '')
-               AS last_page
-    FROM (FROM ({READABLE_PAGES_SQL}) {_LAST_COPY}) GROUP BY ALL
-) USING (listing_id)
+
+def _paging_sql(chosen: str) -> str:
+    """The paging check over the pages that meet a condition."""
+    readable = f"FROM ({READABLE_PAGES_SQL}) WHERE {chosen}"
+    return f"""
+    SELECT listing_id, saved_pages, saved_pages - coalesce(readable, 0) AS unreadable_pages,
+           coalesce(item_total, 0)::BIGINT AS item_count, last_page,
+           last_page IS NOT NULL AND list_has_all(page_numbers, generate_series(1, last_page)) AS complete
+    FROM (SELECT listing_id, count(*) AS saved_pages FROM catalog_pages WHERE {chosen} GROUP BY ALL)
+    LEFT JOIN (SELECT listing_id, count(*) AS readable {readable} GROUP BY ALL) USING (listing_id)
+    LEFT JOIN (
+        SELECT listing_id, sum(len(items)) AS item_total, list(page_no) AS page_numbers,
+               min(page_no) FILTER (len(items) = 0 OR coalesce(json_extract_string(page, '$.nextPageToken'), '') = '')
+                   AS last_page
+        FROM ({readable} {_LAST_COPY}) GROUP BY ALL
+    ) USING (listing_id)
+    """
+
+
+PAGING_CHECK_SQL = _paging_sql("true")
+
+REPORT_CHANGES_SQL = f"""
+WITH walks AS (
+    SELECT profile_id, listing_id FROM catalog_pages
+    WHERE kind = 'reports' AND listing_id IN (SELECT listing_id FROM ({_paging_sql("kind = 'reports'")}) WHERE complete)
+    QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY fetched_at DESC, listing_id DESC) = 1
+), crawled AS (
+    SELECT * FROM (
+        SELECT profile_id, {_id_sql("id")} AS report_id, {_text_sql("name")} AS new_name,
+               {_text_sql("type")} AS new_type, page_id, place
+        FROM ({_items_sql("reports", copies="")}) SEMI JOIN walks USING (profile_id, listing_id)
+    )
+    WHERE report_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY profile_id, report_id ORDER BY page_id DESC, place DESC) = 1
+)
+SELECT profile_id, report_id,
+       CASE WHEN list_pos IS NULL THEN 'new' WHEN page_id IS NULL THEN 'gone' ELSE 'changed' END AS change_type,
+       report_name AS old_name, new_name, report_type AS old_type, new_type
+FROM (FROM reports SEMI JOIN walks USING (profile_id)) FULL JOIN crawled USING (profile_id, report_id)
+WHERE change_type <> 'changed' OR old_name IS DISTINCT FROM new_name OR old_type IS DISTINCT FROM new_type
 """
 
 LANDING_CHECK_SQL = f"""

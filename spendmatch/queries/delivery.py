@@ -8,7 +8,6 @@ from spendmatch.operators.restatement import overcount
 from spendmatch.plans import delivery
 from spendmatch.queries.standard import CLOSING_MONTH, RUN_DATE, path_of, table
 from spendmatch.sources.scratch import scratch_folder
-from spendmatch.sources.writers import write_table
 
 
 def daily_delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def upsert_restated_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery once the raw reports have been upserted, twice over, by placement and day."""
     work = scratch_folder(spark, "restated")
     restated, quarantine, reports = f"{work}/delivery", f"{work}/quarantine", path_of(data_dir, "raw_reports")
-    delivery.upsert_delivery(spark, table(spark, data_dir, "delivery"), restated, quarantine, "history")
+    delivery.import_restated_delivery(spark, path_of(data_dir, "delivery"), restated, quarantine)
     delivery.upsert_reports(spark, reports, restated, quarantine, f"reports-{RUN_DATE}")
     return delivery.upsert_reports(spark, reports, restated, quarantine, f"reports-{RUN_DATE}")
 
@@ -71,8 +70,7 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many placements and campaigns delivered per day, month and fiscal year, from stored daily sketches."""
-    daily = activity.daily_activity(table(spark, data_dir, "delivery"))
-    return activity.activity_by_period(write_table(daily, scratch_folder(spark, "activity"), "daily_activity"))
+    return delivery.summarise_activity(spark, path_of(data_dir, "delivery"), scratch_folder(spark, "activity"))
 
 
 def heavy_placements(spark: SparkSession, data_dir: str) -> DataFrame:

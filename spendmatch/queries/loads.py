@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from spendmatch.functions.measures import money_total, total
 from spendmatch.operators.report_review import missing_days
 from spendmatch.plans import loads, report_files
-from spendmatch.queries.standard import CLIENT, FIRST_MONTH, RUN_DATE, path_of, table, unpacked
+from spendmatch.queries.standard import CLIENT, FIRST_MONTH, RUN_DATE, archived, path_of, unpacked
 from spendmatch.sources import stores
 from spendmatch.sources.append_table import AppendTable
-from spendmatch.sources.archive import archived_files
 from spendmatch.sources.scratch import scratch_folder
 
 
@@ -78,4 +77,4 @@ def report_footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days for which a daily report has to be backfilled."""
-    return missing_days(archived_files(table(spark, data_dir, "raw_reports")))
+    return missing_days(archived(spark, data_dir, "raw_reports").listing)

@@ -71,6 +71,12 @@ def plan_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_diff(table(spark, data_dir, "plan_snapshots"))
 
 
+def pending_plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What planners have changed since the newest snapshot, and the next plan load will bring to the bill."""
+    source, plan = table(spark, data_dir, "plan_source"), table(spark, data_dir, "plan_snapshots")
+    return plan_review.pending_changes(source, plan, CLIENT, FIRST_MONTH, RUN_DATE)
+
+
 def plan_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's terms over time, with their validity dates."""
     return planning.write_terms_history(spark, path_of(data_dir, "plan_snapshots"), scratch_folder(spark, "history"))

@@ -1,6 +1,12 @@
 """What the planning queries return, in DuckDB's SQL."""
 
-from spendmatch.queries.shared_sql import CURRENT_PLAN_SQL, MONTHLY_PLAN_SQL, PLAN_COLUMNS, inherited_terms_sql
+from spendmatch.queries.shared_sql import (
+    CURRENT_PLAN_SQL,
+    FISCAL_PLAN_SQL,
+    MONTHLY_PLAN_SQL,
+    PLAN_COLUMNS,
+    inherited_terms_sql,
+)
 
 CLIENT_PLANS_SQL = f"""
 SELECT client_key, {PLAN_COLUMNS} FROM ({inherited_terms_sql("month_start >= DATE '2018-07-01'")})
@@ -23,38 +29,48 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM plan_snapshots) AND month_
 UNION ALL {MONTHLY_PLAN_SQL}
 """
 
-_LINE_TIMELINE = """
-WITH versions AS (
-    SELECT placement_number, month_label, snapshot_date, true AS present, planned_cost, planned_impressions,
-           placement_rate, lower(rtrim(cost_method, ' ')) AS method
-    FROM plan_snapshots WHERE placement_number IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY placement_number, month_label, snapshot_date
-        ORDER BY planned_cost DESC NULLS LAST, planned_impressions DESC NULLS LAST, placement_rate DESC NULLS LAST,
-                 method DESC NULLS LAST) = 1
-), grid AS (
-    SELECT *, unnest((SELECT list(DISTINCT snapshot_date) FROM plan_snapshots)) AS snapshot_date
-    FROM (SELECT DISTINCT placement_number, month_label FROM versions)
-), timeline AS (
-    SELECT *, (present, planned_cost, planned_impressions, placement_rate, method)::VARCHAR AS state,
-           state IS DISTINCT FROM lag(state) OVER line AS differs, lag(present) OVER line AS was_present,
-           lag(snapshot_date) OVER line AS previous_date, lag(planned_cost) OVER line AS old_cost,
-           lag(placement_rate) OVER line AS old_rate
-    FROM grid LEFT JOIN versions USING (placement_number, month_label, snapshot_date)
-    WINDOW line AS (PARTITION BY placement_number, month_label ORDER BY snapshot_date)
-)
-"""
 
-SNAPSHOT_DIFF_SQL = f"""
-{_LINE_TIMELINE}
+def _timeline_sql(plan: str) -> str:
+    """Common table expressions that end in ``timeline``: every line of a plan query at every snapshot."""
+    return f"""
+    WITH piled AS ({plan}), versions AS (
+        SELECT placement_number, month_label, snapshot_date, true AS present, planned_cost, planned_impressions,
+               placement_rate, lower(rtrim(cost_method, ' ')) AS method
+        FROM piled WHERE placement_number IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY placement_number, month_label, snapshot_date
+            ORDER BY planned_cost DESC NULLS LAST, planned_impressions DESC NULLS LAST,
+                     placement_rate DESC NULLS LAST, method DESC NULLS LAST) = 1
+    ), grid AS (
+        SELECT *, unnest((SELECT list(DISTINCT snapshot_date) FROM piled)) AS snapshot_date
+        FROM (SELECT DISTINCT placement_number, month_label FROM versions)
+    ), timeline AS (
+        SELECT *, (present, planned_cost, planned_impressions, placement_rate, method)::VARCHAR AS state,
+               state IS DISTINCT FROM lag(state) OVER line AS differs, lag(present) OVER line AS was_present,
+               lag(snapshot_date) OVER line AS previous_date, lag(planned_cost) OVER line AS old_cost,
+               lag(placement_rate) OVER line AS old_rate
+        FROM grid LEFT JOIN versions USING (placement_number, month_label, snapshot_date)
+        WINDOW line AS (PARTITION BY placement_number, month_label ORDER BY snapshot_date)
+    )
+    """
+
+
+_CHANGES = """
 SELECT snapshot_date, placement_number, month_label, previous_date,
        CASE WHEN was_present IS NULL THEN 'added' WHEN present IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
        old_cost, planned_cost AS new_cost, old_rate, placement_rate AS new_rate
 FROM timeline WHERE differs AND previous_date IS NOT NULL
 """
 
+SNAPSHOT_DIFF_SQL = _timeline_sql("FROM plan_snapshots") + _CHANGES
+
+PENDING_CHANGES_SQL = f"""
+{_timeline_sql(f"FROM plan_snapshots WHERE snapshot_date < DATE '2020-03-21' UNION ALL {FISCAL_PLAN_SQL}")}
+{_CHANGES} AND snapshot_date = DATE '2020-03-21'
+"""
+
 TERMS_HISTORY_SQL = f"""
-{_LINE_TIMELINE}
+{_timeline_sql("FROM plan_snapshots")}
 SELECT placement_number, month_label, snapshot_date AS valid_from,
        lead(snapshot_date) OVER (PARTITION BY placement_number, month_label ORDER BY snapshot_date) AS valid_to,
        method AS cost_method, planned_cost, planned_impressions, placement_rate

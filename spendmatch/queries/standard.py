@@ -9,6 +9,7 @@ from spendmatch.operators.billing import current_bill
 from spendmatch.sources.archive import unpack_archive
 from spendmatch.sources.scratch import scratch_folder
 from spendmatch.sources.stores import read_table
+from spendmatch.sources.text_files import TextFiles, open_files
 
 CLIENT = "ACME"
 RUN_DATE = date(2020, 3, 21)
@@ -38,6 +39,11 @@ def bill_to_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bill(*delivery_and_plan(spark, data_dir), spelled=False)
 
 
+def archived(spark: SparkSession, data_dir: str, archive: str) -> TextFiles:
+    """The files of an archive table."""
+    return open_files(spark, path_of(data_dir, archive))
+
+
 def unpacked(spark: SparkSession, data_dir: str, archive: str) -> str:
     """A scratch folder that holds the files of an archive table."""
     folder = scratch_folder(spark, archive)

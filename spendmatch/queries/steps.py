@@ -5,18 +5,42 @@ When a figure on the bill is questioned, these show the rows as they leave each
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendmatch import schemas
 from spendmatch.functions import dates, file_names
 from spendmatch.functions.pricing import pricing_rule
 from spendmatch.functions.run_status import is_available, poll_outcome
 from spendmatch.operators import billing, catalog, flattening, listings, parsing, rollup
-from spendmatch.operators.numbering import records_of_files
 from spendmatch.operators.skew import skew_join
 from spendmatch.plans import loads, planning, report_files
-from spendmatch.queries.standard import CLIENT, CLOSING_MONTH, FIRST_MONTH, RUN_DATE, delivery_and_plan, table, unpacked
-from spendmatch.sources.archive import archived_lines
+from spendmatch.queries.standard import (
+    CLIENT,
+    CLOSING_MONTH,
+    FIRST_MONTH,
+    RUN_DATE,
+    archived,
+    delivery_and_plan,
+    path_of,
+    table,
+    unpacked,
+)
 from spendmatch.sources.scratch import scratch_folder
+from spendmatch.sources.writers import export_csv, read_export
+
+LINES_PER_HEADER = """
+SELECT h.placement_key, h.month_start, h.planned_cost, coalesce(l.lines, 0) AS lines
+FROM plan_headers h
+LEFT JOIN (SELECT package_id, month_start, count(*) AS lines FROM plan_lines GROUP BY package_id, month_start) l
+  ON l.package_id = h.placement_key AND l.month_start = h.month_start
+"""
+
+COST_BY_PUBLISHER = """
+SELECT lower(rtrim(publisher)) AS publisher, month_start, count(*) AS row_count, sum(planned_cost) AS planned_cost
+FROM plan_selection
+WHERE lower(rtrim(cost_method)) = lower(:cost_method)
+GROUP BY 1, 2
+"""
 
 _PRICING_INPUTS = (
     "delivery_date",
@@ -29,7 +53,7 @@ _PRICING_INPUTS = (
 
 
 def _report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archived_lines(table(spark, data_dir, "raw_reports"))
+    return archived(spark, data_dir, "raw_reports").lines()
 
 
 def trim_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +73,21 @@ def business_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.select("file_name", file_names.run_date_of("file_name").alias("run_date"), "business_date")
 
 
+def _staged(spark: SparkSession, data_dir: str) -> str:
+    staging = scratch_folder(spark, "staging")
+    report_files.stage_reports(spark, unpacked(spark, data_dir, "raw_reports"), staging)
+    return staging
+
+
+def stage_clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines of the raw reports, as an importer finds them in the staging folder."""
+    return report_files.read_staged_reports(spark, _staged(spark, data_dir))
+
+
 def load_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery table that results from staging the raw reports and then importing the headerless files."""
-    work = scratch_folder(spark, "staged-load")
-    report_files.stage_reports(spark, unpacked(spark, data_dir, "raw_reports"), work)
-    return loads.load_staged_reports(spark, work, f"{work}/delivery", f"staged-{RUN_DATE}").read()
+    staging, delivery = _staged(spark, data_dir), scratch_folder(spark, "delivery")
+    return loads.load_staged_reports(spark, staging, delivery, f"staged-{RUN_DATE}").read()
 
 
 def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +98,7 @@ def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the plan extracts, without their header line."""
-    return records_of_files(table(spark, data_dir, "raw_plans"), skip_lines=1).drop("record_count")
+    return archived(spark, data_dir, "raw_plans").records(skip_lines=1).drop("record_count")
 
 
 def plan_for_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +126,28 @@ def inherit_package_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattening.inherit_package_terms(plan_since(spark, data_dir)).drop("client", "media")
 
 
+def named_intermediate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each package header with the number of its lines, by SQL over the named intermediate results."""
+    return planning.query_plan(spark, path_of(data_dir, "plan_source"), LINES_PER_HEADER, CLIENT, FIRST_MONTH)
+
+
+def parameterized_query(spark: SparkSession, data_dir: str, cost_method: str = "Flat") -> DataFrame:
+    """The planned cost per publisher and month under one cost method, which is bound as an SQL parameter."""
+    source, values = path_of(data_dir, "plan_source"), {"cost_method": cost_method}
+    return planning.query_plan(spark, source, COST_BY_PUBLISHER, CLIENT, FIRST_MONTH, parameters=values)
+
+
+def plan_snapshot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client's lines in the stored plan's columns, but with their own terms, to set beside the extract."""
+    return flattening.as_snapshot(non_package_rows(spark, data_dir), RUN_DATE)
+
+
+def snapshot_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines per month under each extract date: those of the stored plan, and the one that the run date adds."""
+    piled = table(spark, data_dir, "plan_snapshots").unionByName(plan_snapshot_columns(spark, data_dir))
+    return piled.groupBy("snapshot_date", "month_label").agg(F.count("*").alias("lines"))
+
+
 def monthly_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client's plan extract for the month being closed."""
     return flattening.flatten_plan(table(spark, data_dir, "plan_source"), CLIENT, RUN_DATE, month=CLOSING_MONTH)
@@ -107,6 +163,22 @@ def preview_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.preview(fiscal_plan(spark, data_dir))
 
 
+def _through_csv(rows: DataFrame, schema: StructType) -> DataFrame:
+    out = scratch_folder(rows.sparkSession, "export")
+    export_csv(rows, out, "rows")
+    return read_export(rows.sparkSession, f"{out}/rows", schema)
+
+
+def export_plan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan extract as the receiver of its CSV export reads it."""
+    return _through_csv(fiscal_plan(spark, data_dir), schemas.PLAN)
+
+
+def export_cost_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bill as the receiver of its CSV export reads it."""
+    return _through_csv(billing.cost_match(*delivery_and_plan(spark, data_dir)), schemas.BILL)
+
+
 def plan_export_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that each planned month's export gets on the run date, and how many lines it would hold."""
     label = file_names.monthly_export_name(F.col("month_start"), F.lit(RUN_DATE)).alias("export_name")
@@ -128,6 +200,11 @@ def rollup_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.rollup_delivery(table(spark, data_dir, "delivery"))
 
 
+def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each placement's impressions under the month labels that the plan uses."""
+    return rollup.monthly_impressions(table(spark, data_dir, "delivery"))
+
+
 def billing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each placement day with the month label that matches it to the plan, and the days that share a monthly fee."""
     days = table(spark, data_dir, "delivery").select(*rollup.PLACEMENT_DAY).distinct()
@@ -151,6 +228,11 @@ def trafficked_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.trafficked(attach_child_count(spark, data_dir))
 
 
+def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan side of the bill: the rows that delivery can match, under the bill's column names."""
+    return trafficked_plan(spark, data_dir).select(*billing.as_billed(billing.PLAN_SIDE), "child_num")
+
+
 def match_delivery_to_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily delivery beside its plan rows, each side under its own prefix, before pricing."""
     return billing.match_plan(rollup_delivery(spark, data_dir), attach_child_count(spark, data_dir))

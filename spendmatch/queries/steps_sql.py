@@ -4,10 +4,12 @@ from spendmatch import schemas
 from spendmatch.queries.catalog_sql import READABLE_PAGES_SQL
 from spendmatch.queries.loads_sql import PLAN_RECORDS_SQL
 from spendmatch.queries.shared_sql import (
+    DATA_LINES_SQL,
     FISCAL_PLAN_SQL,
     LOADED_DELIVERY_SQL,
     NAMED_FILES_SQL,
     PARSED_LINES_SQL,
+    PLAN_COLUMNS,
     RAW_REPORTS_SQL,
     SPLIT_FILES_SQL,
     inherited_terms_sql,
@@ -26,6 +28,10 @@ SELECT file_name, line_no, {", ".join(schemas.REPORT_ROW.names)} FROM ({PARSED_L
 
 REPORT_DATES_SQL = f"SELECT file_name, business_date + 1 AS run_date, business_date FROM ({RAW_REPORTS_SQL})"
 
+STAGED_LINES_SQL = f"""
+SELECT line, business_date, report || '_' || business_date || '.csv' AS clean_name FROM ({DATA_LINES_SQL})
+"""
+
 APPENDED_DELIVERY_SQL = f"SELECT * FROM delivery UNION ALL {LOADED_DELIVERY_SQL}"
 
 HEADERLESS_RECORDS_SQL = f"SELECT file_name, record_no, record FROM ({PLAN_RECORDS_SQL})"
@@ -46,6 +52,30 @@ PLAN_LINES_SQL = f"""
 SELECT {_LINE_COLUMNS} FROM ({RANGE_SELECTION_SQL}) WHERE lower(rtrim(package_type, ' ')) <> 'package'
 """
 
+LINES_PER_HEADER_SQL = f"""
+SELECT placement_key, month_start, planned_cost,
+       (SELECT count(*) FROM ({PLAN_LINES_SQL}) l
+        WHERE l.package_id = h.placement_key AND l.month_start = h.month_start) AS lines
+FROM ({PACKAGE_HEADERS_SQL}) h
+"""
+
+FLAT_COST_BY_PUBLISHER_SQL = f"""
+SELECT lower(rtrim(publisher, ' ')) AS publisher, month_start, count(*) AS row_count,
+       sum(planned_cost)::DECIMAL(28,6) AS planned_cost
+FROM ({RANGE_SELECTION_SQL}) WHERE lower(rtrim(cost_method, ' ')) = 'flat' GROUP BY 1, 2
+"""
+
+STAMPED_LINES_SQL = f"""
+SELECT {PLAN_COLUMNS} FROM (
+    SELECT *, DATE '2020-03-21' AS snapshot_date, strftime(month_start, '%b-%Y') AS month_label FROM ({PLAN_LINES_SQL})
+)
+"""
+
+SNAPSHOT_SIZES_SQL = f"""
+SELECT snapshot_date, month_label, count(*) AS lines FROM (FROM plan_snapshots UNION ALL {STAMPED_LINES_SQL})
+GROUP BY ALL
+"""
+
 INHERITED_TERMS_SQL = f"SELECT {_LINE_COLUMNS} FROM ({inherited_terms_sql(_FROM_FIRST_MONTH)})"
 
 PLAN_PREVIEW_SQL = f"SELECT * FROM ({FISCAL_PLAN_SQL}) ORDER BY ALL NULLS FIRST LIMIT 5"
@@ -73,6 +103,11 @@ SIZED_PLAN_SQL = f"SELECT * FROM plan_snapshots LEFT JOIN ({PACKAGE_SIZES_SQL})
 
 TRAFFICKED_PLAN_SQL = f"{SIZED_PLAN_SQL} WHERE adserver_placement_id IS NOT NULL"
 
+PLAN_SIDE_SQL = f"""
+SELECT month_label AS plan_month, {", ".join(f"{name} AS plan_{name}" for name in schemas.PLAN.names[2:])}, child_num
+FROM ({TRAFFICKED_PLAN_SQL})
+"""
+
 MATCHED_DAYS_SQL = matched_sql("FROM delivery", "FROM plan_snapshots", "package_id")
 
 EXPLAINED_COSTS_SQL = f"""

@@ -46,7 +46,7 @@ def stream_restated_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals, stored, checkpoint = _folders(spark)
     start = partial(delivery.stream_newest_figures, spark, arrivals, stored, checkpoint)
     backfill(start, _delivery_feed(spark, data_dir, arrivals))
-    return delivery.newest_figures_table(spark, stored).read()
+    return delivery.newest_figures_table(spark, stored).read().drop("business_dates")
 
 
 def stream_cost_match(spark: SparkSession, data_dir: str) -> DataFrame:

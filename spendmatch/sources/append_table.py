@@ -1,5 +1,6 @@
 """Parquet tables that grow by named loads, each of which takes effect exactly once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,29 +10,40 @@ from pyspark.sql.types import StructType
 from spendmatch import schemas
 from spendmatch.sources.folders import Location, plain_name
 from spendmatch.sources.scratch import no_rows
-from spendmatch.sources.writers import clustered, replacing_writer, write_table
+from spendmatch.sources.writers import clustered, replacing_writer, write_side_table
 
 _FILES_FOLDER = "_loads/files"
 _SOURCE_FILES = schemas.schema_of(file_name=schemas.TEXT)
 
 
-def _finished(spark: SparkSession, path: str) -> Location:
+def finished_markers(spark: SparkSession, path: str) -> Location:
+    """The folder with one file for each finished load, which holds the load's name."""
     return Location(spark, f"{path}/_loads/finished")
 
 
 def is_append_table(spark: SparkSession, path: str) -> bool:
-    return _finished(spark, path).exists()
+    return finished_markers(spark, path).exists()
+
+
+def _with_load(schema: StructType) -> StructType:
+    return schemas.schema_of(**schemas.columns_of(schema), load=schemas.TEXT)
+
+
+def read_loads(spark: SparkSession, path: str, schema: StructType, loads: Sequence[str]) -> DataFrame:
+    """The rows of the named loads of the table at ``path``. The other loads are not even listed."""
+    if not loads:
+        return no_rows(spark, schema)
+    folders = (f"{path}/load={load}" for load in loads)
+    return spark.read.schema(_with_load(schema)).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
 def read_finished_loads(spark: SparkSession, path: str, schema: StructType, folder: str = "") -> DataFrame:
     """The rows that the finished loads of the table at ``path`` wrote to it, or to one of its own folders."""
-    started = {name.removeprefix("load=") for name in Location(spark, f"{path}/{folder}").names()}
-    if not started:
+    finished = finished_markers(spark, path).names()
+    if not finished or not Location(spark, f"{path}/{folder}").exists():
         return no_rows(spark, schema)
-    unfinished = sorted(started - set(_finished(spark, path).names()))
-    with_load = schemas.schema_of(**schemas.columns_of(schema), load=schemas.TEXT)
-    rows = spark.read.schema(with_load).parquet(f"{path}/{folder}")
-    return rows.where(~F.col("load").isin(unfinished)).select(*schema.names)
+    rows = spark.read.schema(_with_load(schema)).parquet(f"{path}/{folder}")
+    return rows.where(F.col("load").isin(finished)).select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -48,10 +60,10 @@ class AppendTable:
     partition_by: str
 
     def finished_loads(self) -> list[str]:
-        return _finished(self.spark, self.path).names()
+        return finished_markers(self.spark, self.path).names()
 
     def has_finished(self, load: str) -> bool:
-        return (_finished(self.spark, self.path) / load).exists()
+        return (finished_markers(self.spark, self.path) / load).exists()
 
     def append(self, rows: DataFrame, load: str, source_files: DataFrame | None = None) -> None:
         """Add rows as the named load, remembering the ``file_name`` of the files they came from."""
@@ -59,20 +71,20 @@ class AppendTable:
             return
         if any(not name.startswith("load=") for name in Location(self.spark, self.path).names()):
             raise ValueError(f"{self.path} holds data in another layout; import it into a new table first.")
-        finished, partition = _finished(self.spark, self.path), [self.partition_by]
+        finished, partition = finished_markers(self.spark, self.path), [self.partition_by]
         finished.make_folder()
         if source_files is not None:
-            write_table(source_files.select("file_name"), f"{self.path}/{_FILES_FOLDER}", f"load={load}")
+            write_side_table(source_files.select("file_name"), f"{self.path}/{_FILES_FOLDER}", f"load={load}")
         writer = replacing_writer(clustered(rows.select(*self.schema.names), partition), partition)
         writer.parquet(f"{self.path}/load={load}")
-        finished.publish(load)
+        finished.publish(load, text=load)
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
         return read_finished_loads(self.spark, self.path, self.schema)
 
     def read_load(self, load: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/load={load}").select(*self.schema.names)
+        return read_loads(self.spark, self.path, self.schema, [load])
 
     def source_files(self) -> DataFrame:
         """The names of the files that finished loads have taken in."""

@@ -6,22 +6,10 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spendmatch.operators.numbering import lines_of_files
 from spendmatch.sources.folders import Location
 
 
-def archived_files(archive: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``file_bytes`` of an archive's files."""
-    return archive.select("file_name", F.octet_length("content").cast("long").alias("file_bytes"))
-
-
-def archived_lines(archive: DataFrame) -> DataFrame:
-    """The numbered lines of an archive's files, spread out so that a large file is parsed by many tasks."""
-    return lines_of_files(archive).repartition("file_name", F.shiftright("line_no", 10))
-
-
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write each row's ``content``, byte for byte, to ``<folder>/<file_name>``.
 

@@ -55,7 +55,7 @@ class Location:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str = "") -> None:
+    def publish(self, name: str, text: str) -> None:
         """Create a file in this folder that appears whole or not at all. An existing one is an error."""
         draft, target = self / f".draft-{uuid4().hex}", self / name
         stream = self._files.create(draft._path, False)

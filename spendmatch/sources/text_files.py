@@ -1,68 +1,104 @@
-"""Read a folder of text files as numbered lines or CSV records.
+"""Read text files, from a folder or from an archive table, as numbered lines or CSV records.
 
 Reports come in an envelope, and Spark's readers can skip neither a preamble nor a footer. Numbering
 every line, and counting each file's, turns trimming into a filter.
 
-Small files are read whole and split where they are, with no shuffle. Files above ``whole_file_bytes``
-are read in blocks by many tasks, so one huge report neither exhausts memory nor holds up the job.
-Names that start with a dot or an underscore mark unfinished uploads and are not read.
+A folder's small files are read whole and split where they are, with no shuffle. Larger ones are read in
+blocks by many tasks, so one huge report neither exhausts memory nor holds up the job.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmatch.operators import numbering
+from spendmatch import schemas
+from spendmatch.sources import numbering
 from spendmatch.sources.folders import Location
+from spendmatch.sources.stores import read_table
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_LISTED = ("file_name", "file_bytes", "landed_at")
+_ROWS_TOGETHER = 1024
 
-def _file_name() -> Column:
-    """The name of the file being read. Spark gives it percent-encoded, with plus signs left as they are."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
+@dataclass(frozen=True)
+class TextFiles:
+    """The files that were there when a location was opened. One that lands later is not among them.
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_name`` and ``file_bytes`` of the folder's non-empty files. A missing folder is an error."""
-    Location(spark, folder).require()
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    return files.select(_file_name(), F.col("length").alias("file_bytes"))
+    ``listing`` has the ``file_name``, ``file_bytes`` and ``landed_at`` of each. When rows are asked for
+    ``in_order``, a file's rows lie in successive partitions, which is what ``write_ordered_text`` needs.
+    """
+
+    listing: DataFrame
+    whole: DataFrame
+    in_blocks: DataFrame | None = None
+    archived: bool = False
+    narrowed: bool = False
+
+    def only(self, listing: DataFrame) -> "TextFiles | None":
+        """The files in a part of the listing, or None if it is empty. Older files than those are not opened."""
+        oldest = listing.agg(F.min("landed_at").cast("string")).first()[0]
+        if oldest is None:
+            return None
+        recent = F.col("landed_at") >= F.lit(oldest).cast(schemas.TIME)
+        in_blocks = None if self.in_blocks is None else self.in_blocks.where(recent)
+        return replace(self, listing=listing, whole=self.whole.where(recent), in_blocks=in_blocks, narrowed=True)
+
+    def lines(self, *, in_order: bool = False) -> DataFrame:
+        """``file_name, line_no, line_count, line``."""
+        large = None if self.in_blocks is None else numbering.lines_of_blocks(self.in_blocks)
+        return self._combined(numbering.lines_of_files(self.whole), large, "line_no", in_order)
+
+    def records(self, *, skip_lines: int = 0, in_order: bool = False) -> DataFrame:
+        """``file_name, record_no, record_count, record`` for what follows each file's first ``skip_lines`` lines."""
+        large = None if self.in_blocks is None else numbering.records_of_blocks(self.in_blocks, skip_lines)
+        return self._combined(numbering.records_of_files(self.whole, skip_lines), large, "record_no", in_order)
+
+    def _combined(self, rows: DataFrame, large: DataFrame | None, number: str, in_order: bool) -> DataFrame:
+        if self.archived and not in_order:
+            # An archived file is one value however large it is, so its rows are spread out before they are parsed.
+            rows = rows.repartition("file_name", F.floor(F.col(number) / _ROWS_TOGETHER))
+        if large is not None:
+            rows = rows.unionByName(large.repartitionByRange("file_name", number) if in_order else large)
+        return rows.join(self.listing, "file_name", "left_semi") if self.narrowed else rows
+
+
+def _scanned_file() -> list[Column]:
+    """The listing's columns for the file being read. Spark percent-encodes its name, but leaves plus signs."""
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    values = name, F.col("_metadata.file_size"), F.col("_metadata.file_modification_time").cast(schemas.TIME)
+    return [value.alias(column) for column, value in zip(_LISTED, values)]
 
 
 def block_lines(scan: DataFrame) -> DataFrame:
     """Tag the lines of a batch or streaming text scan with their file and the block they were read from."""
-    return scan.select(_file_name(), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
+    block = F.col("_metadata.file_block_start").alias("block")
+    return scan.select(*_scanned_file(), block, F.col("value").alias("text"))
 
 
-def _by_size(
-    spark: SparkSession, folder: str, pattern: str, whole_file_bytes: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The small files, one row each, and the lines of the large ones, if there are any."""
+def _open_folder(spark: SparkSession, folder: str, pattern: str, whole_file_bytes: int) -> TextFiles:
     Location(spark, folder).require()
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).where(is_small)
-    large = block_lines(spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).where(~is_small))
-    return small.select(_file_name(), F.col("value").alias("content")), None if large.isEmpty() else large
-
-
-def read_lines(
-    spark: SparkSession, folder: str, pattern: str = "*", *, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """``file_name, line_no, line_count, line`` for the files whose names match the glob ``pattern``."""
-    small, large = _by_size(spark, folder, pattern, whole_file_bytes)
-    lines = numbering.lines_of_files(small)
-    return lines if large is None else lines.unionByName(numbering.lines_of_blocks(large))
-
-
-def read_records(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = "*",
-    *,
-    skip_lines: int = 0,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """``file_name, record_no, record_count, record`` for what follows each file's first ``skip_lines`` lines."""
-    small, large = _by_size(spark, folder, pattern, whole_file_bytes)
-    records = numbering.records_of_files(small, skip_lines)
-    return records if large is None else records.unionByName(numbering.records_of_blocks(large, skip_lines))
+    scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
+    files = scan.select(*_scanned_file(), F.col("content").cast("string"))
+    listing, is_large = files.select(*_LISTED), F.col("file_bytes") > whole_file_bytes
+    if listing.where(is_large).isEmpty():
+        return TextFiles(listing, files)
+    in_blocks = block_lines(spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)).where(is_large)
+    return TextFiles(listing, files.where(~is_large), in_blocks)
+
+
+def open_files(
+    spark: SparkSession, location: str, ending: str = "", whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> TextFiles:
+    """The files at a location whose names have the given ending. A missing location is an error.
+
+    A location that ends in ``.parquet`` is an archive table, and any other is a folder. In a folder, empty
+    files and names that start with a dot or an underscore count as unfinished uploads and are not seen.
+    """
+    if not location.rstrip("/").endswith(".parquet"):
+        return _open_folder(spark, location, f"*{ending}", whole_file_bytes)
+    files = read_table(spark, location, schemas.FILE_ARCHIVE).where(F.col("file_name").endswith(ending))
+    listing = files.withColumn("file_bytes", F.octet_length("content").cast("long")).select(*_LISTED)
+    return TextFiles(listing, files, archived=True)

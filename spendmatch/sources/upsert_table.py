@@ -50,6 +50,18 @@ def read_current_version(
     return spark.read.schema(schema).parquet(*chosen) if chosen else no_rows(spark, schema)
 
 
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """List the folders of a changing table that hold only old data, and can go once no reader needs them.
+
+    Folders of a write that may still be under way are not listed.
+    """
+    _pointers(spark, table).require()
+    current, versions = _current_pointer(spark, table), Location(spark, f"{table}/versions")
+    settled = [name for name in versions.names() if int(name.partition("-")[0]) <= current["number"]]
+    written = {f"versions/{version}/{partition}" for version in settled for partition in (versions / version).names()}
+    return [f"{table}/{folder}" for folder in sorted(written - set(current["folders"].values()))]
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table laid out as ``versions/<version>/<partition_name>=<value>/``.
@@ -57,7 +69,7 @@ class UpsertTable:
     Parquet cannot be updated in place, and overwriting a folder that is being read destroys it. So a
     write puts the partitions it changes in a new version folder, and then publishes a small pointer
     file that says which version holds each partition. Until then readers see the old table. Other
-    partitions are not rewritten, and nothing is ever deleted. One writer at a time.
+    partitions are not rewritten, and nothing is deleted; see ``superseded_folders``. One writer at a time.
 
     ``partition`` gives a row's partition as text that is fit for a folder name. It must have few
     values, such as months or a fixed number of buckets.
@@ -77,7 +89,7 @@ class UpsertTable:
         return self.applied_changes().get(change.source, -1) >= change.serial
 
     def folders(self) -> dict[str, str]:
-        """The folder that holds each partition now. All others may be removed once no reader needs them."""
+        """The folder that holds each partition now."""
         return _current_pointer(self.spark, self.path)["folders"]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -88,7 +100,10 @@ class UpsertTable:
         return {value for (value,) in rows.select(self.partition).distinct().collect()}
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, change: Change | None = None) -> None:
-        """Make ``rows`` the content of the given partitions, even if that empties them, or of the table."""
+        """Make ``rows`` the content of the given partitions, even if that empties them, or of the table.
+
+        Rebuilding the whole table, other than as a ``change``, also forgets which changes it had taken.
+        """
         if change and self.has_applied(change):
             return
         pointers, before = _pointers(self.spark, self.path), _current_pointer(self.spark, self.path)
@@ -98,10 +113,11 @@ class UpsertTable:
         if partitions is not None and (strays := written.keys() - partitions):
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
         replaced = before["folders"] if partitions is None else partitions
+        remembered = {} if partitions is None and change is None else before["changes"]
         after = {
             "number": number,
             "folders": {value: held for value, held in before["folders"].items() if value not in replaced} | written,
-            "changes": before["changes"] | ({change.source: change.serial} if change else {}),
+            "changes": remembered | ({change.source: change.serial} if change else {}),
         }
         pointers.publish(f"{number:012d}.json", json.dumps(after, indent=1, sort_keys=True))
 

@@ -6,10 +6,10 @@ folder holds is never touched.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
-from spendmatch.operators.skew import task_count
-from spendmatch.sources.folders import plain_name
+from spendmatch.sources.folders import Location, plain_name
 
 # RFC 4180 quoting. Spark would otherwise escape quotes with a backslash and trim the padding of names.
 CSV_DIALECT = {
@@ -38,21 +38,32 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_side_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """``write_table`` for rows of which each task has only a few, such as rejects. They are gathered into few files."""
+    return write_table(rows.hint("rebalance"), folder, name)
+
+
 def export_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the export ``<folder>/<name>``: UTF-8 part files, each with a header, nulls as empty fields."""
     writer = replacing_writer(clustered(rows, partition_by), partition_by)
     writer.options(**CSV_DIALECT).csv(f"{folder}/{plain_name(name)}")
 
 
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV export back, with exactly the values that were written. A damaged record is an error."""
+    Location(spark, path).require()
+    # With the default mark for null, which is empty, quoted empty text would be read as null too.
+    exact = {"multiLine": True, "lineSep": "\n", "nullValue": "\0", "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.options(**CSV_DIALECT, **exact).csv(path, schema)
+
+
 def write_ordered_text(
     rows: DataFrame, folder: str, name: str, *, partition_by: Sequence[str], order_by: str, text: str
 ) -> None:
     """Replace ``<folder>/<name>`` with one line of ``text`` per row.
 
-    A partition's part files, read in the order of their names, give its lines in order. A long
-    partition is written by several tasks.
+    Nothing is shuffled: a file's rows must already lie in successive partitions of ``rows``. Its part
+    files, read in the order of their names, then give its lines in order.
     """
-    order = [*partition_by, order_by]
-    # The count is explicit because the cost lies in the number of files, which adaptive coalescing does not see.
-    lines = rows.repartitionByRange(task_count(rows), *order).sortWithinPartitions(*order).select(*partition_by, text)
+    lines = rows.sortWithinPartitions(*partition_by, order_by).select(*partition_by, text)
     replacing_writer(lines, partition_by).text(f"{folder}/{plain_name(name)}")

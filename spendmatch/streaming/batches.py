@@ -13,22 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from spendmatch.sources.append_table import finished_markers, is_append_table, read_loads
 from spendmatch.sources.folders import Location
 from spendmatch.sources.scratch import scratch_scope
-from spendmatch.sources.upsert_table import Change
+from spendmatch.sources.upsert_table import Change, is_upsert_table
 
-# A backlog is worked off in batches of at most this many files.
+# A backlog is worked off in batches of at most this many files, or this many loads.
 FILES_PER_BATCH = 20_000
+LOADS_PER_BATCH = 30
 
+ApplyBatch = Callable[[DataFrame, Change], object]
 
-def watch(spark: SparkSession, folder: str) -> DataStreamReader:
+
+def watch(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader for the files that appear in a folder. A missing folder is an error."""
     Location(spark, folder).require()
-    return spark.readStream.option("path", folder).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return spark.readStream.option("path", folder).option("maxFilesPerTrigger", files_per_batch)
 
 
-def follow_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def arriving_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
+    if is_upsert_table(spark, folder):
+        raise ValueError(f"{folder} rewrites its rows, so a stream would count them more than once")
     return watch(spark, folder).format("parquet").schema(schema).load().select(*schema.names)
 
 
@@ -40,9 +46,7 @@ def _stream_name(spark: SparkSession, checkpoint: str) -> str:
     return (folder / "stream-name").read_text()
 
 
-def start_batches(
-    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Change], object], every: str | None = None
-) -> StreamingQuery:
+def start_batches(stream: DataFrame, checkpoint: str, apply: ApplyBatch, every: str | None = None) -> StreamingQuery:
     """Call ``apply`` for each batch: at an interval such as ``"5 minutes"``, or else until the input runs dry."""
     name = _stream_name(stream.sparkSession, checkpoint)
 
@@ -53,3 +57,20 @@ def start_batches(
     writer = stream.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint).start()
+
+
+def follow(
+    spark: SparkSession, source: str, schema: StructType, checkpoint: str, apply: ApplyBatch, every: str | None = None
+) -> StreamingQuery:
+    """``start_batches`` over the rows that are added to a Parquet folder, or to a table that the load jobs keep.
+
+    Such a table is followed by its record of finished loads, so what an interrupted load left is never seen.
+    """
+    if not is_append_table(spark, source):
+        return start_batches(arriving_rows(spark, source, schema), checkpoint, apply, every)
+
+    def apply_loads(loads: DataFrame, change: Change) -> None:
+        apply(read_loads(spark, source, schema, [load for (load,) in loads.collect()]), change)
+
+    finished = watch(spark, finished_markers(spark, source).text, LOADS_PER_BATCH).format("text").load()
+    return start_batches(finished, checkpoint, apply_loads, every)

@@ -19,7 +19,7 @@ from spendmatch.sources import stores
 from spendmatch.sources.scratch import materialize
 from spendmatch.sources.stores import read_table
 from spendmatch.sources.upsert_table import Change, UpsertTable
-from spendmatch.streaming.batches import follow_table, start_batches
+from spendmatch.streaming.batches import follow
 
 
 def stream_bill(
@@ -32,7 +32,7 @@ def stream_bill(
     def add(batch: DataFrame, change: Change) -> None:
         add_to_bill(bill, batch, terms, change)
 
-    return start_batches(follow_table(spark, arrivals, schemas.DELIVERY), checkpoint, add, every)
+    return follow(spark, arrivals, schemas.DELIVERY, checkpoint, add, every)
 
 
 def goals_reached(days: DataFrame, members: DataFrame) -> DataFrame:
@@ -82,4 +82,4 @@ def stream_goal_alerts(
         )
         alerts.replace(goals_reached(days.read(months), members), months, change)
 
-    return start_batches(follow_table(spark, arrivals, schemas.DELIVERY), checkpoint, add, every)
+    return follow(spark, arrivals, schemas.DELIVERY, checkpoint, add, every)

@@ -1,8 +1,9 @@
 """Figures that are kept current as delivery rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from spendmatch import schemas
 from spendmatch.functions.dates import month_partition
@@ -12,7 +13,7 @@ from spendmatch.schemas import DATE, LONG, MONEY_SUM, TEXT, columns_of, schema_o
 from spendmatch.sources import stores
 from spendmatch.sources.append_table import AppendTable
 from spendmatch.sources.upsert_table import Change, UpsertTable
-from spendmatch.streaming.batches import follow_table, start_batches
+from spendmatch.streaming.batches import follow
 
 WINDOW_DAYS = 7
 
@@ -47,11 +48,13 @@ def stream_campaign_totals(
     def add(batch: DataFrame, change: Change) -> None:
         totals.merge(rolling_totals(batch), lambda stored, new: _add_up(stored.unionByName(new), _WINDOW), change)
 
-    return start_batches(follow_table(spark, arrivals, schemas.DELIVERY), checkpoint, add, every)
+    return follow(spark, arrivals, schemas.DELIVERY, checkpoint, add, every)
 
 
 def newest_figures_table(spark: SparkSession, path: str) -> UpsertTable:
-    schema = schema_of(placement_id=LONG, delivery_date=DATE, business_date=DATE, versions=LONG, **_FIGURES)
+    """Each placement day's newest figures. ``business_dates`` lists all its versions, so that they can be counted."""
+    day = {"placement_id": LONG, "delivery_date": DATE, "business_date": DATE, "versions": LONG}
+    schema = schema_of(**day, **_FIGURES, business_dates=ArrayType(DATE))
     return stores.by_month(spark, path, schema, "delivery_date")
 
 
@@ -63,14 +66,37 @@ def _first_sightings(batch: DataFrame, seen: AppendTable, change: Change) -> Dat
     if not seen.has_finished(change.name):
         rows = batch.withColumn("business_month", month_partition("business_date"))
         months = rows.agg(F.collect_set("business_month")).first()[0]
-        seen.append(rows.distinct().subtract(seen.read().where(F.col("business_month").isin(months))), change.name)
+        seen.append(rows.subtract(seen.read().where(F.col("business_month").isin(months))), change.name)
     return seen.read_load(change.name)
 
 
-def _newest_figures(versions: DataFrame) -> DataFrame:
-    newest = (F.max_by(name, "business_date").alias(name) for name in _FIGURES)
-    return versions.groupBy(*PLACEMENT_DAY).agg(
-        F.max("business_date").alias("business_date"), F.count("*").alias("versions"), *newest
+def _with_new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored figures with further rows: a newer version replaces them, and a part of the same one adds to them."""
+    arrived = (
+        _add_up(rows, _VERSION)
+        .groupBy(*PLACEMENT_DAY)
+        .agg(
+            F.max("business_date").alias("business_date"),
+            F.collect_list("business_date").alias("business_dates"),
+            *(F.max_by(name, "business_date").alias(name) for name in _FIGURES),
+        )
+    )
+    newest = F.greatest("old.business_date", "new.business_date")
+    dates = F.array_union(*(F.coalesce(f"{side}.business_dates", F.array()) for side in ("old", "new")))
+
+    def part(side: str, figure: str) -> Column:
+        return F.when(F.col(f"{side}.business_date") == newest, F.col(f"{side}.{figure}")).otherwise(0)
+
+    return (
+        stored.alias("old")
+        .join(arrived.alias("new"), PLACEMENT_DAY, "full")
+        .select(
+            *PLACEMENT_DAY,
+            newest.alias("business_date"),
+            F.size(dates).alias("versions"),
+            *((part("old", name) + part("new", name)).alias(name) for name in _FIGURES),
+            dates.alias("business_dates"),
+        )
     )
 
 
@@ -81,12 +107,8 @@ def stream_newest_figures(
     figures = newest_figures_table(spark, table)
     seen_schema = schema_of(**columns_of(schemas.DELIVERY), business_month=TEXT)
     seen = AppendTable(spark, f"{table}/_state/seen_rows", seen_schema, "business_month")
-    version_schema = schema_of(placement_id=LONG, delivery_date=DATE, business_date=DATE, **_FIGURES)
-    versions = stores.by_month(spark, f"{table}/_state/versions", version_schema, "delivery_date")
 
     def add(batch: DataFrame, change: Change) -> None:
-        arrived = _add_up(_first_sightings(keyed(batch), seen, change), _VERSION)
-        months = versions.merge(arrived, lambda stored, new: _add_up(stored.unionByName(new), _VERSION), change)
-        figures.replace(_newest_figures(versions.read(months)), months, change)
+        figures.merge(_first_sightings(keyed(batch), seen, change), _with_new_rows, change)
 
-    return start_batches(follow_table(spark, arrivals, schemas.DELIVERY), checkpoint, add, every)
+    return follow(spark, arrivals, schemas.DELIVERY, checkpoint, add, every)

@@ -1,12 +1,13 @@
 """Load reports as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendmatch.operators.numbering import lines_of_blocks
-from spendmatch.operators.parsing import parse_reports
+from spendmatch.operators.parsing import parse_reports, raw_reports
 from spendmatch.plans.loads import append_parsed
 from spendmatch.sources import stores
+from spendmatch.sources.numbering import lines_of_blocks
 from spendmatch.sources.text_files import block_lines
 from spendmatch.sources.upsert_table import Change
 from spendmatch.streaming.batches import start_batches, watch
@@ -22,13 +23,16 @@ def stream_reports(
 ) -> StreamingQuery:
     """Watch a landing folder, and trim and append each new raw report to the delivery table exactly once.
 
-    Files must land whole, under new names. They are read in blocks, so their size is not limited.
+    Files must land whole, under new names. They are read in blocks, so their size is not limited. The
+    stream and ``load_reports`` skip each other's files, so either can take over from the other.
     """
     delivery = stores.delivery_table(spark, table)
 
-    def append(lines: DataFrame, change: Change) -> None:
+    def append(blocks: DataFrame, change: Change) -> None:
         if not delivery.has_finished(change.name):
-            append_parsed(delivery, parse_reports(lines_of_blocks(lines)), "line", change.name, quarantine)
+            lines = lines_of_blocks(blocks).join(delivery.source_files(), "file_name", "left_anti")
+            files = raw_reports(lines.where(F.col("line_no") == 1))
+            append_parsed(delivery, parse_reports(lines), "line", change.name, quarantine, files)
 
     scan = watch(spark, landing).format("text").load(lineSep="\n", pathGlobFilter="*_raw.csv")
     return start_batches(block_lines(scan), checkpoint, append, every)

@@ -10,7 +10,7 @@ from spendmatch.operators.snapshots import LINE
 from spendmatch.schemas import DATE, LONG, MONEY, TEXT, schema_of
 from spendmatch.sources import stores
 from spendmatch.sources.upsert_table import Change, UpsertTable
-from spendmatch.streaming.batches import follow_table, start_batches
+from spendmatch.streaming.batches import follow
 
 _TERMS = {"planned_cost": MONEY, "placement_rate": MONEY, "adserver_placement_id": LONG}
 
@@ -39,7 +39,7 @@ def stream_plan_register(
     def add(batch: DataFrame, change: Change) -> None:
         register.merge(batch, _merge_entries, change)
 
-    return start_batches(follow_table(spark, arrivals, schemas.PLAN), checkpoint, add, every)
+    return follow(spark, arrivals, schemas.PLAN, checkpoint, add, every)
 
 
 def read_plan_register(spark: SparkSession, table: str) -> DataFrame:

@@ -14,7 +14,7 @@ from spendmatch.sources import stores
 from spendmatch.sources.scratch import cached
 from spendmatch.sources.stores import read_table
 from spendmatch.sources.upsert_table import Change, UpsertTable
-from spendmatch.streaming.batches import follow_table, start_batches
+from spendmatch.streaming.batches import arriving_rows, follow, start_batches
 
 MAX_DELAY_HOURS = 24
 
@@ -40,7 +40,7 @@ def stream_run_outcomes(
     def add(batch: DataFrame, change: Change) -> None:
         outcomes.merge(batch, settle, change)
 
-    return start_batches(follow_table(spark, polls, schemas.FILE_POLLS), checkpoint, add, every)
+    return follow(spark, polls, schemas.FILE_POLLS, checkpoint, add, every)
 
 
 def delays_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -84,8 +84,8 @@ def stream_download_delays(
             months = events.merge(arrived, lambda stored, new: _earliest(stored.unionByName(new)), change)
         delays.replace(_pair_up(events.read(months)), months, change)
 
-    ready = follow_table(spark, polls, schemas.FILE_POLLS).where(is_available())
-    landed = follow_table(spark, landings, schemas.FILE_ARCHIVE)
+    ready = arriving_rows(spark, polls, schemas.FILE_POLLS).where(is_available())
+    landed = arriving_rows(spark, landings, schemas.FILE_ARCHIVE)
     both = ready.select("file_id", F.col("polled_at").alias("at")).unionByName(
         landed.select(F.col("file_name").alias("landed_name"), F.col("landed_at").alias("at")), allowMissingColumns=True
     )

@@ -7,10 +7,19 @@ from pyspark.sql import SparkSession
 from spendmatch.session import build_session
 from tests.odd_tables import write_odd_copy
 
+# The tests run thousands of tiny jobs, for which optimising compilers and described plans cost more than they save.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,10 +1,9 @@
 """Compare a DataFrame with what DuckDB computes from the same tables."""
 
-from collections import Counter
-from math import isclose
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -21,22 +20,23 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def _rows(table: pa.Table) -> list[tuple]:
-    """Each row as its exact values, in text, followed by its floating-point values."""
-    columns = [(pa.types.is_floating(column.type), column.to_pylist()) for column in table.columns]
-    exact = map(repr, zip(*(values for is_float, values in columns if not is_float)))
-    floats = ([float("-inf") if v is None else v for v in values] for is_float, values in columns if is_float)
-    return sorted(zip(exact, *floats))
-
-
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Names, types and rows must agree; the order of rows and the last bits of doubles need not."""
     with connect(data_dir) as database:
         got, expected = actual.toArrow(), database.sql(sql).to_arrow_table()
-    assert [(f.name, str(f.type)) for f in got.schema] == [(f.name, str(f.type)) for f in expected.schema]
-    got_rows, expected_rows = _rows(got), _rows(expected)
-    got_keys, expected_keys = (Counter(row[0] for row in rows) for rows in (got_rows, expected_rows))
-    surplus, missing = list(got_keys - expected_keys), list(expected_keys - got_keys)
+        assert [(f.name, str(f.type)) for f in got.schema] == [(f.name, str(f.type)) for f in expected.schema]
+        floats = [field.name for field in got.schema if pa.types.is_floating(field.type)]
+        exact = [name for name in got.column_names if name not in floats]
+        database.register("got", got.select(exact))
+        database.register("expected", expected.select(exact))
+        surplus = database.sql("FROM got EXCEPT ALL FROM expected").fetchall()
+        missing = database.sql("FROM expected EXCEPT ALL FROM got").fetchall()
     assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
-    for left, right in zip(got_rows, expected_rows):
-        assert all(isclose(a, b, rel_tol=1e-9) for a, b in zip(left[1:], right[1:])), f"{left} != {right}"
+    if floats:
+        order = [(name, "ascending") for name in exact + floats]
+        got, expected = got.sort_by(order), expected.sort_by(order)
+        for name in floats:
+            assert got[name].is_null().equals(expected[name].is_null()), name
+            np.testing.assert_allclose(
+                got[name].drop_null(), expected[name].drop_null(), rtol=1e-9, equal_nan=False, err_msg=name
+            )

@@ -14,7 +14,7 @@ def stopped_before_commit(commits_allowed: int = 0) -> Iterator[None]:
     """Let some commits through and fail the next. The block must end with that failure."""
     publish, commits = Location.publish, count()
 
-    def publish_or_stop(folder: Location, name: str, text: str = "") -> None:
+    def publish_or_stop(folder: Location, name: str, text: str) -> None:
         if next(commits) >= commits_allowed:
             raise RuntimeError("stopped by the test")
         publish(folder, name, text)

@@ -2,7 +2,7 @@
 
 import json
 
-from spendmatch.operators.catalog import resolve_files
+from spendmatch.operators.catalog import report_changes, resolve_files
 from spendmatch.operators.listings import flatten_listings, paging_check, parse_pages, unreadable_pages
 from spendmatch.operators.report_runs import run_outcomes
 from spendmatch.plans.catalog import import_file_catalog, merge_file_catalog
@@ -58,6 +58,21 @@ def test_a_listing_is_complete_only_up_to_an_ending_page_without_gaps(spark):
     assert bag(checked, "listing_id", "last_page", "complete") == bag(expected)
 
 
+def test_only_a_profiles_latest_complete_listing_can_declare_a_report_gone(spark):
+    latest = [{"id": "1", "name": "Daily"}, {"id": "2", "name": "daily"}, {"id": "4"}, {"name": "no id"}]
+    pages = [
+        page(1, [], listing_id=1, profile_id=1, fetched_at="2020-03-01T00:00"),
+        page(2, latest, listing_id=2, profile_id=1),
+        page(3, [{"id": "5"}], "more", listing_id=3, profile_id=2),
+    ]
+    known = grid("profile_id report_id", (1, 1), (1, 2), (1, 3), (2, 6))
+    changes = report_changes(
+        parse_pages(frame(spark, "catalog_pages", *(row | {"kind": "reports"} for row in pages))),
+        frame(spark, "reports", *(row | {"report_name": "Daily"} for row in known)),
+    )
+    assert bag(changes, "report_id", "change_type") == bag([(2, "changed"), (3, "gone"), (4, "new")])
+
+
 def test_merging_a_crawl_again_changes_nothing(spark, tmp_path):
     known = grid("file_id status list_pos", (1, "PROCESSING", 4), (2, None, 5), (10**9, "FAILED", 6))
     items = [{"id": "1", "status": "FAILED"}, {"id": "1", "status": "CANCELLED"}, {"id": "2", "format": "CSV"}]

@@ -1,9 +1,14 @@
 """The command line."""
 
+import inspect
+
 import pytest
 
-from spendmatch.cli import build_parser, main
-from tests.rows import frame, land, report, report_line, stored
+from spendmatch.cli import main
+from spendmatch.plans.billing import store_bill
+from spendmatch.plans.reports import REPORTS
+from spendmatch.queries.standard import path_of
+from tests.rows import bag, frame, land, report, report_line, stored
 
 
 def test_a_streamed_table_can_be_billed(spark, tmp_path, capsys):
@@ -17,7 +22,44 @@ def test_a_streamed_table_can_be_billed(spark, tmp_path, capsys):
     assert list((tmp_path / "out" / "cost_match_20200320").glob("*.csv"))
 
 
-@pytest.mark.parametrize("arguments", [[], ["load-reports"], ["store-listings", "--pages=p", "--out=o", "--kind=x"]])
+@pytest.fixture(scope="module")
+def report_inputs(spark, small_data, tmp_path_factory) -> dict[str, str]:
+    tables = {
+        "delivery": "delivery",
+        "plan": "plan_snapshots",
+        "source": "plan_source",
+        "polls": "file_polls",
+        "reports": "reports",
+        "files": "report_files",
+        "pages": "catalog_pages",
+        "landed": "raw_reports",
+    }
+    inputs = {option: path_of(small_data, table) for option, table in tables.items()}
+    bill = str(tmp_path_factory.mktemp("bill"))
+    store_bill(spark, inputs["delivery"], inputs["plan"], bill)
+    days = dict.fromkeys(["run_date", "cutoff", "first_day", "last_day"], "2020-03-20")
+    return inputs | days | {"bill": bill, "client": "ACME", "since": "2018-07-01"}
+
+
+@pytest.mark.parametrize("function", REPORTS, ids=lambda function: function.__name__)
+def test_every_report_runs_on_stored_tables(tmp_path, report_inputs, function):
+    needed = report_inputs.keys() & inspect.signature(function).parameters
+    options = [f"--{name.replace('_', '-')}={report_inputs[name]}" for name in needed]
+    main(["report", function.__name__.replace("_", "-"), *options, f"--out={tmp_path}"])
+    assert (tmp_path / function.__name__ / "_SUCCESS").exists()
+
+
+def test_a_report_takes_its_own_options_and_can_be_exported(spark, tmp_path):
+    delivery = stored(frame(spark, "delivery", {}, {"placement_id": 2, "impressions": 10}), tmp_path / "delivery")
+    options = [f"--delivery={delivery}", "--one-in=2", f"--out={tmp_path}", "--file-format=csv"]
+    main(["report", "heavy-placements", *options])
+    assert bag(spark.read.csv(str(tmp_path / "heavy_placements"), header=True), "placement_id") == bag([("1",)])
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    ["", "load-reports", "store-listings --pages=p --out=o --kind=x", "report flights --delivery=d"],
+)
 def test_missing_or_unknown_options_are_refused(arguments):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(arguments)
+        main(arguments.split())

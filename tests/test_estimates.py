@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from spendmatch.models.accruals import write_accruals
 from spendmatch.models.click_rate import evaluate_click_model
 from spendmatch.models.forecast import forecast_impressions
+from spendmatch.models.projection import project_month_end
 from spendmatch.models.segments import segment_placements
 from spendmatch.models.timeout_risk import evaluate_timeout_model, ranking_quality
+from spendmatch.operators.activity import activity_by_period, daily_activity
+from spendmatch.operators.billing import current_bill
 from spendmatch.operators.buys import BUY_MONTH, cpm_progress
+from spendmatch.operators.statements import cpm_quantiles
 from spendmatch.queries import models
 from spendmatch.queries.billing import approx_cpm_quantiles
 from spendmatch.queries.delivery import approx_active_placements
@@ -41,6 +45,40 @@ def test_distinct_counts_are_within_five_percent(spark, odd_data):
         assert got[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
+def test_a_placement_counts_once_in_its_month_and_fiscal_year(spark):
+    rows = grid(
+        "delivery_date placement_id campaign_id impressions",
+        ("2019-06-30", None, None, 1),
+        ("2019-07-01", 1, 7, 1),
+        ("2019-07-01", 1, 7, 1),
+        ("2019-07-02", 1, 7, 1),
+        ("2019-07-02", -(2**63), 7, 1),
+        ("2019-07-03", 3, 8, 0),
+        ("2019-07-03", 3, 8, None),
+        (None, 4, 9, 1),
+    )
+    assert bag(activity_by_period(daily_activity(frame(spark, "delivery", *rows)))) == bag(
+        [
+            ("day", "2019-06-30", 1, 0, 0),
+            ("day", "2019-07-01", 2, 1, 1),
+            ("day", "2019-07-02", 2, 2, 1),
+            ("month", "2019-06-01", 1, 0, 0),
+            ("month", "2019-07-01", 4, 2, 1),
+            ("fiscal_year", "2018-07-01", 1, 0, 0),
+            ("fiscal_year", "2019-07-01", 4, 2, 1),
+        ]
+    )
+
+
+def test_quantiles_skip_free_and_unpriced_days_and_keep_unnamed_publishers(spark):
+    lines = [(rate, ["Pub", "PUB  "][rate % 2], rate) for rate in range(12)] + [(20, None, 3), (21, "Other", None)]
+    plan = frame(spark, "plan_snapshots", *grid("adserver_placement_id publisher placement_rate", *lines))
+    served = [{"placement_id": line[0]} for line in lines] + [{"campaign": "Credit", "impressions": -5}]
+    delivery = frame(spark, "delivery", *(row | {"placement_cost_structure": "CPM"} for row in served))
+    got = {row.publisher: row[1:] for row in cpm_quantiles(current_bill(delivery, plan)).collect()}
+    assert got == {"pub": pytest.approx((11, 2, 6, 10)), None: pytest.approx((1, 3, 3, 3))}
+
+
 def test_quantiles_are_within_one_percent_of_rank(spark, odd_data):
     exact = connect(odd_data).sql(
         f"""
@@ -100,6 +138,18 @@ def test_the_month_end_projection_beats_a_straight_line(spark, medium_data):
     assert (rows.projected - rows.final).abs().sum() < (rows.delivered * 29 / 15 - rows.final).abs().sum()
 
 
+def test_a_steady_buy_is_carried_forward_and_a_dark_one_is_not(spark):
+    days = [date(2020, 2, day) for day in range(1, 16)]
+    steady = [(placement, day, day, 100) for placement in (1, 2, None) for day in days]
+    odd = [(3, days[0], days[0], 700), (3, days[1], days[1], None), (1, days[0], "2020-02-16", 10**6)]
+    delivery = frame(spark, "delivery", *grid("placement_id delivery_date business_date impressions", *steady, *odd))
+    goals = grid("adserver_placement_id planned_impressions", (1, 3000), (2, 1000), (3, 1000), (4, 1000), (5, None))
+    plan = frame(spark, "plan_snapshots", *(goal | {"cost_method": "CPM"} for goal in goals))
+    assert bag(project_month_end(delivery, plan, days[-1]), "buy_id", "delivered", "projected", "outlook") == bag(
+        [(1, 1500, 2900, "on_track"), (2, 1500, 2900, "over"), (3, 700, 700, "short"), (4, 0, 0, "short")]
+    )
+
+
 def test_click_rates_beat_the_overall_rate(spark, odd_data):
     scored = models.click_rate_model(spark, odd_data)
     assert_matches_sql(
@@ -161,6 +211,38 @@ def test_cost_estimates_beat_the_average_price(spark, medium_data):
     assert (rows.estimated_cost - rows.actual).abs().sum() <= 0.9 * (rows.baseline_cost - rows.actual).abs().sum()
 
 
+def test_an_unplanned_placement_is_estimated_like_its_planned_peers(spark, tmp_path):
+    columns = "placement_id placement_cost_structure placement_rate impressions"
+    planned = [(p, "CPM", 5, 1000 * (p + 1)) for p in range(30)] + [(p, "CPA", None, 500) for p in range(30, 35)]
+    unplanned = [(100, "cpm ", 5, 10_000), (101, None, None, 10), (102, "CPM", 5, -1), (None, "CPM", 5, 10)]
+    served = [row | {"delivery_date": "2020-01-10"} for row in grid(columns, *planned, *unplanned)]
+    terms = [{"adserver_placement_id": p, "month_label": "Jan-2020", "placement_rate": 4} for p in range(30)]
+    delivery = stored(frame(spark, "delivery", *served, {"placement_cost_structure": "CPA"}), tmp_path / "delivery")
+    plan = stored(frame(spark, "plan_snapshots", *terms), tmp_path / "plan")
+    estimates = write_accruals(spark, delivery, plan, str(tmp_path), FEBRUARY)
+    costs = dict(estimates.select("placement_id", "estimated_cost").collect())
+    assert costs.keys() == {1, 100, 101}
+    assert costs[1] == 0 and costs[100] == pytest.approx(40, rel=0.05) and 0 <= costs[101] < 40
+
+
+def test_a_slow_type_of_report_is_risky_whatever_its_run_goes_on_to_do(spark, tmp_path):
+    columns = "file_id report_id polled_at elapsed_seconds status"
+    slow = [(run, 1, "2020-01-10", 4000 + run, "PROCESSING") for run in range(10)]
+    quick = [(run, 2, "2020-01-10", 20 + run, "REPORT_AVAILABLE") for run in range(10, 20)]
+    later = [
+        (100, 3, "2020-02-10", 5, "REPORT_AVAILABLE"),
+        (101, 4, "2020-02-10", 9000, "PROCESSING"),
+        (102, 999, "2020-02-10", 5, "REPORT_AVAILABLE"),
+        (103, 3, "2020-02-10", 5, None),
+    ]
+    types = grid("report_id report_type", (1, "PATHS"), (2, "STANDARD"), (3, "PATHS"), (3, None), (4, "STANDARD"))
+    tables = {"file_polls": grid(columns, *slow, *quick, *later, *later), "reports": types, "report_files": []}
+    inputs = [stored(frame(spark, name, *rows), tmp_path / name) for name, rows in tables.items()]
+    risks = dict(evaluate_timeout_model(spark, *inputs, str(tmp_path), FEBRUARY).drop("overdue").collect())
+    assert risks.keys() == {100, 101, 102}
+    assert 0 <= risks[101] < risks[102] < risks[100] <= 1
+
+
 def test_overdue_runs_rank_above_ready_ones(spark, odd_data):
     scored = models.report_timeout_risk(spark, odd_data)
     held_out = "outcome IN ('ready', 'overdue') AND first_polled_at >= '2020-03-01'"
@@ -186,6 +268,16 @@ def test_segments_are_tight_and_repeatable(spark, odd_data, configure):
     assert models.placement_segments(spark, odd_data).orderBy("placement_id").toPandas().equals(rows)
 
 
+def test_segments_recover_groups_that_lie_far_apart(spark, tmp_path):
+    columns = "placement_id impressions clicks viewable_impressions"
+    grouped = [(p, 1000, 100 * (p % 2) + p // 6, 300 * (p % 3) or None) for p in range(30)]
+    left_out = [(None, 5000, 1, 1), (99, 999, 1, 1)]
+    delivery = stored(frame(spark, "delivery", *grid(columns, *grouped, *left_out)), tmp_path / "delivery")
+    segments = dict(segment_placements(spark, delivery, str(tmp_path)).select("placement_id", "segment").collect())
+    assert segments == {p: segments[p % 6] for p in range(30)}
+    assert set(segments.values()) == set(range(6))
+
+
 @pytest.mark.parametrize("earlier_days", [0, 1])
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path, earlier_days):
     bare = {"placement": None, "placement_cost_structure": "CPA", "impressions": 900}

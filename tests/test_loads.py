@@ -1,5 +1,6 @@
 """Loads lose and double nothing, whatever stops them and whatever lands late."""
 
+import os
 from datetime import date
 
 import pytest
@@ -9,8 +10,8 @@ from spendmatch.operators.report_review import missing_days
 from spendmatch.plans import loads
 from spendmatch.plans.billing import load_and_bill
 from spendmatch.plans.report_files import check_footers
-from spendmatch.sources.archive import archived_files
 from spendmatch.sources.stores import read_table
+from spendmatch.sources.text_files import open_files
 from tests.faults import stopped_before_commit
 from tests.rows import bag, frame, land, report, report_line, stored
 
@@ -48,6 +49,31 @@ def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path, j
     assert job(spark, land(tmp_path / "in", {}), str(tmp_path / "table")).read().isEmpty()
 
 
+def test_a_late_file_is_loaded_however_old_its_timestamp(spark, tmp_path):
+    table, late = str(tmp_path / "table"), "Late_2020-03-21_raw.csv"
+    loads.load_reports(spark, land(tmp_path / "in", {TODAY: report(report_line(1))}), table)
+    landing = land(tmp_path / "in", {late: report(report_line(2))})
+    os.utime(tmp_path / "in" / late, (0, 0))
+    assert bag(loads.load_reports(spark, landing, table).read(), "placement_id") == bag([(1,), (2,)])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 100], ids=["in blocks", "whole"])
+def test_files_that_are_older_than_the_chosen_ones_are_not_opened(spark, tmp_path, whole_file_bytes):
+    land(tmp_path, {"old": "a", "new": "b", "newer": "c"})
+    os.utime(tmp_path / "old", (0, 0))
+    files = open_files(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    (tmp_path / "old").unlink()
+    assert bag(files.only(files.listing.where("file_name = 'new'")).lines(), "line") == bag([("b",)])
+
+
+def test_an_archive_replays_only_the_files_that_the_table_lacks(spark, tmp_path):
+    files = {TODAY: report(report_line(1)), "South_2020-03-21_raw.csv": report(report_line(2))}
+    rows = ({"file_name": name, "content": text} for name, text in files.items())
+    archive, table = stored(frame(spark, "raw_reports", *rows), tmp_path / "archive.parquet"), str(tmp_path / "table")
+    loads.load_reports(spark, land(tmp_path / "in", {TODAY: files[TODAY]}), table)
+    assert bag(loads.load_reports(spark, archive, table).read(), "placement_id") == bag([(1,), (2,)])
+
+
 def test_a_day_without_a_report_is_an_error(spark, tmp_path):
     landing = land(tmp_path / "in", {"North_2020-03-20_raw.csv": report(report_line()), TODAY: ""})
     with pytest.raises(loads.MissingReportError):
@@ -107,15 +133,17 @@ def test_footer_verdicts(spark, tmp_path):
         ("too_short", ""),
     ]
     files = [{"file_name": f"R{n}_2020-03-21_raw.csv", "content": text} for n, (_, text) in enumerate(contents)]
-    verdicts = check_footers(spark, stored(frame(spark, "raw_reports", *files), tmp_path / "archive"), str(tmp_path))
+    archive = stored(frame(spark, "raw_reports", *files), tmp_path / "archive.parquet")
+    verdicts = check_footers(spark, archive, str(tmp_path))
     assert [row.verdict for row in verdicts.orderBy("file_name").collect()] == [verdict for verdict, _ in contents]
     assert spark.read.parquet(str(tmp_path / "fetch_again")).count() == 4
 
 
-def test_missing_days_include_both_ends_and_empty_files(spark):
+def test_missing_days_include_both_ends_and_empty_files(spark, tmp_path):
     landed = {"A_2020-03-01": "x", "A_2020-03-05": "x", "B_2020-03-03": "x", "C_2020-03-02": ""}
     files = [{"file_name": f"{stem}_raw.csv", "content": text} for stem, text in landed.items()]
-    assert bag(missing_days(archived_files(frame(spark, "raw_reports", *files)))) == bag(
+    archive = stored(frame(spark, "raw_reports", *files), tmp_path / "archive.parquet")
+    assert bag(missing_days(open_files(spark, archive).listing)) == bag(
         [
             ("A", "2020-03-01", "2020-03-03", 3),
             ("B", "2020-02-29", "2020-03-01", 2),

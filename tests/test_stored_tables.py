@@ -11,6 +11,7 @@ from spendmatch.operators.rollup import rollup_delivery
 from spendmatch.plans import billing, delivery
 from spendmatch.sources import stores
 from spendmatch.sources.scratch import scratch_folder, scratch_scope
+from spendmatch.sources.upsert_table import superseded_folders
 from spendmatch.sources.writers import write_table
 from tests.faults import stopped_before_commit
 from tests.rows import bag, frame, grid, report, report_line, stored
@@ -45,9 +46,11 @@ def test_a_bill_built_load_by_load_equals_the_bill_of_all_delivery(spark, tmp_pa
         billing.update_bill(spark, *inputs, str(tmp_path / "bill"))
     assert bag(billing.update_bill(spark, *inputs, str(tmp_path / "bill"))) == bag(current_bill(loaded.read(), plan))
 
-    billing.store_bill(spark, *inputs, str(tmp_path / "whole"))
-    with pytest.raises(ValueError, match="not built from the loads"):
-        billing.update_bill(spark, *inputs, str(tmp_path / "whole"))
+    loaded.append(frame(spark, "delivery", {}), "third")
+    for rebuilt in ("whole", "bill"):
+        billing.store_bill(spark, *inputs, str(tmp_path / rebuilt))
+        with pytest.raises(ValueError, match="not built from the loads"):
+            billing.update_bill(spark, *inputs, str(tmp_path / rebuilt))
 
 
 def test_a_restated_day_replaces_its_older_figures(spark, tmp_path):
@@ -61,7 +64,7 @@ def test_a_restated_day_replaces_its_older_figures(spark, tmp_path):
     )
     lines = [report_line(placement, 70, "2020-03-18") for placement in (1, 1, 2, 3, "")]
     file = {"file_name": "R_2020-03-21_raw.csv", "content": report(*lines)}
-    archive = stored(frame(spark, "raw_reports", file), tmp_path / "archive")
+    archive = stored(frame(spark, "raw_reports", file), tmp_path / "archive.parquet")
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "bad")
     before = bag(delivery.upsert_delivery(spark, frame(spark, "delivery", *history), table, quarantine, "history"))
 
@@ -113,6 +116,16 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_only_folders_that_no_version_to_come_can_use_are_listed_as_superseded(spark, tmp_path):
+    table, february = stores.current_plan_table(spark, str(tmp_path)), frame(spark, "plan_snapshots", {})
+    table.replace(february.union(frame(spark, "plan_snapshots", {"month_label": "Mar-2020"})))
+    first = table.folders()["2020-02"]
+    table.replace(february, ["2020-02"])
+    with stopped_before_commit():
+        table.replace(february, ["2020-02"])
+    assert superseded_folders(spark, table.path) == [f"{table.path}/{first}"]
+
+
 def test_a_load_refuses_a_folder_that_holds_other_data(spark, tmp_path):
     rows = frame(spark, "delivery", {})
     with pytest.raises(ValueError, match="another layout"):

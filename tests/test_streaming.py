@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
+from spendmatch.plans.loads import load_reports
 from spendmatch.sources import stores
 from spendmatch.streaming import billing, delivery, ingest, planning, report_runs
 from tests.faults import stopped_before_commit
@@ -50,6 +51,32 @@ def test_each_report_is_appended_once(spark, tmp_path, arrivals, table, checkpoi
     assert bag(rejects, "file_name", "line") == bag([("A_2020-03-21_raw.csv", "torn")])
 
 
+def test_the_stream_and_the_batch_load_take_over_from_each_other(spark, tmp_path, arrivals, table, checkpoint):
+    load_reports(spark, land(tmp_path / "arrivals", {"A_2020-03-21_raw.csv": report(report_line(1))}), table)
+    land(tmp_path / "arrivals", {"B_2020-03-21_raw.csv": report(report_line(2))})
+    catch_up(partial(ingest.stream_reports, spark, arrivals, table, checkpoint))
+    land(tmp_path / "arrivals", {"C_2020-03-21_raw.csv": report(report_line(3))})
+    assert bag(load_reports(spark, arrivals, table).read(), "placement_id") == bag([(1,), (2,), (3,)])
+
+
+def test_a_stream_over_a_loaded_table_sees_only_finished_loads(spark, tmp_path, table, checkpoint):
+    loaded, day = stores.delivery_table(spark, str(tmp_path / "loaded")), frame(spark, "delivery", {})
+    plan = stored(frame(spark, "plan_snapshots", {}), tmp_path / "plan")
+    start = partial(billing.stream_bill, spark, loaded.path, plan, table, checkpoint)
+    bill, columns = stores.bill_table(spark, table), ("delivery_impressions", "delivered_cost")
+    loaded.append(day, "first")
+    loaded.append(day.limit(0), "empty")
+    with stopped_before_commit():
+        loaded.append(day, "second")
+    catch_up(start)
+    assert bag(bill.read(), *columns) == bag([(100, 10)])
+    loaded.append(day, "second")
+    catch_up(start)
+    assert bag(bill.read(), *columns) == bag([(200, 10)])
+    with pytest.raises(ValueError, match="rewrites its rows"):
+        delivery.stream_campaign_totals(spark, table, str(tmp_path / "totals"), checkpoint)
+
+
 def test_a_batch_that_spark_replays_after_its_commit_counts_once(spark, tmp_path, arrivals, table, checkpoint):
     start = partial(delivery.stream_campaign_totals, spark, arrivals, table, checkpoint)
     stored(frame(spark, "delivery", {"delivery_date": "2020-02-28"}, {"campaign_id": None}), arrivals)
@@ -78,7 +105,7 @@ def test_a_flat_day_in_pieces_is_charged_once(spark, tmp_path, arrivals, table,
     )
 
 
-@pytest.mark.parametrize("commits_allowed", [0, 2])
+@pytest.mark.parametrize("commits_allowed", [0, 1], ids=["before the rows", "before the figures"])
 def test_an_older_version_never_replaces_a_newer(spark, arrivals, table, checkpoint, commits_allowed):
     start = partial(delivery.stream_newest_figures, spark, arrivals, table, checkpoint)
     newer = {"business_date": "2020-03-01", "impressions": 7}
@@ -86,7 +113,7 @@ def test_an_older_version_never_replaces_a_newer(spark, arrivals, table, checkpo
     catch_up(start)
     stored(frame(spark, "delivery", newer, newer | {"impressions": 1}, {"impressions": 500}), arrivals)
     catch_up_after_a_stop(start, commits_allowed)
-    figures = delivery.newest_figures_table(spark, table).read()
+    figures = delivery.newest_figures_table(spark, table).read().drop("business_dates")
     assert bag(figures) == bag([(1, "2020-02-10", "2020-03-01", 2, 2, 8, 0, 0)])
 
 

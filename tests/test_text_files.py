@@ -14,7 +14,8 @@ from spendmatch.functions.csv_text import join_fields, split_fields
 from spendmatch.operators.parsing import parse_csv
 from spendmatch.plans.report_files import stage_reports, trim_reports
 from spendmatch.sources.archive import unpack_archive
-from spendmatch.sources.text_files import read_lines, read_records
+from spendmatch.sources.text_files import open_files
+from spendmatch.sources.writers import export_csv, read_export, write_ordered_text
 from tests.rows import bag, frame, land, report, report_line
 
 PIECES = ["a", "bé", " ", "\\", ",", ",", '"', '"', '""', "\n", "\n", "\r\n"]
@@ -40,7 +41,7 @@ def test_lines_are_numbered_alike_however_a_file_is_read(spark, tmp_path, texts,
         lines = re.split(r"\r?\n", text.removeprefix("\ufeff"))
         lines = lines if lines[-1] else lines[:-1]
         expected += [(name, number, len(lines), line) for number, line in enumerate(lines, 1)]
-    assert bag(read_lines(spark, land(tmp_path, texts), whole_file_bytes=whole_file_bytes)) == bag(expected)
+    assert bag(open_files(spark, land(tmp_path, texts), whole_file_bytes=whole_file_bytes).lines()) == bag(expected)
 
 
 @pytest.mark.parametrize("skip_lines", [0, 1])
@@ -51,7 +52,7 @@ def test_records_and_fields_match_the_csv_module(spark, tmp_path, texts, whole_f
         body = text.partition("\n")[2] if skip_lines else text
         records = list(csv.reader(io.StringIO(body, newline="")))
         expected += [(name, number, len(records), tuple(fields)) for number, fields in enumerate(records, 1)]
-    records = read_records(spark, land(tmp_path, texts), skip_lines=skip_lines, whole_file_bytes=whole_file_bytes)
+    records = open_files(spark, land(tmp_path, texts), whole_file_bytes=whole_file_bytes).records(skip_lines=skip_lines)
     got = records.withColumn("record", split_fields(F.col("record"))).collect()
     assert bag((*row[:3], tuple(row.record)) for row in got) == bag(expected)
 
@@ -104,10 +105,25 @@ def test_staged_parts_hold_a_reports_lines_in_order(spark, tmp_path):
         stage_reports(spark, landing, str(tmp_path))
     (staged,) = (tmp_path / "clean_reports").glob("*/*")
     assert staged.parts[-2:] == ("business_date=2020-02-29", "clean_name=A_B_2020-02-29.csv")
-    assert len(list(staged.glob("part-*"))) > 1
     assert _text_of(staged) == "\n".join(lines) + "\n"
 
 
+def test_a_large_file_is_written_in_order_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = {"large": "".join(f"{report_line(number)}\n" for number in range(400)), "small": "b\n\na\n"}
+    lines = open_files(spark, land(tmp_path / "in", texts), whole_file_bytes=100).lines(in_order=True)
+    write_ordered_text(lines, str(tmp_path), "out", partition_by=["file_name"], order_by="line_no", text="line")
+    assert len(list(tmp_path.glob("out/file_name=large/part-*"))) > 1
+    assert {name: _text_of(tmp_path / "out" / f"file_name={name}") for name in texts} == texts
+
+
+def test_an_export_is_read_back_exactly(spark, tmp_path, texts):
+    names = [*texts.values(), None, '""', "a\rb", "#c", "null"]
+    plan = frame(spark, "plan_snapshots", *({"placement": name, "planned_cost": "-0.000001"} for name in names))
+    export_csv(plan, str(tmp_path), "plan")
+    assert bag(read_export(spark, str(tmp_path / "plan"), schemas.PLAN)) == bag(plan)
+
+
 def test_trimming_by_record_keeps_line_breaks_inside_quotes(spark, tmp_path):
     landing = land(tmp_path / "in", {"r.csv": '"two\nlines"\r\nDate,"Name"\r\n\r\n1,"a\r\nb"\r\nTotal'})
     records = trim_reports(spark, landing, str(tmp_path), leading=1)
