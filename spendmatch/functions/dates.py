@@ -1,11 +1,17 @@
 """The calendar of media billing: month labels, business dates and a July-to-June fiscal year."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Grain = Literal["month", "day"]
+
 MONTH_LABEL_FORMAT = "MMM-yyyy"
 FISCAL_LEAD_MONTHS = 6
 
+_PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+
 
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
@@ -22,9 +28,9 @@ def labelled_month(label: Column | str) -> Column:
     return F.try_to_date(label, MONTH_LABEL_FORMAT)
 
 
-def month_partition(day: Column | str) -> Column:
-    """The folder value of the day's month. It sorts by date, and null days go to ``undated``."""
-    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated"))
+def period_partition(day: Column | str, grain: Grain = "month") -> Column:
+    """The folder value of the day's month, or of the day. It sorts by date, and null days go to ``undated``."""
+    return F.coalesce(F.date_format(day, _PERIOD_FORMATS[grain]), F.lit("undated"))
 
 
 def days_in_month(day: Column | str) -> Column:

@@ -38,18 +38,19 @@ def overcount(delivery: DataFrame) -> DataFrame:
     rows = keyed(delivery)
     versions = (
         rows.groupBy(*schemas.DELIVERY.names)
-        .agg(F.count("*").alias("copies"))
-        .select(*PLACEMENT_DAY, "business_date", "campaign_id", "impressions", "copies")
+        .agg(F.sum("impressions").alias("with_copies"))
+        .groupBy(*PLACEMENT_DAY, "business_date", "campaign_id")
+        .agg(total("with_copies").alias("stored"), total("impressions").alias("original"))
     )
     newest = rows.groupBy(*PLACEMENT_DAY).agg(F.max("business_date").alias("newest_date"))
-    impressions, superseded = F.col("impressions"), F.col("business_date") < F.col("newest_date")
+    original, superseded = F.col("original"), F.col("business_date") < F.col("newest_date")
     return (
         skew_join(versions, newest, PLACEMENT_DAY)
         .groupBy("campaign_id", month_start("delivery_date").alias("month_start"))
         .agg(
-            total(impressions * F.col("copies")).alias("stored_impressions"),
-            total(impressions * (F.col("copies") - 1)).alias("repeated_impressions"),
-            total(F.when(superseded, impressions)).alias("superseded_impressions"),
-            total(F.when(~superseded, impressions)).alias("clean_impressions"),
+            total("stored").alias("stored_impressions"),
+            total(F.col("stored") - original).alias("repeated_impressions"),
+            total(F.when(superseded, original)).alias("superseded_impressions"),
+            total(F.when(~superseded, original)).alias("clean_impressions"),
         )
     )

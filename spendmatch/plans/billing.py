@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
+from spendmatch.functions.dates import Grain
 from spendmatch.operators import billing, repricing
 from spendmatch.operators.rollup import rollup_delivery
 from spendmatch.operators.skew import skew_join
@@ -48,30 +49,31 @@ def store_bill(
     table: str,
     snapshots: billing.Snapshots = "latest",
     child_scope: billing.ChildScope = "month",
+    grain: Grain = "month",
 ) -> DataFrame:
-    """Price all delivery and replace the bill table, which is kept by month. By default this is the bill to pay."""
-    bill = stores.bill_table(spark, table)
+    """Price all delivery and replace the bill table. By default this is the bill to pay, partitioned by month."""
+    bill = stores.bill_table(spark, table, grain)
     bill.replace(billing.cost_match(*_read_inputs(spark, delivery, plan), snapshots=snapshots, child_scope=child_scope))
     return bill.read()
 
 
-def add_to_bill(bill: UpsertTable, delivery: DataFrame, sized_plan: DataFrame, change: Change) -> None:
-    """Add new delivery rows to a bill table, rewriting only the months that they touch."""
+def add_to_bill(bill: UpsertTable, delivery: DataFrame, sized_plan: DataFrame, *changes: Change) -> None:
+    """Add new delivery rows to a bill table, rewriting only the partitions that they touch."""
     with cached(rollup_delivery(billing.billable(delivery))) as daily:
-        months = bill.partitions_of(daily.withColumnRenamed("month_label", "delivery_month"))
-        bill.replace(repricing.add_delivery(bill.read(months), daily, sized_plan), months, change)
+        touched = bill.partitions_of(daily)
+        bill.replace(repricing.add_delivery(bill.read(touched), daily, sized_plan), touched, *changes)
 
 
-def update_bill(spark: SparkSession, delivery_table: str, plan: str, table: str) -> DataFrame:
-    """Add to the bill table each load of the delivery table that it does not have yet.
+def update_bill(spark: SparkSession, delivery_table: str, plan: str, table: str, grain: Grain = "month") -> DataFrame:
+    """Add to the bill table, in one step, the loads of the delivery table that it does not have yet.
 
     This is the daily job for a large history: it reads no delivery but the new loads. Start it on an
     empty table, and use ``rebill`` when the plan changes.
     """
-    delivery, bill = stores.delivery_table(spark, delivery_table), stores.bill_table(spark, table)
-    terms = materialize(billing.payable_plan(read_table(spark, plan, schemas.PLAN)), "payable-plan")
-    for load in stores.pending_loads(delivery, bill):
-        add_to_bill(bill, delivery.read_load(load), terms, Change(load))
+    delivery, bill = stores.delivery_table(spark, delivery_table), stores.bill_table(spark, table, grain)
+    terms = billing.payable_plan(read_table(spark, plan, schemas.PLAN))
+    if pending := stores.pending_loads(delivery, bill):
+        add_to_bill(bill, delivery.read_loads(*pending), terms, *map(Change, pending))
     return bill.read()
 
 
@@ -92,7 +94,7 @@ def load_and_bill(
     """
     delivery = loads.load_reports(spark, landing, delivery_table)
     plan = loads.load_plan(spark, plan_source, plan_table, client, since, run_date)
-    extract = plan.read_load(loads.extract_load(client, run_date))
+    extract = plan.read_loads(loads.extract_load(client, run_date))
     return _export(billing.cost_match(delivery.read(), extract), out, run_date)
 
 
@@ -110,13 +112,14 @@ def rebill(spark: SparkSession, plan: str, table: str, out: str) -> DataFrame:
 
     new_plan = materialize(billing.payable_plan(snapshots), "payable-plan")
     outdated = materialize(repricing.outdated_months(bill.read(), new_plan), "outdated-months")
-    months = bill.partitions_of(outdated)
-    stored = bill.read(months)
-    old_rows = skew_join(stored, outdated, repricing.BILLED_MONTH, "left_semi")
-    new_rows = materialize(billing.price_days(billing.billed_days(old_rows), new_plan), "repriced")
+    outdated_days = billing.billed_days(skew_join(bill.read(), outdated, repricing.BILLED_MONTH, "left_semi"))
+    new_rows = materialize(billing.price_days(outdated_days, new_plan), "repriced")
+    touched = bill.partitions_of(new_rows)
+    old_rows, unchanged_rows = (
+        skew_join(bill.read(touched), outdated, repricing.BILLED_MONTH, how) for how in ("left_semi", "left_anti")
+    )
     adjustments = write_table(repricing.adjustments(old_rows, new_rows), out, name)
-    unchanged_rows = skew_join(stored, outdated, repricing.BILLED_MONTH, "left_anti")
-    bill.replace(new_rows.unionByName(unchanged_rows), months, Change(name))
+    bill.replace(new_rows.unionByName(unchanged_rows), touched, Change(name))
     return adjustments
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmatch import schemas
+from spendmatch.functions.dates import Grain
 from spendmatch.operators import activity, delivery_review, parsing
 from spendmatch.operators.restatement import newest_versions, unkeyed
 from spendmatch.operators.rollup import keyed, rollup_delivery
@@ -21,49 +22,57 @@ def write_rollup(spark: SparkSession, delivery: str, out: str) -> DataFrame:
     return write_table(daily, out, "daily_delivery", ["month_label"])
 
 
+def _summed_together(stored: DataFrame, increment: DataFrame) -> DataFrame:
+    return rollup_delivery(stored.unionByName(increment, allowMissingColumns=True))
+
+
 def merge_into_rollup(spark: SparkSession, increment: DataFrame, table: str, name: str) -> DataFrame:
     """Add newly loaded rows to the roll-up table, and return the table.
 
-    Only the months that the increment touches are read and rewritten. An increment is known by its
+    Only the partitions that the increment touches are read and rewritten. An increment is known by its
     ``name``: offering it again adds nothing.
     """
     rollup, change = stores.rollup_table(spark, table), Change(name)
     if not rollup.has_applied(change):
-        rollup.merge(
-            increment, lambda stored, new: rollup_delivery(stored.unionByName(new, allowMissingColumns=True)), change
-        )
+        rollup.merge(increment, _summed_together, change)
     return rollup.read()
 
 
-def update_rollup(spark: SparkSession, delivery_table: str, table: str) -> DataFrame:
-    """Merge into the roll-up table each load of the delivery table that it does not have yet."""
-    delivery, rollup = stores.delivery_table(spark, delivery_table), stores.rollup_table(spark, table)
-    for load in stores.pending_loads(delivery, rollup):
-        merge_into_rollup(spark, delivery.read_load(load), table, load)
+def update_rollup(spark: SparkSession, delivery_table: str, table: str, grain: Grain = "month") -> DataFrame:
+    """Merge into the roll-up table, in one step, the loads of the delivery table that it does not have yet."""
+    delivery, rollup = stores.delivery_table(spark, delivery_table), stores.rollup_table(spark, table, grain)
+    if pending := stores.pending_loads(delivery, rollup):
+        rollup.merge(delivery.read_loads(*pending), _summed_together, *map(Change, pending))
     return rollup.read()
 
 
-def upsert_delivery(spark: SparkSession, rows: DataFrame, table: str, quarantine: str, batch: str) -> DataFrame:
+def upsert_delivery(
+    spark: SparkSession, rows: DataFrame, table: str, quarantine: str, batch: str, grain: Grain = "month"
+) -> DataFrame:
     """Upsert rows by placement and day, so that a restated day replaces its older figures; return the table.
 
     Rows without that key are set aside under the name of the ``batch``.
     """
-    restated = stores.restated_delivery_table(spark, table)
+    restated = stores.restated_delivery_table(spark, table, grain)
     write_side_table(unkeyed(rows), f"{quarantine}/unkeyed_rows", f"batch={batch}")
     restated.merge(keyed(rows), newest_versions)
     return restated.read()
 
 
-def import_restated_delivery(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
+def import_restated_delivery(
+    spark: SparkSession, source: str, table: str, quarantine: str, grain: Grain = "month"
+) -> DataFrame:
     """Start a restated delivery table from stored delivery, keeping each placement day's newest version."""
-    return upsert_delivery(spark, read_table(spark, source, schemas.DELIVERY), table, quarantine, "history")
+    return upsert_delivery(spark, read_table(spark, source, schemas.DELIVERY), table, quarantine, "history", grain)
 
 
-def upsert_reports(spark: SparkSession, landing: str, table: str, quarantine: str, batch: str) -> DataFrame:
+def upsert_reports(
+    spark: SparkSession, landing: str, table: str, quarantine: str, batch: str, grain: Grain = "month"
+) -> DataFrame:
     """Upsert the rows of raw reports by placement and day. Loading the same reports again changes nothing."""
     with cached(parsing.parse_reports(open_files(spark, landing).lines())) as parsed:
         write_side_table(parsing.rejected(parsed, "line"), f"{quarantine}/rejected_lines", f"batch={batch}")
-        return upsert_delivery(spark, parsing.accepted(parsed, schemas.DELIVERY), table, quarantine, batch)
+        return upsert_delivery(spark, parsing.accepted(parsed, schemas.DELIVERY), table, quarantine, batch, grain)
 
 
 def check_delivery(spark: SparkSession, delivery: str, out: str) -> DataFrame:

@@ -5,6 +5,7 @@ jobs again therefore does only what is left: it finishes an interrupted load and
 Unless told otherwise, a job keeps its rejects in ``_quarantine`` inside the table's folder.
 """
 
+import logging
 from datetime import date
 from hashlib import sha256
 
@@ -24,6 +25,8 @@ from spendmatch.sources.stores import read_table
 from spendmatch.sources.text_files import TextFiles, open_files
 from spendmatch.sources.writers import write_side_table, write_table
 
+log = logging.getLogger(__name__)
+
 
 class MissingReportError(FileNotFoundError):
     """No report has landed for the run date."""
@@ -69,7 +72,8 @@ def append_parsed(
     rejected_text = F.when(F.col("reason").isNotNull(), F.col(text_column))
     with cached(parsed.withColumn(text_column, rejected_text)) as rows:
         rejects_folder = f"{_quarantine_of(table, quarantine)}/rejected_{text_column}s"
-        write_side_table(parsing.rejected(rows, text_column), rejects_folder, f"load={load}")
+        if rejects := write_side_table(parsing.rejected(rows, text_column), rejects_folder, f"load={load}").count():
+            log.warning("%s: load %s rejected %d %ss; see %s", table.path, load, rejects, text_column, rejects_folder)
         table.append(parsing.accepted(rows, table.schema), load, source_files)
 
 

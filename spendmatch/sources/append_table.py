@@ -1,5 +1,6 @@
 """Parquet tables that grow by named loads, each of which takes effect exactly once."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,17 +13,20 @@ from spendmatch.sources.folders import Location, plain_name
 from spendmatch.sources.scratch import no_rows
 from spendmatch.sources.writers import clustered, replacing_writer, write_side_table
 
+log = logging.getLogger(__name__)
+
+_MARKERS_FOLDER = "_loads/finished"
 _FILES_FOLDER = "_loads/files"
 _SOURCE_FILES = schemas.schema_of(file_name=schemas.TEXT)
 
 
 def finished_markers(spark: SparkSession, path: str) -> Location:
     """The folder with one file for each finished load, which holds the load's name."""
-    return Location(spark, f"{path}/_loads/finished")
+    return Location(spark, f"{path}/{_MARKERS_FOLDER}")
 
 
 def is_append_table(spark: SparkSession, path: str) -> bool:
-    return finished_markers(spark, path).exists()
+    return Location(spark, path).holds(_MARKERS_FOLDER)
 
 
 def _with_load(schema: StructType) -> StructType:
@@ -78,13 +82,14 @@ class AppendTable:
         writer = replacing_writer(clustered(rows.select(*self.schema.names), partition), partition)
         writer.parquet(f"{self.path}/load={load}")
         finished.publish(load, text=load)
+        log.info("%s: finished load %s", self.path, load)
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
         return read_finished_loads(self.spark, self.path, self.schema)
 
-    def read_load(self, load: str) -> DataFrame:
-        return read_loads(self.spark, self.path, self.schema, [load])
+    def read_loads(self, *loads: str) -> DataFrame:
+        return read_loads(self.spark, self.path, self.schema, loads)
 
     def source_files(self) -> DataFrame:
         """The names of the files that finished loads have taken in."""

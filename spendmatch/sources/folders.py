@@ -19,7 +19,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.text = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -33,6 +33,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether this is a folder with such an entry. Some file systems refuse to look below a file."""
+        return self._files.isDirectory(self._path) and (self / name).exists()
+
     def require(self) -> None:
         """Fail if the location is missing, so that absent input never passes for empty input."""
         if not self.exists():

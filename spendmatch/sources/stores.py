@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendmatch import schemas
-from spendmatch.functions.dates import labelled_month, month_partition
+from spendmatch.functions.dates import Grain, labelled_month, period_partition
 from spendmatch.sources.append_table import AppendTable, is_append_table, read_finished_loads
 from spendmatch.sources.folders import Location
-from spendmatch.sources.upsert_table import UpsertTable, is_upsert_table, read_current_version
+from spendmatch.sources.upsert_table import UpsertTable, is_upsert_table, read_current_version, stored_partition_name
 
 # File ids are issued in rising order. Keeping neighbours together confines a day's changes to a few buckets.
 FILE_BUCKETS = 256
@@ -37,9 +37,15 @@ def pending_loads(source: AppendTable, target: UpsertTable) -> list[str]:
     return [load for load in loads if load not in merged]
 
 
-def by_month(spark: SparkSession, path: str, schema: StructType, day: Column | str) -> UpsertTable:
-    """A changing table with one partition for each month of ``day``."""
-    return UpsertTable(spark, path, schema, "month", month_partition(day))
+def by_period(
+    spark: SparkSession, path: str, schema: StructType, day: Column | str, grain: Grain = "month"
+) -> UpsertTable:
+    """A changing table with a partition for each month, or each day, of ``day``. One that has rows keeps its grain.
+
+    A partition is the least that a change rewrites. Days suit a table whose months are too large for that.
+    """
+    grain = stored_partition_name(spark, path) or grain
+    return UpsertTable(spark, path, schema, grain, period_partition(day, grain))
 
 
 def by_file_id(spark: SparkSession, path: str, schema: StructType) -> UpsertTable:
@@ -58,24 +64,24 @@ def plan_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, schemas.PLAN, "snapshot_date")
 
 
-def restated_delivery_table(spark: SparkSession, path: str) -> UpsertTable:
+def restated_delivery_table(spark: SparkSession, path: str, grain: Grain = "month") -> UpsertTable:
     """Delivery with only the newest version of each placement day."""
-    return by_month(spark, path, schemas.DELIVERY, "delivery_date")
+    return by_period(spark, path, schemas.DELIVERY, "delivery_date", grain)
 
 
-def rollup_table(spark: SparkSession, path: str) -> UpsertTable:
+def rollup_table(spark: SparkSession, path: str, grain: Grain = "month") -> UpsertTable:
     """Delivery summed to the daily grain of billing."""
-    return by_month(spark, path, schemas.DAILY_DELIVERY, "delivery_date")
+    return by_period(spark, path, schemas.DAILY_DELIVERY, "delivery_date", grain)
 
 
 def current_plan_table(spark: SparkSession, path: str) -> UpsertTable:
     """The one plan that is in force."""
-    return by_month(spark, path, schemas.PLAN, labelled_month("month_label"))
+    return by_period(spark, path, schemas.PLAN, labelled_month("month_label"))
 
 
-def bill_table(spark: SparkSession, path: str) -> UpsertTable:
+def bill_table(spark: SparkSession, path: str, grain: Grain = "month") -> UpsertTable:
     """Priced delivery."""
-    return by_month(spark, path, schemas.BILL, labelled_month("delivery_month"))
+    return by_period(spark, path, schemas.BILL, "delivery_date", grain)
 
 
 def file_catalog_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -1,6 +1,7 @@
 """Parquet tables whose rows change: a rewrite of some partitions becomes visible in one step."""
 
 import json
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,6 +14,10 @@ from spendmatch.sources.folders import Location
 from spendmatch.sources.scratch import no_rows
 from spendmatch.sources.writers import clustered
 
+log = logging.getLogger(__name__)
+
+_POINTERS_FOLDER = "_pointers"
+
 
 class Change(NamedTuple):
     """Identifies a write, so that offering it again does nothing. A source's serials only go up."""
@@ -26,7 +31,7 @@ class Change(NamedTuple):
 
 
 def _pointers(spark: SparkSession, path: str) -> Location:
-    return Location(spark, f"{path}/_pointers")
+    return Location(spark, f"{path}/{_POINTERS_FOLDER}")
 
 
 def _current_pointer(spark: SparkSession, path: str) -> dict:
@@ -38,7 +43,13 @@ def _current_pointer(spark: SparkSession, path: str) -> dict:
 
 
 def is_upsert_table(spark: SparkSession, path: str) -> bool:
-    return _pointers(spark, path).exists()
+    return Location(spark, path).holds(_POINTERS_FOLDER)
+
+
+def stored_partition_name(spark: SparkSession, path: str) -> str | None:
+    """What the table at ``path`` is partitioned by; None while it has no rows."""
+    folder = next(iter(_current_pointer(spark, path)["folders"].values()), None)
+    return folder and folder.rpartition("/")[2].partition("=")[0]
 
 
 def read_current_version(
@@ -72,7 +83,7 @@ class UpsertTable:
     partitions are not rewritten, and nothing is deleted; see ``superseded_folders``. One writer at a time.
 
     ``partition`` gives a row's partition as text that is fit for a folder name. It must have few
-    values, such as months or a fixed number of buckets.
+    values, such as months, days or a fixed number of buckets.
     """
 
     spark: SparkSession
@@ -85,8 +96,10 @@ class UpsertTable:
         """The last serial that the table has taken from each source."""
         return _current_pointer(self.spark, self.path)["changes"]
 
-    def has_applied(self, change: Change) -> bool:
-        return self.applied_changes().get(change.source, -1) >= change.serial
+    def has_applied(self, *changes: Change) -> bool:
+        """Whether the table has taken any of the changes."""
+        applied = self.applied_changes()
+        return any(applied.get(source, -1) >= serial for source, serial in changes)
 
     def folders(self) -> dict[str, str]:
         """The folder that holds each partition now."""
@@ -99,12 +112,13 @@ class UpsertTable:
         """The partitions to which the rows belong."""
         return {value for (value,) in rows.select(self.partition).distinct().collect()}
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, change: Change | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, *changes: Change) -> None:
         """Make ``rows`` the content of the given partitions, even if that empties them, or of the table.
 
-        Rebuilding the whole table, other than as a ``change``, also forgets which changes it had taken.
+        Nothing happens if the table has already taken one of the ``changes`` that the write stands for.
+        Rebuilding the whole table without naming any makes it forget those that it had taken.
         """
-        if change and self.has_applied(change):
+        if self.has_applied(*changes):
             return
         pointers, before = _pointers(self.spark, self.path), _current_pointer(self.spark, self.path)
         pointers.make_folder()
@@ -113,24 +127,25 @@ class UpsertTable:
         if partitions is not None and (strays := written.keys() - partitions):
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
         replaced = before["folders"] if partitions is None else partitions
-        remembered = {} if partitions is None and change is None else before["changes"]
+        remembered = {} if partitions is None and not changes else before["changes"]
         after = {
             "number": number,
             "folders": {value: held for value, held in before["folders"].items() if value not in replaced} | written,
-            "changes": remembered | ({change.source: change.serial} if change else {}),
+            "changes": remembered | dict(changes),
         }
         pointers.publish(f"{number:012d}.json", json.dumps(after, indent=1, sort_keys=True))
+        log.info("%s: version %d wrote %d of %d partitions", self.path, number, len(written), len(after["folders"]))
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: Change | None = None
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *changes: Change
     ) -> set[str]:
         """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, rows)``, and return them."""
         if not self.folders():
-            self.replace(combine(self.read(), rows), change=change)
+            self.replace(combine(self.read(), rows), None, *changes)
             return set(self.folders())
         touched = self.partitions_of(rows)
         if touched:
-            self.replace(combine(self.read(touched), rows), touched, change)
+            self.replace(combine(self.read(touched), rows), touched, *changes)
         return touched
 
     def _write(self, rows: DataFrame, version: str) -> dict[str, str]:

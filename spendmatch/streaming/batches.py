@@ -22,13 +22,16 @@ from spendmatch.sources.upsert_table import Change, is_upsert_table
 FILES_PER_BATCH = 20_000
 LOADS_PER_BATCH = 30
 
+# By default Spark ignores a new file whose timestamp is a week older than the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
+
 ApplyBatch = Callable[[DataFrame, Change], object]
 
 
 def watch(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader for the files that appear in a folder. A missing folder is an error."""
     Location(spark, folder).require()
-    return spark.readStream.option("path", folder).option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.options(path=folder, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
 
 
 def arriving_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendmatch import schemas
-from spendmatch.functions.dates import labelled_month, month_label
+from spendmatch.functions.dates import Grain, labelled_month, month_label
 from spendmatch.operators.billing import payable_plan
 from spendmatch.operators.buys import BUY_MONTH, SERVED_MONTH, cpm_members
 from spendmatch.operators.rollup import daily_impressions
@@ -23,10 +23,16 @@ from spendmatch.streaming.batches import follow
 
 
 def stream_bill(
-    spark: SparkSession, arrivals: str, plan: str, table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    plan: str,
+    table: str,
+    checkpoint: str,
+    grain: Grain = "month",
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the bill table current. A day that arrives in pieces is summed in full and charged once."""
-    bill = stores.bill_table(spark, table)
+    bill = stores.bill_table(spark, table, grain)
     terms = materialize(payable_plan(read_table(spark, plan, schemas.PLAN)), "payable-plan")
 
     def add(batch: DataFrame, change: Change) -> None:
@@ -60,7 +66,7 @@ def goal_alerts_table(spark: SparkSession, path: str) -> UpsertTable:
     schema = schema_of(
         buy_type=TEXT, buy_id=LONG, month_label=TEXT, goal=LONG, reached_on=DATE, impressions_to_date=LONG
     )
-    return stores.by_month(spark, path, schema, labelled_month("month_label"))
+    return stores.by_period(spark, path, schema, labelled_month("month_label"))
 
 
 def stream_goal_alerts(
@@ -73,7 +79,7 @@ def stream_goal_alerts(
     """
     alerts = goal_alerts_table(spark, table)
     day_schema = schema_of(placement_id=LONG, delivery_date=DATE, impressions=LONG)
-    days = stores.by_month(spark, f"{table}/_state/daily_impressions", day_schema, "delivery_date")
+    days = stores.by_period(spark, f"{table}/_state/daily_impressions", day_schema, "delivery_date")
     members = materialize(cpm_members(read_table(spark, plan, schemas.PLAN)), "cpm-members")
 
     def add(batch: DataFrame, change: Change) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from spendmatch import schemas
-from spendmatch.functions.dates import month_partition
+from spendmatch.functions.dates import Grain, period_partition
 from spendmatch.functions.measures import total
 from spendmatch.operators.rollup import PLACEMENT_DAY, keyed
 from spendmatch.schemas import DATE, LONG, MONEY_SUM, TEXT, columns_of, schema_of
@@ -36,7 +36,7 @@ def rolling_totals(delivery: DataFrame) -> DataFrame:
 
 
 def campaign_totals_table(spark: SparkSession, path: str) -> UpsertTable:
-    return stores.by_month(spark, path, schema_of(campaign_id=LONG, window_end=DATE, **_FIGURES), "window_end")
+    return stores.by_period(spark, path, schema_of(campaign_id=LONG, window_end=DATE, **_FIGURES), "window_end")
 
 
 def stream_campaign_totals(
@@ -51,23 +51,24 @@ def stream_campaign_totals(
     return follow(spark, arrivals, schemas.DELIVERY, checkpoint, add, every)
 
 
-def newest_figures_table(spark: SparkSession, path: str) -> UpsertTable:
+def newest_figures_table(spark: SparkSession, path: str, grain: Grain = "month") -> UpsertTable:
     """Each placement day's newest figures. ``business_dates`` lists all its versions, so that they can be counted."""
     day = {"placement_id": LONG, "delivery_date": DATE, "business_date": DATE, "versions": LONG}
     schema = schema_of(**day, **_FIGURES, business_dates=ArrayType(DATE))
-    return stores.by_month(spark, path, schema, "delivery_date")
+    return stores.by_period(spark, path, schema, "delivery_date", grain)
 
 
 def _first_sightings(batch: DataFrame, seen: AppendTable, change: Change) -> DataFrame:
     """Record and return the distinct rows that no earlier batch had.
 
-    Copies share their business date, so only the batch's own business months are searched for them.
+    Copies share their business date, so only the batch's own business dates are searched for them.
     """
     if not seen.has_finished(change.name):
-        rows = batch.withColumn("business_month", month_partition("business_date"))
-        months = rows.agg(F.collect_set("business_month")).first()[0]
-        seen.append(rows.subtract(seen.read().where(F.col("business_month").isin(months))), change.name)
-    return seen.read_load(change.name)
+        rows = batch.withColumn("business_month", period_partition("business_date"))
+        months, days = rows.agg(F.collect_set("business_month"), F.collect_set("business_date")).first()
+        earlier = seen.read().where(F.col("business_month").isin(months) & F.col("business_date").isin(days))
+        seen.append(rows.subtract(earlier), change.name)
+    return seen.read_loads(change.name)
 
 
 def _with_new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -101,10 +102,10 @@ def _with_new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def stream_newest_figures(
-    spark: SparkSession, arrivals: str, table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, arrivals: str, table: str, checkpoint: str, grain: Grain = "month", every: str | None = None
 ) -> StreamingQuery:
     """Keep each placement day's newest figures, leaving out double imports and superseded versions."""
-    figures = newest_figures_table(spark, table)
+    figures = newest_figures_table(spark, table, grain)
     seen_schema = schema_of(**columns_of(schemas.DELIVERY), business_month=TEXT)
     seen = AppendTable(spark, f"{table}/_state/seen_rows", seen_schema, "business_month")
 

@@ -17,7 +17,7 @@ _TERMS = {"planned_cost": MONEY, "placement_rate": MONEY, "adserver_placement_id
 
 def _register_table(spark: SparkSession, path: str) -> UpsertTable:
     schema = schema_of(placement_number=TEXT, month_label=TEXT, first_seen=DATE, last_seen=DATE, **_TERMS)
-    return stores.by_month(spark, path, schema, labelled_month("month_label"))
+    return stores.by_period(spark, path, schema, labelled_month("month_label"))
 
 
 def _merge_entries(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def stream_run_outcomes(
 
 def delays_table(spark: SparkSession, path: str) -> UpsertTable:
     schema = schema_of(file_id=LONG, landed_name=TEXT, delay_seconds=LONG)
-    return stores.by_month(spark, path, schema, landed_run_date("landed_name"))
+    return stores.by_period(spark, path, schema, landed_run_date("landed_name"))
 
 
 def _earliest(events: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def stream_download_delays(
     """
     delays = delays_table(spark, table)
     event_schema = schema_of(landed_name=TEXT, file_id=LONG, at=TIME)
-    events = stores.by_month(spark, f"{table}/_state/events", event_schema, landed_run_date("landed_name"))
+    events = stores.by_period(spark, f"{table}/_state/events", event_schema, landed_run_date("landed_name"))
     catalog = read_table(spark, files, schemas.REPORT_FILES)
     names = catalog.select("file_id", landed_name().alias("landed_name")).dropna()
 

@@ -53,6 +53,17 @@ def test_a_bill_built_load_by_load_equals_the_bill_of_all_delivery(spark, tmp_pa
             billing.update_bill(spark, *inputs, str(tmp_path / rebuilt))
 
 
+def test_a_backlog_rewrites_each_day_that_it_touches_once_and_no_other(spark, tmp_path):
+    plan, loaded = frame(spark, "plan_snapshots", {}), stores.delivery_table(spark, str(tmp_path / "loaded"))
+    locations = loaded.path, stored(plan, tmp_path / "plan"), str(tmp_path / "bill")
+    loaded.append(frame(spark, "delivery", {}, {"delivery_date": "2020-02-11"}, {"delivery_date": None}), "history")
+    billing.update_bill(spark, *locations, grain="day")
+    for load in ("second", "third"):
+        loaded.append(frame(spark, "delivery", {}), load)
+    assert bag(billing.update_bill(spark, *locations)) == bag(current_bill(loaded.read(), plan))
+    assert [Path(folder).name for folder in superseded_folders(spark, locations[-1])] == ["day=2020-02-10"]
+
+
 def test_a_restated_day_replaces_its_older_figures(spark, tmp_path):
     history = grid(
         "placement_id delivery_date business_date impressions",
@@ -78,7 +89,8 @@ def test_a_restated_day_replaces_its_older_figures(spark, tmp_path):
     assert spark.read.parquet(f"{quarantine}/unkeyed_rows").count() == 1
 
 
-def test_rebilling_reaches_siblings_and_can_be_repeated(spark, tmp_path):
+@pytest.mark.parametrize(("grain", "untouched"), [("month", "2020-01"), ("day", "2020-01-05")])
+def test_rebilling_reaches_siblings_and_can_be_repeated(spark, tmp_path, grain, untouched):
     columns = "snapshot_date month_label adserver_placement_id package_type package_id planned_cost"
     old = grid(
         columns,
@@ -96,8 +108,8 @@ def test_rebilling_reaches_siblings_and_can_be_repeated(spark, tmp_path):
     days = [{"delivery_date": "2020-01-05"}, *({"placement_id": placement} for placement in (1, 2, 3, None))]
     served, table = frame(spark, "delivery", *days), stores.bill_table(spark, str(tmp_path / "bill"))
     plan = stored(frame(spark, "plan_snapshots", *old), tmp_path / "plan")
-    billing.store_bill(spark, stored(served, tmp_path / "delivery"), plan, table.path)
-    january = table.folders()["2020-01"]
+    billing.store_bill(spark, stored(served, tmp_path / "delivery"), plan, table.path, grain=grain)
+    january = table.folders()[untouched]
 
     stored(frame(spark, "plan_snapshots", *new), tmp_path / "plan")
     with stopped_before_commit():
@@ -106,7 +118,7 @@ def test_rebilling_reaches_siblings_and_can_be_repeated(spark, tmp_path):
         adjustments = billing.rebill(spark, plan, table.path, str(tmp_path))
         assert bag(adjustments.drop("month_label")) == bag([(1, 20, 10, -10), (2, 1, None, -1), (3, None, 0, 0)])
     assert bag(table.read()) == bag(current_bill(served, frame(spark, "plan_snapshots", *new)))
-    assert table.folders()["2020-01"] == january
+    assert table.folders()[untouched] == january
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path):

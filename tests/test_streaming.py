@@ -1,5 +1,6 @@
 """Streams under late and out-of-order input. Each is also stopped in the middle of a batch and restarted."""
 
+import os
 from collections.abc import Callable
 from functools import partial
 
@@ -43,6 +44,7 @@ def test_each_report_is_appended_once(spark, tmp_path, arrivals, table, checkpoi
     land(tmp_path / "arrivals", {"A_2020-03-21_raw.csv": report(report_line(1), "torn")})
     catch_up(start)
     land(tmp_path / "arrivals", {"A_2020-01-01_raw.csv": report(report_line(2)), "A_raw.csv": report(report_line(3))})
+    os.utime(tmp_path / "arrivals" / "A_2020-01-01_raw.csv", (1, 1))
     catch_up_after_a_stop(start)
     catch_up(start)
     loaded = spark.read.parquet(table)
