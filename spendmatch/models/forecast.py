@@ -60,20 +60,16 @@ def fit_placements(delivery: DataFrame, cutoff: date) -> DataFrame:
         days.join(running, "placement_id")
         .withColumn("weekday_size", size - F.col("dip") * weekend.cast("int"))
         .withColumn("typical", F.median(F.when(recent, F.col("weekday_size"))).over(Window.partitionBy("placement_id")))
-        .groupBy("placement_id", "baseline", "recent_days", "dip")
+        .groupBy("placement_id", "baseline", "dip")
         .agg((F.sum(clipped * weight) / F.sum(weight)).alias("level"))
     )
 
 
-def expected_impressions(on_weekend: Column) -> Column:
-    """What a fitted placement serves on a day on which it delivers."""
-    return F.expm1(F.greatest(F.col("level") + F.col("dip") * on_weekend.cast("int"), F.lit(0.0)))
-
-
 def forecast_impressions(delivery: DataFrame, cutoff: date) -> DataFrame:
     """The ``predicted`` impressions for the days after the cutoff, beside the ``actual`` ones where they exist."""
     horizon = F.sequence(F.lit(cutoff + timedelta(days=1)), F.lit(cutoff + timedelta(days=HORIZON_DAYS)))
-    predicted = expected_impressions(_is_weekend("forecast_date"))
+    dip = F.col("dip") * _is_weekend("forecast_date").cast("int")
+    predicted = F.expm1(F.greatest(F.col("level") + dip, F.lit(0.0)))
     actuals = daily_impressions(delivery.where(F.col("delivery_date") > cutoff))
     return (
         fit_placements(delivery, cutoff)

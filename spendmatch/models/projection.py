@@ -1,52 +1,84 @@
-"""Where each CPM buy will stand at the end of the month, while there is still time to act."""
+"""Where each CPM buy will stand at the end of the month, while there is still time to act.
 
-from calendar import SATURDAY, monthrange
+The recent pace alone misleads, because flights start and end within a month. The goal that is still open
+misleads too, because publishers miss it. So the rest of the month is a blend of the two, with the weights
+that would have fitted earlier months best when they had as many days left.
+"""
+
+from calendar import monthrange
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmatch.functions.dates import month_label
+from spendmatch.functions.dates import labelled_month, month_label, month_start
 from spendmatch.functions.measures import total
-from spendmatch.models.forecast import RECENT_DAYS, expected_impressions, fit_placements
 from spendmatch.operators.buys import BUY_MONTH, SERVED_MONTH, cpm_members
-from spendmatch.operators.rollup import monthly_impressions
+from spendmatch.operators.rollup import keyed
 from spendmatch.operators.skew import skew_join
+from spendmatch.sources.scratch import materialize
+
+PACE_DAYS = 7
 
 # A buy is on track within this share of its goal.
 TOLERANCE = 0.1
 
+_SIGNALS = ("at_pace", "open_goal")
+
+
+def _standings(delivery: DataFrame, plan: DataFrame, cutoff: date) -> DataFrame:
+    """Each CPM buy's months as they stood with as many days left as the cutoff has, and their ``final`` totals."""
+    days_left = monthrange(cutoff.year, cutoff.month)[1] - cutoff.day
+    then, impressions = F.date_sub(F.last_day("delivery_date"), days_left), F.col("impressions")
+    known = F.greatest("business_date", "delivery_date") <= then
+    sums = {
+        "final": impressions,
+        "delivered": F.when(known, impressions),
+        "recent": F.when(known & (F.datediff(then, "delivery_date") < PACE_DAYS), impressions),
+    }
+    placements = (
+        keyed(delivery)
+        .where(F.col("business_date") <= cutoff)
+        .groupBy(F.col("placement_id").alias("adserver_placement_id"), month_start("delivery_date").alias("month"))
+        .agg(*(total(value).alias(name) for name, value in sums.items()))
+        .withColumn("month_label", month_label("month"))
+    )
+    return (
+        skew_join(cpm_members(plan.where(F.col("snapshot_date") <= cutoff)), placements, SERVED_MONTH, "left")
+        .groupBy(*BUY_MONTH)
+        .agg(F.max("goal").alias("goal"), *(total(name).alias(name) for name in sums))
+        .withColumn("at_pace", F.col("recent") / min(PACE_DAYS, cutoff.day) * days_left)
+        .withColumn("open_goal", F.greatest(F.col("goal") - F.col("delivered"), F.lit(0)).cast("double"))
+    )
+
+
+def _blend_weights(finished: DataFrame) -> list[float]:
+    """The weights of the two signals, by least squares. With nothing to learn from, the pace counts alone.
+
+    Errors grow with a buy, so each is weighed down by its size.
+    """
+    size, miss = F.col("goal") + F.abs("delivered"), F.col("final") - F.col("delivered") - F.col("at_pace")
+    products = (total(F.col(signal) * other / size) for signal in _SIGNALS for other in (*map(F.col, _SIGNALS), miss))
+    equations = np.reshape(finished.agg(*products).first(), (len(_SIGNALS), -1))
+    corrections = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0]
+    return (corrections + (1, 0)).tolist()
+
 
 def project_month_end(delivery: DataFrame, plan: DataFrame, cutoff: date) -> DataFrame:
     """Each CPM buy's impressions so far in the cutoff's month, its ``projected`` total and its ``outlook``.
 
-    Only what was known on the cutoff day is used. A running placement is expected to deliver on as large
-    a share of the remaining days as it did of the recent ones; any other is expected to stay dark.
+    Only what was known on the cutoff day is used.
     """
-    days_left = [cutoff.replace(day=day + 1) for day in range(cutoff.day, monthrange(cutoff.year, cutoff.month)[1])]
-    weekend_days = sum(day.weekday() >= SATURDAY for day in days_left)
-    if_always_live = (
-        expected_impressions(F.lit(True)) * weekend_days
-        + expected_impressions(F.lit(False)) * (len(days_left) - weekend_days)
-    )
-    to_come = fit_placements(delivery, cutoff).select(
-        F.col("placement_id").alias("adserver_placement_id"),
-        F.round(if_always_live * F.col("recent_days") / RECENT_DAYS).cast("long").alias("to_come"),
-    )
-    known = delivery.where(F.col("delivery_date").between(cutoff.replace(day=1), cutoff))
-    so_far = monthly_impressions(known.where(F.col("business_date") <= cutoff))
-    members = cpm_members(plan.where(F.col("snapshot_date") <= cutoff))
-    members = skew_join(members.where(F.col("month_label") == month_label(F.lit(cutoff))), so_far, SERVED_MONTH, "left")
+    standings = materialize(_standings(delivery, plan, cutoff), "standings")
+    month, this_month = labelled_month("month_label"), cutoff.replace(day=1)
+    weights = _blend_weights(standings.where(month < this_month))
+    to_come = F.greatest(sum(F.col(signal) * weight for signal, weight in zip(_SIGNALS, weights)), F.lit(0))
 
     attainment = F.col("projected") / F.col("goal")
     outlook = F.when(attainment < 1 - TOLERANCE, "short").when(attainment > 1 + TOLERANCE, "over").otherwise("on_track")
     return (
-        skew_join(members, to_come, ["adserver_placement_id"], "left")
-        .groupBy(*BUY_MONTH)
-        .agg(
-            F.max("goal").alias("goal"),
-            total("impressions").alias("delivered"),
-            (total("impressions") + total("to_come")).alias("projected"),
-        )
-        .withColumn("outlook", outlook)
+        standings.where(month == this_month)
+        .withColumn("projected", F.col("delivered") + F.round(to_come).cast("long"))
+        .select(*BUY_MONTH, "goal", "delivered", "projected", outlook.alias("outlook"))
     )
