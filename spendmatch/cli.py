@@ -96,6 +96,34 @@ _CONVERTERS = {
     DatabaseTable: DatabaseTable.from_file,
 }
 
+# Options that mean the same in every command.
+_HELP = {
+    "landing": "folder or archive of raw reports",
+    "landed": "folder or archive of raw reports",
+    "delivery": "stored delivery",
+    "delivery_table": "the delivery table that the load jobs keep",
+    "plan": "stored plan snapshots",
+    "plan_table": "the plan table that the load jobs keep",
+    "plan_source": "the planning view, as Parquet",
+    "bill": "a stored bill",
+    "polls": "the log of status checks",
+    "pages": "saved pages of catalog listings",
+    "files": "the catalog's list of report files",
+    "arrivals": "Parquet folder or loaded table to follow",
+    "table": "the table that this job keeps",
+    "out": "folder for the results",
+    "staging": "folder for files on their way into a table",
+    "quarantine": "folder for input that cannot be used",
+    "checkpoint": "folder in which the stream records its progress",
+    "every": "keep running, with a batch at this interval, such as '5 minutes'",
+    "grain": "what a new table is partitioned by",
+    "run_date": "day of the run, as yyyy-mm-dd",
+    "since": "first day of the first month",
+    "month": "first day of the month",
+    "holdout_from": "first day that the model may not learn from",
+    "cutoff": "last day whose data counts as known",
+}
+
 
 def _add_options(command: argparse.ArgumentParser, parameters: Iterable[inspect.Parameter]) -> None:
     for parameter in parameters:
@@ -103,10 +131,11 @@ def _add_options(command: argparse.ArgumentParser, parameters: Iterable[inspect.
         if get_origin(kind) is UnionType:
             (kind,) = set(get_args(kind)) - {NoneType}
         values = {"choices": get_args(kind)} if get_origin(kind) is Literal else {"type": _CONVERTERS[kind]}
+        meaning = _HELP.get(parameter.name, "")
         if parameter.default is parameter.empty:
-            presence = {"required": True}
+            presence = {"required": True, "help": meaning}
         else:
-            presence = {"default": parameter.default, "help": "default: %(default)s"}
+            presence = {"default": parameter.default, "help": f"{meaning} (default: %(default)s)"}
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **values, **presence)
 
 

@@ -48,4 +48,7 @@ def with_running_totals(
         so_far = F.col(f"{name}_carried") + F.sum(value).over(in_range)
         totals += [so_far.alias(f"{name}_so_far"), f"{name}_in_all"]
     range_sums = ranged.groupBy(*piece).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    return ranged.join(range_sums.select(*piece, *across_ranges), piece).select(*rows.columns, *totals)
+    # Left to choose, Spark may broadcast the rows to the one task that has the range totals. The window needs
+    # this shuffle anyway.
+    carries = range_sums.select(*piece, *across_ranges).hint("merge")
+    return ranged.join(carries, piece).select(*rows.columns, *totals)

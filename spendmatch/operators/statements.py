@@ -64,13 +64,15 @@ def fiscal_subtotals(bill: DataFrame) -> DataFrame:
             money_sum("delivered_cost").alias("spend"),
         )
     )
-    subtotals = finest.rollup(*levels).agg(
+    # Spark gives no grand total over no rows, so a row of nulls is added, and its other groups are dropped.
+    nothing = bill.sparkSession.range(1, numPartitions=1).select()
+    subtotals = finest.unionByName(nothing, allowMissingColumns=True).rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         total("row_count").alias("row_count"),
         total("impressions").alias("impressions"),
         money_sum("spend").alias("spend"),
     )
-    return subtotals.select("depth", *finest.columns)
+    return subtotals.where((F.col("depth") == 0) | (F.col("row_count") > 0)).select("depth", *finest.columns)
 
 
 def top_placements(bill: DataFrame, top: int = 10) -> DataFrame:

@@ -9,10 +9,11 @@ from spendmatch import schemas
 from spendmatch.functions.run_status import DEADLINE_SECONDS
 from spendmatch.operators import catalog, listings
 from spendmatch.operators.report_runs import run_outcomes
+from spendmatch.operators.skew import spread
 from spendmatch.sources import stores
 from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.stores import read_table
-from spendmatch.sources.writers import write_table
+from spendmatch.sources.writers import write_side_table, write_table
 
 
 def _read_lookups(spark: SparkSession, requests: str, profiles: str, reports: str) -> list[DataFrame]:
@@ -61,7 +62,8 @@ def write_manifest(spark: SparkSession, files: str, out: str) -> DataFrame:
 
 
 def _read_pages(spark: SparkSession, pages: str, kind: str) -> DataFrame:
-    return listings.parse_pages(read_table(spark, pages, schemas.CATALOG_PAGES).where(F.col("kind") == kind))
+    of_kind = read_table(spark, pages, schemas.CATALOG_PAGES).where(F.col("kind") == kind)
+    return listings.parse_pages(spread(of_kind, "page_id"))
 
 
 def store_listings(
@@ -69,7 +71,7 @@ def store_listings(
 ) -> DataFrame:
     """Flatten the saved listings of one kind into a table, and quarantine the pages that cannot be read."""
     with cached(_read_pages(spark, pages, kind)) as parsed:
-        write_table(listings.unreadable_pages(parsed), out, f"unreadable_pages_of_{kind}")
+        write_side_table(listings.unreadable_pages(parsed), out, f"unreadable_pages_of_{kind}")
         return write_table(listings.flatten_listings(parsed, kind), out, f"listed_{kind}")
 
 
@@ -82,10 +84,11 @@ def merge_file_catalog(spark: SparkSession, pages: str, table: str, quarantine:
     """Upsert a crawl of file listings into the file catalog table. Return the catalog with each row's ``action``."""
     stored = stores.file_catalog_table(spark, table)
     with cached(_read_pages(spark, pages, "files")) as parsed:
-        write_table(listings.unreadable_pages(parsed), quarantine, "unreadable_pages_of_files")
+        write_side_table(listings.unreadable_pages(parsed), quarantine, "unreadable_pages_of_files")
         sightings = materialize(catalog.crawled_files(parsed), "sightings")
     has_id = F.col("file_id").isNotNull()
-    write_table(sightings.where(~has_id).select("page_id", "position", "item_json"), quarantine, "items_without_id")
+    without_id = sightings.where(~has_id).select("page_id", "position", "item_json")
+    write_side_table(without_id, quarantine, "items_without_id")
 
     touched = stored.partitions_of(sightings.where(has_id))
     merged = materialize(catalog.merge_files(stored.read(touched), sightings), "merged-files")

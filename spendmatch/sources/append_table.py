@@ -43,11 +43,13 @@ def read_loads(spark: SparkSession, path: str, schema: StructType, loads: Sequen
 
 def read_finished_loads(spark: SparkSession, path: str, schema: StructType, folder: str = "") -> DataFrame:
     """The rows that the finished loads of the table at ``path`` wrote to it, or to one of its own folders."""
-    finished = finished_markers(spark, path).names()
-    if not finished or not Location(spark, f"{path}/{folder}").exists():
+    finished, loads = finished_markers(spark, path).names(), Location(spark, f"{path}/{folder}")
+    if not finished or not loads.exists():
         return no_rows(spark, schema)
-    rows = spark.read.schema(_with_load(schema)).parquet(f"{path}/{folder}")
-    return rows.where(F.col("load").isin(finished)).select(*schema.names)
+    rows = spark.read.schema(_with_load(schema)).parquet(loads.text)
+    # Listing in this order also leaves out a load that starts or finishes while the table is being opened.
+    unfinished = {name.removeprefix("load=") for name in loads.names()} - set(finished)
+    return rows.where(~F.col("load").isin(sorted(unfinished))).select(*schema.names)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from spendmatch import schemas
 from spendmatch.operators.billing import cost_match, current_bill
 from spendmatch.operators.flattening import flatten_plan
 from spendmatch.operators.rollup import rollup_delivery
+from spendmatch.operators.statements import fiscal_subtotals
 from tests.rows import bag, frame, grid
 
 FEB, MAR = "2020-02-01", "2020-03-01"
@@ -129,6 +130,11 @@ def test_delivery_is_kept_when_there_is_no_plan(spark, snapshots):
     assert bag(bill, *COST[1:]) == bag([(1, None), (2, 0)])
 
 
+def test_a_bill_without_dated_rows_still_has_a_grand_total(spark):
+    bill = current_bill(frame(spark, "delivery", {"delivery_date": None}), frame(spark, "plan_snapshots"))
+    assert bag(fiscal_subtotals(bill)) == bag([(0, None, None, None, 0, 0, None)])
+
+
 def test_spellings_fall_together_but_accents_and_leading_spaces_do_not(spark):
     names = ["Fête", "FÊTE  ", "fête", "Fete", " fête", None, None]
     daily = rollup_delivery(frame(spark, "delivery", *({"placement": name} for name in names)))

@@ -56,6 +56,11 @@ def test_running_totals_carry_across_ranges(spark, as_on_a_cluster):
     assert bag(totals) == bag(expected)
 
 
+def test_a_running_total_over_a_whole_table_is_not_left_to_one_task(spark):
+    plan = final_plan(with_running_totals(spark.range(3000), group_by=[], order_by=["id"], ids=F.col("id")))
+    assert "Broadcast" not in plan and "SortMergeJoin [range_no" in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
