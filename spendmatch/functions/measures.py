@@ -28,7 +28,11 @@ def paired_rate(numerator: str, denominator: str) -> Column:
     return F.when(below > 0, above.cast("double") / below)
 
 
+def day_bit(day: Column | str) -> Column:
+    """A number with one bit set, for the day of the month. A set of a month's days is the ``bit_or`` of these."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
+
+
 def distinct_days_of_month(day: Column | str) -> Column:
     """How many different days a group within one month has. A bit per day saves the shuffle of a distinct count."""
-    seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day)))
-    return F.coalesce(F.bit_count(seen), F.lit(0)).cast("long")
+    return F.coalesce(F.bit_count(F.bit_or(day_bit(day))), F.lit(0)).cast("long")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
-from spendmatch.functions.measures import money_sum
+from spendmatch.functions.measures import day_bit, money_sum
 from spendmatch.operators.billing import (
     PLAN_SIDE,
     billable,
@@ -23,23 +23,26 @@ BILLED_MONTH = ["delivery_placement_id", "delivery_month"]
 
 
 def outdated_months(bill: DataFrame, sized_plan: DataFrame) -> DataFrame:
-    """The billed placement months whose plan rows, child counts included, are not those of the given plan.
+    """The billed placement months in which some day lacks a row of the given plan, or has any other.
 
-    The bill carries the plan rows that it was priced with, so the old plan is not needed.
+    The bill carries the plan rows and child counts that it was priced with, so the old plan is not needed.
     """
     terms = [*PLAN_SIDE.values(), "child_num"]
-    billed = bill.select(*BILLED_MONTH, *terms).distinct()
-    due = trafficked(sized_plan).select("adserver_placement_id", "month_label", *PLAN_SIDE, "child_num")
-    due = skew_join(due.toDF(*billed.columns), billed.select(*BILLED_MONTH).distinct(), BILLED_MONTH, "left_semi")
-    used = billed.where(F.col("plan_month").isNotNull())
+    days, is_due = F.col("days"), F.col("is_due")
+    billed = bill.select(*BILLED_MONTH, *terms, day_bit("delivery_date").alias("days"), F.lit(False).alias("is_due"))
+    due = trafficked(sized_plan).select(
+        "adserver_placement_id", "month_label", *PLAN_SIDE, "child_num", F.lit(0), F.lit(True)
+    )
+    lacks_a_row = F.bit_and(F.when(is_due, days)) != F.bit_or(days)
+    has_another = F.bool_or(~is_due & F.col("plan_month").isNotNull())
     return (
-        used.withColumn("is_due", F.lit(False))
-        .unionByName(due.withColumn("is_due", F.lit(True)))
-        .groupBy(*billed.columns)
-        .agg((F.min("is_due") == F.max("is_due")).alias("on_one_side"))
-        .where("on_one_side")
+        billed.union(due)
+        .groupBy(*BILLED_MONTH, *terms)
+        .agg(F.bit_or(days).alias("days"), F.bool_or(is_due).alias("is_due"))
+        .groupBy(*BILLED_MONTH)
+        .agg((lacks_a_row | has_another).alias("outdated"))
+        .where("outdated")
         .select(*BILLED_MONTH)
-        .distinct()
     )
 
 

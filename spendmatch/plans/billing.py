@@ -13,6 +13,7 @@ from spendmatch.operators.skew import skew_join
 from spendmatch.operators.statements import publisher_statements
 from spendmatch.plans import loads
 from spendmatch.sources import stores
+from spendmatch.sources.folders import Location
 from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.stores import read_table
 from spendmatch.sources.upsert_table import Change, UpsertTable
@@ -103,23 +104,25 @@ def rebill(spark: SparkSession, plan: str, table: str, out: str) -> DataFrame:
 
     Only placement months whose plan rows changed are priced again, from the sums that the bill already
     holds. The adjustments are written before the bill changes, so a rerun finds or recreates the same ones.
+    They are named for the snapshot, and numbered in case it is loaded in parts.
     """
+    Location(spark, table).require()
     snapshots, bill = read_table(spark, plan, schemas.PLAN), stores.bill_table(spark, table)
-    newest = snapshots.agg(F.max("snapshot_date")).first()[0]
-    name = f"adjustments_{newest}"
-    if bill.has_applied(Change(name)):
-        return read_table(spark, f"{out}/{name}", schemas.ADJUSTMENTS)
-
     new_plan = materialize(billing.payable_plan(snapshots), "payable-plan")
     outdated = materialize(repricing.outdated_months(bill.read(), new_plan), "outdated-months")
+    name = f"adjustments_{new_plan.agg(F.max('snapshot_date')).first()[0]}"
+    issued = bill.applied_changes().get(name, 0)
+    if issued and outdated.isEmpty():
+        return read_table(spark, f"{out}/{name}_{issued}", schemas.ADJUSTMENTS)
+
     outdated_days = billing.billed_days(skew_join(bill.read(), outdated, repricing.BILLED_MONTH, "left_semi"))
     new_rows = materialize(billing.price_days(outdated_days, new_plan), "repriced")
     touched = bill.partitions_of(new_rows)
     old_rows, unchanged_rows = (
         skew_join(bill.read(touched), outdated, repricing.BILLED_MONTH, how) for how in ("left_semi", "left_anti")
     )
-    adjustments = write_table(repricing.adjustments(old_rows, new_rows), out, name)
-    bill.replace(new_rows.unionByName(unchanged_rows), touched, Change(name))
+    adjustments = write_table(repricing.adjustments(old_rows, new_rows), out, f"{name}_{issued + 1}")
+    bill.replace(new_rows.unionByName(unchanged_rows), touched, Change(name, issued + 1))
     return adjustments
 
 

@@ -121,6 +121,21 @@ def test_rebilling_reaches_siblings_and_can_be_repeated(spark, tmp_path, grain,
     assert table.folders()[untouched] == january
 
 
+def test_rebilling_finds_the_days_that_were_priced_before_a_line_was_added(spark, tmp_path):
+    loaded, table = stores.delivery_table(spark, str(tmp_path / "loaded")), str(tmp_path / "bill")
+    extracts = [[{}], [{"placement_number": "P2"}, {"adserver_placement_id": 2}]]
+    for day, lines in zip(["2020-02-10", "2020-02-11"], extracts):
+        plan = stored(frame(spark, "plan_snapshots", *lines), tmp_path / "plan")
+        loaded.append(frame(spark, "delivery", *grid("placement_id delivery_date", (1, day), (2, day))), day)
+        billing.update_bill(spark, loaded.path, plan, table)
+    changes = "placement_id", "adjustment"
+    assert bag(billing.rebill(spark, plan, table, str(tmp_path)), *changes) == bag([(1, 10), (2, 10)])
+
+    stored(frame(spark, "plan_snapshots", {"placement_number": "P3"}), tmp_path / "plan")
+    assert bag(billing.rebill(spark, plan, table, str(tmp_path)), *changes) == bag([(1, 20)])
+    assert bag(stores.bill_table(spark, table).read()) == bag(current_bill(loaded.read(), spark.read.parquet(plan)))
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path):
     table = stores.current_plan_table(spark, str(tmp_path))
     with pytest.raises(ValueError, match="2020-02"):
