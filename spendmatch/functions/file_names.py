@@ -38,6 +38,12 @@ def clean_name_of(file_name: str) -> Column:
     return F.concat(report_of(file_name), F.lit("_"), business_date_of(file_name).cast("string"), F.lit(".csv"))
 
 
+def raw_name_of(clean_name: str, business_day: str) -> Column:
+    """The name under which a trimmed report had landed."""
+    report = F.left(clean_name, F.length(clean_name) - len("_yyyy-MM-dd.csv"))
+    return F.concat(report, F.lit("_"), F.date_add(business_day, 1).cast("string"), F.lit("_raw.csv"))
+
+
 def local_name(run_date: Column | None = None, suffix: str = "") -> Column:
     """The name under which a catalog row's file is saved, from ``file_name``, ``file_id`` and ``file_format``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
-from spendmatch.functions.file_names import run_date_of
+from spendmatch.functions.file_names import raw_name_of, run_date_of
 from spendmatch.operators import parsing
 from spendmatch.operators.flattening import flatten_plan
 from spendmatch.plans.report_files import read_staged_reports
@@ -118,17 +118,19 @@ def load_reports(
     return delivery
 
 
-def load_staged_reports(
-    spark: SparkSession, staging: str, table: str, load: str, quarantine: str | None = None
-) -> AppendTable:
-    """Append staged reports, which have neither envelope nor header, as the named load; return the table.
+def load_staged_reports(spark: SparkSession, staging: str, table: str, quarantine: str | None = None) -> AppendTable:
+    """Append the staged reports that the delivery table does not have yet, and return the table.
 
-    Fields bind by position. Staged lines carry no numbers, so a reject is known by its report and its text.
+    They have neither envelope nor header, and fields bind by position. Staged lines carry no numbers, so a
+    reject is known by its raw file and its text.
     """
-    delivery, staged = stores.delivery_table(spark, table), read_staged_reports(spark, staging)
-    lines = staged.withColumnRenamed("clean_name", "file_name").withColumn("line_no", F.lit(None).cast("long"))
-    if not delivery.has_finished(load):
-        append_parsed(delivery, parsing.parse_csv(lines, "line", schemas.REPORT_ROW), "line", load, quarantine)
+    delivery = stores.delivery_table(spark, table)
+    place = {"file_name": raw_name_of("clean_name", "business_date"), "line_no": F.lit(None).cast("long")}
+    lines = read_staged_reports(spark, staging).withColumns(place)
+    lines = lines.join(delivery.source_files(), "file_name", "left_anti")
+    if not lines.isEmpty():
+        parsed, files = parsing.parse_csv(lines, "line", schemas.REPORT_ROW), lines.select("file_name").distinct()
+        append_parsed(delivery, parsed, "line", _next_file_load(delivery), quarantine, files)
     return delivery
 
 

@@ -87,7 +87,7 @@ def stage_clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery table that results from staging the raw reports and then importing the headerless files."""
     staging, delivery = _staged(spark, data_dir), scratch_folder(spark, "delivery")
-    return loads.load_staged_reports(spark, staging, delivery, f"staged-{RUN_DATE}").read()
+    return loads.load_staged_reports(spark, staging, delivery).read()
 
 
 def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,7 @@ class AppendTable:
     def append(self, rows: DataFrame, load: str, source_files: DataFrame | None = None) -> None:
         """Add rows as the named load, remembering the ``file_name`` of the files they came from."""
         if self.has_finished(plain_name(load)):
+            log.info("%s: already has load %s; nothing is added", self.path, load)
             return
         if any(not name.startswith("load=") for name in Location(self.spark, self.path).names()):
             raise ValueError(f"{self.path} holds data in another layout; import it into a new table first.")

@@ -9,7 +9,7 @@ from spendmatch import schemas
 from spendmatch.operators.report_review import missing_days
 from spendmatch.plans import loads
 from spendmatch.plans.billing import load_and_bill
-from spendmatch.plans.report_files import check_footers
+from spendmatch.plans.report_files import check_footers, stage_reports
 from spendmatch.sources.stores import read_table
 from spendmatch.sources.text_files import open_files
 from tests.faults import stopped_before_commit
@@ -74,6 +74,16 @@ def test_an_archive_replays_only_the_files_that_the_table_lacks(spark, tmp_path)
     assert bag(loads.load_reports(spark, archive, table).read(), "placement_id") == bag([(1,), (2,)])
 
 
+def test_a_report_is_loaded_once_whether_raw_or_staged(spark, tmp_path):
+    table, staging = str(tmp_path / "table"), str(tmp_path / "staging")
+    loads.load_reports(spark, land(tmp_path / "in", {TODAY: report(report_line(1))}), table)
+    landing = land(tmp_path / "in", {"A_B_2020-03-01_raw.csv": report(report_line(2))})
+    stage_reports(spark, landing, staging)
+    for _ in range(2):
+        assert bag(loads.load_staged_reports(spark, staging, table).read(), "placement_id") == bag([(1,), (2,)])
+    assert loads.load_reports(spark, landing, table).read().count() == 2
+
+
 def test_a_day_without_a_report_is_an_error(spark, tmp_path):
     landing = land(tmp_path / "in", {"North_2020-03-20_raw.csv": report(report_line()), TODAY: ""})
     with pytest.raises(loads.MissingReportError):
