@@ -61,12 +61,13 @@ def newest_figures_table(spark: SparkSession, path: str, grain: Grain = "month")
 def _first_sightings(batch: DataFrame, seen: AppendTable, change: Change) -> DataFrame:
     """Record and return the distinct rows that no earlier batch had.
 
-    Copies share their business date, so only the batch's own business dates are searched for them.
+    Copies share their business date, so only the batch's own span of dates is searched for them.
     """
     if not seen.has_finished(change.name):
-        rows = batch.withColumn("business_month", period_partition("business_date"))
-        months, days = rows.agg(F.collect_set("business_month"), F.collect_set("business_date")).first()
-        earlier = seen.read().where(F.col("business_month").isin(months) & F.col("business_date").isin(days))
+        day = F.col("business_date")
+        rows = batch.withColumn("business_month", period_partition(day))
+        months, *span = rows.agg(F.collect_set("business_month"), F.min(day), F.max(day)).first()
+        earlier = seen.read().where(F.col("business_month").isin(months) & day.between(*span))
         seen.append(rows.subtract(earlier), change.name)
     return seen.read_loads(change.name)
 
