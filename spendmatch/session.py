@@ -1,5 +1,8 @@
 """The Spark session that the command line and the tests use. The library works with any other, too."""
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,3 +31,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     local = LOCAL_SETTINGS if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName("spendmatch").config(map=SETTINGS | local | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a session inside one process may go without naming one."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return folder or tempfile.gettempdir()

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -8,25 +7,17 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spendmatch.session import checkpoint_folder
 from spendmatch.sources.folders import TemporaryFolder
 
-_scoped_folders: ContextVar[ExitStack | None] = ContextVar("scoped_folders", default=None)
-
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spendmatch-"))
-    return context.getCheckpointDir()
+_scoped_folders: ContextVar[ExitStack | None] = ContextVar("scoped_folders", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    folder = TemporaryFolder(spark, checkpoint_folder(spark), purpose)
     if scope := _scoped_folders.get():
         scope.callback(folder.discard)
     return folder.text
@@ -45,16 +36,35 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _write_through(rows: DataFrame, folder: str) -> DataFrame:
+    """Write and read back. The table supersedes the shuffle files behind it, so Spark may release them at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a scratch table, and continue from there.
 
     This cuts the lineage and pins values that a recomputation could change. It also gives the optimizer
     the true size, so the result is broadcast when it is small and shuffled when it is not.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_through(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``materialize``, for a large table that is needed only inside the block."""
+    folder = TemporaryFolder(rows.sparkSession, checkpoint_folder(rows.sparkSession), purpose)
+    try:
+        yield _write_through(rows, folder.text)
+    finally:
+        folder.discard()
 
 
 @contextmanager
