@@ -7,16 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendmatch import schemas
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database in which the data folder's tables are views."""
     database = duckdb.connect()
-    for name in schemas.TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
@@ -24,6 +20,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Names, types and rows must agree; the order of rows and the last bits of doubles need not."""
     with connect(data_dir) as database:
         got, expected = actual.toArrow(), database.sql(sql).to_arrow_table()
+        assert expected.num_rows, "Two empty results would agree without showing anything"
         assert [(f.name, str(f.type)) for f in got.schema] == [(f.name, str(f.type)) for f in expected.schema]
         floats = [field.name for field in got.schema if pa.types.is_floating(field.type)]
         exact = [name for name in got.column_names if name not in floats]
