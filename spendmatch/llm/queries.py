@@ -3,19 +3,69 @@
 Where an operator returns texts or token ids, the query reports their digests, so that runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmatch.llm import sharding
+from spendmatch.llm.decontamination import find_contamination
+from spendmatch.llm.documents import KEY, in_fold, text_bytes
+from spendmatch.llm.language_model import ppm_scores, unigram_scores
+from spendmatch.llm.packing import ID_BYTES, balance_steps, pack_documents
 from spendmatch.llm.simhash import near_duplicate_groups
 from spendmatch.llm.spans import covered
 from spendmatch.llm.substring_dedup import remove_copied_words
 from spendmatch.llm.suffix_dedup import remove_repeated_bytes
+from spendmatch.llm.tokenizer import read_tokenizer
+from spendmatch.llm.top_k import quantized, top_k
+from spendmatch.llm.toxicity import ToxicityModel, toxicity_scores, train_on_labels
+from spendmatch.llm.url_filter import judge_urls
+from spendmatch.operators.skew import skew_join
+from spendmatch.sources.scratch import materialize, scratch_folder
+
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 1
+TOXIC_FROM = 0.3
+SHARDS = 24
+# Host, path and verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def piece_report(docs: DataFrame) -> DataFrame:
+    """Pack documents into balanced steps of up to 2048 tokens a sequence, and list where each piece went."""
+
+    def with_checksum(piece: Column) -> Column:
+        first, size = (piece[name].cast("int") * ID_BYTES for name in ("offset", "length"))
+        return piece.withField("ids_crc32", F.crc32(F.substring("ids", first + 1, size)))
+
+    sequences = pack_documents(docs, read_tokenizer(TOKENIZER), end_id=END_ID, tiers=(512, 1024, 2048))
+    sequences = balance_steps(sequences.withColumn("pieces", F.transform("pieces", with_checksum)).drop("ids"))
+    return sequences.select("*", F.inline("pieces")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "worker"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of every document lies in the training sequences."""
+    return piece_report(corpus_table(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule. A URL that no rule fits is allowed."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    return judge_urls(corpus_table(spark, data_dir, "pages"), rules)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes are removed."""
     return remove_repeated_bytes(corpus_table(spark, data_dir), min_bytes=400).select(
@@ -39,3 +89,57 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and its group under links of at most two bits."""
     groups = near_duplicate_groups(corpus_table(spark, data_dir), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a byte model and under a word baseline. A tenth is held out from both."""
+    docs, held_out = corpus_table(spark, data_dir), in_fold(10, 0)
+    baseline = materialize(unigram_scores(docs, ~held_out), "baseline-scores")
+    scores = ppm_scores(docs, ~held_out).drop("doc_id").dropDuplicates(KEY)
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_symbol"]
+    return skew_join(baseline, scores, KEY).select("doc_id", held_out.alias("held_out"), *measures)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has seen neither the texts nor the labels of the quarter of the ids that is held out."""
+    return train_on_labels(docs.where(~in_fold(4, 2)), labels.where(~in_fold(4, 2)))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is enough to reject it."""
+    docs = corpus_table(spark, data_dir)
+    scores = toxicity_scores(docs, toxicity_model(docs, corpus_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", in_fold(4, 2).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, exactly or edited, with the item and the place."""
+    return find_contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 1024).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard under a stored map that levels bytes, and as ``slot`` its position there."""
+    checksum = F.crc32(text_bytes()).alias("text_crc32")
+    records = materialize(sharding.document_records(corpus_table(spark, data_dir), "doc_id", checksum), "records")
+    maps = scratch_folder(spark, "slot-maps")
+    sharding.plan_shards(records, SHARDS).save(spark, maps)
+    slot_map = sharding.SlotMap.load(spark, maps)
+    return sharding.number_records(sharding.assign_shards(records, slot_map)).select(
+        "row.doc_id",
+        "size",
+        "row.text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        F.lit(slot_map.version).alias("map_version"),
+    )

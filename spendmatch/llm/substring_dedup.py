@@ -120,14 +120,18 @@ def remove_copied_words(docs: DataFrame, *, min_words: int = 20, bucket_bytes: i
     )
 
 
-def without_copied_words(docs: DataFrame, *, min_words: int = 20, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def without_copied_words(
+    docs: DataFrame, *, min_words: int = 20, length_column: str | None = None, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """The documents with all their columns, and ``text`` cut as by ``remove_copied_words``.
 
-    A document that loses every word goes. One that loses none is unchanged, even if its text is null or empty.
+    A document that loses every word goes. One that loses none is unchanged, even if its text is null or empty. For
+    the others, ``length_column`` is set to the characters that remain.
     """
-    untouched = F.size("spans") == 0
-    rows = _cut_rows(docs, min_words, bucket_bytes)
-    text = F.when(untouched, F.col("row.text")).otherwise(F.col("kept.text").cast("string"))
-    stays = untouched | (F.col("kept.n_words") > 0)
+    untouched, text = F.size("spans") == 0, F.col("kept.text").cast("string")
+    cut = F.col("row").withField("text", text)
+    if length_column:
+        cut = cut.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+    staying = F.when(untouched, F.array("row")).when(F.col("kept.n_words") > 0, F.array(cut))
     # Not a filter, which would be pushed below the cutting and make it run twice.
-    return rows.select(F.inline(F.when(stays, F.array(F.col("row").withField("text", text)))))
+    return _cut_rows(docs, min_words, bucket_bytes).select(F.inline(staying))

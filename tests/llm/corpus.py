@@ -4,9 +4,12 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Document = tuple[int | None, str | None]
 
@@ -40,14 +43,19 @@ def awkward_documents() -> list[Document]:
     ]
 
 
+def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows over several partitions, with further columns whose names clash with the operators' own."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    data = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(data).coalesce(3).withColumns({name: F.lit(name) for name in CLASHING})
+
+
 def frame(spark: SparkSession, documents: Iterable[Document]) -> DataFrame:
-    """Documents over several partitions, with further columns whose names clash with the operators' own."""
-    docs = spark.createDataFrame(list(documents), "doc_id long, text string").coalesce(3)
-    return docs.withColumns({name: F.lit(name) for name in CLASHING})
+    return table(spark, documents, "doc_id long, text string")
 
 
-def sample_rows(data_dir: str, table: str = "documents", *columns: str) -> list[tuple]:
-    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns or ["doc_id", "text"]))
+def sample_rows(data_dir: str, name: str = "documents", *columns: str) -> list[tuple]:
+    rows = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns or ["doc_id", "text"]))
     return [tuple(row.values()) for row in rows.to_pylist()]
 
 
