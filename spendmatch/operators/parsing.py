@@ -83,9 +83,9 @@ def clean_lines(lines: DataFrame, leading: int = LEADING_LINES, trailing: int =
     )
 
 
-def parse_reports(lines: DataFrame) -> DataFrame:
+def parse_reports(lines: DataFrame, leading: int = LEADING_LINES, trailing: int = TRAILING_LINES) -> DataFrame:
     """Parse the data lines of raw reports as delivery rows. Split the result with ``accepted`` and ``rejected``."""
-    return parse_csv(raw_reports(trim_lines(lines)), "line", schemas.REPORT_ROW)
+    return parse_csv(raw_reports(trim_lines(lines, leading, trailing)), "line", schemas.REPORT_ROW)
 
 
 def parse_plan_records(records: DataFrame) -> DataFrame:

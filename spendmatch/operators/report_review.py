@@ -11,7 +11,7 @@ from spendmatch.operators.parsing import LEADING_LINES, parse_reports, raw_repor
 _FOOTER_LABEL = "Total"
 
 
-def _footers(lines: DataFrame) -> DataFrame:
+def _footers(lines: DataFrame, leading: int) -> DataFrame:
     """One row per file that is longer than its envelope's top, with the totals that its last line states."""
     position = schemas.REPORT_ROW.names.index
     impressions = parse_value(F.get("fields", position("impressions")), schemas.LONG)
@@ -22,7 +22,7 @@ def _footers(lines: DataFrame) -> DataFrame:
         & impressions.isNotNull()
         & media_cost.isNotNull()
     )
-    last_lines = lines.where((F.col("line_no") == F.col("line_count")) & (F.col("line_no") > LEADING_LINES))
+    last_lines = lines.where((F.col("line_no") == F.col("line_count")) & (F.col("line_no") > leading))
     return last_lines.withColumn("fields", split_fields(F.col("line"))).select(
         "file_name",
         F.lit(True).alias("long_enough"),
@@ -31,13 +31,13 @@ def _footers(lines: DataFrame) -> DataFrame:
     )
 
 
-def footer_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
+def footer_verdicts(files: DataFrame, lines: DataFrame, leading: int = LEADING_LINES) -> DataFrame:
     """Compare each raw report's loadable rows with its totals line, to catch cut-off or damaged downloads.
 
     ``files`` has one ``file_name`` per file, so that empty files, which have no lines, are judged too.
     """
     sums = (
-        parse_reports(lines)
+        parse_reports(lines, leading)
         .where(F.col("reason").isNull())
         .groupBy("file_name")
         .agg(
@@ -57,7 +57,7 @@ def footer_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
         raw_reports(files.select("file_name"))
         .join(sums, "file_name", "left")
         .fillna(0, ["good_rows", "impressions", "media_cost"])
-        .join(_footers(lines), "file_name", "left")
+        .join(_footers(lines, leading), "file_name", "left")
         .withColumn("verdict", verdict)
         .drop("business_date", "long_enough")
     )

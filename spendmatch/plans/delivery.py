@@ -67,10 +67,17 @@ def import_restated_delivery(
 
 
 def upsert_reports(
-    spark: SparkSession, landing: str, table: str, quarantine: str, batch: str, grain: Grain = "month"
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    quarantine: str,
+    batch: str,
+    grain: Grain = "month",
+    leading: int = parsing.LEADING_LINES,
+    trailing: int = parsing.TRAILING_LINES,
 ) -> DataFrame:
     """Upsert the rows of raw reports by placement and day. Loading the same reports again changes nothing."""
-    with cached(parsing.parse_reports(open_files(spark, landing).lines())) as parsed:
+    with cached(parsing.parse_reports(open_files(spark, landing).lines(), leading, trailing)) as parsed:
         write_side_table(parsing.rejected(parsed, "line"), f"{quarantine}/rejected_lines", f"batch={batch}")
         return upsert_delivery(spark, parsing.accepted(parsed, schemas.DELIVERY), table, quarantine, batch, grain)
 

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from spendmatch import schemas
 from spendmatch.functions.file_names import raw_name_of, run_date_of
 from spendmatch.operators import parsing
-from spendmatch.operators.flattening import flatten_plan
+from spendmatch.operators.flattening import INTERACTIVE, flatten_plan
 from spendmatch.plans.report_files import read_staged_reports
 from spendmatch.sources import stores
 from spendmatch.sources.append_table import AppendTable
 from spendmatch.sources.database import DatabaseTable, read_by_position
 from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.stores import read_table
-from spendmatch.sources.text_files import TextFiles, open_files
+from spendmatch.sources.text_files import open_files
 from spendmatch.sources.writers import write_side_table, write_table
 
 log = logging.getLogger(__name__)
@@ -77,13 +77,13 @@ def append_parsed(
         table.append(parsing.accepted(rows, table.schema), load, source_files)
 
 
-def _new_files(table: AppendTable, files: TextFiles) -> DataFrame:
-    """The listing of the files that no finished load has taken in."""
-    unseen = files.listing.join(table.source_files(), "file_name", "left_anti")
+def unloaded_files(table: AppendTable, listing: DataFrame) -> DataFrame:
+    """The part of a listing that no finished load has taken in."""
+    unseen = listing.join(table.source_files(), "file_name", "left_anti")
     return materialize(unseen.hint("rebalance"), "new-files")
 
 
-def _next_file_load(table: AppendTable) -> str:
+def next_file_load(table: AppendTable) -> str:
     """An interrupted load is not counted, so the next one gets its name and replaces what it left."""
     return f"files-{sum(load.startswith('files-') for load in table.finished_loads()) + 1:06d}"
 
@@ -95,26 +95,30 @@ def load_reports(
     quarantine: str | None = None,
     staging: str | None = None,
     run_date: date | None = None,
+    leading: int = parsing.LEADING_LINES,
+    trailing: int = parsing.TRAILING_LINES,
 ) -> AppendTable:
     """Append the raw reports of a landing folder, or of an archive, to the delivery table; return the table.
 
     Files with other names are listed in the quarantine. With a ``run_date`` only that day's reports are
     loaded, and it is an error if there is none. With ``staging`` the trimmed lines are kept there first.
+    ``leading`` and ``trailing`` are the lines of the envelope around a report's rows.
     """
     delivery = stores.delivery_table(spark, table)
     landed = open_files(spark, landing, f"_{run_date}_raw.csv" if run_date else "")
     if run_date and landed.listing.where(F.col("file_bytes") > 0).isEmpty():
         raise MissingReportError(f"No report for {run_date} has landed in {landing}")
-    new_files, is_report = _new_files(delivery, landed), run_date_of("file_name").isNotNull()
+    new_files, is_report = unloaded_files(delivery, landed.listing), run_date_of("file_name").isNotNull()
     if not run_date:
         skipped = new_files.where(~is_report).select("file_name")
         write_table(skipped, _quarantine_of(delivery, quarantine), "skipped_files")
 
     if reports := landed.only(new_files.where(is_report)):
-        load, lines = _next_file_load(delivery), reports.lines()
+        load, lines = next_file_load(delivery), reports.lines()
         if staging:
-            lines = write_table(parsing.trim_lines(lines), f"{staging}/delivery", f"load={load}")
-        append_parsed(delivery, parsing.parse_reports(lines), "line", load, quarantine, reports.listing)
+            lines = write_table(parsing.trim_lines(lines, leading, trailing), f"{staging}/delivery", f"load={load}")
+        parsed = parsing.parse_reports(lines, leading, trailing)
+        append_parsed(delivery, parsed, "line", load, quarantine, reports.listing)
     return delivery
 
 
@@ -130,7 +134,7 @@ def load_staged_reports(spark: SparkSession, staging: str, table: str, quarantin
     lines = lines.join(delivery.source_files(), "file_name", "left_anti")
     if not lines.isEmpty():
         parsed, files = parsing.parse_csv(lines, "line", schemas.REPORT_ROW), lines.select("file_name").distinct()
-        append_parsed(delivery, parsed, "line", _next_file_load(delivery), quarantine, files)
+        append_parsed(delivery, parsed, "line", next_file_load(delivery), quarantine, files)
     return delivery
 
 
@@ -140,9 +144,9 @@ def load_plan_files(spark: SparkSession, staging: str, table: str, quarantine: s
     Planning desks name their columns as they like, so the header line is dropped and fields bind by position.
     """
     plan, staged = stores.plan_table(spark, table), open_files(spark, staging)
-    if extracts := staged.only(_new_files(plan, staged)):
-        parsed = parsing.parse_plan_records(extracts.records(skip_lines=1))
-        append_parsed(plan, parsed, "record", _next_file_load(plan), quarantine, extracts.listing)
+    if extracts := staged.only(unloaded_files(plan, staged.listing)):
+        parsed = parsing.parse_plan_records(extracts.records(skip_lines=1, cut_unclosed=True))
+        append_parsed(plan, parsed, "record", next_file_load(plan), quarantine, extracts.listing)
     return plan
 
 
@@ -159,6 +163,7 @@ def load_plan(
     since: date,
     run_date: date,
     staging: str | None = None,
+    media: str = INTERACTIVE,
 ) -> AppendTable:
     """Append a client's flattened plan to the plan table as the day's snapshot, and return the table.
 
@@ -166,7 +171,8 @@ def load_plan(
     """
     plan, load = stores.plan_table(spark, table), extract_load(client, run_date)
     if not plan.has_finished(load):
-        extract = flatten_plan(read_table(spark, plan_source, schemas.PLAN_SOURCE), client, run_date, since=since)
+        source = read_table(spark, plan_source, schemas.PLAN_SOURCE)
+        extract = flatten_plan(source, client, run_date, since=since, media=media)
         staging = staging or f"{table}/_staging"
         plan.append(write_table(extract, f"{staging}/plan", f"load={load}"), load)
     return plan
@@ -182,7 +188,10 @@ def daily_load(
     client: str,
     since: date,
     run_date: date,
+    media: str = INTERACTIVE,
+    leading: int = parsing.LEADING_LINES,
+    trailing: int = parsing.TRAILING_LINES,
 ) -> None:
     """Load the run date's reports and then a fresh plan snapshot. A restart does only what is left."""
-    load_reports(spark, landing, delivery_table, staging=staging, run_date=run_date)
-    load_plan(spark, plan_source, plan_table, client, since, run_date, staging)
+    load_reports(spark, landing, delivery_table, staging=staging, run_date=run_date, leading=leading, trailing=trailing)
+    load_plan(spark, plan_source, plan_table, client, since, run_date, staging, media)

@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from spendmatch.operators import parsing
 from spendmatch.operators.report_review import footer_verdicts
 from spendmatch.sources.folders import Location
+from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.text_files import open_files
 from spendmatch.sources.writers import write_ordered_text, write_side_table, write_table
 
 _CLEAN_REPORTS = "clean_reports"
 
 
+def _write_text(rows: DataFrame, folder: str, name: str, partition_by: list[str], text: str) -> DataFrame:
+    """Write numbered lines or records as text, and return them without the reports being read again."""
+    with cached(rows):
+        write_ordered_text(rows, folder, name, partition_by=partition_by, order_by=f"{text}_no", text=text)
+        return materialize(rows, name)
+
+
 def stage_reports(
     spark: SparkSession,
     landing: str,
@@ -21,13 +29,11 @@ def stage_reports(
 ) -> DataFrame:
     """Strip the envelope from raw reports and stage their data lines by business date and report.
 
-    The result is headerless CSV under ``<staging>/clean_reports``, as bulk importers want it.
+    The result is headerless CSV under ``<staging>/clean_reports``, as bulk importers want it. A report
+    replaces its own staged lines, and those of other reports stay.
     """
     lines = parsing.clean_lines(open_files(spark, landing).lines(in_order=True), leading, trailing)
-    write_ordered_text(
-        lines, staging, _CLEAN_REPORTS, partition_by=["business_date", "clean_name"], order_by="line_no", text="line"
-    )
-    return lines
+    return _write_text(lines, staging, _CLEAN_REPORTS, ["business_date", "clean_name"], "line")
 
 
 def read_staged_reports(spark: SparkSession, staging: str) -> DataFrame:
@@ -49,19 +55,24 @@ def trim_reports(
     This keeps the column header, and keeps names that span lines in one piece.
     """
     records = parsing.trim_records(open_files(spark, landing, ".csv").records(in_order=True), leading, trailing)
-    write_ordered_text(records, out, "trimmed_reports", partition_by=["file_name"], order_by="record_no", text="record")
-    return records
+    return _write_text(records, out, "trimmed_reports", ["file_name"], "record")
 
 
-def write_rejects(spark: SparkSession, landing: str, out: str) -> DataFrame:
+def write_rejects(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    leading: int = parsing.LEADING_LINES,
+    trailing: int = parsing.TRAILING_LINES,
+) -> DataFrame:
     """Store every line of the raw reports that cannot be loaded, with its place and the reason."""
-    parsed = parsing.parse_reports(open_files(spark, landing).lines())
+    parsed = parsing.parse_reports(open_files(spark, landing).lines(), leading, trailing)
     return write_side_table(parsing.rejected(parsed, "line"), out, "rejected_lines")
 
 
-def check_footers(spark: SparkSession, landing: str, out: str) -> DataFrame:
+def check_footers(spark: SparkSession, landing: str, out: str, leading: int = parsing.LEADING_LINES) -> DataFrame:
     """Judge every raw report by its totals line, and store the list of those to fetch again."""
     files = open_files(spark, landing)
-    verdicts = write_table(footer_verdicts(files.listing, files.lines()), out, "footer_verdicts")
+    verdicts = write_table(footer_verdicts(files.listing, files.lines(), leading), out, "footer_verdicts")
     write_side_table(verdicts.where(F.col("verdict") != "ok").select("file_name", "verdict"), out, "fetch_again")
     return verdicts

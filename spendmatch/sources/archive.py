@@ -4,11 +4,17 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, copy_files
 from pyspark.sql import DataFrame
 
 from spendmatch.sources.folders import Location
 
+DRAFT_PREFIX = ".draft-"
+
+
+def _arrow_uri(folder: Location) -> str:
+    return folder.uri.replace("s3a://", "s3://", 1)
+
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write each row's ``content``, byte for byte, to ``<folder>/<file_name>``.
@@ -18,7 +24,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     """
     target = Location(archive.sparkSession, folder)
     target.make_folder()
-    uri = target.uri.replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(target)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
@@ -26,7 +32,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 if "/" in name or name in ("", ".", ".."):
                     raise ValueError(f"Not a plain file name: {name!r}")
-                draft = f"{root}/.draft-{uuid4().hex}"
+                draft = f"{root}/{DRAFT_PREFIX}{uuid4().hex}"
                 with files.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 files.move(draft, f"{root}/{name}")
@@ -34,3 +40,17 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
     written = archive.select("file_name", "content").mapInArrow(write_files, "file_name string")
     written.write.format("noop").mode("append").save()
+
+
+def copy_renamed(names: DataFrame, source: str, target: str) -> None:
+    """Have the executors copy each ``<source>/<file_name>`` to ``<target>/<new_name>``."""
+    uris = [_arrow_uri(Location(names.sparkSession, folder)) for folder in (source, target)]
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (old_files, old_root), (new_files, new_root) = map(FileSystem.from_uri, uris)
+        for batch in batches:
+            for row in batch.to_pylist():
+                copy_files(f"{old_root}/{row['file_name']}", f"{new_root}/{row['new_name']}", old_files, new_files)
+            yield batch
+
+    names.mapInArrow(copy, names.schema).write.format("noop").mode("append").save()

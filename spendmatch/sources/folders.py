@@ -1,6 +1,7 @@
 """Folders and small marker files, on whichever file system the session's Hadoop configuration reaches."""
 
 import re
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,12 @@ def plain_name(name: str) -> str:
     return name
 
 
+class ListedFile(NamedTuple):
+    name: str
+    size: int
+    modified_millis: int
+
+
 class Location:
     """A file or folder, addressed by a path or a URI."""
 
@@ -46,8 +53,18 @@ class Location:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        # Fetching the paths one by one would take several calls to the JVM for each.
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in names if name and not name.startswith((".", "_")))
+
+    def files_like(self, pattern: str) -> list[ListedFile]:
+        """The files in a folder whose names fit a glob pattern, hidden ones too."""
+        found = self._files.listStatus(self._path, self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        files = (status for status in found if status.isFile())
+        return [ListedFile(file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in files]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

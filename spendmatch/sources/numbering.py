@@ -1,8 +1,8 @@
 """Number the lines or CSV records of files, from 1, and count each file's.
 
 Files come either whole (``file_name, content``) or as the lines of separately read blocks
-(``file_name, block, text``). Both forms give the same rows. A line ends at LF or CRLF, a final line end
-starts no new line, and a byte-order mark is not part of the text.
+(``file_name, file_bytes, block, text``). Both forms give the same rows. A line ends at LF or CRLF, a final
+line end starts no new line, and a byte-order mark is not part of the text.
 
 Arrays are exploded with the outer form. For the plain one, Spark adds a test for emptiness that splits
 every file twice more.
@@ -23,8 +23,9 @@ def _content() -> Column:
     return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
 
 
-def _without_final_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _without_line_end(text: Column, is_ended: Column) -> Column:
+    """Take off the CR of a CRLF. A CR that no LF follows is text."""
+    return F.when(is_ended & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
@@ -39,11 +40,15 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     )
 
 
-def records_of_files(files: DataFrame, skip_lines: int = 0) -> DataFrame:
+def records_of_files(files: DataFrame, skip_lines: int = 0, cut_unclosed: bool = False) -> DataFrame:
     """``file_name, record_no, record_count, record``. A record keeps the line breaks inside its quotes."""
     body = _content()
     if skip_lines:
         body = F.get(F.split(body, "\n", skip_lines + 1), skip_lines)
+    record = F.regexp_replace("record", r"\r?\n\z", "")
+    if cut_unclosed:
+        is_unclosed = (F.col("position") == F.col("record_count") - 1) & ends_inside_quotes(F.col("record"))
+        record = F.when(is_unclosed, F.split("record", r"\r?\n", 2)[0]).otherwise(record)
     return (
         files.select("file_name", split_records(body).alias("records"))
         .withColumn("record_count", F.size("records").cast("long"))
@@ -53,33 +58,43 @@ def records_of_files(files: DataFrame, skip_lines: int = 0) -> DataFrame:
             "file_name",
             (F.col("position").cast("long") + 1).alias("record_no"),
             "record_count",
-            F.regexp_replace("record", r"\r?\n\z", "").alias("record"),
+            record.alias("record"),
         )
     )
 
 
 def _number_block_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` and ``line_count``. Only one row per block passes through a per-file window.
+    """Add ``line_no``, ``line_count`` and whether the line ``is_ended`` by an LF.
 
-    The lines are written out first, because a second scan need not cut the files at the same places.
+    Only one row per block passes through a per-file window. The lines are written out first, because a second
+    scan need not cut the files at the same places.
     """
     lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()), "block-lines")
-    blocks = lines.groupBy(*_BLOCK).agg(F.max("serial").alias("last_serial"), F.count("*").alias("lines"))
+    blocks = lines.groupBy(*_BLOCK, "file_bytes").agg(
+        F.max("serial").alias("last_serial"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("text") + 1).alias("ended_bytes"),
+    )
     in_file = Window.partitionBy("file_name")
+    # The reader drops line ends and a byte-order mark, so only the file's size tells whether it ends with an LF.
+    unread_bytes = F.col("file_bytes") - F.sum("ended_bytes").over(in_file)
     shifts = blocks.select(
         *_BLOCK,
         (F.sum("lines").over(in_file.orderBy("block")) - F.col("last_serial")).alias("shift"),
         F.sum("lines").over(in_file).alias("line_count"),
+        unread_bytes.isin(0, len(_BYTE_ORDER_MARK.encode())).alias("all_ended"),
     )
+    line_no = F.col("serial") + F.col("shift")
+    is_ended = F.col("all_ended") | (line_no < F.col("line_count"))
     return lines.join(materialize(shifts, "block-shifts"), _BLOCK).select(
-        *_BLOCK, (F.col("serial") + F.col("shift")).alias("line_no"), "line_count", "text"
+        *_BLOCK, line_no.alias("line_no"), "line_count", is_ended.alias("is_ended"), "text"
     )
 
 
 def lines_of_blocks(lines: DataFrame) -> DataFrame:
     """As ``lines_of_files``, for lines that are still in the order in which their blocks were scanned."""
     return _number_block_lines(lines).select(
-        "file_name", "line_no", "line_count", _without_final_return(F.col("text")).alias("line")
+        "file_name", "line_no", "line_count", _without_line_end(F.col("text"), F.col("is_ended")).alias("line")
     )
 
 
@@ -110,7 +125,7 @@ def _as_block_started(name: str) -> Column:
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block: whether it starts inside quotes, the records ended before it, and the file's total."""
+    """For each block: whether it starts in quotes, the records before it and in all, and how the file ends."""
     in_file = Window.partitionBy("file_name")
     in_order = in_file.orderBy("block")
     blocks = lines.groupBy(*_BLOCK).agg(
@@ -128,11 +143,12 @@ def _block_starts(lines: DataFrame) -> DataFrame:
             "starts_open",
             (F.sum(ended).over(in_order) - ended).alias("ended_before_block"),
             F.sum(ended).over(in_file).alias("record_count"),
+            F.max_by("open_if_closed", "block").over(in_file).alias("file_ends_open"),
         )
     )
 
 
-def records_of_blocks(lines: DataFrame, skip_lines: int = 0) -> DataFrame:
+def records_of_blocks(lines: DataFrame, skip_lines: int = 0, cut_unclosed: bool = False) -> DataFrame:
     """As ``records_of_files``, for files read in blocks.
 
     A block cannot know whether it starts inside a quoted field. So each is worked out for both cases,
@@ -151,12 +167,18 @@ def records_of_blocks(lines: DataFrame, skip_lines: int = 0) -> DataFrame:
     for case in ("if_closed", "if_open"):
         both_cases = both_cases.withColumn(f"ends_{case}", ~F.col(f"open_{case}") | is_last)
         both_cases = both_cases.withColumn(f"ended_{case}", F.count_if(f"ends_{case}").over(earlier))
-
+        was_open = F.lag(f"open_{case}", default=case == "if_open").over(in_block)
+        both_cases = both_cases.withColumn(f"continues_{case}", was_open)
+
+    numbered = both_cases.join(_block_starts(both_cases), _BLOCK)
+    numbered = numbered.withColumn("record_no", F.col("ended_before_block") + _as_block_started("ended") + 1)
+    if cut_unclosed:
+        is_unclosed = F.col("file_ends_open") & (F.col("record_no") == F.col("record_count"))
+        numbered = numbered.where(~(is_unclosed & _as_block_started("continues")))
     joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
     return (
-        both_cases.join(_block_starts(both_cases), _BLOCK)
-        .withColumn("record_no", F.col("ended_before_block") + _as_block_started("ended") + 1)
-        .groupBy("file_name", "record_no", "record_count")
-        .agg(joined_lines.alias("record"))
-        .withColumn("record", _without_final_return(F.col("record")))
+        numbered.groupBy("file_name", "record_no", "record_count")
+        .agg(joined_lines.alias("record"), F.bool_and("is_ended").alias("is_ended"))
+        .withColumn("record", _without_line_end(F.col("record"), F.col("is_ended")))
+        .drop("is_ended")
     )

@@ -5,40 +5,75 @@ every line, and counting each file's, turns trimming into a filter.
 
 A folder's small files are read whole and split where they are, with no shuffle. Larger ones are read in
 blocks by many tasks, so one huge report neither exhausts memory nor holds up the job.
+
+Spark's readers hide names that start with a dot or an underscore, cannot always open one with a colon, and pass
+over empty files. All of these are listed all the same, and read from copies under plain names.
 """
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.sources import numbering
+from spendmatch.sources.archive import DRAFT_PREFIX, copy_renamed
 from spendmatch.sources.folders import Location
+from spendmatch.sources.scratch import scratch_folder
 from spendmatch.sources.stores import read_table
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _LISTED = ("file_name", "file_bytes", "landed_at")
 _ROWS_TOGETHER = 1024
+_AWKWARD_NAMES = "{_*,.*,*:*}"
+_UNFINISHED_NAME = re.compile(rf"{re.escape(DRAFT_PREFIX)}[0-9a-f]{{32}}|.*\._COPYING_")
+
+Splitter = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class AwkwardFiles:
+    """The files of a folder whose names keep Spark's readers from them."""
+
+    folder: str
+    listing: DataFrame
+    whole_file_bytes: int
+
+    def copied(self, chosen: DataFrame) -> tuple["TextFiles", DataFrame]:
+        """Scratch copies of those that are in the listing ``chosen``, and the ``new_name`` of each ``file_name``."""
+        spark = self.listing.sparkSession
+        wanted = self.listing.join(chosen, "file_name", "left_semi")
+        names = wanted.select("file_name", F.sha2("file_name", 256).alias("new_name"))
+        folder = scratch_folder(spark, "renamed-files")
+        copy_renamed(names, self.folder, folder)
+        return _open_folder(spark, folder, "", self.whole_file_bytes), names
 
 
 @dataclass(frozen=True)
 class TextFiles:
     """The files that were there when a location was opened. One that lands later is not among them.
 
-    ``listing`` has the ``file_name``, ``file_bytes`` and ``landed_at`` of each. When rows are asked for
-    ``in_order``, a file's rows lie in successive partitions, which is what ``write_ordered_text`` needs.
+    ``listing`` has the ``file_name``, ``file_bytes`` and ``landed_at`` of each; the time may be null for an empty
+    one. When rows are asked for ``in_order``, a file's rows lie in successive partitions, which is what
+    ``write_ordered_text`` needs.
     """
 
     listing: DataFrame
     whole: DataFrame
     in_blocks: DataFrame | None = None
+    awkward: AwkwardFiles | None = None
     archived: bool = False
     narrowed: bool = False
 
     def only(self, listing: DataFrame) -> "TextFiles | None":
-        """The files in a part of the listing, or None if it is empty. Older files than those are not opened."""
+        """The files with content in a part of the listing, or None if it has none. Older files are not opened."""
+        listing = listing.where(F.col("file_bytes") > 0)
         oldest = listing.agg(F.min("landed_at").cast("string")).first()[0]
         if oldest is None:
             return None
@@ -48,45 +83,69 @@ class TextFiles:
 
     def lines(self, *, in_order: bool = False) -> DataFrame:
         """``file_name, line_no, line_count, line``."""
-        large = None if self.in_blocks is None else numbering.lines_of_blocks(self.in_blocks)
-        return self._combined(numbering.lines_of_files(self.whole), large, "line_no", in_order)
+        return self._read(numbering.lines_of_files, numbering.lines_of_blocks, "line_no", in_order)
+
+    def records(self, *, skip_lines: int = 0, cut_unclosed: bool = False, in_order: bool = False) -> DataFrame:
+        """``file_name, record_no, record_count, record`` for what follows each file's first ``skip_lines`` lines.
 
-    def records(self, *, skip_lines: int = 0, in_order: bool = False) -> DataFrame:
-        """``file_name, record_no, record_count, record`` for what follows each file's first ``skip_lines`` lines."""
-        large = None if self.in_blocks is None else numbering.records_of_blocks(self.in_blocks, skip_lines)
-        return self._combined(numbering.records_of_files(self.whole, skip_lines), large, "record_no", in_order)
+        An unclosed quote makes one record of the rest of a file. ``cut_unclosed`` keeps only that record's first line.
+        """
+        routes = numbering.records_of_files, numbering.records_of_blocks
+        split = (partial(route, skip_lines=skip_lines, cut_unclosed=cut_unclosed) for route in routes)
+        return self._read(*split, "record_no", in_order)
 
-    def _combined(self, rows: DataFrame, large: DataFrame | None, number: str, in_order: bool) -> DataFrame:
+    def _read(self, of_files: Splitter, of_blocks: Splitter, number: str, in_order: bool) -> DataFrame:
+        rows, shuffled = of_files(self.whole), []
         if self.archived and not in_order:
             # An archived file is one value however large it is, so its rows are spread out before they are parsed.
             rows = rows.repartition("file_name", F.floor(F.col(number) / _ROWS_TOGETHER))
-        if large is not None:
-            rows = rows.unionByName(large.repartitionByRange("file_name", number) if in_order else large)
+        if self.in_blocks is not None:
+            shuffled.append(of_blocks(self.in_blocks))
+        if self.awkward is not None:
+            copies, names = self.awkward.copied(self.listing)
+            copied = copies._read(of_files, of_blocks, number, in_order=False)
+            shuffled.append(copied.withColumnRenamed("file_name", "new_name").join(names, "new_name").drop("new_name"))
+        for more in shuffled:
+            rows = rows.unionByName(more.repartitionByRange("file_name", number) if in_order else more)
         return rows.join(self.listing, "file_name", "left_semi") if self.narrowed else rows
 
 
-def _scanned_file() -> list[Column]:
+def scanned_file() -> list[Column]:
     """The listing's columns for the file being read. Spark percent-encodes its name, but leaves plus signs."""
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     values = name, F.col("_metadata.file_size"), F.col("_metadata.file_modification_time").cast(schemas.TIME)
     return [value.alias(column) for column, value in zip(_LISTED, values)]
 
 
-def block_lines(scan: DataFrame) -> DataFrame:
-    """Tag the lines of a batch or streaming text scan with their file and the block they were read from."""
-    block = F.col("_metadata.file_block_start").alias("block")
-    return scan.select(*_scanned_file(), block, F.col("value").alias("text"))
+def awkward_files(
+    spark: SparkSession, folder: str, ending: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> AwkwardFiles | None:
+    """A folder's finished files with that ending and an awkward name, or None if it has none."""
+    found = Location(spark, folder).files_like(_AWKWARD_NAMES)
+    found = [file for file in found if file.name.endswith(ending) and not _UNFINISHED_NAME.fullmatch(file.name)]
+    if not found:
+        return None
+    listing = spark.createDataFrame(pa.table(list(map(list, zip(*found))), names=_LISTED))
+    landed_at = F.timestamp_millis("landed_at").cast(schemas.TIME)
+    return AwkwardFiles(folder, listing.withColumn("landed_at", landed_at), whole_file_bytes)
 
 
-def _open_folder(spark: SparkSession, folder: str, pattern: str, whole_file_bytes: int) -> TextFiles:
+def _open_folder(spark: SparkSession, folder: str, ending: str, whole_file_bytes: int) -> TextFiles:
     Location(spark, folder).require()
-    scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    files = scan.select(*_scanned_file(), F.col("content").cast("string"))
-    listing, is_large = files.select(*_LISTED), F.col("file_bytes") > whole_file_bytes
-    if listing.where(is_large).isEmpty():
-        return TextFiles(listing, files)
-    in_blocks = block_lines(spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)).where(is_large)
-    return TextFiles(listing, files.where(~is_large), in_blocks)
+    scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{ending}")
+    can_open, is_large = ~F.col("_metadata.file_name").contains(":"), F.col("file_bytes") > whole_file_bytes
+    whole, in_blocks = scan.where(can_open).select(*scanned_file(), F.col("content").cast("string")), None
+    sizes = whole.select(*_LISTED)
+    if not sizes.where(is_large).isEmpty():
+        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{ending}").where(can_open)
+        line = F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text")
+        whole, in_blocks = whole.where(~is_large), lines.select(*scanned_file(), *line).where(is_large)
+
+    indexed = (unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles())
+    names = pa.table({"file_name": pa.array([name for name in indexed if ":" not in name], pa.string())})
+    listing = spark.createDataFrame(names).join(sizes, "file_name", "left").fillna(0, ["file_bytes"])
+    awkward = awkward_files(spark, folder, ending, whole_file_bytes)
+    return TextFiles(listing.union(awkward.listing) if awkward else listing, whole, in_blocks, awkward)
 
 
 def open_files(
@@ -94,11 +153,11 @@ def open_files(
 ) -> TextFiles:
     """The files at a location whose names have the given ending. A missing location is an error.
 
-    A location that ends in ``.parquet`` is an archive table, and any other is a folder. In a folder, empty
-    files and names that start with a dot or an underscore count as unfinished uploads and are not seen.
+    A location that ends in ``.parquet`` is an archive table, and any other is a folder. Every file in a folder
+    counts, so write a download elsewhere and move it in once it is whole.
     """
     if not location.rstrip("/").endswith(".parquet"):
-        return _open_folder(spark, location, f"*{ending}", whole_file_bytes)
+        return _open_folder(spark, location, ending, whole_file_bytes)
     files = read_table(spark, location, schemas.FILE_ARCHIVE).where(F.col("file_name").endswith(ending))
     listing = files.withColumn("file_bytes", F.octet_length("content").cast("long")).select(*_LISTED)
     return TextFiles(listing, files, archived=True)

@@ -60,10 +60,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def write_ordered_text(
     rows: DataFrame, folder: str, name: str, *, partition_by: Sequence[str], order_by: str, text: str
 ) -> None:
-    """Replace ``<folder>/<name>`` with one line of ``text`` per row.
+    """Write one line of ``text`` per row to ``<folder>/<name>``, replacing only the partitions that get rows.
 
     Nothing is shuffled: a file's rows must already lie in successive partitions of ``rows``. Its part
     files, read in the order of their names, then give its lines in order.
     """
     lines = rows.sortWithinPartitions(*partition_by, order_by).select(*partition_by, text)
-    replacing_writer(lines, partition_by).text(f"{folder}/{plain_name(name)}")
+    writer = replacing_writer(lines, partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.text(f"{folder}/{plain_name(name)}")

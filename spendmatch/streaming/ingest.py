@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendmatch.operators.parsing import parse_reports, raw_reports
-from spendmatch.plans.loads import append_parsed
+from spendmatch.functions.file_names import run_date_of
+from spendmatch.operators import parsing
+from spendmatch.plans.loads import append_parsed, next_file_load, unloaded_files
 from spendmatch.sources import stores
-from spendmatch.sources.numbering import lines_of_blocks
-from spendmatch.sources.text_files import block_lines
+from spendmatch.sources.text_files import awkward_files, open_files, scanned_file
 from spendmatch.sources.upsert_table import Change
 from spendmatch.streaming.batches import start_batches, watch
 
+_RAW_ENDING = "_raw.csv"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def stream_reports(
     spark: SparkSession,
@@ -20,19 +23,32 @@ def stream_reports(
     checkpoint: str,
     quarantine: str | None = None,
     every: str | None = None,
+    leading: int = parsing.LEADING_LINES,
+    trailing: int = parsing.TRAILING_LINES,
 ) -> StreamingQuery:
     """Watch a landing folder, and trim and append each new raw report to the delivery table exactly once.
 
-    Files must land whole, under new names. They are read in blocks, so their size is not limited. The
-    stream and ``load_reports`` skip each other's files, so either can take over from the other.
+    Files must land whole, under new names. The stream carries only those names, and the files are read as
+    ``load_reports`` reads them. The two skip each other's files, so either can take over from the other. Names
+    that Spark does not watch, such as those with a leading underscore, are looked for at the start and in each batch.
     """
     delivery = stores.delivery_table(spark, table)
 
-    def append(blocks: DataFrame, change: Change) -> None:
-        if not delivery.has_finished(change.name):
-            lines = lines_of_blocks(blocks).join(delivery.source_files(), "file_name", "left_anti")
-            files = raw_reports(lines.where(F.col("line_no") == 1))
-            append_parsed(delivery, parse_reports(lines), "line", change.name, quarantine, files)
+    def load_files(names: DataFrame) -> None:
+        landed = open_files(spark, landing, _RAW_ENDING)
+        due = landed.listing.join(names, "file_name", "left_semi").where(run_date_of("file_name").isNotNull())
+        if reports := landed.only(unloaded_files(delivery, due)):
+            parsed = parsing.parse_reports(reports.lines(), leading, trailing)
+            append_parsed(delivery, parsed, "line", next_file_load(delivery), quarantine, reports.listing)
+
+    def unwatched() -> DataFrame | None:
+        found = awkward_files(spark, landing, _RAW_ENDING)
+        return found and found.listing.select("file_name")
+
+    def append(names: DataFrame, change: Change) -> None:
+        load_files(names.union(more) if (more := unwatched()) else names)
 
-    scan = watch(spark, landing).format("text").load(lineSep="\n", pathGlobFilter="*_raw.csv")
-    return start_batches(block_lines(scan), checkpoint, append, every)
+    arrivals = watch(spark, landing).format("binaryFile").schema(_BINARY_FILE).load(pathGlobFilter=f"*{_RAW_ENDING}")
+    if waiting := unwatched():
+        load_files(waiting)
+    return start_batches(arrivals.select(*scanned_file()).select("file_name"), checkpoint, append, every)

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, StructType, TimestampNTZType
@@ -56,12 +57,23 @@ def _typed(value: object, kind: DataType) -> object:
     return parsers[type(kind)](str(value)) if type(kind) in parsers else value
 
 
-def frame(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
-    """Rows of a table, given by the values that matter. Dates, times and money may be written as text."""
-    schema = schemas.TABLES[table]
+def _arrow(table: str, rows: Iterable[dict]) -> pa.Table:
+    schema, rows = schemas.TABLES[table], list(rows)
     assert all(row.keys() <= set(schema.names) for row in rows)
     records = [_typed(_DEFAULTS.get(table, {}) | row, schema) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
+    """Rows of a table, given by the values that matter. Dates, times and money may be written as text."""
+    return spark.createDataFrame(_arrow(table, rows), schemas.TABLES[table])
+
+
+def data_folder(folder: Path, **tables: Iterable[dict]) -> str:
+    """A folder with a Parquet file for each table, whose rows are given as for ``frame``."""
+    for table, rows in tables.items():
+        pq.write_table(_arrow(table, rows), folder / f"{table}.parquet")
+    return str(folder)
 
 
 def grid(columns: str, *rows: tuple) -> list[dict]:

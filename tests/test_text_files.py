@@ -19,6 +19,12 @@ from spendmatch.sources.writers import export_csv, read_export, write_ordered_te
 from tests.rows import bag, frame, land, report, report_line
 
 PIECES = ["a", "bé", " ", "\\", ",", ",", '"', '"', '""', "\n", "\n", "\r\n"]
+CUT_OFF = {
+    "cut.csv": "a\r\nb\r",
+    "cut mark.csv": "\ufeffa\r",
+    "whole mark.csv": "\ufeffa\r\n",
+    "open.csv": 'a\n"b\r\nc\r',
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +41,7 @@ def whole_file_bytes(request, configure) -> int:
 
 
 def test_lines_are_numbered_alike_however_a_file_is_read(spark, tmp_path, texts, whole_file_bytes):
-    texts = texts | {"mark.csv": "\ufeffa\rb\r\n\r\nc"}
+    texts = texts | CUT_OFF | {"mark.csv": "\ufeffa\rb\r\n\r\nc"}
     expected = []
     for name, text in texts.items():
         lines = re.split(r"\r?\n", text.removeprefix("\ufeff"))
@@ -46,17 +52,48 @@ def test_lines_are_numbered_alike_however_a_file_is_read(spark, tmp_path, texts,
 
 @pytest.mark.parametrize("skip_lines", [0, 1])
 def test_records_and_fields_match_the_csv_module(spark, tmp_path, texts, whole_file_bytes, skip_lines):
-    texts = {name: text + "z" if name.startswith("f") else text for name, text in texts.items()}
     expected = []
     for name, text in texts.items():
         body = text.partition("\n")[2] if skip_lines else text
         records = list(csv.reader(io.StringIO(body, newline="")))
+        # A file's final line end is no text, even inside an unclosed quote, where the csv module keeps it.
+        unended = list(csv.reader(io.StringIO(re.sub(r"\r?\n\Z", "", body), newline="")))
+        records[: len(unended)] = unended
         expected += [(name, number, len(records), tuple(fields)) for number, fields in enumerate(records, 1)]
     records = open_files(spark, land(tmp_path, texts), whole_file_bytes=whole_file_bytes).records(skip_lines=skip_lines)
     got = records.withColumn("record", split_fields(F.col("record"))).collect()
     assert bag((*row[:3], tuple(row.record)) for row in got) == bag(expected)
 
 
+@pytest.mark.parametrize("cut_unclosed", [False, True])
+def test_records_of_cut_off_files_do_not_depend_on_their_size(spark, tmp_path, texts, configure, cut_unclosed):
+    configure({"spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.maxPartitionNum": "8"})
+    folder = land(tmp_path, texts | CUT_OFF | {f"cut {name}": f"{text}\r" for name, text in texts.items()})
+    whole, in_blocks = (
+        bag(open_files(spark, folder, whole_file_bytes=size).records(cut_unclosed=cut_unclosed)) for size in (10**6, 0)
+    )
+    assert whole == in_blocks
+    assert {("cut.csv", 2, 2, "b\r"), ("open.csv", 2, 2, '"b' if cut_unclosed else '"b\r\nc\r')} <= whole.keys()
+
+
+def test_no_name_and_no_empty_file_is_passed_over(spark, tmp_path, whole_file_bytes):
+    files = {name: f"{name}\nend" for name in ("plain", "_under", ".dot", "US: Daily", "_a:b %3A+é")}
+    files |= {"empty": "", "_empty": "", "empty: too": ""}
+    unfinished = {f".draft-{'0' * 32}": "half", "next._COPYING_": "half"}
+    opened = open_files(spark, land(tmp_path, files | unfinished), whole_file_bytes=whole_file_bytes)
+    assert bag(opened.listing, "file_name", "file_bytes") == bag((name, len(files[name].encode())) for name in files)
+    assert bag(opened.lines(), "file_name", "line") == bag((n, line) for n in files for line in files[n].splitlines())
+
+
+def test_staging_and_trimming_keep_the_reports_of_earlier_runs(spark, tmp_path):
+    for day in (20, 21):
+        landing = land(tmp_path / f"in-{day}", {f"A_2020-03-{day}_raw.csv": report(report_line(day))})
+        stage_reports(spark, landing, str(tmp_path))
+        trim_reports(spark, landing, str(tmp_path))
+    assert sorted(map(_text_of, tmp_path.glob("clean_reports/*/*"))) == [f"{report_line(day)}\n" for day in (20, 21)]
+    assert len(list(tmp_path.glob("trimmed_reports/file_name=*"))) == 2
+
+
 def test_fields_survive_joining_and_splitting(spark):
     values = ["plain", "", 'a "b"', "c,d", "e\nf", "g\rh", " i ", "\\", '"' * 50_001]
     record = spark.createDataFrame([(values,)], "fields array<string>")
