@@ -10,6 +10,8 @@ from spendmatch.schemas import DATE
 RAW_SUFFIX = "_raw"
 MONTHLY_EXPORT_NAME = "monthly_plan_%s_%s"
 _DATED_ENDING = "_yyyy-MM-dd_raw.csv"
+# Escaping can triple a value, and file systems allow 255 bytes. Shortened values are longer, so they equal no other.
+_FOLDER_VALUE_BYTES = 80
 
 
 def report_of(file_name: str) -> Column:
@@ -62,3 +64,10 @@ def landed_name() -> Column:
 def monthly_export_name(month: Column, run_date: Column) -> Column:
     """The name of a month's plan export on a run date."""
     return F.format_string(MONTHLY_EXPORT_NAME, F.date_format(month, "yyyy-MM"), run_date.cast("string"))
+
+
+def folder_value(name: str) -> Column:
+    """A name as it is, if it can label a folder. One that is long, empty or unprintable gives a prefix and a digest."""
+    fits = (F.octet_length(name) <= _FOLDER_VALUE_BYTES) & F.col(name).rlike(r"\A\P{C}+\z")
+    prefix = F.rpad(F.regexp_replace(name, r"\W", "_"), 20, "_")
+    return F.when(fits, F.col(name)).otherwise(F.concat_ws("-", prefix, F.sha2(name, 256)))

@@ -33,14 +33,14 @@ def daily_fee(monthly_fee: Column, day: Column, sharers: Column | int = 1) -> Co
     return F.try_divide(monthly_fee, days_in_month(day) * sharers)
 
 
-def pricing_rules() -> list[Rule]:
+def pricing_rules(impressions: str = "delivery_impressions") -> list[Rule]:
     """The rules, in order of precedence.
 
     The ad server decides whether a day is priced per action or per thousand, but the plan supplies
     the rate. CPM has no cap, and a flat fee accrues only on days that have delivery.
     """
     fee, day, structure = F.col("plan_planned_cost"), F.col("delivery_date"), "delivery_placement_cost_structure"
-    by_volume = per_thousand(F.col("delivery_impressions"), F.col("plan_placement_rate"))
+    by_volume = per_thousand(F.col(impressions), F.col("plan_placement_rate"))
     flat = reads_as("plan_cost_method", "Flat")
     return [
         Rule("zero_plan", fee == 0, F.lit(0)),
@@ -58,9 +58,9 @@ def _first_that_holds(cases: list[tuple[Column, Column]]) -> Column:
     return chain
 
 
-def delivered_cost() -> Column:
+def delivered_cost(impressions: str = "delivery_impressions") -> Column:
     """The cost under the first rule that holds. Null means "not priced" and is never turned into 0."""
-    return _first_that_holds([(rule.holds, rule.cost.cast(MONEY)) for rule in pricing_rules()])
+    return _first_that_holds([(rule.holds, rule.cost.cast(MONEY)) for rule in pricing_rules(impressions)])
 
 
 def pricing_rule() -> Column:

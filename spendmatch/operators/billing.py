@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendmatch import schemas
 from spendmatch.functions.pricing import delivered_cost
 from spendmatch.operators.rollup import rollup_delivery
-from spendmatch.operators.skew import skew_join
+from spendmatch.operators.skew import fan_out_join, skew_join
 from spendmatch.operators.snapshots import current_plan, with_snapshot_in_force
 
 Snapshots = Literal["all", "latest", "as_of"]
@@ -54,19 +54,28 @@ def as_billed(side: dict[str, str]) -> list[Column]:
     return [F.col(name).alias(billed) for name, billed in side.items()]
 
 
-def match_plan(daily: DataFrame, sized_plan: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-    """Pair each daily group with every plan row of its placement and month. Unplanned groups stay, once."""
-    left = daily.select("placement_id", "month_label", *also_on, *as_billed(DELIVERY_SIDE))
+def match_plan(
+    daily: DataFrame, sized_plan: DataFrame, also_on: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Pair each daily group with every plan row of its placement and month. Unplanned groups stay, once.
+
+    ``carry`` names further columns, of either side, to keep.
+    """
+    of_day, of_plan = ([name for name in carry if name in side.columns] for side in (daily, sized_plan))
+    left = daily.select("placement_id", "month_label", *also_on, *as_billed(DELIVERY_SIDE), *of_day)
     served_as = F.col("adserver_placement_id").alias("placement_id")
-    right = trafficked(sized_plan).select(served_as, "month_label", *also_on, *as_billed(PLAN_SIDE), "child_num")
-    matched = skew_join(left, right, ["placement_id", "month_label", *also_on], "left")
-    return matched.select(*DELIVERY_SIDE.values(), *PLAN_SIDE.values(), "child_num", *also_on)
+    terms = [*as_billed(PLAN_SIDE), "child_num", *of_plan]
+    right = trafficked(sized_plan).select(served_as, "month_label", *also_on, *terms)
+    matched = fan_out_join(left, right, ["placement_id", "month_label", *also_on])
+    return matched.select(*DELIVERY_SIDE.values(), *PLAN_SIDE.values(), "child_num", *also_on, *carry)
 
 
-def price_days(daily: DataFrame, sized_plan: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def price_days(
+    daily: DataFrame, sized_plan: DataFrame, also_on: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """The bill for daily groups, under a plan that already has its child counts."""
-    priced = match_plan(daily, sized_plan, also_on).withColumn("delivered_cost", delivered_cost())
-    return priced.select(*schemas.BILL.names, *also_on)
+    priced = match_plan(daily, sized_plan, also_on, carry).withColumn("delivered_cost", delivered_cost())
+    return priced.select(*schemas.BILL.names, *also_on, *carry)
 
 
 def cost_match(
@@ -105,12 +114,14 @@ def payable_plan(plan: DataFrame) -> DataFrame:
     return with_child_count(current_plan(plan), _CHILD_SCOPES["month"])
 
 
-def current_bill(delivery: DataFrame, plan: DataFrame, *, spelled: bool = True) -> DataFrame:
+def current_bill(
+    delivery: DataFrame, plan: DataFrame, *, spelled: bool = True, exclude: str = SEARCH_CAMPAIGNS
+) -> DataFrame:
     """The bill to pay: the newest plan only, with flat fees divided among that month's children.
 
     Summaries show no delivery names, and run faster with ``spelled`` false; see ``rollup_delivery``.
     """
-    return price_days(rollup_delivery(billable(delivery), spelled=spelled), payable_plan(plan))
+    return price_days(rollup_delivery(billable(delivery, exclude), spelled=spelled), payable_plan(plan))
 
 
 def planned(bill: DataFrame) -> DataFrame:

@@ -9,9 +9,17 @@ from spendmatch.functions.dates import fiscal_quarter, fiscal_year
 from spendmatch.functions.measures import money_total
 from spendmatch.functions.text import fold, reads_as
 from spendmatch.operators.billing import package_sizes
-from spendmatch.operators.flattening import flatten_plan, is_header, package_headers, plan_lines
+from spendmatch.operators.flattening import INTERACTIVE, TERMS, flatten_plan, is_header, package_headers, plan_lines
 from spendmatch.operators.skew import skew_join
-from spendmatch.operators.snapshots import current_plan, snapshot_diff
+from spendmatch.operators.snapshots import LINE, current_plan, newest_snapshot_date
+
+_PRICED_BY = (*TERMS, "adserver_placement_id", "package_id", "package_type")
+_SHOWN = {
+    "cost": "planned_cost",
+    "rate": "placement_rate",
+    "adserver_id": "adserver_placement_id",
+    "package_id": "package_id",
+}
 
 
 def _header_months(source: DataFrame) -> DataFrame:
@@ -53,10 +61,36 @@ def integrity_findings(source: DataFrame) -> DataFrame:
     )
 
 
-def pending_changes(source: DataFrame, plan: DataFrame, client: str, since: date, run_date: date) -> DataFrame:
-    """The lines that an extract on the run date would add, remove or change, for review before it is loaded."""
-    in_force = current_plan(plan.where(F.col("snapshot_date") < run_date))
-    return snapshot_diff(in_force.unionByName(flatten_plan(source, client, run_date, since=since)))
+def pending_changes(
+    source: DataFrame, plan: DataFrame, client: str, since: date, run_date: date, media: str = INTERACTIVE
+) -> DataFrame:
+    """The lines that an extract on the run date would add, remove or change, for review before it is loaded.
+
+    A line changes if anything does that moves its cost: its terms, its ad-server id, its package or its type. Of
+    its rows on either side, the greatest that the other side lacks is shown. Rows without a number are one line.
+    """
+    earlier = plan.where(F.col("snapshot_date") < run_date)
+    extract = flatten_plan(source, client, run_date, since=since, media=media)
+    is_new, in_old, in_new = F.col("snapshot_date") == run_date, F.col("in_old"), F.col("in_new")
+    version = F.struct((in_old != in_new).alias("differs"), *_PRICED_BY)
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (
+        current_plan(earlier)
+        .unionByName(extract)
+        .withColumns({name: fold(name) for name in ("cost_method", "package_type")})
+        .groupBy(*LINE, *_PRICED_BY)
+        .agg(F.bool_or(~is_new).alias("in_old"), F.bool_or(is_new).alias("in_new"))
+        .groupBy(*LINE)
+        .agg(F.max(F.when(in_old, version)).alias("old"), F.max(F.when(in_new, version)).alias("new"))
+        .where(F.col("old.differs") | F.col("new.differs"))
+        .select(
+            F.lit(run_date).alias("snapshot_date"),
+            *LINE,
+            newest_snapshot_date(earlier).alias("previous_date"),
+            change.alias("change_type"),
+            *(F.col(side)[name].alias(f"{side}_{shown}") for shown, name in _SHOWN.items() for side in ("old", "new")),
+        )
+    )
 
 
 def child_count_dilution(plan: DataFrame) -> DataFrame:

@@ -1,22 +1,22 @@
 """Differences between bills, and bringing a stored one up to date by pricing again only what has changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.functions.measures import day_bit, money_sum
+from spendmatch.functions.pricing import delivered_cost
 from spendmatch.operators.billing import (
     PLAN_SIDE,
     billable,
     billed_days,
-    current_bill,
+    match_plan,
     payable_plan,
     price_days,
     trafficked,
     with_child_count,
 )
-from spendmatch.operators.restatement import corrected_delivery
-from spendmatch.operators.rollup import keyed, rollup_delivery
+from spendmatch.operators.rollup import PLACEMENT_DAY, keyed, rollup_delivery
 from spendmatch.operators.skew import skew_join
 
 BILLED_MONTH = ["delivery_placement_id", "delivery_month"]
@@ -46,32 +46,52 @@ def outdated_months(bill: DataFrame, sized_plan: DataFrame) -> DataFrame:
     )
 
 
-def adjustments(old_bill: DataFrame, new_bill: DataFrame) -> DataFrame:
-    """The placement months whose cost differs between two bills. Going from unpriced to 0 is a difference."""
+def _changed_months(costs: DataFrame) -> DataFrame:
+    """The placement months whose sums of ``old_cost`` and ``new_cost`` differ."""
     old_cost, new_cost = F.col("old_cost"), F.col("new_cost")
-    old = old_bill.select(*BILLED_MONTH, F.col("delivered_cost").alias("old_cost"))
-    new = new_bill.select(*BILLED_MONTH, F.col("delivered_cost").alias("new_cost"))
     difference = F.coalesce(new_cost, F.lit(0)) - F.coalesce(old_cost, F.lit(0))
+    month = F.col("delivery_placement_id").alias("placement_id"), F.col("delivery_month").alias("month_label")
     return (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy(F.col("delivery_placement_id").alias("placement_id"), F.col("delivery_month").alias("month_label"))
+        costs.groupBy(*month)
         .agg(money_sum(old_cost).alias("old_cost"), money_sum(new_cost).alias("new_cost"))
         .where(~old_cost.eqNullSafe(new_cost))
         .withColumn("adjustment", difference.cast(schemas.MONEY_SUM))
     )
 
 
+def adjustments(old_bill: DataFrame, new_bill: DataFrame) -> DataFrame:
+    """The placement months whose cost differs between two bills. Going from unpriced to 0 is a difference."""
+    old = old_bill.select(*BILLED_MONTH, F.col("delivered_cost").alias("old_cost"))
+    new = new_bill.select(*BILLED_MONTH, F.col("delivered_cost").alias("new_cost"))
+    return _changed_months(old.unionByName(new, allowMissingColumns=True))
+
+
+def _recounted(delivery: DataFrame, plan: DataFrame, old_times: Column, new_times: Column) -> DataFrame:
+    """The adjustments if each delivery row counts ``new_times`` instead of ``old_times``.
+
+    Both versions of a day are summed side by side, so there is one roll-up and one join with the plan.
+    """
+    sums, costs = {}, {}
+    for side, times in {"old": old_times, "new": new_times}.items():
+        sums[f"in_{side}"] = F.bool_or(times > 0)
+        sums[f"{side}_impressions"] = F.sum(F.when(times > 0, F.col("impressions") * times))
+        costs[f"{side}_cost"] = F.when(F.col(f"in_{side}"), delivered_cost(f"{side}_impressions"))
+    daily = rollup_delivery(billable(delivery), spelled=False, **sums)
+    return _changed_months(match_plan(daily, payable_plan(plan), carry=list(sums)).withColumns(costs))
+
+
 def restatement_credits(delivery: DataFrame, plan: DataFrame) -> DataFrame:
     """The adjustments that are due because the bill counts double imports and superseded versions."""
-    billed, due = (current_bill(rows, plan, spelled=False) for rows in (keyed(delivery), corrected_delivery(delivery)))
-    return adjustments(billed, due)
+    rows = keyed(delivery).groupBy(*schemas.DELIVERY.names).agg(F.count("*").alias("copies"))
+    newest = keyed(delivery).groupBy(*PLACEMENT_DAY).agg(F.max("business_date").alias("newest_date"))
+    is_newest = F.col("business_date") == F.col("newest_date")
+    return _recounted(skew_join(rows, newest, PLACEMENT_DAY), plan, F.col("copies"), is_newest.cast("int"))
 
 
 def late_true_ups(delivery: DataFrame, plan: DataFrame, grace_days: int = 3) -> DataFrame:
     """The adjustments that late rows make to invoices which were cut ``grace_days`` after each month's end."""
-    dated = delivery.where(F.col("delivery_date").isNotNull())
-    in_time = dated.where(F.col("business_date") <= F.date_add(F.last_day("delivery_date"), grace_days))
-    return adjustments(*(current_bill(rows, plan, spelled=False) for rows in (in_time, dated)))
+    in_time = F.col("business_date") <= F.date_add(F.last_day("delivery_date"), grace_days)
+    return _recounted(delivery.where(F.col("delivery_date").isNotNull()), plan, in_time.cast("int"), F.lit(1))
 
 
 def overbilling(delivery: DataFrame, plan: DataFrame) -> DataFrame:

@@ -26,13 +26,6 @@ def newest_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     return skew_join(rows, newest, [*PLACEMENT_DAY, "version"], "left_semi").select(*schemas.DELIVERY.names)
 
 
-def corrected_delivery(delivery: DataFrame) -> DataFrame:
-    """Delivery without superseded versions, exact repeats and rows that have no placement day."""
-    newest = keyed(delivery).groupBy(*PLACEMENT_DAY).agg(F.max("business_date").alias("business_date"))
-    current = skew_join(keyed(delivery), newest, [*PLACEMENT_DAY, "business_date"], "left_semi")
-    return current.select(*schemas.DELIVERY.names).distinct()
-
-
 def overcount(delivery: DataFrame) -> DataFrame:
     """Split each campaign's stored monthly impressions into repeats, superseded versions and clean ones."""
     rows = keyed(delivery)

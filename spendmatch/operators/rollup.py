@@ -1,6 +1,8 @@
 """Sums of delivery. All combine on the map side, so a very busy placement reaches the shuffle as few rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
@@ -17,7 +19,9 @@ def keyed(delivery: DataFrame) -> DataFrame:
     return delivery.where(F.col("placement_id").isNotNull() & F.col("delivery_date").isNotNull())
 
 
-def rollup_delivery(delivery: DataFrame, *, spelled: bool = True) -> DataFrame:
+def rollup_delivery(
+    delivery: DataFrame, *, spelled: bool = True, also_by: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
     """Sum the six measures to the grain of billing: day, campaign, placement and the ad server's terms.
 
     Spellings that differ in case or padding fall together, and the smallest is shown. Rolling up a
@@ -25,15 +29,17 @@ def rollup_delivery(delivery: DataFrame, *, spelled: bool = True) -> DataFrame:
 
     Keeping a spelling makes Spark sort the rows and shuffle each name twice. A caller that shows no
     names can set ``spelled`` to false, and gets the same groups with their names folded.
+    Further keys and named aggregates follow the usual columns.
     """
     kinds = schemas.columns_of(schemas.DAILY_DELIVERY)
     folded = [fold(name) if spelled else fold(name).alias(name) for name in _NAMES]
     spellings = [F.min(name).alias(name) for name in _NAMES if spelled]
+    sums = [F.sum(name).cast(kinds[name]).alias(name) for name in schemas.MEASURES]
     return (
-        delivery.groupBy(*PLACEMENT_DAY, "campaign_id", "placement_rate", *folded)
-        .agg(*spellings, *(F.sum(name).cast(kinds[name]).alias(name) for name in schemas.MEASURES))
+        delivery.groupBy(*PLACEMENT_DAY, "campaign_id", "placement_rate", *folded, *also_by)
+        .agg(*spellings, *sums, *(value.alias(name) for name, value in aggregates.items()))
         .withColumn("month_label", month_label("delivery_date"))
-        .select(*kinds)
+        .select(*kinds, *also_by, *aggregates)
     )
 
 

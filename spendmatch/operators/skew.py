@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from spendmatch.sources.scratch import materialize
 
+# Of the keys with more rows than this, the largest are dealt into tiles. No other can hold a noticeable share.
+CROWD_ROWS = 1000
+CROWDED_KEYS = 1000
+TILES = 64
+
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is always free to split a hot key of ``rows`` over tasks.
@@ -21,6 +26,25 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
+def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``skew_join`` that also splits a hot key of ``other``, which adaptive execution cannot.
+
+    The rows that ``other`` has for a crowded key are dealt into tiles, and each of ``rows`` meets every tile that
+    got any. The list of such keys is short by construction, so Spark broadcasts it and no shuffle is added.
+    """
+    own_tile = F.pmod(F.hash(*other.columns), TILES)
+    sizes = other.groupBy(*keys).agg(
+        F.count("*").alias("size"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), own_tile)).alias("tiles"),
+    )
+    crowded = sizes.where(F.col("size") > CROWD_ROWS).orderBy(F.desc("size"), *keys).limit(CROWDED_KEYS)
+    tiles = F.filter(F.sequence(F.lit(0), F.lit(TILES - 1)), lambda tile: F.getbit("tiles", tile) == 1)
+    rows, other = (skew_join(side, crowded.select(*keys, tiles.alias("tiles")), keys, "left") for side in (rows, other))
+    rows = rows.withColumn("tile", F.explode(F.coalesce("tiles", F.array(F.lit(0)))))
+    other = other.withColumn("tile", F.when(F.col("tiles").isNotNull(), own_tile).otherwise(0))
+    return skew_join(rows.drop("tiles"), other.drop("tiles"), [*keys, "tile"], "left").drop("tile")
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows that are small but costly to process. Adaptive execution, seeing only bytes, would merge them."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

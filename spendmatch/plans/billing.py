@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.functions.dates import Grain
-from spendmatch.operators import billing, repricing
+from spendmatch.operators import billing, parsing, repricing
+from spendmatch.operators.flattening import INTERACTIVE
 from spendmatch.operators.rollup import rollup_delivery
 from spendmatch.operators.skew import skew_join
 from spendmatch.operators.statements import publisher_statements
@@ -15,16 +16,17 @@ from spendmatch.plans import loads
 from spendmatch.sources import stores
 from spendmatch.sources.folders import Location
 from spendmatch.sources.scratch import cached, materialize
-from spendmatch.sources.stores import read_table
+from spendmatch.sources.stores import read_plan, read_table
 from spendmatch.sources.upsert_table import Change, UpsertTable
 from spendmatch.sources.writers import export_csv, write_table
 
 
 def _read_inputs(spark: SparkSession, delivery: str, plan: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, delivery, schemas.DELIVERY), read_table(spark, plan, schemas.PLAN)
+    return read_table(spark, delivery, schemas.DELIVERY), read_plan(spark, plan)
 
 
 def _export(bill: DataFrame, out: str, run_date: date) -> DataFrame:
+    bill = materialize(bill, "bill")
     export_csv(bill, out, f"cost_match_{run_date - timedelta(days=1):%Y%m%d}")
     return bill
 
@@ -37,9 +39,11 @@ def export_bill(
     run_date: date,
     snapshots: billing.Snapshots = "all",
     child_scope: billing.ChildScope = "table",
+    exclude: str = billing.SEARCH_CAMPAIGNS,
 ) -> DataFrame:
     """Price all delivery against the stored plan, and export the bill as CSV named for the day before the run."""
-    bill = billing.cost_match(*_read_inputs(spark, delivery, plan), snapshots=snapshots, child_scope=child_scope)
+    inputs = _read_inputs(spark, delivery, plan)
+    bill = billing.cost_match(*inputs, snapshots=snapshots, child_scope=child_scope, exclude=exclude)
     return _export(bill, out, run_date)
 
 
@@ -51,30 +55,38 @@ def store_bill(
     snapshots: billing.Snapshots = "latest",
     child_scope: billing.ChildScope = "month",
     grain: Grain = "month",
+    exclude: str = billing.SEARCH_CAMPAIGNS,
 ) -> DataFrame:
     """Price all delivery and replace the bill table. By default this is the bill to pay, partitioned by month."""
-    bill = stores.bill_table(spark, table, grain)
-    bill.replace(billing.cost_match(*_read_inputs(spark, delivery, plan), snapshots=snapshots, child_scope=child_scope))
+    bill, inputs = stores.bill_table(spark, table, grain), _read_inputs(spark, delivery, plan)
+    bill.replace(billing.cost_match(*inputs, snapshots=snapshots, child_scope=child_scope, exclude=exclude))
     return bill.read()
 
 
-def add_to_bill(bill: UpsertTable, delivery: DataFrame, sized_plan: DataFrame, *changes: Change) -> None:
+def add_to_bill(bill: UpsertTable, delivery: DataFrame, sized_plan: DataFrame, exclude: str, *changes: Change) -> None:
     """Add new delivery rows to a bill table, rewriting only the partitions that they touch."""
-    with cached(rollup_delivery(billing.billable(delivery))) as daily:
+    with cached(rollup_delivery(billing.billable(delivery, exclude))) as daily:
         touched = bill.partitions_of(daily)
         bill.replace(repricing.add_delivery(bill.read(touched), daily, sized_plan), touched, *changes)
 
 
-def update_bill(spark: SparkSession, delivery_table: str, plan: str, table: str, grain: Grain = "month") -> DataFrame:
+def update_bill(
+    spark: SparkSession,
+    delivery_table: str,
+    plan: str,
+    table: str,
+    grain: Grain = "month",
+    exclude: str = billing.SEARCH_CAMPAIGNS,
+) -> DataFrame:
     """Add to the bill table, in one step, the loads of the delivery table that it does not have yet.
 
     This is the daily job for a large history: it reads no delivery but the new loads. Start it on an
     empty table, and use ``rebill`` when the plan changes.
     """
     delivery, bill = stores.delivery_table(spark, delivery_table), stores.bill_table(spark, table, grain)
-    terms = billing.payable_plan(read_table(spark, plan, schemas.PLAN))
+    terms = billing.payable_plan(read_plan(spark, plan))
     if pending := stores.pending_loads(delivery, bill):
-        add_to_bill(bill, delivery.read_loads(*pending), terms, *map(Change, pending))
+        add_to_bill(bill, delivery.read_loads(*pending), terms, exclude, *map(Change, pending))
     return bill.read()
 
 
@@ -88,15 +100,19 @@ def load_and_bill(
     client: str,
     since: date,
     run_date: date,
+    media: str = INTERACTIVE,
+    exclude: str = billing.SEARCH_CAMPAIGNS,
+    leading: int = parsing.LEADING_LINES,
+    trailing: int = parsing.TRAILING_LINES,
 ) -> DataFrame:
     """Load all landed reports and a fresh plan extract, then export the bill under that extract alone.
 
     If a load fails there is no bill, and a restart appends nothing twice.
     """
-    delivery = loads.load_reports(spark, landing, delivery_table)
-    plan = loads.load_plan(spark, plan_source, plan_table, client, since, run_date)
+    delivery = loads.load_reports(spark, landing, delivery_table, leading=leading, trailing=trailing)
+    plan = loads.load_plan(spark, plan_source, plan_table, client, since, run_date, media=media)
     extract = plan.read_loads(loads.extract_load(client, run_date))
-    return _export(billing.cost_match(delivery.read(), extract), out, run_date)
+    return _export(billing.cost_match(delivery.read(), extract, exclude=exclude), out, run_date)
 
 
 def rebill(spark: SparkSession, plan: str, table: str, out: str) -> DataFrame:
@@ -107,7 +123,7 @@ def rebill(spark: SparkSession, plan: str, table: str, out: str) -> DataFrame:
     They are named for the snapshot, and numbered in case it is loaded in parts.
     """
     Location(spark, table).require()
-    snapshots, bill = read_table(spark, plan, schemas.PLAN), stores.bill_table(spark, table)
+    snapshots, bill = read_plan(spark, plan), stores.bill_table(spark, table)
     new_plan = materialize(billing.payable_plan(snapshots), "payable-plan")
     outdated = materialize(repricing.outdated_months(bill.read(), new_plan), "outdated-months")
     name = f"adjustments_{new_plan.agg(F.max('snapshot_date')).first()[0]}"
@@ -126,9 +142,11 @@ def rebill(spark: SparkSession, plan: str, table: str, out: str) -> DataFrame:
     return adjustments
 
 
-def export_statements(spark: SparkSession, delivery: str, plan: str, out: str) -> DataFrame:
+def export_statements(
+    spark: SparkSession, delivery: str, plan: str, out: str, exclude: str = billing.SEARCH_CAMPAIGNS
+) -> DataFrame:
     """Export what each publisher is owed as CSV, one folder per month."""
-    bill = billing.current_bill(*_read_inputs(spark, delivery, plan), spelled=False)
+    bill = billing.current_bill(*_read_inputs(spark, delivery, plan), spelled=False, exclude=exclude)
     statements = materialize(publisher_statements(bill), "statements")
     export_csv(statements.withColumn("month", F.col("month_label")), out, "publisher_statements", ["month"])
     return statements

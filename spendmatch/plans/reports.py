@@ -31,7 +31,7 @@ from spendmatch.operators import (
     statements,
     timelines,
 )
-from spendmatch.sources.stores import read_table
+from spendmatch.sources.stores import read_plan, read_table
 from spendmatch.sources.text_files import open_files
 from spendmatch.sources.writers import export_csv, write_table
 
@@ -90,7 +90,7 @@ def _list_landed(spark: SparkSession, location: str) -> DataFrame:
 _READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "bill": partial(read_table, schema=schemas.BILL),
     "delivery": partial(read_table, schema=schemas.DELIVERY),
-    "plan": partial(read_table, schema=schemas.PLAN),
+    "plan": read_plan,
     "source": partial(read_table, schema=schemas.PLAN_SOURCE),
     "polls": partial(read_table, schema=schemas.FILE_POLLS),
     "reports": partial(read_table, schema=schemas.REPORTS),

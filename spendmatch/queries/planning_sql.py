@@ -64,9 +64,36 @@ FROM timeline WHERE differs AND previous_date IS NOT NULL
 
 SNAPSHOT_DIFF_SQL = _timeline_sql("FROM plan_snapshots") + _CHANGES
 
+_PRICED_BY = """
+placement_number, month_label, planned_cost, planned_impressions, placement_rate,
+lower(rtrim(cost_method, ' ')) AS method, adserver_placement_id, package_id, lower(rtrim(package_type, ' ')) AS kind
+"""
+
+
+def _shown_row_sql(side: str, other: str) -> str:
+    return f"""
+    FROM (SELECT *, true AS differs FROM (FROM {side} EXCEPT FROM {other}) UNION ALL SELECT *, false FROM {side})
+    QUALIFY row_number() OVER (
+        PARTITION BY placement_number, month_label
+        ORDER BY differs DESC, planned_cost DESC NULLS LAST, planned_impressions DESC NULLS LAST,
+                 placement_rate DESC NULLS LAST, method DESC NULLS LAST, adserver_placement_id DESC NULLS LAST,
+                 package_id DESC NULLS LAST) = 1
+    """
+
+
 PENDING_CHANGES_SQL = f"""
-{_timeline_sql(f"FROM plan_snapshots WHERE snapshot_date < DATE '2020-03-21' UNION ALL {FISCAL_PLAN_SQL}")}
-{_CHANGES} AND snapshot_date = DATE '2020-03-21'
+WITH previous AS (SELECT max(snapshot_date) FROM plan_snapshots WHERE snapshot_date < DATE '2020-03-21'),
+     stored AS (SELECT {_PRICED_BY} FROM plan_snapshots WHERE snapshot_date = (FROM previous)),
+     fresh AS (SELECT {_PRICED_BY} FROM ({FISCAL_PLAN_SQL}))
+SELECT DATE '2020-03-21' AS snapshot_date, coalesce(o.placement_number, n.placement_number) AS placement_number,
+       coalesce(o.month_label, n.month_label) AS month_label, (FROM previous) AS previous_date,
+       CASE WHEN o.differs IS NULL THEN 'added' WHEN n.differs IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+       o.planned_cost AS old_cost, n.planned_cost AS new_cost, o.placement_rate AS old_rate,
+       n.placement_rate AS new_rate, o.adserver_placement_id AS old_adserver_id,
+       n.adserver_placement_id AS new_adserver_id, o.package_id AS old_package_id, n.package_id AS new_package_id
+FROM ({_shown_row_sql("stored", "fresh")}) o FULL JOIN ({_shown_row_sql("fresh", "stored")}) n
+    ON o.placement_number IS NOT DISTINCT FROM n.placement_number AND o.month_label = n.month_label
+WHERE o.differs OR n.differs
 """
 
 TERMS_HISTORY_SQL = f"""

@@ -103,6 +103,10 @@ ADJUSTMENTS = schema_of(
     placement_id=LONG, month_label=TEXT, old_cost=MONEY_SUM, new_cost=MONEY_SUM, adjustment=MONEY_SUM
 )
 
+LEDGER = schema_of(
+    close_date=DATE, placement_id=LONG, month_label=TEXT, entry_type=TEXT, amount=MONEY_SUM, balance=MONEY_SUM
+)
+
 FILE_ARCHIVE = schema_of(file_name=TEXT, landed_at=TIME, content=TEXT)
 
 USER_PROFILES = schema_of(profile_id=LONG, user_name=TEXT, account_id=TEXT, list_pos=LONG)

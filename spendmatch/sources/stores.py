@@ -1,5 +1,6 @@
 """The stored tables that jobs share, and how each is partitioned."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,21 +9,55 @@ from spendmatch import schemas
 from spendmatch.functions.dates import Grain, labelled_month, period_partition
 from spendmatch.sources.append_table import AppendTable, is_append_table, read_finished_loads
 from spendmatch.sources.folders import Location
-from spendmatch.sources.upsert_table import UpsertTable, is_upsert_table, read_current_version, stored_partition_name
+from spendmatch.sources.upsert_table import (
+    UpsertTable,
+    current_folders,
+    is_upsert_table,
+    read_current_version,
+    stored_partition_name,
+)
 
-# File ids are issued in rising order. Keeping neighbours together confines a day's changes to a few buckets.
-FILE_BUCKETS = 256
-FILE_IDS_TOGETHER = 2**16
+# File ids are issued in rising order. Keeping neighbours together confines a day's changes to the newest ranges.
+FILE_IDS_TOGETHER = 2**20
+
+
+def _stored_columns(spark: SparkSession, folder: str) -> set[str] | None:
+    """The columns that a folder's Parquet data has, or None if it has no data file."""
+    try:
+        return {name.lower() for name in spark.read.parquet(folder).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read plain Parquet, or a table that these jobs keep, with its declared schema. A missing one is an error."""
+    """Read plain Parquet, or a table that these jobs keep, with its declared schema.
+
+    Absent input must not pass for empty input. So a missing path is an error, as is a plain folder without a data
+    file, and data that lacks a declared column, which Spark would fill with nulls.
+    """
     Location(spark, path).require()
     if is_upsert_table(spark, path):
-        return read_current_version(spark, path, schema)
-    if is_append_table(spark, path):
-        return read_finished_loads(spark, path, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        rows, folders = read_current_version(spark, path, schema), current_folders(spark, path)
+        columns = _stored_columns(spark, folders[0]) if folders else None
+    elif is_append_table(spark, path):
+        rows, columns = read_finished_loads(spark, path, schema), _stored_columns(spark, path)
+    elif columns := _stored_columns(spark, path):
+        rows = spark.read.schema(schema).parquet(path).select(*schema.names)
+    else:
+        raise FileNotFoundError(f"Input has no data file: {path}")
+    if columns and (missing := [name for name in schema.names if name not in columns]):
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return rows
+
+
+def read_plan(spark: SparkSession, path: str) -> DataFrame:
+    """Stored plan snapshots. A current-plan table is one snapshot, dated by the month that was refreshed last."""
+    plan = read_table(spark, path, schemas.PLAN)
+    if not is_upsert_table(spark, path):
+        return plan
+    return plan.withColumn("snapshot_date", F.lit(plan.agg(F.max("snapshot_date")).first()[0]).cast(schemas.DATE))
 
 
 def pending_loads(source: AppendTable, target: UpsertTable) -> list[str]:
@@ -49,9 +84,9 @@ def by_period(
 
 
 def by_file_id(spark: SparkSession, path: str, schema: StructType) -> UpsertTable:
-    """A changing table with a fixed number of partitions, by ``file_id``."""
-    stretch = F.call_function("div", F.col("file_id"), F.lit(FILE_IDS_TOGETHER))
-    return UpsertTable(spark, path, schema, "bucket", F.pmod(stretch, F.lit(FILE_BUCKETS)).cast("string"))
+    """A changing table with a partition for each range of ``file_id``, so that none grows with the history."""
+    id_range = F.call_function("div", F.col("file_id"), F.lit(FILE_IDS_TOGETHER))
+    return UpsertTable(spark, path, schema, "id_range", id_range.cast("string"))
 
 
 def delivery_table(spark: SparkSession, path: str) -> AppendTable:
@@ -64,6 +99,11 @@ def plan_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, schemas.PLAN, "snapshot_date")
 
 
+def ledger_table(spark: SparkSession, path: str) -> AppendTable:
+    """The invoices and adjustments that each close of the books has posted."""
+    return AppendTable(spark, path, schemas.LEDGER, "close_date")
+
+
 def restated_delivery_table(spark: SparkSession, path: str, grain: Grain = "month") -> UpsertTable:
     """Delivery with only the newest version of each placement day."""
     return by_period(spark, path, schemas.DELIVERY, "delivery_date", grain)

@@ -52,12 +52,17 @@ def stored_partition_name(spark: SparkSession, path: str) -> str | None:
     return folder and folder.rpartition("/")[2].partition("=")[0]
 
 
+def current_folders(spark: SparkSession, path: str, partitions: Collection[str] | None = None) -> list[str]:
+    """Where the table at ``path`` now has its partitions, or the given ones."""
+    folders = _current_pointer(spark, path)["folders"]
+    return [f"{path}/{folder}" for value, folder in folders.items() if partitions is None or value in partitions]
+
+
 def read_current_version(
     spark: SparkSession, path: str, schema: StructType, partitions: Collection[str] | None = None
 ) -> DataFrame:
     """The current rows of the table at ``path``, or of the given partitions only."""
-    folders = _current_pointer(spark, path)["folders"]
-    chosen = [f"{path}/{folder}" for value, folder in folders.items() if partitions is None or value in partitions]
+    chosen = current_folders(spark, path, partitions)
     return spark.read.schema(schema).parquet(*chosen) if chosen else no_rows(spark, schema)
 
 
@@ -83,7 +88,7 @@ class UpsertTable:
     partitions are not rewritten, and nothing is deleted; see ``superseded_folders``. One writer at a time.
 
     ``partition`` gives a row's partition as text that is fit for a folder name. It must have few
-    values, such as months, days or a fixed number of buckets.
+    values, such as months, days or wide ranges of ids.
     """
 
     spark: SparkSession
@@ -120,6 +125,8 @@ class UpsertTable:
         """
         if self.has_applied(*changes):
             return
+        if partitions is not None and stored_partition_name(self.spark, self.path) not in (None, self.partition_name):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition_name}; rebuild it as a whole first")
         pointers, before = _pointers(self.spark, self.path), _current_pointer(self.spark, self.path)
         pointers.make_folder()
         number = before["number"] + 1

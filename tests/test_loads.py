@@ -84,6 +84,35 @@ def test_a_report_is_loaded_once_whether_raw_or_staged(spark, tmp_path):
     assert loads.load_reports(spark, landing, table).read().count() == 2
 
 
+def test_reports_with_awkward_names_are_loaded_once_raw_or_staged(spark, tmp_path):
+    files = {f"{name}_2020-03-21_raw.csv": report(report_line(n)) for n, name in enumerate(["A", "_B", ".C", "US: D"])}
+    landing, staging = land(tmp_path / "in", files), str(tmp_path / "staging")
+    stage_reports(spark, landing, staging)
+    loads.load_staged_reports(spark, staging, str(tmp_path / "staged"))
+    for table in ("raw", "staged"):
+        loaded = loads.load_reports(spark, landing, str(tmp_path / table))
+        assert bag(loaded.read(), "placement_id") == bag(zip(range(4))) and len(loaded.finished_loads()) == 1
+
+
+def test_an_empty_download_is_too_short_and_can_be_fetched_again(spark, tmp_path):
+    landing = land(tmp_path / "in", {TODAY: "", "South_2020-03-21_raw.csv": report(report_line(1))})
+    assert (TODAY, "too_short") in bag(check_footers(spark, landing, str(tmp_path)), "file_name", "verdict")
+    table = loads.load_reports(spark, landing, str(tmp_path / "table"))
+    land(tmp_path / "in", {TODAY: report(report_line(2))})
+    assert bag(loads.load_reports(spark, landing, table.path).read(), "placement_id") == bag([(1,), (2,)])
+
+
+def test_the_envelope_the_medium_and_the_exclusion_are_options(spark, tmp_path):
+    lines = [report_line(1), report_line(1, 500).replace("Brand", "DART Search")]
+    landing = land(tmp_path / "in", {TODAY: "\n".join(["header", *lines])})
+    line = {"placement_key": 1, "month_start": "2020-03-01", "adserver_placement_id": 1}
+    view = frame(spark, "plan_source", line | {"placement_rate": 10}, line | {"media": "Radio", "placement_rate": 2})
+    locations = [stored(view, tmp_path / "source"), *(str(tmp_path / name) for name in ("delivery", "plan", "out"))]
+    options = {"media": "radio", "exclude": "brand", "leading": 1, "trailing": 0}
+    bill = load_and_bill(spark, landing, *locations, "ACME", SINCE, RUN_DATE, **options)
+    assert bag(bill, "delivery_campaign", "delivered_cost") == bag([("DART Search", 1)])
+
+
 def test_a_day_without_a_report_is_an_error(spark, tmp_path):
     landing = land(tmp_path / "in", {"North_2020-03-20_raw.csv": report(report_line()), TODAY: ""})
     with pytest.raises(loads.MissingReportError):

@@ -7,6 +7,7 @@ import pytest
 
 from spendmatch import schemas
 from spendmatch.operators.flattening import flatten_all_clients, flatten_plan
+from spendmatch.operators.plan_review import pending_changes
 from spendmatch.operators.snapshots import snapshot_diff, terms_history
 from spendmatch.plans import planning
 from tests.rows import bag, frame, grid, stored
@@ -112,6 +113,28 @@ def test_a_rerun_replaces_that_days_client_plans_only(spark, tmp_path):
     assert bag(spark.read.parquet(f"{out}/client_plans"), "snapshot_date", "client_key") == bag(expected)
 
 
+def test_clients_whose_names_cannot_be_folders_are_stored_too(spark, tmp_path):
+    clients = ["acme", "", "é" * 300, "é" * 301]
+    view = frame(spark, "plan_source", *({"placement_key": 1, "client": client} for client in clients))
+    planning.store_client_plans(spark, stored(view, tmp_path / "source"), str(tmp_path), JAN, RUN_DATE)
+    assert len(list(tmp_path.glob("client_plans/*/client_key=*"))) == len(clients)
+    assert bag(spark.read.parquet(str(tmp_path / "client_plans")), "client") == bag(zip(clients))
+
+
+def test_pending_changes_show_first_loads_cancellations_and_moved_ids(spark):
+    same = {"placement_number": "P1", "cost_method": "FLAT ", "adserver_placement_id": 1, "planned_cost": 290}
+
+    def changes(view: list[dict], plan: list[dict]):
+        tables = frame(spark, "plan_source", *view), frame(spark, "plan_snapshots", *plan)
+        return bag(pending_changes(*tables, "ACME", JAN, RUN_DATE), "change_type", "old_adserver_id", "new_adserver_id")
+
+    assert not changes([same], [{}])
+    assert changes([same], []) == bag([("added", None, 1)])
+    assert changes([], [{}]) == bag([("removed", 1, None)])
+    assert changes([same | {"adserver_placement_id": 2}], [{}]) == bag([("changed", 1, 2)])
+    assert changes([same | {"package_type": "Fee"}], [{}]) == bag([("changed", 1, 1)])
+
+
 # Hostile client names, made up for the test.
 @pytest.mark.parametrize("client", ["x' OR '1'='1", "A%", "a\\'; --", ":since", "${env:HOME}"])
 def test_a_parameter_value_never_changes_the_statement(spark, tmp_path, client):

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from collections import Counter
 from datetime import date
 from itertools import accumulate
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
+from spendmatch.operators.billing import cost_match
 from spendmatch.operators.skew import skew_join, with_running_totals
 from spendmatch.operators.snapshots import current_plan
 from spendmatch.queries import audits, billing, catalog, delivery, planning, steps
@@ -45,6 +47,23 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, as_on_a_clust
     assert "skew=true" in final_plan(regrouped)
 
 
+def test_an_id_with_a_third_of_the_plan_is_matched_in_many_tasks(spark, as_on_a_cluster):
+    number = F.col("placement_number")
+    lines = frame(spark, "plan_snapshots", {}).withColumn("placement_number", F.explode(F.expr("sequence(1, 9000)")))
+    plan = lines.withColumn("adserver_placement_id", F.when(number % 3 == 0, 0).otherwise(number).cast("long"))
+    bill = cost_match(frame(spark, "delivery", *({"placement_id": n} for n in (0, 1, -1, None))), plan)
+    tasks = bag(bill.select("delivery_placement_id", F.spark_partition_id()))
+    assert Counter(placement for placement, _ in tasks.elements()) == {0: 3000, 1: 1, -1: 1, None: 1}
+    assert max(tasks.values()) < 600
+
+
+def test_delivery_is_priced_once(spark, small_data, as_on_a_cluster):
+    assert "delivery.parquet" not in final_plan(billing.cost_match(spark, small_data))
+    late, restated = (query(spark, small_data) for query in (audits.late_delivery_true_up, audits.restatement_credits))
+    assert final_plan(late).count("delivery.parquet") == 1
+    assert len(re.findall(r"Join\S* \[[^\]]*tile#", final_plan(restated))) == 1
+
+
 def test_running_totals_carry_across_ranges(spark, as_on_a_cluster):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 7, 99) AS team")
     totals = with_running_totals(rows, group_by=["team"], order_by=[F.desc("id")], ids=F.col("id"))

@@ -1,5 +1,6 @@
 """Tables that are updated in place: untouched months stay as they are, and a stop or a repeat does no harm."""
 
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,13 +9,14 @@ import pytest
 from spendmatch import schemas
 from spendmatch.operators.billing import current_bill
 from spendmatch.operators.rollup import rollup_delivery
-from spendmatch.plans import billing, delivery
+from spendmatch.plans import billing, delivery, planning
+from spendmatch.session import checkpoint_folder
 from spendmatch.sources import stores
 from spendmatch.sources.scratch import scratch_folder, scratch_scope
 from spendmatch.sources.upsert_table import superseded_folders
 from spendmatch.sources.writers import write_table
 from tests.faults import stopped_before_commit
-from tests.rows import bag, frame, grid, report, report_line, stored
+from tests.rows import bag, frame, grid, land, report, report_line, stored
 
 
 def test_an_increment_rewrites_only_its_months_and_counts_once(spark, tmp_path):
@@ -136,6 +138,37 @@ def test_rebilling_finds_the_days_that_were_priced_before_a_line_was_added(spark
     assert bag(stores.bill_table(spark, table).read()) == bag(current_bill(loaded.read(), spark.read.parquet(plan)))
 
 
+def test_refreshing_one_month_of_the_plan_rebills_no_other(spark, tmp_path):
+    snapshots = stored(frame(spark, "plan_snapshots", {}, {"month_label": "Jan-2020"}), tmp_path / "snapshots")
+    served = stored(frame(spark, "delivery", {}, {"delivery_date": "2020-01-05"}), tmp_path / "delivery")
+    line = {"placement_key": 1, "adserver_placement_id": 1, "cost_method": "Flat", "planned_cost": 580}
+    source = stored(frame(spark, "plan_source", line), tmp_path / "source")
+    current, bill = str(tmp_path / "current"), str(tmp_path / "bill")
+    planning.publish_current_plan(spark, snapshots, current)
+    billing.store_bill(spark, served, current, bill)
+    planning.refresh_plan_month(spark, source, current, "ACME", date(2020, 2, 1), date(2020, 3, 21))
+    assert bag(billing.rebill(spark, current, bill, str(tmp_path))) == bag([(1, "Feb-2020", 10, 20, 10)])
+
+
+def test_absent_input_is_an_error_and_leaves_the_days_export(spark, tmp_path):
+    lines, empty = frame(spark, "plan_snapshots", {}), land(tmp_path / "empty", {})
+    served, plan = stored(frame(spark, "delivery", {}), tmp_path / "delivery"), stored(lines, tmp_path / "plan")
+    export = str(tmp_path), date(2020, 3, 21)
+    billing.export_bill(spark, served, plan, *export)
+    for inputs in ((empty, plan), (served, empty)):
+        with pytest.raises(FileNotFoundError, match="no data file"):
+            billing.export_bill(spark, *inputs, *export)
+    with pytest.raises(ValueError, match="lacks the columns adserver_placement_id"):
+        billing.export_bill(spark, served, stored(lines.drop("adserver_placement_id"), tmp_path / "narrow"), *export)
+    exported = spark.read.csv(str(tmp_path / "cost_match_20200320"), schemas.BILL, header=True)
+    assert bag(exported, "delivered_cost") == bag([(10,)])
+
+
+def test_distant_file_ids_never_share_a_partition(spark, tmp_path):
+    files = frame(spark, "report_files", *({"file_id": n * 2**32} for n in range(-2, 3)))
+    assert len(stores.file_catalog_table(spark, str(tmp_path)).partitions_of(files)) == 5
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path):
     table = stores.current_plan_table(spark, str(tmp_path))
     with pytest.raises(ValueError, match="2020-02"):
@@ -171,5 +204,4 @@ def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark
         passing = Path(urlparse(scratch_folder(spark, "passing")).path)
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert lasting.parent == Path(urlparse(shared).path)
+    assert lasting.parent == Path(urlparse(checkpoint_folder(spark)).path)
