@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from spendmatch.sources.append_table import finished_markers, is_append_table, read_loads
 from spendmatch.sources.folders import Location
 from spendmatch.sources.scratch import scratch_scope
-from spendmatch.sources.upsert_table import Change, is_upsert_table
+from spendmatch.sources.upsert_table import Change, UpsertTable, is_upsert_table
 
 # A backlog is worked off in batches of at most this many files, or this many loads.
 FILES_PER_BATCH = 20_000
@@ -49,6 +49,12 @@ def _stream_name(spark: SparkSession, checkpoint: str) -> str:
     return (folder / "stream-name").read_text()
 
 
+def require_own(table: UpsertTable, checkpoint: str) -> None:
+    """Refuse to add a stream to sums that another job or another checkpoint made. It would count rows again."""
+    if table.folders() and _stream_name(table.spark, checkpoint) not in table.applied_changes():
+        raise ValueError(f"{table.path} was not built by the stream that is checkpointed in {checkpoint}")
+
+
 def start_batches(stream: DataFrame, checkpoint: str, apply: ApplyBatch, every: str | None = None) -> StreamingQuery:
     """Call ``apply`` for each batch: at an interval such as ``"5 minutes"``, or else until the input runs dry."""
     name = _stream_name(stream.sparkSession, checkpoint)

@@ -9,17 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendmatch import schemas
 from spendmatch.functions.dates import Grain, labelled_month, month_label
-from spendmatch.operators.billing import payable_plan
+from spendmatch.operators.billing import SEARCH_CAMPAIGNS, payable_plan
 from spendmatch.operators.buys import BUY_MONTH, SERVED_MONTH, cpm_members
-from spendmatch.operators.rollup import daily_impressions
+from spendmatch.operators.rollup import daily_impressions, monthly_impressions
 from spendmatch.operators.skew import skew_join
 from spendmatch.plans.billing import add_to_bill
 from spendmatch.schemas import DATE, LONG, TEXT, schema_of
 from spendmatch.sources import stores
-from spendmatch.sources.scratch import materialize
-from spendmatch.sources.stores import read_table
+from spendmatch.sources.scratch import cached, materialize
+from spendmatch.sources.stores import read_plan
 from spendmatch.sources.upsert_table import Change, UpsertTable
-from spendmatch.streaming.batches import follow
+from spendmatch.streaming.batches import follow, require_own
 
 
 def stream_bill(
@@ -28,15 +28,20 @@ def stream_bill(
     plan: str,
     table: str,
     checkpoint: str,
-    grain: Grain = "month",
+    grain: Grain = "day",
     every: str | None = None,
+    exclude: str = SEARCH_CAMPAIGNS,
 ) -> StreamingQuery:
-    """Keep the bill table current. A day that arrives in pieces is summed in full and charged once."""
+    """Keep the bill table current. A day that arrives in pieces is summed in full and charged once.
+
+    A batch rewrites only the days that it has rows for. The table must be new, or this stream's own.
+    """
     bill = stores.bill_table(spark, table, grain)
-    terms = materialize(payable_plan(read_table(spark, plan, schemas.PLAN)), "payable-plan")
+    require_own(bill, checkpoint)
+    terms = materialize(payable_plan(read_plan(spark, plan)), "payable-plan")
 
     def add(batch: DataFrame, change: Change) -> None:
-        add_to_bill(bill, batch, terms, change)
+        add_to_bill(bill, batch, terms, exclude, change)
 
     return follow(spark, arrivals, schemas.DELIVERY, checkpoint, add, every)
 
@@ -74,18 +79,24 @@ def stream_goal_alerts(
 ) -> StreamingQuery:
     """Keep a table of the CPM buys that have reached their monthly goal, so that they can be paused.
 
-    Late rows and negative corrections can move an alert or withdraw it. So the daily sums are kept, and
-    the alerts of the months that a batch touches are derived from them again.
+    Late rows and negative corrections can move an alert or withdraw it. So the sums are kept day by day, and
+    the alerts of the buys that a batch touches are derived from them again.
     """
     alerts = goal_alerts_table(spark, table)
     day_schema = schema_of(placement_id=LONG, delivery_date=DATE, impressions=LONG)
-    days = stores.by_period(spark, f"{table}/_state/daily_impressions", day_schema, "delivery_date")
-    members = materialize(cpm_members(read_table(spark, plan, schemas.PLAN)), "cpm-members")
+    days = stores.by_period(spark, f"{table}/_state/daily_impressions", day_schema, "delivery_date", "day")
+    require_own(days, checkpoint)
+    members = materialize(cpm_members(read_plan(spark, plan)), "cpm-members")
 
     def add(batch: DataFrame, change: Change) -> None:
-        months = days.merge(
-            daily_impressions(batch), lambda stored, new: daily_impressions(stored.unionByName(new)), change
-        )
-        alerts.replace(goals_reached(days.read(months), members), months, change)
+        with cached(daily_impressions(batch)) as arrived:
+            touched = days.merge(arrived, lambda stored, new: daily_impressions(stored.unionByName(new)), change)
+            buys = skew_join(members, monthly_impressions(arrived), SERVED_MONTH, "left_semi")
+            buys = materialize(buys.select(*BUY_MONTH).distinct(), "touched-buys")
+        months = {day[: len("yyyy-MM")] for day in touched}
+        served = days.read([day for day in days.folders() if day.startswith(tuple(months))])
+        derived = goals_reached(served, skew_join(members, buys, BUY_MONTH, "left_semi"))
+        others = skew_join(alerts.read(months), buys, BUY_MONTH, "left_anti")
+        alerts.replace(derived.unionByName(others), months, change)
 
     return follow(spark, arrivals, schemas.DELIVERY, checkpoint, add, every)

@@ -3,23 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from spendmatch import schemas
-from spendmatch.functions.dates import Grain, period_partition
+from spendmatch.functions.dates import Grain
 from spendmatch.functions.measures import total
 from spendmatch.operators.rollup import PLACEMENT_DAY, keyed
-from spendmatch.schemas import DATE, LONG, MONEY_SUM, TEXT, columns_of, schema_of
+from spendmatch.schemas import DATE, LONG, MONEY_SUM, TEXT, schema_of
 from spendmatch.sources import stores
-from spendmatch.sources.append_table import AppendTable
+from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.upsert_table import Change, UpsertTable
-from spendmatch.streaming.batches import follow
+from spendmatch.streaming.batches import follow, require_own
 
 WINDOW_DAYS = 7
 
 _FIGURES = {"row_count": LONG, "impressions": LONG, "clicks": LONG, "media_cost": MONEY_SUM}
 _WINDOW = ["campaign_id", "window_end"]
 _VERSION = [*PLACEMENT_DAY, "business_date"]
+_SEEN = schema_of(business_date=DATE, digest=BinaryType(), first_batch=TEXT)
 
 
 def _add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -44,6 +45,7 @@ def stream_campaign_totals(
 ) -> StreamingQuery:
     """Keep each campaign's trailing seven-day totals current, however late a row arrives."""
     totals = campaign_totals_table(spark, table)
+    require_own(totals, checkpoint)
 
     def add(batch: DataFrame, change: Change) -> None:
         totals.merge(rolling_totals(batch), lambda stored, new: _add_up(stored.unionByName(new), _WINDOW), change)
@@ -51,25 +53,26 @@ def stream_campaign_totals(
     return follow(spark, arrivals, schemas.DELIVERY, checkpoint, add, every)
 
 
-def newest_figures_table(spark: SparkSession, path: str, grain: Grain = "month") -> UpsertTable:
+def newest_figures_table(spark: SparkSession, path: str, grain: Grain = "day") -> UpsertTable:
     """Each placement day's newest figures. ``business_dates`` lists all its versions, so that they can be counted."""
     day = {"placement_id": LONG, "delivery_date": DATE, "business_date": DATE, "versions": LONG}
     schema = schema_of(**day, **_FIGURES, business_dates=ArrayType(DATE))
     return stores.by_period(spark, path, schema, "delivery_date", grain)
 
 
-def _first_sightings(batch: DataFrame, seen: AppendTable, change: Change) -> DataFrame:
+def _first_sightings(batch: DataFrame, seen: UpsertTable, change: Change) -> DataFrame:
     """Record and return the distinct rows that no earlier batch had.
 
-    Copies share their business date, so only the batch's own span of dates is searched for them.
+    Only a digest of each row is kept. Copies share their business date, so only the batch's own dates are read.
     """
-    if not seen.has_finished(change.name):
-        day = F.col("business_date")
-        rows = batch.withColumn("business_month", period_partition(day))
-        months, *span = rows.agg(F.collect_set("business_month"), F.min(day), F.max(day)).first()
-        earlier = seen.read().where(F.col("business_month").isin(months) & day.between(*span))
-        seen.append(rows.subtract(earlier), change.name)
-    return seen.read_loads(change.name)
+
+    def with_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return stored.unionByName(arrived.join(stored, "digest", "left_anti"))
+
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.DELIVERY.names)), 256))
+    with cached(batch.distinct().withColumns({"digest": digest, "first_batch": F.lit(change.name)})) as rows:
+        dates = seen.merge(rows.select(*_SEEN.names), with_unseen, change)
+        return materialize(rows.join(seen.read(dates), ["digest", "first_batch"], "left_semi"), "first-sightings")
 
 
 def _with_new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -103,12 +106,13 @@ def _with_new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def stream_newest_figures(
-    spark: SparkSession, arrivals: str, table: str, checkpoint: str, grain: Grain = "month", every: str | None = None
+    spark: SparkSession, arrivals: str, table: str, checkpoint: str, grain: Grain = "day", every: str | None = None
 ) -> StreamingQuery:
     """Keep each placement day's newest figures, leaving out double imports and superseded versions."""
     figures = newest_figures_table(spark, table, grain)
-    seen_schema = schema_of(**columns_of(schemas.DELIVERY), business_month=TEXT)
-    seen = AppendTable(spark, f"{table}/_state/seen_rows", seen_schema, "business_month")
+    seen = stores.by_period(spark, f"{table}/_state/seen_digests", _SEEN, "business_date", grain)
+    if figures.folders() and not seen.folders():
+        raise ValueError(f"{table} does not record which rows it has seen; start a new table")
 
     def add(batch: DataFrame, change: Change) -> None:
         figures.merge(_first_sightings(keyed(batch), seen, change), _with_new_rows, change)

@@ -45,7 +45,7 @@ def stream_run_outcomes(
 
 def delays_table(spark: SparkSession, path: str) -> UpsertTable:
     schema = schema_of(file_id=LONG, landed_name=TEXT, delay_seconds=LONG)
-    return stores.by_period(spark, path, schema, landed_run_date("landed_name"))
+    return stores.by_period(spark, path, schema, landed_run_date("landed_name"), "day")
 
 
 def _earliest(events: DataFrame) -> DataFrame:
@@ -70,19 +70,21 @@ def stream_download_delays(
     """Pair finished runs with the files that landed within a day of them, to measure the download delay.
 
     Spark's own join of two streams cannot take a pair back when an earlier check turns up late. So both
-    kinds of event are kept by the month in their file name, and the months a batch touches are paired again.
+    kinds of event are kept by the day in their file name, and the days that a batch touches are paired again.
     """
     delays = delays_table(spark, table)
     event_schema = schema_of(landed_name=TEXT, file_id=LONG, at=TIME)
-    events = stores.by_period(spark, f"{table}/_state/events", event_schema, landed_run_date("landed_name"))
+    events = stores.by_period(spark, f"{table}/_state/events", event_schema, landed_run_date("landed_name"), "day")
     catalog = read_table(spark, files, schemas.REPORT_FILES)
     names = catalog.select("file_id", landed_name().alias("landed_name")).dropna()
 
     def add(batch: DataFrame, change: Change) -> None:
-        ready_runs = batch.groupBy("file_id").agg(F.min("at").alias("at")).join(names, "file_id")
+        first_id, last_id = batch.agg(F.min("file_id"), F.max("file_id")).first()
+        nearby = names.where(F.col("file_id").between(first_id, last_id))
+        ready_runs = batch.groupBy("file_id").agg(F.min("at").alias("at")).join(nearby, "file_id")
         with cached(ready_runs.unionByName(batch.where(F.col("file_id").isNull()))) as arrived:
-            months = events.merge(arrived, lambda stored, new: _earliest(stored.unionByName(new)), change)
-        delays.replace(_pair_up(events.read(months)), months, change)
+            days = events.merge(arrived, lambda stored, new: _earliest(stored.unionByName(new)), change)
+        delays.replace(_pair_up(events.read(days)), days, change)
 
     ready = arriving_rows(spark, polls, schemas.FILE_POLLS).where(is_available())
     landed = arriving_rows(spark, landings, schemas.FILE_ARCHIVE)

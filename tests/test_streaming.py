@@ -7,8 +7,10 @@ from functools import partial
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
+from spendmatch.plans.billing import update_bill
 from spendmatch.plans.loads import load_reports
 from spendmatch.sources import stores
+from spendmatch.sources.upsert_table import superseded_folders
 from spendmatch.streaming import billing, delivery, ingest, planning, report_runs
 from tests.faults import stopped_before_commit
 from tests.rows import bag, frame, grid, land, report, report_line, stored
@@ -61,6 +63,33 @@ def test_the_stream_and_the_batch_load_take_over_from_each_other(spark, tmp_path
     assert bag(load_reports(spark, arrivals, table).read(), "placement_id") == bag([(1,), (2,), (3,)])
 
 
+def test_names_that_spark_does_not_watch_are_streamed_too(spark, tmp_path, arrivals, table, checkpoint):
+    for wave in ({1: "_A", 2: "US: B"}, {3: ".C"}):
+        land(tmp_path / "arrivals", {f"{name}_2020-03-21_raw.csv": report(report_line(n)) for n, name in wave.items()})
+        catch_up(partial(ingest.stream_reports, spark, arrivals, table, checkpoint))
+    assert bag(spark.read.parquet(table), "placement_id") == bag([(1,), (2,), (3,)])
+
+
+def test_a_stream_refuses_a_bill_that_another_job_built(spark, tmp_path, table, checkpoint):
+    loaded = stores.delivery_table(spark, str(tmp_path / "loaded"))
+    loaded.append(frame(spark, "delivery", {}), "first")
+    plan = stored(frame(spark, "plan_snapshots", {}), tmp_path / "plan")
+    update_bill(spark, loaded.path, plan, table)
+    with pytest.raises(ValueError, match="not built by the stream"):
+        billing.stream_bill(spark, loaded.path, plan, table, checkpoint)
+
+
+@pytest.mark.parametrize(
+    ("job", "kept"), [(billing.stream_bill, ""), (billing.stream_goal_alerts, "/_state/daily_impressions")]
+)
+def test_a_late_row_rewrites_only_its_day(spark, tmp_path, arrivals, table, checkpoint, job, kept):
+    plan = stored(frame(spark, "plan_snapshots", {}), tmp_path / "plan")
+    for days in (["2020-02-10", "2020-02-11"], ["2020-02-10"]):
+        stored(frame(spark, "delivery", *({"delivery_date": day} for day in days)), arrivals)
+        catch_up(partial(job, spark, arrivals, plan, table, checkpoint))
+    assert [os.path.basename(folder) for folder in superseded_folders(spark, table + kept)] == ["day=2020-02-10"]
+
+
 def test_a_stream_over_a_loaded_table_sees_only_finished_loads(spark, tmp_path, table, checkpoint):
     loaded, day = stores.delivery_table(spark, str(tmp_path / "loaded")), frame(spark, "delivery", {})
     plan = stored(frame(spark, "plan_snapshots", {}), tmp_path / "plan")
