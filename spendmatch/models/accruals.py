@@ -17,7 +17,7 @@ from spendmatch.functions.text import fold, reads_as, words
 from spendmatch.models.regression import fit_regression, load_regression, report_quality
 from spendmatch.operators.billing import current_bill
 from spendmatch.sources.scratch import materialize
-from spendmatch.sources.stores import read_table
+from spendmatch.sources.stores import read_plan, read_table
 from spendmatch.sources.writers import write_table
 
 # No amount of money is as large as e to this power; the limit keeps a wild extrapolation finite.
@@ -105,7 +105,7 @@ def write_accruals(spark: SparkSession, delivery: str, plan: str, out: str, hold
 
     Without months to learn from there is no model, and the result is empty.
     """
-    inputs = read_table(spark, delivery, schemas.DELIVERY), read_table(spark, plan, schemas.PLAN)
+    inputs = read_table(spark, delivery, schemas.DELIVERY), read_plan(spark, plan)
     bill = current_bill(*inputs, spelled=False)
     months, model = materialize(placement_months(bill), "placement-months"), f"{out}/cost_model"
     teaches = F.col("actual_cost").isNotNull() & (F.col("month_start") < holdout_from)

@@ -2,7 +2,7 @@
 
 Delivery is a slowly drifting level, a dip at weekends that differs by placement, and occasional spikes
 and outages. The model fits the first two on a log scale and clips the rest. It is made of aggregates
-over a placement's recent days, so it needs no Python and no loop.
+over all of a placement's known days, weighted by their age, so it needs no Python and no loop.
 """
 
 from calendar import SATURDAY
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
+from spendmatch.functions.measures import total
 from spendmatch.models.regression import report_quality
 from spendmatch.operators.rollup import daily_impressions
 from spendmatch.sources.stores import read_table
@@ -23,8 +24,9 @@ HORIZON_DAYS = 14
 RECENT_DAYS = 14
 MIN_RECENT_DAYS = 7
 
-HISTORY_DAYS = 56
+# The level drifts faster than the weekend dip does, so old days fade from it sooner.
 HALF_LIFE_DAYS = 7
+DIP_HALF_LIFE_DAYS = 28
 MAX_LOG_SWING = 0.5
 
 # The weekend dip of all placements counts for as much as this many days of a placement's own.
@@ -37,16 +39,19 @@ def _is_weekend(day: str) -> Column:
 
 def fit_placements(delivery: DataFrame, cutoff: date) -> DataFrame:
     """Each running placement's log ``level``, weekend ``dip`` and plain recent mean, as known on the cutoff day."""
-    in_history = F.col("delivery_date").between(cutoff - timedelta(days=HISTORY_DAYS - 1), cutoff)
-    days = daily_impressions(delivery.where(in_history & (F.col("business_date") <= cutoff)))
+    days = daily_impressions(delivery.where((F.col("delivery_date") <= cutoff) & (F.col("business_date") <= cutoff)))
     age, weekend = F.datediff(F.lit(cutoff), "delivery_date"), _is_weekend("delivery_date")
     size, recent = F.log1p(F.greatest("impressions", F.lit(0))), age < RECENT_DAYS
+    dip_weight = F.pow(F.lit(0.5), age / DIP_HALF_LIFE_DAYS)
+    # A weighted median takes whole numbers as weights.
+    votes = F.floor(dip_weight * 10**6) + 1
+    weekend_size, weekday_size = (F.percentile(F.when(kind, size), 0.5, votes) for kind in (weekend, ~weekend))
 
     shapes = days.groupBy("placement_id").agg(
         F.avg(F.when(recent, F.col("impressions"))).alias("baseline"),
         F.count_if(recent).alias("recent_days"),
-        (F.median(F.when(weekend, size)) - F.median(F.when(~weekend, size))).alias("own_dip"),
-        F.least(F.count_if(weekend), F.count_if(~weekend)).alias("evidence"),
+        (weekend_size - weekday_size).alias("own_dip"),
+        F.least(*(total(F.when(kind, dip_weight)) for kind in (weekend, ~weekend))).alias("evidence"),
     )
     pooled_dip = shapes.select(F.coalesce(F.avg("own_dip"), F.lit(0.0))).scalar()
     own_part = F.coalesce("own_dip", F.lit(0.0)) * F.col("evidence")

@@ -1,30 +1,34 @@
 """Where each CPM buy will stand at the end of the month, while there is still time to act.
 
 The recent pace alone misleads, because flights start and end within a month. The goal that is still open
-misleads too, because publishers miss it. So the rest of the month is a blend of the two, with the weights
-that would have fitted earlier months best when they had as many days left.
+misleads too, because publishers miss it. So the rest of the month is a blend of these two and the month's own
+pace, with the weights that would have fitted earlier months best when they had as many days left.
 """
 
 from calendar import monthrange
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmatch.functions.dates import labelled_month, month_label, month_start
+from spendmatch import schemas
+from spendmatch.functions.dates import days_in_month, labelled_month, month_label, month_start
 from spendmatch.functions.measures import total
+from spendmatch.models.regression import report_quality
 from spendmatch.operators.buys import BUY_MONTH, SERVED_MONTH, cpm_members
 from spendmatch.operators.rollup import keyed
 from spendmatch.operators.skew import skew_join
 from spendmatch.sources.scratch import materialize
+from spendmatch.sources.stores import read_plan, read_table
+from spendmatch.sources.writers import write_table
 
 PACE_DAYS = 7
 
 # A buy is on track within this share of its goal.
 TOLERANCE = 0.1
 
-_SIGNALS = ("at_pace", "open_goal")
+_SIGNALS = ("at_pace", "open_goal", "in_line")
 
 
 def _standings(delivery: DataFrame, plan: DataFrame, cutoff: date) -> DataFrame:
@@ -44,25 +48,49 @@ def _standings(delivery: DataFrame, plan: DataFrame, cutoff: date) -> DataFrame:
         .agg(*(total(value).alias(name) for name, value in sums.items()))
         .withColumn("month_label", month_label("month"))
     )
+    days_gone = F.greatest(days_in_month("month") - days_left, F.lit(1))
     return (
         skew_join(cpm_members(plan.where(F.col("snapshot_date") <= cutoff)), placements, SERVED_MONTH, "left")
         .groupBy(*BUY_MONTH)
         .agg(F.max("goal").alias("goal"), *(total(name).alias(name) for name in sums))
         .withColumn("at_pace", F.col("recent") / min(PACE_DAYS, cutoff.day) * days_left)
         .withColumn("open_goal", F.greatest(F.col("goal") - F.col("delivered"), F.lit(0)).cast("double"))
+        .withColumn("month", labelled_month("month_label"))
+        .withColumn("in_line", F.col("delivered") / days_gone * days_left)
     )
 
 
-def _blend_weights(finished: DataFrame) -> list[float]:
-    """The weights of the two signals, by least squares. With nothing to learn from, the pace counts alone.
+def _blend_weights(standings: DataFrame, this_month: date) -> Column:
+    """The signals' weights for a row's month, by least squares over the months before it.
 
-    Errors grow with a buy, so each is weighed down by its size.
+    With nothing to learn from, the recent pace counts alone. Errors grow with a buy, so each is weighed down by
+    its size. Only a dozen sums per month are collected.
     """
     size, miss = F.col("goal") + F.abs("delivered"), F.col("final") - F.col("delivered") - F.col("at_pace")
     products = (total(F.col(signal) * other / size) for signal in _SIGNALS for other in (*map(F.col, _SIGNALS), miss))
-    equations = np.reshape(finished.agg(*products).first(), (len(_SIGNALS), -1))
-    corrections = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0]
-    return (corrections + (1, 0)).tolist()
+    sums = dict(standings.where(F.col("month") < this_month).groupBy("month").agg(F.array(*products)).collect())
+    equations, weights = np.zeros((len(_SIGNALS), len(_SIGNALS) + 1)), []
+    for month in [*sorted(sums), this_month]:
+        corrections = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0]
+        weights += [F.lit(month), F.lit((corrections + (1, 0, 0)).tolist())]
+        equations += np.resize(sums.get(month, 0.0), equations.shape)
+    return F.create_map(*weights)[F.col("month")]
+
+
+def _projections(delivery: DataFrame, plan: DataFrame, cutoff: date) -> DataFrame:
+    """The standings up to the cutoff's month, each ``projected`` with what its own earlier months taught."""
+    this_month = cutoff.replace(day=1)
+    standings = materialize(_standings(delivery, plan, cutoff).where(F.col("month") <= this_month), "standings")
+    weights = _blend_weights(standings, this_month)
+    to_come = F.greatest(sum(F.col(signal) * weights[place] for place, signal in enumerate(_SIGNALS)), F.lit(0))
+    return standings.withColumn("projected", F.col("delivered") + F.round(to_come).cast("long"))
+
+
+def _outlooks(projections: DataFrame, cutoff: date) -> DataFrame:
+    attainment = F.col("projected") / F.col("goal")
+    outlook = F.when(attainment < 1 - TOLERANCE, "short").when(attainment > 1 + TOLERANCE, "over").otherwise("on_track")
+    running = projections.where(F.col("month") == cutoff.replace(day=1))
+    return running.select(*BUY_MONTH, "goal", "delivered", "projected", outlook.alias("outlook"))
 
 
 def project_month_end(delivery: DataFrame, plan: DataFrame, cutoff: date) -> DataFrame:
@@ -70,15 +98,19 @@ def project_month_end(delivery: DataFrame, plan: DataFrame, cutoff: date) -> Dat
 
     Only what was known on the cutoff day is used.
     """
-    standings = materialize(_standings(delivery, plan, cutoff), "standings")
-    month, this_month = labelled_month("month_label"), cutoff.replace(day=1)
-    weights = _blend_weights(standings.where(month < this_month))
-    to_come = F.greatest(sum(F.col(signal) * weight for signal, weight in zip(_SIGNALS, weights)), F.lit(0))
+    return _outlooks(_projections(delivery, plan, cutoff), cutoff)
 
-    attainment = F.col("projected") / F.col("goal")
-    outlook = F.when(attainment < 1 - TOLERANCE, "short").when(attainment > 1 + TOLERANCE, "over").otherwise("on_track")
-    return (
-        standings.where(month == this_month)
-        .withColumn("projected", F.col("delivered") + F.round(to_come).cast("long"))
-        .select(*BUY_MONTH, "goal", "delivered", "projected", outlook.alias("outlook"))
+
+def write_projection(spark: SparkSession, delivery: str, plan: str, out: str, cutoff: date) -> DataFrame:
+    """Store the month-end projection, and its absolute error in the finished months beside a straight line's.
+
+    Each finished month is projected with weights from the months before it, so none is judged on what it taught.
+    """
+    projections = _projections(read_table(spark, delivery, schemas.DELIVERY), read_plan(spark, plan), cutoff)
+    errors = projections.where(F.col("month") < cutoff.replace(day=1)).agg(
+        F.count("*").alias("buy_months_checked"),
+        F.sum(F.abs(F.col("projected") - F.col("final"))).alias("model_error"),
+        F.sum(F.abs(F.col("delivered") + F.col("in_line") - F.col("final"))).alias("baseline_error"),
     )
+    report_quality(errors, out, "month_end_projection_quality")
+    return write_table(_outlooks(projections, cutoff), out, "month_end_projection")

@@ -4,17 +4,19 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendmatch.sources.scratch import materialize
 from spendmatch.sources.writers import write_table
 
 log = logging.getLogger(__name__)
 
-# Only the commonest tokens become features, which keeps the normal equations small on any amount of data.
-VOCABULARY_SIZE = 1000
-MIN_TOKEN_ROWS = 3
+# Every token is hashed to one of this many features, so the model's size is fixed and no word is left out.
+HASHED_FEATURES = 2**16
+MAX_PASSES = 60
 
 # The ridge penalty, as a number of rows that show no effect. Its pull fades as the data grows.
 PRIOR_ROWS = 1.0
@@ -23,14 +25,16 @@ PRIOR_ROWS = 1.0
 def fit_regression(examples: DataFrame, folder: str, numbers: Sequence[str] = ()) -> None:
     """Fit ``label`` on the ``tokens`` array and the numeric columns, by ``weight``, and save the model.
 
-    Ridge regression by normal equations takes one distributed pass. There must be at least one example.
+    Ridge regression by L-BFGS takes one distributed pass per step. There must be at least one example.
     """
-    size = examples.count()
-    vocabulary = {"vocabSize": VOCABULARY_SIZE, "minDF": min(MIN_TOKEN_ROWS, size)}
+    examples = materialize(examples.select("tokens", "label", "weight", *numbers).hint("rebalance"), "examples")
+    size, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
+    # Spark divides the penalty by the spread of the labels.
+    ridge = {"regParam": PRIOR_ROWS * spread / size, "standardization": False}
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="has_token", binary=True, **vocabulary),
+        HashingTF(inputCol="tokens", outputCol="has_token", binary=True, numFeatures=HASHED_FEATURES),
         VectorAssembler(inputCols=["has_token", *numbers], outputCol="features"),
-        LinearRegression(weightCol="weight", solver="normal", regParam=PRIOR_ROWS / size, standardization=False),
+        LinearRegression(weightCol="weight", solver="l-bfgs", maxIter=MAX_PASSES, tol=1e-5, **ridge),
     ]
     Pipeline(stages=stages).fit(examples).write().overwrite().save(f"{folder}/regression")
 

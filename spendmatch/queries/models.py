@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmatch.models.accruals import write_accruals
 from spendmatch.models.click_rate import evaluate_click_model
 from spendmatch.models.forecast import write_forecast
-from spendmatch.models.projection import project_month_end
+from spendmatch.models.projection import write_projection
 from spendmatch.models.segments import segment_placements
 from spendmatch.models.timeout_risk import evaluate_timeout_model
-from spendmatch.queries.standard import CLOSING_MONTH, RUN_DATE, delivery_and_plan, path_of, paths_of
+from spendmatch.queries.standard import CLOSING_MONTH, RUN_DATE, path_of, paths_of
 from spendmatch.sources.scratch import scratch_folder
 
 FORECAST_CUTOFF = date(2020, 2, 27)
@@ -45,4 +45,5 @@ def report_timeout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each CPM buy was heading, as seen from the middle of the month being closed."""
-    return project_month_end(*delivery_and_plan(spark, data_dir), CLOSING_MONTH.replace(day=15))
+    inputs = paths_of(data_dir, "delivery", "plan_snapshots")
+    return write_projection(spark, *inputs, scratch_folder(spark, "projection"), CLOSING_MONTH.replace(day=15))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from spendmatch.models.accruals import write_accruals
 from spendmatch.models.click_rate import evaluate_click_model
 from spendmatch.models.forecast import forecast_impressions
-from spendmatch.models.projection import project_month_end
+from spendmatch.models.projection import project_month_end, write_projection
+from spendmatch.models.regression import fit_regression, load_regression
 from spendmatch.models.segments import segment_placements
 from spendmatch.models.timeout_risk import evaluate_timeout_model, ranking_quality
 from spendmatch.operators.activity import activity_by_period, daily_activity
@@ -20,7 +21,7 @@ from spendmatch.queries import models
 from spendmatch.queries.billing import approx_cpm_quantiles
 from spendmatch.queries.delivery import approx_active_placements
 from spendmatch.queries.shared_sql import CURRENT_BILL_SQL, SETTLED_RUNS_SQL
-from spendmatch.queries.standard import delivery_and_plan
+from spendmatch.queries.standard import delivery_and_plan, paths_of
 from tests.duck import assert_matches_sql, connect
 from tests.rows import bag, frame, grid, stored
 
@@ -130,6 +131,29 @@ def test_the_forecast_shrugs_off_a_spike_and_ignores_what_was_not_known(spark):
         assert row.predicted == pytest.approx(500 if row.forecast_date.weekday() >= 5 else 1000, rel=0.05)
 
 
+def test_the_forecast_knows_a_weekend_dip_that_showed_only_months_ago(spark):
+    cutoff = date(2020, 2, 27)
+    days = [cutoff - timedelta(days=back) for back in range(140)]
+    served = [(day, day, 1000) for day in days if day.weekday() < 5]
+    served += [(day, day, 500) for day in days[70:] if day.weekday() >= 5]
+    delivery = frame(spark, "delivery", *grid("delivery_date business_date impressions", *served))
+    saturday = forecast_impressions(delivery, cutoff).where("forecast_date = '2020-02-29'").first()
+    assert saturday.predicted == pytest.approx(500, rel=0.05)
+
+
+def test_the_regression_learns_from_a_word_that_thousands_of_others_outnumber(spark, tmp_path):
+    common = spark.range(8000).selectExpr("array(string(id % 2000)) AS tokens", "0d AS label", "1d AS weight")
+    rare = spark.range(2).selectExpr("array('rare') AS tokens", "1d AS label", "1d AS weight")
+    fit_regression(common.union(rare), str(tmp_path))
+    assert load_regression(spark, str(tmp_path)).transform(rare).first().prediction > 0.5
+
+
+def test_the_projection_beats_a_straight_line_over_all_finished_months(spark, tmp_path, large_data):
+    write_projection(spark, *paths_of(large_data, "delivery", "plan_snapshots"), str(tmp_path), date(2020, 2, 15))
+    quality = spark.read.parquet(str(tmp_path / "month_end_projection_quality")).first()
+    assert quality.buy_months_checked > 1000 and quality.model_error < quality.baseline_error
+
+
 def test_the_month_end_projection_beats_a_straight_line(spark, medium_data):
     delivery, plan = delivery_and_plan(spark, medium_data)
     final = cpm_progress(delivery, plan.where("snapshot_date <= '2020-02-15'")).withColumnRenamed("delivered", "final")
