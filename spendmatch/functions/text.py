@@ -16,4 +16,5 @@ def reads_as(text: Column | str, value: str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The sorted, distinct, lower-cased runs of letters and digits in a name."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)))
+    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.sort_array(F.array_distinct(F.transform(runs, lambda run: F.lower(run))))

@@ -1,16 +1,17 @@
 """Find by name the plan line of a placement that delivers although nobody entered its ad-server id.
 
-Similarity is the Jaccard index of two names' words. The result is exact, yet names are never compared
-all against all. Equal names are reduced to one, and the rest take one of two routes:
+Similarity is the Jaccard index of two names' words, and the result is exact. Equal names are reduced to one,
+and each of the rest takes the cheaper of two routes:
 
 * Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) pairs
-  only names that share one of their rarest words.
-* In a crowded campaign even the rarest word of a short name is common. There each short name lists the
-  sets of words that it could share with a match, and the lines are reduced to the best one per set.
-  No pairs are formed, so the work grows only in proportion to the number of names.
+  only names that share one of their rarest words. Where even those are common, many names meet. So a word's
+  names are dealt into tiles, common words are compared as bits, and a pair is verified only at its first shared word.
+* A name with far fewer subsets of words than it has names to meet lists the sets that it could share with
+  a match, and the lines are reduced to the best one per set. No pairs are formed, so from there on the
+  work grows only in proportion to the number of names.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmatch.functions.dates import month_label, month_start
@@ -23,10 +24,15 @@ from spendmatch.sources.scratch import materialize
 
 _BLOCK = ["campaign", "month_label"]
 _NAME = [*_BLOCK, "words"]
+_WORD = [*_BLOCK, "word"]
 
-# A campaign month is crowded with more names than this on both sides. A short name has at most 2^12 word sets.
-CROWD_SIZE = 1000
-SHORT_NAME_WORDS = 12
+# Listing one set of words costs about as much as this many comparisons of bits.
+SET_COST = 64
+MAX_SET_WORDS = 14
+# A tile has about this many names of either side.
+TILE_NAMES = 1024
+# The commonest words of a campaign month are the bits of these two 64-bit columns.
+_MASKS = ("low_bits", "high_bits")
 
 # Keeps a bound such as 0.3 * 10 from being rounded up to 4.
 _SLACK = 1e-9
@@ -58,21 +64,34 @@ def _is_line() -> Column:
     return F.col("placement_number").isNotNull()
 
 
-def _distinct_names(rows: DataFrame, crowd_size: int) -> DataFrame:
-    """Each side's names with their ``shareable`` words, which the other side has too, from the rarest up."""
+def _distinct_names(rows: DataFrame, set_cost: int) -> DataFrame:
+    """Each side's names with their ``shareable`` words, which the other side has too, from the rarest up.
+
+    ``bits`` has the bit of each of these words, or null for a ``rare`` one.
+    """
     names = rows.groupBy(*_NAME, _is_line()).agg(F.min("placement_number").alias("placement_number"))
     names = names.select(*_NAME, "placement_number")
     lines, placements = F.count_if(_is_line()), F.count_if(~_is_line())
     uses = names.withColumn("word", F.explode("words"))
-    pairings = uses.groupBy(*_BLOCK, "word").agg((lines.cast("double") * placements).alias("pairings"))
-    blocks = names.groupBy(*_BLOCK).agg((F.least(lines, placements) > crowd_size).alias("crowded"))
+    pairings = uses.groupBy(*_WORD).agg((lines.cast("double") * placements).alias("pairings"))
+    pairings = materialize(pairings.where(F.col("pairings") > 0), "word-pairings")
+    commonness = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy(F.desc("pairings"), F.desc("word")))
+    common = pairings.select(*_WORD, commonness.alias("rank")).where(F.col("rank") <= 64 * len(_MASKS))
+    vocabulary = pairings.join(common, _WORD, "left").withColumn("bit", F.col("rank") - 1)
     ordered = (
-        skew_join(uses, pairings.where(F.col("pairings") > 0), [*_BLOCK, "word"])
+        skew_join(uses, vocabulary, _WORD)
         .groupBy(*names.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("pairings", "word")))["word"].alias("shareable"))
+        .agg(F.sort_array(F.collect_list(F.struct("pairings", "word", "bit"))).alias("ordered"))
+    )
+    blocks = names.groupBy(*_BLOCK).agg(F.least(lines, placements).alias("crowd"))
+    size = F.size("ordered")
+    return skew_join(ordered, blocks, _BLOCK).select(
+        *names.columns,
+        F.col("ordered.word").alias("shareable"),
+        F.col("ordered.bit").alias("bits"),
+        F.filter("ordered", lambda word: word["bit"].isNull())["word"].alias("rare"),
+        ((size <= MAX_SET_WORDS) & (F.pow(F.lit(2), size) * set_cost < F.col("crowd"))).alias("by_sets"),
     )
-    by_sets = F.col("crowded") & (F.size("shareable") <= SHORT_NAME_WORDS)
-    return skew_join(ordered, blocks, _BLOCK).withColumn("by_sets", by_sets).drop("crowded")
 
 
 def _least_shared(threshold: float) -> Column:
@@ -81,31 +100,74 @@ def _least_shared(threshold: float) -> Column:
 
 
 def _similarity(shared: Column) -> Column:
-    return shared / (F.size("words") + F.col("line_size") - shared)
+    return shared / (F.col("size") + F.col("line_size") - shared)
 
 
-def _matches_by_prefix(names: DataFrame, threshold: float) -> DataFrame:
-    """Candidates for every pair of names of which at least one does not go by word sets."""
-    shareable = F.size("shareable")
+def _mask(bits: Column, part: int) -> Column:
+    """Bits ``64 * part`` and up of a list of bit numbers, as one number."""
+    one = F.lit(1).cast("long")
+    own = F.filter(bits, lambda bit: F.shiftright(bit, 6) == part)
+    return F.aggregate(own, one - 1, lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", one, bit % 64)))
+
+
+def _prefix_entries(names: DataFrame, threshold: float) -> DataFrame:
+    """A row for each word that can be the first that a name shares with a match, and what lies before and after it."""
+    shareable, position = F.size("shareable"), F.col("position")
     prefix = F.slice("shareable", 1, F.greatest(shareable - _least_shared(threshold) + 1, F.lit(0)))
+    masks = {name: _mask(F.col("bits"), part) for part, name in enumerate(_MASKS)}
+    masks |= {f"{name}_before": _mask(F.slice("bits", 1, position), part) for part, name in enumerate(_MASKS)}
+    sizes = {
+        "size": F.size("words"),
+        "words_left": shareable - position,
+        "rare_left": F.greatest(F.size("rare") - position, F.lit(0)),
+    }
     entries = names.select("*", F.posexplode(prefix).alias("position", "word"))
-    words_left = shareable - F.col("position")
-    lines = entries.where(_is_line()).select(
-        *_BLOCK,
-        "word",
-        "placement_number",
-        F.col("by_sets").alias("line_by_sets"),
-        F.col("shareable").alias("line_words"),
-        F.size("words").alias("line_size"),
-        words_left.alias("line_words_left"),
+    return entries.withColumns(masks | sizes).drop("shareable", "bits")
+
+
+def _tiled(entries: DataFrame, threshold: float, tile_names: int) -> DataFrame:
+    """Deal each word's names of either side into tiles, and copy every name to each tile of the other side.
+
+    An entry is dropped if the words that it has left would not do even for the shortest name that it could meet.
+    """
+    sides = {"placement": ~_is_line(), "line": _is_line()}
+    crowds = entries.groupBy(*_WORD).agg(
+        *(F.ceil(F.count_if(is_side) / tile_names).alias(f"{side}_tiles") for side, is_side in sides.items()),
+        *(F.min(F.when(is_side, F.col("size"))).alias(f"shortest_{side}") for side, is_side in sides.items()),
+    )
+    partner = F.when(_is_line(), F.col("shortest_placement")).otherwise(F.col("shortest_line"))
+    can_match = F.col("words_left") * (1 + threshold) + _SLACK >= threshold * (F.col("size") + partner)
+    tiled = skew_join(entries, crowds, _WORD).where(can_match)
+    for side, is_side in sides.items():
+        tiles = F.col(f"{side}_tiles")
+        own, every = F.array(F.pmod(F.hash("words"), tiles)), F.sequence(F.lit(0), tiles - 1)
+        tiled = tiled.withColumn(f"{side}_tile", F.explode(F.when(is_side, own).otherwise(every)))
+    return tiled.select(*entries.columns, "placement_tile", "line_tile")
+
+
+def _matches_by_prefix(names: DataFrame, threshold: float, tile_names: int) -> DataFrame:
+    """One candidate for every pair of names that may match, and of which at least one does not go by word sets."""
+    tiled = _tiled(materialize(_prefix_entries(names, threshold), "prefix-entries"), threshold, tile_names)
+    tile = [*_WORD, "placement_tile", "line_tile"]
+    described = ["by_sets", "size", "rare", "rare_left", *_MASKS]
+    lines = tiled.where(_is_line()).select(
+        *tile, "placement_number", *(F.col(name).alias(f"line_{name}") for name in described)
     )
     kinds_of_line = F.array_distinct(F.array(F.lit(False), ~F.col("by_sets")))
-    placements = entries.where(~_is_line()).withColumn("line_by_sets", F.explode(kinds_of_line))
-    similarity = _similarity(F.size(F.array_intersect("shareable", "line_words")))
+    placements = tiled.where(~_is_line()).drop("placement_number").withColumn("line_by_sets", F.explode(kinds_of_line))
+
+    def common_words(which: str = "") -> Column:
+        return sum(F.bit_count(F.col(name + which).bitwiseAND(F.col(f"line_{name}"))) for name in _MASKS)
+
+    may_match = _similarity(common_words() + F.least("rare_left", "line_rare_left")) >= threshold
+    no_rare_before = ~F.arrays_overlap(F.slice("rare", 1, F.col("position")), "line_rare")
+    shared = common_words() + F.size(F.array_intersect("rare", "line_rare"))
+    keys = [*tile, "line_by_sets"]
     return (
-        skew_join(placements.drop("placement_number"), lines, [*_BLOCK, "word", "line_by_sets"])
-        .where(_similarity(F.least(words_left, "line_words_left")) >= threshold)
-        .select(*_NAME, "placement_number", similarity.alias("similarity"))
+        spread(placements, *keys)
+        .join(spread(lines, *keys).hint("merge"), keys)
+        .where(F.when((common_words("_before") == 0) & may_match, no_rare_before))
+        .select(*_NAME, "placement_number", _similarity(shared).alias("similarity"))
     )
 
 
@@ -127,24 +189,25 @@ def _matches_by_sets(names: DataFrame, threshold: float) -> DataFrame:
     lines = sets.where(_is_line()).groupBy(*_BLOCK, "word_set").agg(shortest.alias("line"))
     placements = sets.where(~_is_line()).select(*_NAME, "word_set", F.bit_count("choice").alias("shared"))
     matched = skew_join(placements, lines.select(*_BLOCK, "word_set", "line.*"), [*_BLOCK, "word_set"])
+    matched = matched.withColumn("size", F.size("words"))
     return matched.select(*_NAME, "placement_number", _similarity(F.col("shared")).alias("similarity"))
 
 
 def suggest_matches(
-    delivery: DataFrame, plan: DataFrame, threshold: float = 0.5, crowd_size: int = CROWD_SIZE
+    delivery: DataFrame, plan: DataFrame, threshold: float = 0.5, set_cost: int = SET_COST, tile_names: int = TILE_NAMES
 ) -> DataFrame:
     """For each unplanned placement month, the untrafficked line of its campaign with the most similar name.
 
-    ``crowd_size`` only chooses between the two routes; the result does not depend on it.
+    ``set_cost`` chooses between the two routes and ``tile_names`` sizes the tasks; the result depends on neither.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     current = current_plan(plan)
     rows = _unplanned_names(delivery, current).unionByName(_open_lines(current), allowMissingColumns=True)
     rows = materialize(rows, "placement-names")
-    names = spread(materialize(_distinct_names(rows, crowd_size), "distinct-names"), *_NAME)
+    names = spread(materialize(_distinct_names(rows, set_cost), "distinct-names"), *_NAME)
     best = (
-        _matches_by_prefix(names, threshold)
+        _matches_by_prefix(names, threshold, tile_names)
         .unionByName(_matches_by_sets(names, threshold))
         .where(F.col("similarity") >= threshold)
         .groupBy(*_NAME)

@@ -39,7 +39,7 @@ FROM ({CURRENT_PLAN_SQL}) LEFT JOIN ({MONTHLY_IMPRESSIONS_SQL}) USING (adserver_
 WHERE strptime(month_label, '%b-%Y') < DATE '2020-03-01' AND reason IS NOT NULL
 """
 
-_WORDS = r"list_distinct(regexp_extract_all(lower(placement), '[\p{L}\p{N}]+'))"
+_WORDS = r"list_distinct([lower(run) FOR run IN regexp_extract_all(placement, '[\p{L}\p{N}]+')])"
 
 SUGGESTED_MATCHES_SQL = f"""
 SELECT placement_id, month_label, placement_number,

@@ -41,15 +41,17 @@ def test_a_package_that_does_not_exist_links_nothing(spark):
     assert bag(groups) == bag([(1, 1, 1, 0), (2, 2, 3, 2), (3, 2, 3, 2), (4, 2, 3, 2), (5, 5, 1, 0)])
 
 
-@pytest.mark.parametrize("crowd_size", [0, 1000], ids=["crowded", "quiet"])
+@pytest.mark.parametrize(("set_cost", "tile_names"), [(0, 1000), (1000, 5)], ids=["by sets", "in small tiles"])
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_suggestions_equal_the_best_of_all_pairs(spark, threshold, crowd_size):
+def test_suggestions_equal_the_best_of_all_pairs(spark, threshold, set_cost, tile_names):
     chance = random.Random(2)
     vocabulary = [f"w{number}" for number in range(40)] + ["café", "特集"]
 
     def name() -> set[str]:
         size = chance.choice([0, 1, 2, 3, 4, 5, 6, 8, 12, 25])
-        return set(chance.sample(vocabulary[-max(2 * size, 9) :], size))
+        first = chance.randrange(250)
+        rare = {f"r{word}" for word in range(first, first + chance.choice([0, 0, 2, 20]))}
+        return set(chance.sample(vocabulary[-max(2 * size, 9) :], size)) | rare
 
     served = [(chance.randrange(150), chance.choice("AB"), name()) for _ in range(200)]
     lines = [(f"P{number}", chance.choice("AB"), name()) for number in range(120)]
@@ -64,11 +66,17 @@ def test_suggestions_equal_the_best_of_all_pairs(spark, threshold, crowd_size):
     columns = "placement_number campaign placement adserver_placement_id"
     plan = grid(columns, *((n, f"{c.lower()} ", " | ".join(w), None) for n, c, w in lines))
     tables = frame(spark, "delivery", *delivery), frame(spark, "plan_snapshots", *plan)
-    found = suggest_matches(*tables, threshold, crowd_size)
+    found = suggest_matches(*tables, threshold, set_cost, tile_names)
     expected = [(placement, min(pairs)[1], -min(pairs)[0]) for placement, pairs in best.items()]
     assert expected and bag(found.drop("month_label")) == bag(expected)
 
 
+def test_a_word_stays_whole_even_if_lower_casing_splits_its_letter(spark):
+    line = {"placement": "İstanbul Video", "adserver_placement_id": None}
+    tables = frame(spark, "delivery", {"placement": "İSTANBUL"}), frame(spark, "plan_snapshots", line)
+    assert bag(suggest_matches(*tables), "similarity") == bag([(0.5,)])
+
+
 def test_fee_shares_follow_the_largest_remainders(spark, many_ranges):
     chance = random.Random(3)
     served = {placement: chance.choice([0, -5, 7, 7, chance.randrange(10**15)]) for placement in range(60)}
