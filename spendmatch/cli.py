@@ -13,8 +13,8 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spendmatch.models import accruals, click_rate, forecast, segments, timeout_risk
-from spendmatch.plans import billing, catalog, delivery, loads, planning, report_files
+from spendmatch.models import accruals, click_rate, forecast, projection, segments, timeout_risk
+from spendmatch.plans import billing, catalog, delivery, invoicing, loads, planning, report_files
 from spendmatch.plans.reports import REPORTS, run_report
 from spendmatch.session import build_session
 from spendmatch.sources.database import DatabaseTable
@@ -63,9 +63,12 @@ JOBS: tuple[Callable, ...] = (
     billing.load_and_bill,
     billing.rebill,
     billing.export_statements,
+    invoicing.invoice_clients,
+    invoicing.close_months,
     catalog.resolve_requests,
     catalog.plan_report_runs,
     catalog.review_report_runs,
+    catalog.load_requested_reports,
     catalog.write_manifest,
     catalog.store_listings,
     catalog.import_file_catalog,
@@ -79,6 +82,7 @@ JOBS: tuple[Callable, ...] = (
     report_runs.stream_run_outcomes,
     report_runs.stream_download_delays,
     forecast.write_forecast,
+    projection.write_projection,
     click_rate.evaluate_click_model,
     accruals.write_accruals,
     segments.segment_placements,
@@ -117,6 +121,10 @@ _HELP = {
     "checkpoint": "folder in which the stream records its progress",
     "every": "keep running, with a batch at this interval, such as '5 minutes'",
     "grain": "what a new table is partitioned by",
+    "media": "the medium whose plan rows count",
+    "exclude": "leave out campaigns whose name contains this",
+    "leading": "lines, or records, before a report's rows",
+    "trailing": "lines, or records, after a report's rows",
     "run_date": "day of the run, as yyyy-mm-dd",
     "since": "first day of the first month",
     "month": "first day of the month",

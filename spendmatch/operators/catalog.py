@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.functions.dates import business_date
-from spendmatch.functions.file_names import landed_name, local_name
+from spendmatch.functions.file_names import landed_name, local_name, run_date_of
 from spendmatch.functions.run_status import is_available
 from spendmatch.operators.listings import page_items, paging_check
-from spendmatch.operators.skew import skew_join
+from spendmatch.operators.skew import skew_join, with_running_totals
 from spendmatch.sources.scratch import materialize
 
 Pick = Literal["first", "last"]
@@ -84,6 +84,30 @@ def run_list(requested: DataFrame) -> DataFrame:
     )
 
 
+def run_states(requested: DataFrame, files: DataFrame, runs: DataFrame, landed: DataFrame) -> DataFrame:
+    """How far each requested report has come on its run date: its file, that file's name and its ``state``.
+
+    ``runs`` has each polled file's ``outcome``, and ``landed`` a ``file_name`` per download. The state is the first
+    step that failed, or else ``loaded``.
+    """
+    wanted = requested.where(F.col("report_id").isNotNull()).select("report_id", "run_date").distinct()
+    newest = latest_files(files).withColumn("date_range", F.struct("end_date"))
+    run_date = F.date_add("end_date", 1).alias("run_date")
+    newest = newest.select("report_id", run_date, "file_id", landed_name().alias("landed_name"))
+    trail = skew_join(wanted, newest, ["report_id", "run_date"], "left")
+    trail = skew_join(trail, runs.select("file_id", "outcome"), ["file_id"], "left")
+    present = landed.select(F.col("file_name").alias("landed_name"), F.lit(True).alias("has_landed"))
+    state = (
+        F.when(F.col("file_id").isNull(), "no_run")
+        .when(F.col("outcome").isNull(), "not_polled")
+        .when(F.col("outcome") != "ready", F.col("outcome"))
+        .when(F.col("has_landed").isNull(), "not_landed")
+        .when(run_date_of("landed_name").isNull(), "skipped")
+        .otherwise("loaded")
+    )
+    return skew_join(trail, present, ["landed_name"], "left").select(*newest.columns, state.alias("state"))
+
+
 def download_manifest(files: DataFrame) -> DataFrame:
     """The files that are ready, with their local names and how many of them would overwrite each other."""
     ready = files.where(is_available()).select(
@@ -143,7 +167,7 @@ def report_changes(pages: DataFrame, reports: DataFrame) -> DataFrame:
 
 def crawled_files(parsed_pages: DataFrame) -> DataFrame:
     """Every sighting of a file in a crawl. ``file_id`` is null for an item without a usable id."""
-    return page_items(parsed_pages, "files", "fetched_at", "page_id", "position", "item_json")
+    return page_items(parsed_pages, "files", "fetched_at", "listing_id", "page_no", "page_id", "position", "item_json")
 
 
 def _tracked_values(row: str) -> Column:
@@ -151,28 +175,38 @@ def _tracked_values(row: str) -> Column:
     return F.struct(*(f"{row}.{name}" for name in names))
 
 
-def merge_files(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+def merge_files(stored: DataFrame, sightings: DataFrame, front: int) -> DataFrame:
     """The file catalog with each file's latest sighting in place of its row, and the ``action`` that took.
 
-    Nothing is deleted. A known file keeps its ``list_pos``. A new one gets 0, which puts it before all
-    stored runs of its report, since listings go from newest to oldest.
+    Nothing is deleted. A known file keeps its ``list_pos``, and its report if the page names none. Listings go from
+    newest to oldest, so a report's new files are placed before ``front``, the lowest position in use: those of a
+    later listing first, and those of one listing in its order.
     """
     values = ["report_id", "file_name", "status", "file_format", "date_range"]
+    walks = sightings.groupBy("listing_id").agg(F.min("fetched_at").alias("walked_at"))
+    sighting = F.struct(*values, "walked_at", "listing_id", "page_no", "position")
     latest = (
-        sightings.where(F.col("file_id").isNotNull())
+        skew_join(sightings.where(F.col("file_id").isNotNull()), walks, ["listing_id"])
         .withColumn("date_range", F.struct("start_date", "end_date"))
         .groupBy("file_id")
-        .agg(F.max_by(F.struct(*values), F.struct("fetched_at", "page_id", "position")).alias("new"))
+        .agg(F.max_by(sighting, F.struct("fetched_at", "page_id", "position")).alias("new"))
     )
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNotNull() & (_tracked_values("old") != _tracked_values("new")), "updated")
         .otherwise("unchanged")
     )
-    return (
+    merged = (
         stored.select("file_id", "list_pos", F.struct(*values).alias("old"))
         .join(latest, "file_id", "full")
-        .withColumns({name: F.coalesce("new", "old")[name] for name in values})
-        .fillna(0, ["list_pos"])
-        .select(*schemas.REPORT_FILES.names, action.alias("action"))
+        .withColumn("new", F.col("new").withField("report_id", F.coalesce("new.report_id", "old.report_id")))
+        .withColumn("action", action)
     )
+    merged = materialize(merged, "matched-files")
+    is_new = F.col("action") == "inserted"
+    from_the_back = ["walked_at", "listing_id", F.desc("page_no"), F.desc("position"), "file_id"]
+    arrivals = merged.where(is_new).select("file_id", "new.*", "action", F.struct("new.report_id").alias("report"))
+    arrivals = with_running_totals(arrivals, group_by=["report"], order_by=from_the_back, files=F.lit(1))
+    newest = {name: F.when(F.col("new").isNull(), F.col("old")[name]).otherwise(F.col("new")[name]) for name in values}
+    parts = merged.where(~is_new).withColumns(newest), arrivals.withColumn("list_pos", front - F.col("files_so_far"))
+    return DataFrame.union(*(part.select(*schemas.REPORT_FILES.names, "action") for part in parts))

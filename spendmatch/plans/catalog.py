@@ -1,4 +1,4 @@
-"""Keep the report catalog, and work out what to run and what to download."""
+"""Keep the report catalog, and work out what to run and what to download and load."""
 
 from typing import Literal
 
@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
+from spendmatch.functions.measures import total
 from spendmatch.functions.run_status import DEADLINE_SECONDS
-from spendmatch.operators import catalog, listings
-from spendmatch.operators.report_runs import run_outcomes
-from spendmatch.operators.skew import spread
+from spendmatch.operators import catalog, listings, parsing
+from spendmatch.operators.report_runs import run_outcomes, settle_runs
+from spendmatch.operators.skew import skew_join, spread
+from spendmatch.plans import loads
 from spendmatch.sources import stores
 from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.stores import read_table
+from spendmatch.sources.text_files import open_files
 from spendmatch.sources.writers import write_side_table, write_table
 
 
@@ -55,6 +58,53 @@ def review_report_runs(
     return outcomes
 
 
+def load_requested_reports(
+    spark: SparkSession,
+    requests: str,
+    profiles: str,
+    reports: str,
+    files: str,
+    polls: str,
+    landing: str,
+    table: str,
+    out: str,
+    leading: int = parsing.LEADING_LINES,
+    trailing: int = parsing.TRAILING_LINES,
+) -> DataFrame:
+    """Load the requested reports whose runs finished and whose files landed, and store where the others stopped.
+
+    Returns each report and run date with its ``state`` and its file's figures. A file is appended once, however many
+    reports name it and however often the job runs.
+    """
+    requested = catalog.requested_reports(*_read_lookups(spark, requests, profiles, reports), "first")
+    runs, landed = settle_runs(read_table(spark, polls, schemas.FILE_POLLS)), open_files(spark, landing)
+    states = catalog.run_states(requested, read_table(spark, files, schemas.REPORT_FILES), runs, landed.listing)
+    states, is_loaded = materialize(states, "run-states"), F.col("state") == "loaded"
+    write_table(states.where(~is_loaded), out, "unloaded_reports")
+
+    is_good = F.col("reason").isNull()
+    figures = {
+        "loaded_rows": F.count_if(is_good),
+        "rejected_lines": F.count_if(~is_good),
+        "impressions": total(F.when(is_good, F.col("impressions"))),
+    }
+    names = states.where(is_loaded).select(F.col("landed_name").alias("file_name"))
+    chosen = landed.only(materialize(landed.listing.join(names, "file_name", "left_semi"), "requested-files"))
+    if not chosen:
+        return states.withColumns(dict.fromkeys(figures, F.lit(0).cast("long")))
+    parsed = materialize(parsing.parse_reports(chosen.lines(), leading, trailing), "parsed-lines")
+    delivery = stores.delivery_table(spark, table)
+    new_files = loads.unloaded_files(delivery, chosen.listing)
+    if not new_files.isEmpty():
+        new_lines = skew_join(parsed, new_files, ["file_name"], "left_semi")
+        loads.append_parsed(delivery, new_lines, "line", loads.next_file_load(delivery), source_files=new_files)
+    by_file = parsed.groupBy(F.col("file_name").alias("landed_name"))
+    by_file = by_file.agg(*(figure.alias(name) for name, figure in figures.items()))
+    found = skew_join(states, by_file, ["landed_name"], "left")
+    shown = (F.when(is_loaded, F.col(name)).alias(name) for name in figures)
+    return found.select(*states.columns, *shown).fillna(0, list(figures))
+
+
 def write_manifest(spark: SparkSession, files: str, out: str) -> DataFrame:
     """Store the list of files that are ready to download."""
     manifest = catalog.download_manifest(read_table(spark, files, schemas.REPORT_FILES))
@@ -91,7 +141,11 @@ def merge_file_catalog(spark: SparkSession, pages: str, table: str, quarantine:
     write_side_table(without_id, quarantine, "items_without_id")
 
     touched = stored.partitions_of(sightings.where(has_id))
-    merged = materialize(catalog.merge_files(stored.read(touched), sightings), "merged-files")
+    front = stored.read().agg(F.min("list_pos")).first()[0] or 0
+    merged = materialize(catalog.merge_files(stored.read(touched), sightings, front), "merged-files")
+    has_report = F.col("report_id").isNotNull()
+    write_side_table(merged.where(~has_report).drop("list_pos", "action"), quarantine, "files_without_report")
+    merged = merged.where(has_report)
     stored.replace(merged, touched)
     untouched = stored.read(stored.folders().keys() - touched)
     return merged.unionByName(untouched.withColumn("action", F.lit("unchanged")))

@@ -1,5 +1,6 @@
 """What the billing queries return, in DuckDB's SQL."""
 
+from spendmatch.queries.planning_sql import CLIENT_PLANS_SQL
 from spendmatch.queries.shared_sql import (
     CURRENT_BILL_SQL,
     CURRENT_PLAN_SQL,
@@ -101,3 +102,55 @@ SELECT campaign, pace_date, budget, coalesce(cost, 0)::DECIMAL(28,6) AS spend,
             THEN spend_to_date / (budget::DOUBLE * day(pace_date) / day(last_day(pace_date))) END AS pace
 FROM days LEFT JOIN costs USING (campaign, pace_date) WHERE pace_date <= (SELECT max(delivery_date) FROM delivery)
 """
+
+# The bill has no column for a client or a close, so these two ride in the publisher's and the campaign's name.
+_CLIENT_AS_PUBLISHER = f"SELECT * REPLACE (client_key AS publisher) FROM (SELECT DISTINCT * FROM ({CLIENT_PLANS_SQL}))"
+
+CLIENT_CLAIMS_SQL = f"""
+SELECT client_key, placement_id, month_label,
+       CASE count(client_key) OVER (PARTITION BY placement_id, month_label)
+           WHEN 0 THEN 'unclaimed' WHEN 1 THEN 'invoiced' ELSE 'contested' END AS state,
+       impressions, coalesce(bill_rows, 0) AS bill_rows, cost
+FROM (
+    SELECT placement_id, strftime(delivery_date, '%b-%Y') AS month_label,
+           sum(coalesce(impressions, 0))::BIGINT AS impressions
+    FROM delivery WHERE campaign NOT ILIKE '%DART Search%' GROUP BY ALL
+) LEFT JOIN (
+    SELECT plan_publisher AS client_key, delivery_placement_id AS placement_id, plan_month AS month_label,
+           count(*) AS bill_rows, sum(delivered_cost)::DECIMAL(28,6) AS cost
+    FROM ({bill_sql("FROM delivery", _CLIENT_AS_PUBLISHER, "client_key, package_id, month_label")}) GROUP BY ALL
+) USING (placement_id, month_label)
+"""
+
+_KNOWN_AT_CLOSES = """
+SELECT delivery.* REPLACE (close_date || campaign AS campaign)
+FROM delivery JOIN closes ON business_date <= close_date AND delivery_date < date_trunc('month', close_date)
+"""
+_IN_FORCE_AT_CLOSE = _IN_FORCE.replace("delivery_date", "campaign[:10]::DATE")
+_BILLS_AT_CLOSES = bill_sql(
+    _KNOWN_AT_CLOSES,
+    "SELECT DISTINCT * FROM plan_snapshots",
+    "snapshot_date, package_id, month_label",
+    _IN_FORCE_AT_CLOSE,
+)
+
+LEDGER_SQL = f"""
+WITH closes AS (
+    SELECT unnest(generate_series(date_trunc('month', min(business_date)), DATE '2020-03-01', INTERVAL 1 MONTH))::DATE
+           + 2 AS close_date
+    FROM delivery
+), balances AS (
+    SELECT delivery_campaign[:10]::DATE AS close_date, delivery_placement_id AS placement_id,
+           delivery_month AS month_label, sum(delivered_cost) AS cost
+    FROM ({_BILLS_AT_CLOSES}) GROUP BY ALL
+)
+SELECT close_date, placement_id, month_label,
+       if(month_label = strftime(close_date - 3, '%b-%Y'), 'invoice', 'adjustment') AS entry_type,
+       (coalesce(cost, 0) - coalesce(lag(cost) OVER (PARTITION BY placement_id, month_label ORDER BY close_date), 0))
+           ::DECIMAL(28,6) AS amount,
+       coalesce(cost, 0)::DECIMAL(28,6) AS balance
+FROM (SELECT *, unnest((SELECT list(close_date) FROM closes)) AS close_date
+      FROM (SELECT DISTINCT placement_id, month_label FROM balances))
+LEFT JOIN balances USING (close_date, placement_id, month_label)
+QUALIFY amount <> 0
+"""

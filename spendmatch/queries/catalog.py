@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmatch.operators import catalog, listings, report_runs
 from spendmatch.plans import catalog as jobs
-from spendmatch.queries.standard import RUN_DATE, archived, path_of, paths_of, table
+from spendmatch.queries.standard import RUN_DATE, archived, path_of, paths_of, table, unpacked
 from spendmatch.sources.scratch import scratch_folder
 
 LANDING_CHECK_DAYS = 8
@@ -24,6 +24,13 @@ def reports_to_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.plan_report_runs(spark, *inputs, scratch_folder(spark, "run-list"))
 
 
+def load_requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested report followed through its run and its download into the delivery table."""
+    inputs = paths_of(data_dir, "report_requests", "user_profiles", "reports", "report_files", "file_polls")
+    work, landing = scratch_folder(spark, "requested-loads"), unpacked(spark, data_dir, "raw_reports")
+    return jobs.load_requested_reports(spark, *inputs, landing, f"{work}/delivery", work)
+
+
 def report_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report run classed as ready, failed, overdue or pending."""
     return jobs.review_report_runs(spark, path_of(data_dir, "file_polls"), scratch_folder(spark, "outcomes"))
@@ -69,7 +76,9 @@ def merge_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "file-catalog")
     jobs.import_file_catalog(spark, path_of(data_dir, "report_files"), f"{work}/files")
     merged = jobs.merge_file_catalog(spark, path_of(data_dir, "catalog_pages"), f"{work}/files", f"{work}/quarantine")
-    return merged.select("file_id", "report_id", "file_name", "status", "file_format", "date_range.end_date", "action")
+    return merged.select(
+        "file_id", "report_id", "file_name", "status", "file_format", "date_range.end_date", "action", "list_pos"
+    )
 
 
 def report_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:

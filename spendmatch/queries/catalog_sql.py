@@ -1,6 +1,12 @@
 """What the catalog queries return, in DuckDB's SQL."""
 
-from spendmatch.queries.shared_sql import NAMED_FILES_SQL, SETTLED_RUNS_SQL, value_sql
+from spendmatch.queries.shared_sql import (
+    NAMED_FILES_SQL,
+    PARSED_LINES_SQL,
+    RAW_REPORTS_SQL,
+    SETTLED_RUNS_SQL,
+    value_sql,
+)
 
 FIRST_PROFILES_SQL = """
 SELECT account_id, profile_id FROM user_profiles
@@ -44,6 +50,23 @@ JOIN ({_picked_reports_sql("ASC")}) USING (profile_id, report_name) GROUP BY ALL
 
 RUN_OUTCOMES_SQL = f"SELECT file_id, report_id, outcome, status, elapsed_seconds, polls FROM ({SETTLED_RUNS_SQL})"
 
+REQUESTED_LOADS_SQL = f"""
+WITH states AS (
+    SELECT report_id, run_date, file_id, landed_name,
+           CASE WHEN file_id IS NULL THEN 'no_run' WHEN outcome IS NULL THEN 'not_polled'
+                WHEN outcome <> 'ready' THEN outcome
+                WHEN landed_name IN (SELECT file_name FROM ({RAW_REPORTS_SQL})) THEN 'loaded'
+                WHEN landed_name IN (SELECT file_name FROM raw_reports) THEN 'skipped' ELSE 'not_landed' END AS state
+    FROM (SELECT DISTINCT report_id, run_date, business_date AS end_date FROM ({RUN_LIST_SQL}))
+    LEFT JOIN ({_LATEST_FILES}) USING (report_id, end_date)
+    LEFT JOIN (SELECT file_id, outcome FROM ({SETTLED_RUNS_SQL})) USING (file_id)
+)
+SELECT states.*, count(line_no) - count(reason) AS loaded_rows, count(reason) AS rejected_lines,
+       coalesce(sum(impressions) FILTER (reason IS NULL), 0)::BIGINT AS impressions
+FROM states LEFT JOIN ({PARSED_LINES_SQL}) ON file_name = if(state = 'loaded', landed_name, NULL)
+GROUP BY ALL
+"""
+
 WAIT_TIMES_SQL = f"""
 SELECT * EXCLUDE (waits), waits[(ready_runs + 1) // 2] AS median_seconds,
        waits[(95 * ready_runs + 99) // 100] AS p95_seconds
@@ -131,14 +154,25 @@ LISTED_FILES_SQL = f"SELECT {_LISTED}, {_FILE_VALUES} FROM ({_items_sql('files')
 MERGED_FILES_SQL = f"""
 WITH stored AS (
     SELECT file_id, report_id, file_name, status, file_format, date_range.end_date AS end_date FROM report_files
-), crawled AS (
-    SELECT file_id, report_id, file_name, status, file_format, end_date
-    FROM (SELECT fetched_at, page_id, place, {_FILE_VALUES} FROM ({_items_sql("files", copies="")}))
-    WHERE file_id IS NOT NULL
+), winners AS (
+    SELECT *, min(fetched_at) OVER (PARTITION BY listing_id) AS walked_at
+    FROM (SELECT fetched_at, listing_id, page_no, page_id, place, {_FILE_VALUES} FROM ({_items_sql("files", "")}))
     QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY fetched_at DESC, page_id DESC, place DESC) = 1
+), crawled AS (
+    SELECT file_id, coalesce(w.report_id, s.report_id) AS report_id, w.file_name, w.status, w.file_format, w.end_date
+    FROM winners w LEFT JOIN stored s USING (file_id)
+    WHERE file_id IS NOT NULL AND coalesce(w.report_id, s.report_id) IS NOT NULL
+), positions AS (
+    SELECT file_id, list_pos FROM report_files
+    UNION ALL
+    SELECT file_id, (SELECT coalesce(min(list_pos), 0) FROM report_files) - row_number() OVER (
+        PARTITION BY report_id ORDER BY walked_at, listing_id, page_no DESC, place DESC, file_id)
+    FROM winners ANTI JOIN stored USING (file_id)
 ), changed AS (FROM crawled EXCEPT FROM stored)
-SELECT *, CASE WHEN file_id IN (SELECT file_id FROM stored) THEN 'updated' ELSE 'inserted' END AS action FROM changed
-UNION ALL SELECT *, 'unchanged' FROM stored ANTI JOIN changed USING (file_id)
+FROM (
+    SELECT *, if(file_id IN (SELECT file_id FROM stored), 'updated', 'inserted') AS action FROM changed
+    UNION ALL SELECT *, 'unchanged' FROM stored ANTI JOIN changed USING (file_id)
+) JOIN positions USING (file_id)
 """
 
 

@@ -2,13 +2,14 @@
 
 import json
 
-from spendmatch.operators.catalog import report_changes, resolve_files
+from spendmatch.operators.catalog import latest_files, report_changes, resolve_files
 from spendmatch.operators.listings import flatten_listings, paging_check, parse_pages, unreadable_pages
 from spendmatch.operators.report_runs import run_outcomes
-from spendmatch.plans.catalog import import_file_catalog, merge_file_catalog
+from spendmatch.plans.catalog import import_file_catalog, load_requested_reports, merge_file_catalog
+from spendmatch.queries.standard import paths_of
 from spendmatch.sources import stores
 from tests.faults import stopped_before_commit
-from tests.rows import bag, frame, grid, stored
+from tests.rows import bag, data_folder, frame, grid, land, report, report_line, stored
 
 
 def page(page_id: int, items: list, token: str | None = None, **columns: object) -> dict:
@@ -89,7 +90,7 @@ def test_merging_a_crawl_again_changes_nothing(spark, tmp_path):
         [
             (1, "CANCELLED", 4, "updated"),
             (2, None, 5, "unchanged"),
-            (3, None, 0, "inserted"),
+            (3, None, 3, "inserted"),
             (10**9, "FAILED", 6, "unchanged"),
         ]
     )
@@ -98,6 +99,43 @@ def test_merging_a_crawl_again_changes_nothing(spark, tmp_path):
     assert bag(spark.read.parquet(f"{quarantine}/items_without_id"), "item_json") == bag([("{}",)])
 
 
+def test_new_files_precede_known_ones_in_their_listing_order(spark, tmp_path):
+    def runs(*ids: int) -> list[dict]:
+        return [{"id": str(file_id), "dateRange": {"endDate": "2020-03-20"}} for file_id in ids]
+
+    crawl = [page(1, runs(9), page_no=2), page(2, runs(11, 10)), page(3, runs(1, 50), listing_id=2, report_id=None)]
+    folder = data_folder(tmp_path, catalog_pages=crawl, report_files=[{"file_id": 1, "list_pos": -4}])
+    (pages, files), table = paths_of(folder, "catalog_pages", "report_files"), str(tmp_path / "table")
+    import_file_catalog(spark, files, table)
+    merged = merge_file_catalog(spark, pages, table, folder)
+    assert [row[:2] for row in merged.orderBy("list_pos").collect()] == [(11, 1), (10, 1), (9, 1), (1, 1)]
+    assert bag(latest_files(merged), "file_id") == bag([(11,)])
+    assert bag(spark.read.parquet(f"{folder}/files_without_report"), "file_id") == bag([(50,)])
+
+
+def test_only_finished_and_landed_runs_are_loaded_and_only_once(spark, tmp_path):
+    runs = grid("file_id file_name", (2, "A"), (3, "A"), (4, "Lost"), (5, "A"), (6, "A"), (7, "A"))
+    ended = {"date_range": {"end_date": "2020-03-20"}}
+    statuses = {3: "FAILED"} | dict.fromkeys(range(4, 8), "REPORT_AVAILABLE")
+    wish = {"account_id": "1", "run_date": "2020-03-21"}
+    tables = {
+        "report_requests": [wish | {"request_id": n, "report_name": f"R{min(n, 7)}"} for n in range(9)],
+        "user_profiles": [{"profile_id": 1, "account_id": "1", "list_pos": 1}],
+        "reports": [{"report_id": n, "profile_id": 1, "report_name": f"R{n}", "list_pos": n} for n in range(1, 8)],
+        "report_files": [run | ended | {"report_id": run["file_id"]} for run in runs],
+        "file_polls": [{"file_id": n, "status": status, "polled_at": "2020-03-21"} for n, status in statuses.items()],
+    }
+    tables["report_files"][3]["file_format"] = "EXCEL"
+    text = report(report_line(1, 40), report_line(2, 2), "torn")
+    landing = land(tmp_path / "in", {f"{n}_2020-03-21_raw.{kind}": text for n in "AB" for kind in ("csv", "xml")})
+    locations = *paths_of(data_folder(tmp_path, **tables), *tables), landing, str(tmp_path / "table"), str(tmp_path)
+    stopped = [(n, state, 0, 0, 0) for n, state in enumerate("no_run not_polled failed not_landed skipped".split(), 1)]
+    for _ in range(2):
+        states = load_requested_reports(spark, *locations).drop("run_date", "file_id", "landed_name")
+        assert bag(states) == bag([*stopped, (6, "loaded", 2, 1, 42), (7, "loaded", 2, 1, 42)])
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("table", "unloaded_reports")] == [2, 5]
+
+
 def test_a_request_stops_where_its_trail_ends(spark):
     profiles = grid("profile_id account_id list_pos", (2, "007", 1), (1, "007", 2))
     reports = grid(
