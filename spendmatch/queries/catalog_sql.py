@@ -167,7 +167,7 @@ WITH stored AS (
     UNION ALL
     SELECT file_id, (SELECT coalesce(min(list_pos), 0) FROM report_files) - row_number() OVER (
         PARTITION BY report_id ORDER BY walked_at, listing_id, page_no DESC, place DESC, file_id)
-    FROM winners ANTI JOIN stored USING (file_id)
+    FROM winners ANTI JOIN stored USING (file_id) WHERE file_id IS NOT NULL
 ), changed AS (FROM crawled EXCEPT FROM stored)
 FROM (
     SELECT *, if(file_id IN (SELECT file_id FROM stored), 'updated', 'inserted') AS action FROM changed
