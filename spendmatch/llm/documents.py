@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ids may be null or repeated, so a document is its id and its text together. Neither column is ever null,
@@ -11,6 +11,15 @@ KEY = ["doc_rank", "doc_hash"]
 KEY_SCHEMA = "doc_rank long, doc_hash long"
 RANK_WITHOUT_ID = 2**63 - 1
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2**22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, keep Arrow batches small. Each is held several times outside the heap."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def text_bytes() -> Column:
     """The text in UTF-8; no bytes for a null."""
@@ -28,7 +37,8 @@ def _key_columns() -> list[Column]:
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, the key and ``text`` as bytes. Nothing else is kept, so no input column can clash with a new one."""
+    """``doc_id``, the key and ``text`` as bytes, ready for Python tasks. No other input column is kept to clash."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_key_columns(), text_bytes().alias("text"), *more)
 
 
