@@ -3,6 +3,7 @@
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +12,16 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from spendmatch.llm.arrays import offsets_of
 
-CACHE_BYTES = 2**23
+CACHE_BYTES = 5 * 2**20
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others as the characters from 256 on.
 UNPRINTABLE = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
-BYTE_SPELLING = {code: 256 + number for number, code in enumerate(UNPRINTABLE)}
+BYTE_SPELLING = "".join(chr(256 + UNPRINTABLE.index(code) if code in UNPRINTABLE else code) for code in range(256))
 # The bytes that can come second to last in the UTF-8 form of a white-space character.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+# All characters whose UTF-8 form starts with this byte are letters, except × (C3 97) and ÷ (C3 B7).
+LATIN_LEAD_BYTE = 0xC3
+LATIN_SIGN_BYTE = 0xB7
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -35,18 +39,26 @@ def _splits_into_words(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(
-            re.fullmatch(r"<\S+>", token.content) and not token.rstrip
+            re.fullmatch(r"<[^\s.,]+>", token.content) and not token.rstrip
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _word_ends(data: bytes) -> np.ndarray:
-    """The positions at which ASCII white space follows a character that certainly is no white space."""
-    codes = np.frombuffer(data, np.uint8)
-    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+def _word_bounds(data: bytes) -> np.ndarray:
+    """For each position, whether the text can be cut there without changing any token.
+
+    That is so where ASCII white space follows a character that certainly is none, between a letter and a full stop
+    or comma, and between a lone line break and a letter.
+    """
+    codes = np.frombuffer(data + bytes(2), np.uint8)
+    is_space, is_letter = (codes == 0x20) | (codes - 0x09 < 5), (codes | 0x20) - ord("a") < 26
+    is_letter[1:] |= (codes[:-1] == LATIN_LEAD_BYTE) & (codes[1:] | 0x20 != LATIN_SIGN_BYTE)
     ends = np.flatnonzero(is_space[1:] & (codes[:-1] > 0x20)) + 1
-    return ends[(codes[ends - 1] < 0x80) | ~np.isin(codes[ends - 2], WIDE_SPACE_BYTES)]
+    ends = ends[(codes[ends - 1] < 0x80) | ~np.isin(codes[ends - 2], WIDE_SPACE_BYTES)]
+    is_cut = np.append(False, is_letter[:-2] & ((codes[1:-1] == ord(".")) | (codes[1:-1] == ord(","))))
+    is_cut[ends] = is_cut[ends[(codes[ends] == ord("\n")) & is_letter[ends + 1]] + 1] = True
+    return is_cut
 
 
 class BatchEncoder:
@@ -56,7 +68,6 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
         self._by_word = _splits_into_words(self._tokenizer)
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
@@ -65,12 +76,12 @@ class BatchEncoder:
         if not self._by_word:
             return [self._encode_text(text) for text in texts]
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[_word_ends(data)] = is_cut[text_offsets] = True
+        is_cut = _word_bounds(data)
+        is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        known = [self._cache.get(word) or self._encode_word(word) for word in words.dictionary.to_numpy(False)]
+        known = self._encode_words(words.dictionary.to_numpy(False).tolist())
         _, offsets, ids = pa.array(known, pa.large_binary()).take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_offsets)].tolist()
         return [ids[start:end].to_pybytes() for start, end in zip(bounds, bounds[1:])]
@@ -79,18 +90,19 @@ class BatchEncoder:
         ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
-    def _encode_word(self, word: bytes) -> bytes:
-        """Letters after one space are a single piece, and can skip the tokenizer's costly splitting."""
-        stem = word.rstrip(b".,")
-        if not stem.removeprefix(b" ").decode(errors="replace").isalpha():
-            ids = self._encode_text(word)
-        elif stem == word:
-            ids = array("I", [token.id for token in self._merge(word.decode("latin-1").translate(BYTE_SPELLING))])
-            ids = ids.tobytes()
-        else:
-            ids = b"".join(self._cache.get(part) or self._encode_word(part) for part in (stem, word[len(stem) :]))
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        self._cache[word] = ids
-        self._cached_bytes += len(word)
-        return ids
+        cache, merge, known = self._cache, self._tokenizer.model.tokenize, []
+        for word in words:
+            if (ids := cache.get(word)) is None:
+                if word.removeprefix(b" ").decode("utf-8", "replace").isalpha():
+                    # Letters after one space are a single piece, and can skip the tokenizer's costly splitting.
+                    tokens = merge(charmap_decode(word, None, BYTE_SPELLING)[0])
+                    ids = array("I", [token.id for token in tokens]).tobytes()
+                else:
+                    ids = self._encode_text(word)
+                cache[word] = ids
+                self._cached_bytes += len(word)
+            known.append(ids)
+        return known

@@ -13,7 +13,8 @@ from spendmatch.llm.packing import Piece, balance_steps, pack_documents, pack_pi
 from spendmatch.llm.tokenizer import BatchEncoder, read_tokenizer
 from tests.llm.corpus import awkward_documents, frame, sample_rows, table
 
-FRAGMENTS = [*"aZé日1.,'!- \n\t\r\x0b\x1c\x00\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000🙂", "  ", "'s", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000"
+FRAGMENTS = [*"aZé×÷日1.,'!-\x00🙂", *SPACES, "  ", "\n\n", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -34,7 +34,7 @@ def test_unconfirmed_toxic_documents_are_found_without_any_clean_label(spark, mo
 
 
 def test_the_prior_corrects_for_toxic_text_among_the_unlabelled():
-    # All 100 positives have the feature, and so do 400 of 1000 unlabelled examples: with a prior of 0.2, half are toxic.
+    # All 100 positives have the feature, as do 400 of 1000 unlabelled examples. By the prior, half of those are toxic.
     matrix = np.arange(500), np.zeros(500, int), np.ones(500)
     (weight,), bias = minimise_risk(matrix, 1, np.arange(1100) < 100, prior=0.2)
     assert 1 / (1 + np.exp(-bias - weight)) == pytest.approx(0.5, abs=0.05) and bias < -2
