@@ -1,5 +1,7 @@
 """Segments of placements that are clicked, seen and watched alike."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,6 +13,8 @@ from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.stores import read_table
 from spendmatch.sources.writers import write_table
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 6
 MIN_IMPRESSIONS = 1000
 
@@ -56,7 +60,10 @@ def _points(rates: DataFrame, scaling: Row) -> DataFrame:
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     """Costs are compared to nine digits, so that the order of a floating-point sum cannot pick the winner."""
     fits = (KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3).fit(points) for seed in range(STARTS))
-    return min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    best = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The segments had not settled after %d iterations.", MAX_ITERATIONS)
+    return best
 
 
 def _store(assigned: DataFrame, centres: list[list[float]], out: str) -> DataFrame:
