@@ -139,10 +139,13 @@ def number_records(assigned: DataFrame) -> DataFrame:
 
 
 def write_shards(records: DataFrame, slot_map: SlotMap, path: str) -> None:
-    """Write the records' rows as Parquet to the new folder ``path``, in a subfolder for each shard.
+    """Write the records' rows as Parquet to the new folder ``path``, in a subfolder ``shard=<n>`` for each shard.
 
-    Many tasks write one shard, so its size is not limited by a task's.
+    If the rows have a column of that name, underscores are added to the folders'. Many tasks write one shard, so
+    its size is not limited by a task's.
     """
-    assigned = assign_shards(records, slot_map).repartitionByRange("shard", "virtual_slot", "group", "member")
-    in_order = assigned.sortWithinPartitions("shard", "virtual_slot", "group", "member")
-    in_order.select("shard", "virtual_slot", "row").write.partitionBy("shard").parquet(path)
+    order, name = ["shard", "virtual_slot", "group", "member"], "shard"
+    while name in map(str.lower, records.select("row.*").columns):
+        name += "_"
+    in_order = assign_shards(records, slot_map).repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order.select("row.*", F.col("shard").alias(name)).write.partitionBy(name).parquet(path)

@@ -57,7 +57,8 @@ def test_awkward_rows_and_none_are_numbered_and_written_whole(spark, tmp_path, d
     places = bag(sharding.number_records(assigned).select("shard", "position"))
     assert len(places) == len(documents) and all(not at or (shard, at - 1) in places for shard, at in places)
     sharding.write_shards(records, slot_map, path)
-    assert bag(spark.read.schema(assigned.select("row", "shard").schema).parquet(path).select("row.*")) == bag(docs)
+    written = spark.read.schema(f"{docs.schema.toDDL()}, shard_ int").parquet(path)
+    assert bag(written) == bag(assigned.select("row.*", "shard")) and bag(written.drop("shard_")) == bag(docs)
 
 
 def test_the_query_levels_bytes_and_numbers_without_gaps(spark, medium_data):
