@@ -1,7 +1,6 @@
 """Load reports as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendmatch.functions.file_names import run_date_of
