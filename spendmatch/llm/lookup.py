@@ -9,20 +9,22 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmatch.llm.arrays import list_array, text_chunks
+from spendmatch.llm.arrays import list_array, offsets_of, text_chunks
 from spendmatch.llm.documents import KEY, KEY_SCHEMA, keyed_texts
+from spendmatch.llm.units import range_hashes
 from spendmatch.operators.skew import skew_join
 from spendmatch.sources.scratch import materialize
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 BROADCAST_BYTES = 2**23
-# A task merges its counts until it holds this many, and then passes them on.
-HELD_COUNTS = 2**20
+# A task merges its counts whenever it holds this many, and passes them on unless that halves them.
+HELD_COUNTS = 2**19
 
 
 @dataclass(frozen=True)
@@ -55,9 +57,9 @@ def count_keys(docs: DataFrame, keys: Keys, train: Column) -> DataFrame:
                 texts = chunk["text"].filter(pc.equal(chunk["train"], is_training)).to_pylist()
                 distinct, counts = _tally(keys.extract(texts)[0])
                 held.append(pa.table({"key": distinct, "seen": counts, "learned": counts * is_training}))
-            if sum(map(len, held)) > 2 * HELD_COUNTS:
+            if sum(map(len, held)) > HELD_COUNTS:
                 held = [_merged(held)]
-                if len(held[0]) > HELD_COUNTS:
+                if len(held[0]) > HELD_COUNTS // 2:
                     yield from held.pop().to_batches(2**16)
         if held:
             yield from _merged(held).to_batches(2**16)
@@ -79,6 +81,31 @@ def _most_frequent(table: DataFrame, values: list[str], budget: int) -> pa.Table
     return table.where(band >= lowest).select("key", *values).toArrow().combine_chunks()
 
 
+def _codes(keys: pa.Array) -> np.ndarray:
+    """Numbers as they are, and a hash of each byte string."""
+    if pa.types.is_integer(keys.type):
+        return keys.to_numpy()
+    lengths = pc.binary_length(keys).to_numpy()
+    data = pc.binary_join(list_array([0, len(keys)], keys), b"")[0].as_py()
+    return range_hashes(data + bytes(8), offsets_of(lengths)[:-1], lengths)
+
+
+class _KeyIndex:
+    """Finds keys in a table. One whose hash an earlier row has is not found, and is left to the join."""
+
+    def __init__(self, table: pa.Table):
+        codes = pd.Index(_codes(table["key"].combine_chunks()))
+        self.table, self._codes = table.filter(pa.array(~codes.duplicated())), codes.drop_duplicates()
+
+    def rows_of(self, keys: pa.Array) -> np.ndarray:
+        """The row of each key, or -1."""
+        rows = self._codes.get_indexer(_codes(keys))
+        if not pa.types.is_integer(keys.type):
+            found = self.table["key"].take(pa.array(rows, mask=rows < 0))
+            rows[pc.not_equal(found, keys).fill_null(True).to_numpy()] = -1
+        return rows
+
+
 def sum_by_document(docs: DataFrame, keys: Keys, table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """For each row its ``doc_id``, key and ``n_keys``, and the sum over those keys of every value of ``table``.
 
@@ -88,15 +115,16 @@ def sum_by_document(docs: DataFrame, keys: Keys, table: DataFrame, broadcast_byt
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(table, values, broadcast_bytes))
 
     def apply_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = None
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            known = frequent.value
+            index = index or _KeyIndex(frequent.value)
             found, offsets = keys.extract(chunk["text"].to_pylist())
-            rows = pc.index_in(found, known["key"]).fill_null(len(known)).to_numpy()
-            rare = np.flatnonzero(rows == len(known))
+            rows = index.rows_of(found)
+            rare = np.flatnonzero(rows < 0)
             columns = {name: chunk[name] for name in ["doc_id", *KEY]}
             columns |= {"n_keys": np.diff(offsets), "rare": list_array(rare.searchsorted(offsets), found.take(rare))}
             for name in values:
-                columns[name] = np.add.reduceat(np.append(known[name].to_numpy(), 0.0)[rows], offsets[:-1])
+                columns[name] = np.add.reduceat(np.append(index.table[name].to_numpy(), 0.0)[rows], offsets[:-1])
             yield pa.record_batch(columns)
 
     schema = f"doc_id long, {KEY_SCHEMA}, n_keys long, rare array<{keys.spark_type}>"

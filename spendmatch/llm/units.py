@@ -27,6 +27,19 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def range_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of ``data``, which must go on for eight bytes after the last of them."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = _mix(_mix(lengths.astype(np.uint64)) ^ (eights[starts] & LOW_BYTES[lengths.clip(max=8)]))
+    for done in range(8, SHORT_WORD, 8):
+        longer = np.flatnonzero(lengths > done)
+        part = eights[starts[longer] + done] & LOW_BYTES[(lengths[longer] - done).clip(max=8)]
+        hashes[longer] = _mix(hashes[longer] ^ part)
+    for word in np.flatnonzero(lengths > SHORT_WORD):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes
+
+
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of every ``width`` consecutive hashes, built by doubling."""
     covered = 1
@@ -76,15 +89,7 @@ class Words:
     def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first ``stem_bytes``. The high bits are the best mixed."""
         lengths = (self.ends - self.starts).clip(max=stem_bytes or len(self.data))
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        hashes = _mix(_mix(lengths.view(np.uint64)) ^ (eights[self.starts] & LOW_BYTES[lengths.clip(max=8)]))
-        for done in range(8, SHORT_WORD, 8):
-            longer = np.flatnonzero(lengths > done)
-            part = eights[self.starts[longer] + done] & LOW_BYTES[(lengths[longer] - done).clip(max=8)]
-            hashes[longer] = _mix(hashes[longer] ^ part)
-        for word in np.flatnonzero(lengths > SHORT_WORD):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.starts[word] + lengths[word]])
-        return hashes
+        return range_hashes(self.data, self.starts, lengths)
 
     def to_arrow(self) -> pa.BinaryArray:
         letters = np.frombuffer(self.data, np.uint8)[self._in_word]
