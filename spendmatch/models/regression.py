@@ -31,11 +31,12 @@ def fit_regression(examples: DataFrame, folder: str, numbers: Sequence[str] = ()
     size, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
     # Spark divides the penalty by the spread of the labels.
     ridge = {"regParam": PRIOR_ROWS * spread / size, "standardization": False}
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="has_token", binary=True, numFeatures=HASHED_FEATURES),
-        VectorAssembler(inputCols=["has_token", *numbers], outputCol="features"),
-        LinearRegression(weightCol="weight", solver="l-bfgs", maxIter=MAX_PASSES, tol=1e-5, **ridge),
-    ]
+    hashed = "has_token" if numbers else "features"
+    stages = [HashingTF(inputCol="tokens", outputCol=hashed, binary=True, numFeatures=HASHED_FEATURES)]
+    # The assembler names every feature in the schema, which slows down each plan, so it is used only where needed.
+    if numbers:
+        stages.append(VectorAssembler(inputCols=[hashed, *numbers], outputCol="features"))
+    stages.append(LinearRegression(weightCol="weight", solver="l-bfgs", maxIter=MAX_PASSES, tol=1e-5, **ridge))
     Pipeline(stages=stages).fit(examples).write().overwrite().save(f"{folder}/regression")
 
 
