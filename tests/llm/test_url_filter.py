@@ -56,6 +56,11 @@ def test_a_shared_hash_prefix_is_not_a_match(spark):
     assert set(found) == {(1, host, "/", None, "allow"), (2, twin, "/", f"{twin}/", "block")}
 
 
+def test_an_unknown_verdict_is_refused(spark):
+    with pytest.raises(Exception, match="must be allow or block, not maybe"):
+        judge(spark, [], [("a.org", "/", "maybe")])
+
+
 def test_empty_tables(spark):
     assert not judge(spark, [], queries.URL_RULES)
     assert set(judge(spark, [(1, "h://a.org/")], [], default="block")) == {(1, "a.org", "/", None, "block")}
