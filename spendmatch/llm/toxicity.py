@@ -11,10 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmatch.llm.arrays import list_array, owners, text_chunks
+from spendmatch.llm.arrays import list_array, offsets_of, owners, text_chunks
 from spendmatch.llm.documents import keyed_texts, text_bytes
 from spendmatch.llm.units import Words
 from spendmatch.sources.scratch import materialize
@@ -116,10 +116,13 @@ def _draw_examples(docs: DataFrame, toxic_ids: DataFrame, max_examples: int, max
     )
     texts = keyed_texts(docs).join(F.broadcast(positive.union(unlabelled)), "doc_id")
     texts = materialize(texts.groupBy("doc_id", "is_positive").agg(F.min("text").alias("text")), "examples")
-    sizes = texts.select("doc_id", "is_positive", F.length("text").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("is_positive").orderBy(draw)) - F.col("size")
-    within = materialize(sizes.withColumn("before", before).where(F.col("before") < max_bytes), "example-ids")
-    return texts.join(F.broadcast(within), ["doc_id", "is_positive"], "left_semi")
+    sizes = texts.select("is_positive", draw.alias("draw"), F.length("text").alias("size")).toArrow().sort_by("draw")
+    within = F.lit(False)
+    for kind in kinds:
+        drawn = sizes.filter(pc.field("is_positive") == kind)
+        if taken := int(np.searchsorted(offsets_of(drawn["size"].to_numpy())[:-1], max_bytes)):
+            within |= (F.col("is_positive") == kind) & (draw <= drawn["draw"][taken - 1].as_py())
+    return texts.where(within)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ def corpus(spark):
 @pytest.fixture(scope="module")
 def model(spark):
     confirmed = table(spark, [(n,) for n in [*range(0, 1000, 15), 0, None, 5000]], "doc_id long")
-    return train_toxicity(corpus(spark), confirmed, prior=0.2, max_examples=600)
+    return train_toxicity(corpus(spark), confirmed, prior=0.2, max_examples=700, max_bytes=200_000)
 
 
 def test_unconfirmed_toxic_documents_are_found_without_any_clean_label(spark, model):
