@@ -112,7 +112,8 @@ def _search_shard(rows: pa.Table, k: int) -> pa.Table:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    present = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    return present.where(~F.exists("vector", F.isnull))
 
 
 def top_k(
@@ -128,9 +129,9 @@ def top_k(
     Both tables have ``vec_id`` and an integer ``vector``; see ``quantized``. A query never finds a row with its own
     id, and gets all others if there are too few. The sizes of shards and blocks change no result.
 
-    Rows with a null id or vector take no part. Missing components count as 0, and a score beyond 64 bits is given
-    as the nearest that fits. Repeated rows are each a candidate, while a repeated query id is answered once, for
-    its least vector. Other columns are ignored, and if either table is empty so is the result.
+    Rows with a null id, vector or component take no part. A shorter vector is padded with 0, and a score beyond 64
+    bits is given as the nearest that fits. Repeated rows are each a candidate, while a repeated query id is answered
+    once, for its least vector. Other columns are ignored, and if either table is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -63,6 +63,11 @@ def test_vectors_with_a_gap_take_no_part(spark):
     assert [vector for (vector,) in vectors.collect()] == [[512, -1], [], None, None, None, None]
 
 
+def test_an_integer_vector_with_a_null_component_neither_asks_nor_is_found(spark):
+    vectors = table(spark, [(1, [1, 2]), (2, [9, None]), (3, [3, 4])], VECTORS)
+    assert bag(top_k(vectors, vectors)) == Counter([(1, 1, 3, 11), (3, 1, 1, 11)])
+
+
 def test_empty_tables_give_no_rows(spark):
     none, one = table(spark, [], VECTORS), table(spark, [(1, [1])], VECTORS)
     assert top_k(none, one).isEmpty() and top_k(one, none).isEmpty()
