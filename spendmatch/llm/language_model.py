@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmatch.llm.documents import KEY
+from spendmatch.llm.adaptive_ppm import adaptive_log_probabilities
+from spendmatch.llm.arrays import text_chunks
+from spendmatch.llm.documents import KEY, keyed_texts
 from spendmatch.llm.lookup import BROADCAST_BYTES, Keys, count_keys, sum_by_document
 from spendmatch.llm.ppm import byte_grams, gram_probabilities
 from spendmatch.llm.units import Words
@@ -15,6 +17,7 @@ from spendmatch.sources.scratch import materialize
 
 # Words are lower-cased, so none can equal this token.
 END_OF_TEXT = b"END"
+CHUNK_BYTES = 2**16
 
 
 def train_ppm(docs: DataFrame, *, order: int = 4) -> DataFrame:
@@ -52,6 +55,24 @@ def ppm_scores(
     return sums.select("doc_id", *KEY, "score", bits.alias("bits_per_symbol"))
 
 
+def adaptive_ppm_scores(docs: DataFrame, *, order: int = 4) -> DataFrame:
+    """``doc_id, score, bits_per_symbol`` for each row, under a model that learns from that text alone as it reads.
+
+    This needs no training and no shuffle. Text that repeats itself takes few bits, and random bytes take many.
+    Symbols and odd rows are as in ``ppm_scores``; a long text is coded whole, by one model.
+    """
+
+    @F.arrow_udf("double")
+    def log_probabilities(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
+        scores = (adaptive_log_probabilities(chunk["text"].to_pylist(), order) for chunk in chunks)
+        return pa.array(np.concatenate([[], *scores]))
+
+    bits = -F.col("score") * math.log2(10) / (F.length("text") + 1)
+    scored = keyed_texts(docs).withColumn("score", log_probabilities("text"))
+    return scored.select("doc_id", "score", bits.alias("bits_per_symbol"))
+
+
 def _extract_tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     words = Words([b" ".join([text.lower(), END_OF_TEXT]) for text in texts])
     return words.to_arrow(), words.offsets

@@ -3,16 +3,23 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendmatch.llm import queries
-from spendmatch.llm.language_model import ppm_scores, train_ppm, unigram_scores
+from spendmatch.llm.adaptive_ppm import adaptive_log_probabilities
+from spendmatch.llm.language_model import adaptive_ppm_scores, ppm_scores, train_ppm, unigram_scores
 from tests.llm.corpus import awkward_documents, frame, prose, sample_rows, utf8
 
 
-def steps(text, order):
+def walk(text, order):
     symbols = (256,) * order + tuple(utf8(text).lower()) + (256,)
-    return Counter((symbols[at : at + order], symbols[at + order]) for at in range(len(symbols) - order))
+    return ((symbols[at : at + order], symbols[at + order]) for at in range(len(symbols) - order))
+
+
+def steps(text, order):
+    return Counter(walk(text, order))
 
 
 class PlainPpm:
@@ -22,8 +29,11 @@ class PlainPpm:
         self.order, self.followers = order, defaultdict(Counter)
         for text in texts:
             for (context, symbol), times in steps(text, order).items():
-                for skip in range(order + 1):
-                    self.followers[context[skip:]][symbol] += times
+                self.learn(context, symbol, times)
+
+    def learn(self, context, symbol, times=1):
+        for skip in range(self.order + 1):
+            self.followers[context[skip:]][symbol] += times
 
     def probability(self, context, symbol):
         escaped, excluded = 1.0, set()
@@ -39,6 +49,14 @@ class PlainPpm:
         return sum(times * math.log10(self.probability(*step)) for step, times in steps(text, self.order).items())
 
 
+def plain_adaptive_score(text, order):
+    model, score = PlainPpm([], order), 0.0
+    for step in walk(text, order):
+        score += math.log10(model.probability(*step))
+        model.learn(*step)
+    return score
+
+
 def plain_unigrams(texts, training):
     def tokens(text):
         return [*utf8(text).lower().split(), None]
@@ -87,10 +105,25 @@ def test_a_pretrained_model_scores_another_corpus(spark):
     assert scores[0].bits_per_symbol < 4 < scores[1].bits_per_symbol
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.text("abA é", max_size=60), min_size=1, max_size=4), st.integers(0, 6))
+def test_coding_a_batch_at_once_matches_learning_symbol_by_symbol(texts, order):
+    expected = [plain_adaptive_score(text, order) for text in texts]
+    assert adaptive_log_probabilities(list(map(utf8, texts)), order).tolist() == pytest.approx(expected)
+
+
+def test_adaptive_scores_of_awkward_rows_match_the_plain_coder_and_show_repetition(spark):
+    documents = awkward_documents()
+    scores = adaptive_ppm_scores(frame(spark, documents)).collect()
+    assert_close([row[:2] for row in scores], [(n, plain_adaptive_score(text, 4)) for n, text in documents])
+    assert [row.doc_id for row in scores if row.bits_per_symbol < 1] == [10]
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert ppm_scores(frame(spark, [(1, "ab")]), False, order=1).first().score == pytest.approx(-3 * math.log10(257))
     assert ppm_scores(frame(spark, []), True, order=1).isEmpty()
     assert unigram_scores(frame(spark, []), True).isEmpty()
+    assert adaptive_ppm_scores(frame(spark, [])).isEmpty()
 
 
 def test_the_query_matches_brute_force(spark, small_data):
