@@ -1,6 +1,6 @@
 """Differences between bills, and bringing a stored one up to date by pricing again only what has changed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
@@ -81,11 +81,14 @@ def _recounted(delivery: DataFrame, plan: DataFrame, old_times: Column, new_time
 
 
 def restatement_credits(delivery: DataFrame, plan: DataFrame) -> DataFrame:
-    """The adjustments that are due because the bill counts double imports and superseded versions."""
+    """The adjustments that are due because the bill counts double imports and superseded versions.
+
+    Delivery is read once. Each version is summed before the newest is picked, so a busy day is few rows by then.
+    """
     rows = keyed(delivery).groupBy(*schemas.DELIVERY.names).agg(F.count("*").alias("copies"))
-    newest = keyed(delivery).groupBy(*PLACEMENT_DAY).agg(F.max("business_date").alias("newest_date"))
-    is_newest = F.col("business_date") == F.col("newest_date")
-    return _recounted(skew_join(rows, newest, PLACEMENT_DAY), plan, F.col("copies"), is_newest.cast("int"))
+    versions = rollup_delivery(rows, spelled=False, also_by=["business_date", "copies"])
+    is_newest = F.col("business_date") == F.max("business_date").over(Window.partitionBy(*PLACEMENT_DAY))
+    return _recounted(versions.withColumn("due", is_newest.cast("int")), plan, F.col("copies"), F.col("due"))
 
 
 def late_true_ups(delivery: DataFrame, plan: DataFrame, grace_days: int = 3) -> DataFrame:

@@ -60,7 +60,7 @@ def test_an_id_with_a_third_of_the_plan_is_matched_in_many_tasks(spark, as_on_a_
 def test_delivery_is_priced_once(spark, small_data, as_on_a_cluster):
     assert "delivery.parquet" not in final_plan(billing.cost_match(spark, small_data))
     late, restated = (query(spark, small_data) for query in (audits.late_delivery_true_up, audits.restatement_credits))
-    assert final_plan(late).count("delivery.parquet") == 1
+    assert final_plan(late).count("delivery.parquet") == final_plan(restated).count("delivery.parquet") == 1
     assert len(re.findall(r"Join\S* \[[^\]]*tile#", final_plan(restated))) == 1
 
 
