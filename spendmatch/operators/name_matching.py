@@ -193,6 +193,17 @@ def _matches_by_sets(names: DataFrame, threshold: float) -> DataFrame:
     return matched.select(*_NAME, "placement_number", _similarity(F.col("shared")).alias("similarity"))
 
 
+def candidate_matches(
+    rows: DataFrame, threshold: float, set_cost: int = SET_COST, tile_names: int = TILE_NAMES
+) -> DataFrame:
+    """The lines against which each name is verified, with the ``similarity`` found. Its best match is among them.
+
+    ``rows`` has ``campaign, month_label, words`` and a ``placement_number``, which is null for all but the lines.
+    """
+    names = spread(materialize(_distinct_names(rows, set_cost), "distinct-names"), *_NAME)
+    return _matches_by_prefix(names, threshold, tile_names).unionByName(_matches_by_sets(names, threshold))
+
+
 def suggest_matches(
     delivery: DataFrame, plan: DataFrame, threshold: float = 0.5, set_cost: int = SET_COST, tile_names: int = TILE_NAMES
 ) -> DataFrame:
@@ -205,10 +216,8 @@ def suggest_matches(
     current = current_plan(plan)
     rows = _unplanned_names(delivery, current).unionByName(_open_lines(current), allowMissingColumns=True)
     rows = materialize(rows, "placement-names")
-    names = spread(materialize(_distinct_names(rows, set_cost), "distinct-names"), *_NAME)
     best = (
-        _matches_by_prefix(names, threshold, tile_names)
-        .unionByName(_matches_by_sets(names, threshold))
+        candidate_matches(rows, threshold, set_cost, tile_names)
         .where(F.col("similarity") >= threshold)
         .groupBy(*_NAME)
         .agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "placement_number")).alias("best"))

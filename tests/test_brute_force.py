@@ -6,12 +6,13 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendmatch.operators.audit import audit_sample
 from spendmatch.operators.billing import current_bill
 from spendmatch.operators.buys import allocate_package_fees
 from spendmatch.operators.linking import connected_components, linked_groups
-from spendmatch.operators.name_matching import suggest_matches
+from spendmatch.operators.name_matching import candidate_matches, suggest_matches
 from tests.rows import bag, frame, grid
 
 
@@ -71,6 +72,29 @@ def test_suggestions_equal_the_best_of_all_pairs(spark, threshold, set_cost, til
     assert expected and bag(found.drop("month_label")) == bag(expected)
 
 
+def one_campaign(spark, served: list[list[str]], lines: list[list[str]]):
+    names = [*((words, None) for words in served), *((words, str(number)) for number, words in enumerate(lines))]
+    rows = spark.createDataFrame(names, "words array<string>, placement_number string")
+    return rows.withColumns({"campaign": F.lit("brand"), "month_label": F.lit("Feb-2020")})
+
+
+def test_long_names_from_a_small_taxonomy_are_verified_once_and_only_if_they_match(spark):
+    chance = random.Random(4)
+    served, lines = (
+        [sorted(f"field{field}x{chance.randrange(4)}" for field in range(14)) for _ in range(400)] for _ in range(2)
+    )
+    expected = [(" ".join(a), str(n)) for a in served for n, b in enumerate(lines) if len({*a} & {*b}) >= 10]
+    verified = candidate_matches(one_campaign(spark, served, lines), 0.5, tile_names=16)
+    assert expected and bag(verified.select(F.array_join("words", " "), "placement_number")) == bag(expected)
+
+
+def test_a_word_that_all_names_share_is_matched_in_many_tasks(spark):
+    served, lines = ([["banner", f"{side}{number}"] for number in range(100)] for side in ("served", "line"))
+    verified = candidate_matches(one_campaign(spark, served, lines), 0.3, tile_names=10)
+    tasks = bag(verified.select(F.spark_partition_id()))
+    assert tasks.total() == 100 * 100 and max(tasks.values()) < tasks.total() / 4
+
+
 def test_a_word_stays_whole_even_if_lower_casing_splits_its_letter(spark):
     line = {"placement": "İstanbul Video", "adserver_placement_id": None}
     tables = frame(spark, "delivery", {"placement": "İSTANBUL"}), frame(spark, "plan_snapshots", line)
