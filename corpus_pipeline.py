@@ -3,17 +3,26 @@
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark`` tables, and works
 on all that the stage before it kept. All but the last return the columns that they were given, whatever their
 names. Texts are read whole, ids may be null or repeated, and an empty table stays empty.
+
+``spark-submit corpus_pipeline.py FOLDER OUT`` writes the cleaned documents and their token sequences.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmatch.llm import queries
 from spendmatch.llm.decontamination import without_contaminated
+from spendmatch.llm.packing import balance_steps
 from spendmatch.llm.simhash import without_near_duplicates
 from spendmatch.llm.substring_dedup import without_copied_words
 from spendmatch.llm.toxicity import without_toxic
+from spendmatch.session import build_session
 from spendmatch.sources.scratch import materialize
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the confirmed toxic documents rejects. Without any such document, all stay."""
@@ -50,9 +59,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back."""
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[Stage]) -> DataFrame:
     docs = queries.corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, out: str, workers: int = 8) -> None:
+    """Write what a trainer needs under ``out``: the cleaned ``documents``, and their ``sequences`` with the token ids.
+
+    The sequences have a folder for each tier, and their steps are balanced for ``workers``. Nothing is overwritten.
+    """
+    docs = _apply(spark, sf_dir, STAGES[:-1])
+    docs.write.parquet(f"{out}/documents")
+    sequences = balance_steps(queries.training_sequences(docs), workers=workers)
+    sequences.write.partitionBy("tier").parquet(f"{out}/sequences")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("folder", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("out", help="gets the new tables documents and sequences")
+    parser.add_argument("--workers", type=int, default=8, help="how many workers share a training step")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    given = parser.parse_args(arguments)
+    write_training_data(build_session(given.master), given.folder, given.out, given.workers)
+
+
+if __name__ == "__main__":
+    main()

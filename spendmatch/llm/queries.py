@@ -40,6 +40,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The documents' token ids, packed into sequences of up to 2048."""
+    return pack_documents(docs, read_tokenizer(TOKENIZER), end_id=END_ID, tiers=(512, 1024, 2048))
+
+
 def piece_report(docs: DataFrame) -> DataFrame:
     """Pack documents into balanced steps of up to 2048 tokens a sequence, and list where each piece went."""
 
@@ -47,8 +52,8 @@ def piece_report(docs: DataFrame) -> DataFrame:
         first, size = (piece[name].cast("int") * ID_BYTES for name in ("offset", "length"))
         return piece.withField("ids_crc32", F.crc32(F.substring("ids", first + 1, size)))
 
-    sequences = pack_documents(docs, read_tokenizer(TOKENIZER), end_id=END_ID, tiers=(512, 1024, 2048))
-    sequences = balance_steps(sequences.withColumn("pieces", F.transform("pieces", with_checksum)).drop("ids"))
+    sequences = training_sequences(docs).withColumn("pieces", F.transform("pieces", with_checksum))
+    sequences = balance_steps(sequences.drop("ids"))
     return sequences.select("*", F.inline("pieces")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "worker"
     )

@@ -1,7 +1,14 @@
+import shutil
+from array import array
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from spendmatch.llm.queries import END_ID, TOKENIZER
+from spendmatch.llm.tokenizer import read_tokenizer
 from spendmatch.sources.scratch import materialize
 from tests.llm.corpus import awkward_documents, frame, prose, table
 
@@ -40,3 +47,17 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, data
 def test_an_empty_corpus_gives_no_pieces(spark, data_dir):
     pieces = corpus_pipeline.run(spark, data_dir)
     assert "sequence_id" in pieces.columns and pieces.isEmpty()
+
+
+def test_the_written_sequences_hold_the_tokens_of_the_written_documents(spark, data_dir, tmp_path):
+    folder = shutil.copytree(data_dir, tmp_path / "corpus", ignore=shutil.ignore_patterns("documents.parquet"))
+    kept = {1: f"{prose(1, 3000)} {PASSAGE}", 2: prose(2, 50)}
+    documents = [(1, kept[1]), (2, f"{PASSAGE} {kept[2]}"), (3, kept[1]), (4, ITEM)]
+    frame(spark, documents).write.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.write_training_data(spark, str(folder), str(tmp_path))
+
+    assert dict(spark.read.parquet(f"{tmp_path}/documents").select("doc_id", "text").collect()) == kept
+    ids, tokenizer = defaultdict(list), Tokenizer.from_str(read_tokenizer(TOKENIZER))
+    for piece in spark.read.parquet(f"{tmp_path}/sequences").select("ids", F.inline("pieces")).sort("start").collect():
+        ids[piece.doc_id] += array("I", piece.ids)[piece.offset : piece.offset + piece.length]
+    assert ids == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for n, text in kept.items()}
