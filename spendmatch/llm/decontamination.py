@@ -1,8 +1,8 @@
 """Find benchmark items in training documents, also where they were edited, by seeding and aligning.
 
 Rare word n-grams of the items are the seeds. A fixed-size bit filter of them lets each task skip the text that
-has none; what passes is joined with the seeds, so the benchmark may be of any size. Where a document has
-several seeds of an item, Smith-Waterman alignment scores the passages around them against that item.
+has none; what passes is joined with the seeds, so the benchmark may be of any size. Where several seeds of an
+item lie close together, the passage around them is cut out, and Smith-Waterman alignment scores it against that item.
 
 Rarity follows from how frequent a seed's words are in the corpus, and not from how often the seed itself
 occurs. Otherwise the items that have leaked most would be the ones to lose their seeds.
@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmatch.llm.alignment import GAP, MATCH, align
@@ -112,23 +112,42 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFram
     return seeds.select("item", "seed", F.least("grams", F.lit(MIN_SEEDS)).alias("needed"))
 
 
-def _align_candidates(batches: Iterator[pa.RecordBatch], min_similarity: float) -> Iterator[pa.RecordBatch]:
-    """For each document, and each of its candidate items, the best alignment around the seeds."""
+def seeded_passages(hits: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``passage`` around each cluster of enough hits, with its ``first`` word's place and the ``item_words``.
+
+    ``hits`` has a document's key and ``item, needed, at``; ``items`` and ``documents`` have their ``words``. A long
+    document has chance hits of very many items, so it is cut where it is joined, and never copied for each of them.
+    """
+    places, needed = F.col("places"), F.col("needed")
+    pairs = hits.groupBy(*KEY, "item", "needed").agg(F.sort_array(F.collect_set("at")).alias("places"))
+    pairs = skew_join(pairs.where(F.size(places) >= needed), items.selectExpr("item", "words AS item_words"), ["item"])
+    # Past this distance from a seed, the gaps would have cost more than all matches can earn.
+    reach = F.size("item_words") * (1 + MATCH // GAP)
+
+    def is_break(hit: Column) -> Column:
+        return F.coalesce(F.get(places, hit) - F.get(places, hit - 1) > 2 * reach, F.lit(True))
+
+    def cluster(head: Column, stop: Column) -> Column:
+        first = F.greatest(F.get(places, head) - reach, F.lit(0)).cast("int")
+        length = (F.get(places, stop - 1) + reach - first).cast("int")
+        return F.struct((stop - head).alias("n_hits"), first.alias("first"), length.alias("length"))
+
+    pairs = pairs.withColumn("breaks", F.filter(F.sequence(F.lit(0), F.size(places)), is_break))
+    clusters = F.zip_with("breaks", F.slice("breaks", 2, F.size("breaks")), cluster)
+    bounds = pairs.select(*KEY, "item", "item_words", needed, F.inline(clusters)).where(F.col("n_hits") >= needed)
+    passage = F.slice("words", F.col("first") + 1, F.col("length")).alias("passage")
+    return spread(bounds, *KEY).join(documents, KEY).select(*KEY, "item", "item_words", "first", passage)
+
+
+def _align_passages(batches: Iterator[pa.RecordBatch], min_similarity: float) -> Iterator[pa.RecordBatch]:
+    """The best alignment of each passage with its item, if it is good enough."""
     for batch in batches:
         found = []
-        for row, columns in enumerate(zip(batch["words"], batch["item_words"], batch["hits"])):
-            words, item, hits = (column.values.to_numpy() for column in columns)
-            # Past this distance from a seed, the gaps would have cost more than all matches can earn.
-            reach = len(item) * (1 + MATCH // GAP)
-            alignments = []
-            for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
-                first = max(near[0] - reach, 0)
-                passage = words[first : near[-1] + reach]
-                if np.isin(item, passage).sum() >= min_similarity * len(item):
-                    if best := align(item, passage, min_similarity * MATCH * len(item)):
-                        alignments.append((row, best[0] / (MATCH * len(item)), first + best[1], first + best[2]))
-            if alignments:
-                found.append(max(alignments, key=lambda alignment: alignment[1]))
+        for row, first in enumerate(batch["first"].to_pylist()):
+            item, passage = (batch[name][row].values.to_numpy() for name in ("item_words", "passage"))
+            if np.isin(item, passage).sum() >= min_similarity * len(item):
+                if best := align(item, passage, min_similarity * MATCH * len(item)):
+                    found.append((row, best[0] / (MATCH * len(item)), first + best[1], first + best[2]))
         if found:
             rows, *values = map(np.array, zip(*found))
             columns = {name: batch[name].take(rows) for name in [*KEY, "item"]}
@@ -150,12 +169,11 @@ def _matches(docs: DataFrame, items: DataFrame, seed_words: int, min_similarity:
 
     suspects = materialize(texts.mapInArrow(scan, f"{KEY_SCHEMA}, {WORDS_AND_GRAMS}"), "suspects")
     hits = skew_join(suspects.select(*KEY, F.inline("grams")), seeds, ["seed"])
-    pairs = hits.groupBy(*KEY, "item", "needed").agg(F.sort_array(F.collect_set("at")).alias("hits"))
-    pairs = pairs.where(F.size("hits") >= F.col("needed"))
-    pairs = skew_join(pairs, items.select("item", F.col("words").alias("item_words")), ["item"])
-    pairs = spread(pairs, *KEY).join(suspects.select(*KEY, "words").dropDuplicates(KEY), KEY)
+    passages = seeded_passages(hits, items, suspects.select(*KEY, "words").dropDuplicates(KEY))
     schema = f"{KEY_SCHEMA}, item long, similarity double, start long, end long"
-    return materialize(pairs.mapInArrow(partial(_align_candidates, min_similarity=min_similarity), schema), "matches")
+    aligned = passages.mapInArrow(partial(_align_passages, min_similarity=min_similarity), schema)
+    best = F.min_by(F.struct("similarity", "start", "end"), F.struct(-F.col("similarity"), "start")).alias("best")
+    return materialize(aligned.groupBy(*KEY, "item").agg(best).select(*KEY, "item", "best.*"), "matches")
 
 
 def find_contamination(

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from spendmatch.llm import queries
 from spendmatch.llm.alignment import align
-from spendmatch.llm.decontamination import find_contamination, without_contaminated
+from spendmatch.llm.decontamination import find_contamination, seeded_passages, without_contaminated
+from spendmatch.llm.documents import KEY_SCHEMA
 from tests.llm.corpus import awkward_documents, bag, frame, prose, sample_rows, table
 
 ITEMS = "item_id long, text string"
@@ -54,6 +55,25 @@ def test_an_item_that_has_leaked_everywhere_keeps_its_seeds(spark):
     assert sorted(row.doc_id for row in found.collect()) == [n for n in range(1, 300) if n % 3]
 
 
+def test_only_the_words_around_close_seeds_are_cut_out_of_a_long_document(spark):
+    places = {1: [2, 5, 3000, 6000, 6060, 9990, 9995], 2: [100, 161, 7000]}
+    hits = [(0, 0, item, 2, at) for item in places for at in places[item]]
+    hits = spark.createDataFrame(hits, f"{KEY_SCHEMA}, item long, needed long, at long")
+    items = spark.createDataFrame([(item, [0] * 10) for item in places], "item long, words array<long>")
+    documents = spark.createDataFrame([(0, 0, list(range(10_000)))], f"{KEY_SCHEMA}, words array<long>")
+    passages = seeded_passages(hits, items, documents).select("item", "first", "passage").collect()
+    bounds = [(0, 35), (5970, 6090), (9960, 10_000)]
+    assert sorted(map(tuple, passages)) == [(1, first, list(range(first, stop))) for first, stop in bounds]
+
+
+def test_a_document_with_the_whole_benchmark_gives_each_items_first_best_copy(spark):
+    items = [(n, prose(n, 20)) for n in range(200)]
+    edited = [" ".join(["other", *text.split()[1:]]) for _, text in items]
+    docs = frame(spark, [(1, " ".join(edited + [text for _, text in items] * 2))])
+    expected = Counter((1, n, 1.0, 4000 + 20 * n, 4020 + 20 * n) for n, _ in items)
+    assert bag(find_contamination(docs, table(spark, items, ITEMS))) == expected
+
+
 def test_awkward_rows_on_both_sides(spark):
     shared, repeated = prose(1, 120), prose(4, 90)
     items = [(1, shared), (2, repeated), (2, repeated), (None, "été ÉTÉ 日本語"), (3, None), (4, ""), (5, "two words")]
