@@ -25,29 +25,28 @@ STEM_BYTES = (4, 5, 6, 7)
 TYPICAL_WORDS = 200
 # A feature is used if its excess in toxic text has this log-likelihood ratio, and most text with it looks toxic.
 MIN_EVIDENCE = 4.0
-WEIGHT_DECAY = 0.03
+WEIGHT_DECAY = 0.3
 STEPS = 300
 LEARNING_RATE = 0.2
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number and hash of every word and stem, and each text's weight per occurrence."""
-    words = Words.folded(texts)
-    text, lengths = owners(words.offsets), words.ends - words.starts
-    numbers, hashes = [text], [words.hashes()]
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The word number and hash of every word, and after them of every stem."""
+    lengths = words.ends - words.starts
+    numbers, hashes = [np.arange(len(lengths))], [words.hashes()]
     for size in STEM_BYTES:
-        longer = lengths > size
-        numbers.append(text[longer])
+        numbers.append(longer := np.flatnonzero(lengths > size))
         hashes.append(~words.hashes(size)[longer])
-    scale = (1 + np.diff(words.offsets) / TYPICAL_WORDS) ** -0.5
-    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64), scale
+    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64)
 
 
 def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, feature number and value of the given features, as a sparse matrix sorted by text."""
-    text, hashes, scale = _features(texts)
+    words = Words.folded(texts)
+    word, hashes = _features(words)
     feature = pc.index_in(hashes, pa.array(features, pa.int64())).fill_null(-1).to_numpy()
-    cells, counts = np.unique_counts(text[feature >= 0] << 32 | feature[feature >= 0])
+    cells, counts = np.unique_counts(owners(words.offsets)[word[feature >= 0]] << 32 | feature[feature >= 0])
+    scale = (1 + np.diff(words.offsets) / TYPICAL_WORDS) ** -0.5
     return cells >> 32, cells.astype(np.int32), counts * scale[cells >> 32]
 
 
@@ -126,18 +125,21 @@ def _draw_examples(docs: DataFrame, toxic_ids: DataFrame, max_examples: int, max
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different word of a text counts once, for itself and its stems. So many forms of a stem are evidence."""
     for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
-        text, hashes, _ = _features(chunk["text"])
+        words = Words.folded(chunk["text"])
+        word, hashes = _features(words)
         encoded = pa.array(hashes).dictionary_encode()
-        cells = np.unique_counts(text << 32 | encoded.indices.to_numpy()).values
-        is_positive = chunk["is_positive"].to_numpy(False)[cells >> 32]
-        feature, width = cells.astype(np.int32), len(encoded.dictionary)
-        counts = [np.bincount(feature[kind], minlength=width) for kind in (is_positive, ~is_positive)]
+        text, feature, width = owners(words.offsets), encoded.indices.to_numpy(), len(encoded.dictionary)
+        is_new = np.zeros(len(text), bool)
+        is_new[np.unique(text << 32 | feature[: len(text)], return_index=True)[1]] = True
+        is_positive = chunk["is_positive"].to_numpy(False)[text]
+        counts = [np.bincount(feature[(is_new & kind)[word]], minlength=width) for kind in (is_positive, ~is_positive)]
         yield pa.record_batch([encoded.dictionary, *counts], ["feature", "positive", "unlabelled"])
 
 
 def _telling_features(examples: DataFrame, ratio: float, prior: float) -> np.ndarray:
-    """The features that far more positive examples have than ``ratio`` times the unlabelled ones that do."""
+    """The features whose count in positive examples is far above ``ratio`` times that in unlabelled ones."""
     counts = examples.mapInArrow(_count_features, "feature long, positive long, unlabelled long")
     counts = counts.groupBy("feature").agg(
         F.sum("positive").alias("found"), ((F.sum("unlabelled") + 1) * ratio).alias("expected")

@@ -33,6 +33,15 @@ def test_unconfirmed_toxic_documents_are_found_without_any_clean_label(spark, mo
     assert sorted(doc_id for doc_id, score in scores if score >= 0.3) == list(range(0, 1000, 5))
 
 
+def test_two_examples_with_many_forms_of_a_stem_teach_its_other_forms(spark):
+    def rant(seed):
+        return " ".join([prose(seed, 60), *(f"{INSULTS[0]}{seed}x{form}" for form in range(6))])
+
+    docs = frame(spark, [(n, prose(n, 60) if n % 10 else rant(n)) for n in range(100)])
+    model = train_toxicity(docs, table(spark, [(0,), (10,)], "doc_id long"), prior=0.1)
+    assert sorted(row.doc_id for row in without_toxic(docs, model, 0.3).collect()) == [n for n in range(100) if n % 10]
+
+
 def test_the_prior_corrects_for_toxic_text_among_the_unlabelled():
     # All 100 positives have the feature, as do 400 of 1000 unlabelled examples. By the prior, half of those are toxic.
     matrix = np.arange(500), np.zeros(500, int), np.ones(500)
