@@ -36,16 +36,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _write_through(rows: DataFrame, folder: str) -> DataFrame:
+def write_through(rows: DataFrame, path: str) -> DataFrame:
     """Write and read back. The table supersedes the shuffle files behind it, so Spark may release them at once."""
     spark = rows.sparkSession
     before = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(path)
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -54,7 +54,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage and pins values that a recomputation could change. It also gives the optimizer
     the true size, so the result is broadcast when it is small and shuffled when it is not.
     """
-    return _write_through(rows, scratch_folder(rows.sparkSession, purpose))
+    return write_through(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
 @contextmanager
@@ -62,7 +62,7 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """As ``materialize``, for a large table that is needed only inside the block."""
     folder = TemporaryFolder(rows.sparkSession, checkpoint_folder(rows.sparkSession), purpose)
     try:
-        yield _write_through(rows, folder.text)
+        yield write_through(rows, f"{folder.text}/rows")
     finally:
         folder.discard()
 
