@@ -1,7 +1,8 @@
 """Shards of near-equal size, by way of a fixed number of virtual slots.
 
-A record's slot follows from its hash and never changes. A small, versioned map says which shard owns each slot.
-To add or remove shards, or to follow a growing corpus, the map is edited and only the reassigned slots move.
+A record's slot follows from its hash. A small, versioned map says which shard owns each slot. To add or remove
+shards, or to follow a growing corpus, the map is edited. Only the reassigned slots move, and any group that has
+come to outweigh a shard.
 
 Records are rows with a ``group``, whose members stay together, a ``member`` that tells them apart, and a ``size``.
 """
@@ -68,6 +69,13 @@ def _slot_sizes(records: DataFrame, slot_map: SlotMap) -> list[int]:
     return [sizes.get(slot) or 0 for slot in range(len(slot_map.owners))]
 
 
+def _heavy_groups(records: DataFrame, shards: int) -> set[int]:
+    """The groups that outweigh a shard. There are fewer of them than shards."""
+    total = records.agg(F.sum("size")).first()[0] or 0
+    heavy = records.groupBy("group").agg(F.sum("size").alias("size")).where(F.col("size") > total // shards)
+    return {group for group, _ in heavy.collect()}
+
+
 def level(owners: list[int], sizes: list[int], shards: int, tolerance: float) -> list[int]:
     """New owners for slots of the given sizes, changing few.
 
@@ -108,20 +116,21 @@ def level(owners: list[int], sizes: list[int], shards: int, tolerance: float) ->
 
 
 def rebalance(records: DataFrame, slot_map: SlotMap, shards: int | None = None, tolerance: float = 0.01) -> SlotMap:
-    """The next version of a map: levelled for the records as they are now, and for a new number of shards if given."""
+    """The next version of a map: levelled for the records as they are now, and for a new number of shards if given.
+
+    A group that now outweighs a shard is split, and stays so in all later versions.
+    """
     shards = slot_map.shards if shards is None else shards
     if not 0 < shards <= len(slot_map.owners):
         raise ValueError(f"{len(slot_map.owners)} slots cannot serve {shards} shards")
+    slot_map = replace(slot_map, split_groups=sorted(_heavy_groups(records, shards).union(slot_map.split_groups)))
     owners = level(slot_map.owners, _slot_sizes(records, slot_map), shards, tolerance)
     return replace(slot_map, version=slot_map.version + 1, shards=shards, owners=owners)
 
 
 def plan_shards(records: DataFrame, shards: int, virtual_slots: int = VIRTUAL_SLOTS) -> SlotMap:
-    """Version 1 of a map. Fewer groups than there are shards can outweigh one, so their list is short."""
-    total = records.agg(F.sum("size")).first()[0] or 0
-    heavy = records.groupBy("group").agg(F.sum("size").alias("size")).where(F.col("size") > total // max(shards, 1))
-    split_groups = sorted(group for group, _ in heavy.collect())
-    return rebalance(records, SlotMap(0, shards, [-1] * virtual_slots, split_groups))
+    """Version 1 of a map."""
+    return rebalance(records, SlotMap(0, shards, [-1] * virtual_slots, []))
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -131,6 +140,12 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     return slotted.withColumn("shard", owners[F.col("virtual_slot")])
 
 
+def moved_records(records: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
+    """The records that a new version of a map takes from their ``old_shard`` to another ``shard``. No shuffle."""
+    placed = assign_shards(records, old).withColumnRenamed("shard", "old_shard")
+    return assign_shards(placed, new).where(F.col("shard") != F.col("old_shard"))
+
+
 def number_records(assigned: DataFrame) -> DataFrame:
     """Add each record's ``position`` in its shard, gapless from 0. Repeated rows get consecutive ones."""
     order = ["virtual_slot", "group", "member"]

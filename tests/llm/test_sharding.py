@@ -32,6 +32,8 @@ def test_a_map_is_edited_so_that_few_bytes_move_and_old_versions_stay(spark, tmp
     assert {after[n][0] for n in before if before[n] != after[n]} == {8}
     assert {after[n][0] for n in after if after[n] != last[n]} == {7, 8}
     assert sharding.rebalance(records, grown).owners == grown.owners
+    moves = bag(sharding.moved_records(records, first, grown).select("member", "old_shard", "shard"))
+    assert moves == Counter((n, before[n][0], 8) for n in before if before[n] != after[n])
 
     first.save(spark, folder)
     grown.save(spark, folder)
@@ -48,6 +50,13 @@ def test_equal_texts_stay_together_unless_they_outweigh_a_shard(spark):
     assert imbalance(places.values()) < 1.02
 
 
+def test_rebalancing_splits_a_group_that_has_grown_to_outweigh_a_shard(spark):
+    early, late = many_records(spark), many_records(spark, ((n, prose(9999, 25)) for n in range(6000, 7500)))
+    edited = sharding.rebalance(late, sharding.plan_shards(early, 8))
+    assert imbalance(placed(late, edited).values()) < 1.02
+    assert sharding.rebalance(early, edited).split_groups == edited.split_groups
+
+
 @pytest.mark.parametrize("documents", [awkward_documents(), []])
 def test_awkward_rows_and_none_are_numbered_and_written_whole(spark, tmp_path, documents):
     docs, path = frame(spark, documents), str(tmp_path / "shards")
