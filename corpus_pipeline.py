@@ -4,11 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`
 on all that the stage before it kept. All but the last return the columns that they were given, whatever their
 names. Texts are read whole, ids may be null or repeated, and an empty table stays empty.
 
-``spark-submit corpus_pipeline.py FOLDER OUT`` writes the cleaned documents and their token sequences.
+``spark-submit corpus_pipeline.py FOLDER OUT`` writes the cleaned documents and their token sequences. With
+``--work`` it keeps each stage's result, and the same command carries on after the last finished stage.
 """
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +22,8 @@ from spendmatch.llm.simhash import without_near_duplicates
 from spendmatch.llm.substring_dedup import without_copied_words
 from spendmatch.llm.toxicity import without_toxic
 from spendmatch.session import build_session
-from spendmatch.sources.scratch import materialize
+from spendmatch.sources.folders import Location
+from spendmatch.sources.scratch import scratch_folder, scratch_scope, write_through
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
@@ -59,10 +63,28 @@ STAGES = [
 ]
 
 
-def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[Stage]) -> DataFrame:
-    docs = queries.corpus_table(spark, sf_dir)
-    for name, stage in stages:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+def _stage_result(spark: SparkSession, docs: DataFrame, sf_dir: str, stage: Stage, work: str) -> DataFrame:
+    """Read a stage's table from ``work``, after computing it unless ``<name>.json`` records it as finished.
+
+    Every attempt writes a new folder, so a stop spoils nothing. The stage's own scratch tables go when it ends.
+    """
+    name, function = stage
+    folder, record_name, source = Location(spark, work), f"{name}.json", Location(spark, sf_dir).uri
+    if not folder.holds(record_name):
+        attempt = f"{name}-{uuid4().hex[:8]}"
+        with scratch_scope():
+            rows = write_through(function(spark, docs, sf_dir), f"{work}/{attempt}").count()
+        folder.publish(record_name, json.dumps({"source": source, "table": attempt, "rows": rows}))
+    record = json.loads((folder / record_name).read_text())
+    if record["source"] != source:
+        raise ValueError(f"{work} holds the stages of another corpus, {record['source']}")
+    return spark.read.parquet(f"{work}/{record['table']}")
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[Stage], work: str | None = None) -> DataFrame:
+    docs, work = queries.corpus_table(spark, sf_dir), work or scratch_folder(spark, "stages")
+    for stage in stages:
+        docs = _stage_result(spark, docs, sf_dir, stage, work)
     return docs
 
 
@@ -71,14 +93,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _apply(spark, sf_dir, STAGES)
 
 
-def write_training_data(spark: SparkSession, sf_dir: str, out: str, workers: int = 8) -> None:
+def write_training_data(spark: SparkSession, sf_dir: str, out: str, workers: int = 8, work: str | None = None) -> None:
     """Write what a trainer needs under ``out``: the cleaned ``documents``, and their ``sequences`` with the token ids.
 
     The sequences have a folder for each tier, and their steps are balanced for ``workers``. Nothing is overwritten.
+    A ``work`` folder keeps the stages' results, and those that it has are not computed again. Take a new one once
+    the input tables have changed.
     """
-    docs = _apply(spark, sf_dir, STAGES[:-1])
-    docs.write.parquet(f"{out}/documents")
+    if taken := {"documents", "sequences"}.intersection(Location(spark, out).names()):
+        raise FileExistsError(f"{out} already has {' and '.join(sorted(taken))}")
+    docs = _apply(spark, sf_dir, STAGES[:-1], work)
     sequences = balance_steps(queries.training_sequences(docs), workers=workers)
+    docs.write.parquet(f"{out}/documents")
     sequences.write.partitionBy("tier").parquet(f"{out}/sequences")
 
 
@@ -87,9 +113,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("folder", help="holds the tables documents, labels and benchmark")
     parser.add_argument("out", help="gets the new tables documents and sequences")
     parser.add_argument("--workers", type=int, default=8, help="how many workers share a training step")
+    parser.add_argument("--work", help="keeps each stage's result, so that a restart skips the finished stages")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     given = parser.parse_args(arguments)
-    write_training_data(build_session(given.master), given.folder, given.out, given.workers)
+    write_training_data(build_session(given.master), given.folder, given.out, given.workers, given.work)
 
 
 if __name__ == "__main__":

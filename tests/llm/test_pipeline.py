@@ -61,3 +61,29 @@ def test_the_written_sequences_hold_the_tokens_of_the_written_documents(spark, d
     for piece in spark.read.parquet(f"{tmp_path}/sequences").select("ids", F.inline("pieces")).sort("start").collect():
         ids[piece.doc_id] += array("I", piece.ids)[piece.offset : piece.offset + piece.length]
     assert ids == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for n, text in kept.items()}
+
+
+def test_a_restart_repeats_only_the_stages_that_had_not_finished(spark, tmp_path, monkeypatch):
+    folder, other, out, work = (str(tmp_path / name) for name in ("corpus", "other", "out", "work"))
+    for corpus in (folder, other):
+        frame(spark, [(n, prose(n, 5)) for n in range(3)]).write.parquet(f"{corpus}/documents.parquet")
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            stays = F.raise_error("stopped").cast("boolean") if started == [0, 1] else F.col("doc_id") != doc_id
+            return materialize(docs, "copy").where(stays)
+
+        return f"drop_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.write_training_data(spark, folder, out, work=work)
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.write_training_data(spark, other, out, work=work)
+    corpus_pipeline.write_training_data(spark, folder, out, work=work)
+    with pytest.raises(FileExistsError, match="documents and sequences"):
+        corpus_pipeline.write_training_data(spark, folder, out)
+    assert started == [0, 1, 1]
+    assert [row.doc_id for row in spark.read.parquet(f"{out}/documents").collect()] == [2]
