@@ -141,10 +141,14 @@ class SharedPassages:
         self._distinct = materialize(distinct, "distinct-passages")
 
     def copies(self) -> DataFrame:
-        """The span of every passage that has an equal, and whether it ``is_first`` among them."""
-        repeated = self._distinct.where(F.col("copies") > 1).select("bucket", "digest", "first")
-        copies = skew_join(self._passages, repeated, ["bucket", "digest"])
-        return copies.select(*PLACE, "length", (F.struct(*PLACE) == F.col("first")).alias("is_first"))
+        """The span of every passage that has an equal, and whether it ``is_first`` among them.
+
+        Any passage whose place is not that of a first is a later copy. Joining on places, not on content, spreads
+        even the most copied passage over all tasks.
+        """
+        placed = skew_join(self._passages, self._distinct.select("first.*", "copies"), PLACE, "left")
+        copies = F.col("copies")
+        return placed.where(~copies.eqNullSafe(1)).select(*PLACE, "length", copies.isNotNull().alias("is_first"))
 
     def spans_in_blocks(self, find: SpanFinder) -> DataFrame:
         """The spans that ``find`` reports among different passages, each placed in the passage's first copy."""

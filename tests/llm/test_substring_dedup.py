@@ -5,9 +5,12 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spendmatch.llm import queries
+from spendmatch.llm.passages import SharedPassages, Windows
 from spendmatch.llm.substring_dedup import ReferenceBlock, remove_copied_words, without_copied_words
+from spendmatch.llm.units import Words
 from tests.llm.corpus import CLASHING, awkward_documents, bag, frame, prose, sample_rows, utf8
 
 
@@ -61,6 +64,15 @@ def test_dense_repeats_match_brute_force_however_buckets_are_split(spark, window
     assert found == brute_force(documents, window)
 
 
+def test_the_copies_of_one_passage_are_marked_in_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = frame(spark, [(n, prose(0, 20)) for n in range(1000)])
+    copies = SharedPassages(docs, Windows(Words, 20, slack=12)).copies()
+    tasks = bag(copies.select(F.spark_partition_id()))
+    assert tasks.total() == 1000 and max(tasks.values()) < 250
+    assert bag(copies.where("is_first").select("doc_rank")) == {(0,): 1}
+
+
 def test_of_two_texts_under_one_id_exactly_one_keeps_what_they_share(spark):
     kept = remainders(spark, [(1, f"x {prose(0, 30)}"), (1, f"y {prose(0, 30)}")])
     assert sorted(len(text.split()) for _, _, text in kept) == [1, 31]
