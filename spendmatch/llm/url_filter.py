@@ -3,6 +3,7 @@
 A URL is expanded into the expressions that a rule for it could have: a suffix of its host followed by a prefix
 of its path. These are joined with the rules on four bytes of their SHA-256, and a hit counts once the full
 digests agree. So the rules are a table of any size, and no URL is compared with a rule that cannot fit it.
+A path is cut only at the lengths that its own host's rules have, so a long list does not multiply the expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,11 @@ def _digest(expression: Column | str) -> Column:
     return F.unhex(F.sha2(expression, 256))
 
 
-def _hash_prefix(digest: str) -> Column:
+def _hash_prefix(digest: Column | str) -> Column:
     return F.substring(digest, 1, PREFIX_BYTES)
 
 
-def _rule_table(rules: DataFrame) -> DataFrame:
+def rule_table(rules: DataFrame) -> DataFrame:
     """One row per expression. Where rules contradict each other, "block" wins, being the greater word."""
     unknown = F.raise_error(F.concat_ws(" ", F.lit("A rule's verdict must be allow or block, not"), "verdict"))
     rules = rules.select(
@@ -38,23 +39,32 @@ def _rule_table(rules: DataFrame) -> DataFrame:
     return rules.select(
         F.concat("host", "path").alias("rule"),
         _digest(F.concat("host", "path")).alias("rule_digest"),
+        _hash_prefix(_digest("host")).alias("host_hash"),
         F.size(F.split("host", r"\.")).alias("labels"),
         F.length("path").alias("path_length"),
         "verdict",
     )
 
 
-def _best_rules(sites: DataFrame, rules: DataFrame, label_counts: list[int], path_lengths: list[int]) -> DataFrame:
-    """The winning rule of each ``site_host, site_path`` that has one."""
+def site_expressions(sites: DataFrame, rules: DataFrame, label_counts: list[int]) -> DataFrame:
+    """Each ``site_host, site_path`` with the ``digest`` of every expression that ``rule_table`` may have for it."""
     suffixes = F.transform(
         F.lit(label_counts), lambda labels: F.call_function("substring_index", "site_host", F.lit("."), -labels)
     )
-    prefixes = F.transform(F.lit(path_lengths), lambda length: F.left("site_path", length))
-    expressions = sites.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-    expressions = expressions.withColumn("prefix", F.explode(F.array_distinct(prefixes)))
-    expressions = expressions.select(*sites.columns, _digest(F.concat("suffix", "prefix")).alias("digest"))
+    prefixes = F.transform("path_lengths", lambda length: F.left("site_path", length))
+    hosts = sites.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+    ruled_hosts = rules.groupBy("host_hash").agg(F.collect_set("path_length").alias("path_lengths"))
+    return (
+        skew_join(hosts.withColumn("host_hash", _hash_prefix(_digest("suffix"))), ruled_hosts, ["host_hash"])
+        .withColumn("prefix", F.explode(F.array_distinct(prefixes)))
+        .select(*sites.columns, _digest(F.concat("suffix", "prefix")).alias("digest"))
+    )
+
+
+def _best_rules(sites: DataFrame, rules: DataFrame, label_counts: list[int]) -> DataFrame:
+    """The winning rule of each ``site_host, site_path`` that has one."""
     hits = skew_join(
-        expressions.withColumn("hash_prefix", _hash_prefix("digest")),
+        site_expressions(sites, rules, label_counts).withColumn("hash_prefix", _hash_prefix("digest")),
         rules.withColumn("hash_prefix", _hash_prefix("rule_digest")),
         ["hash_prefix"],
     )
@@ -74,11 +84,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     any other. Null ids and repeated rows pass through. A rule without a path fits every path, and one without a
     host nothing. Other columns are ignored, and either table may be empty.
     """
-    rules = materialize(_rule_table(rules), "url-rules")
+    rules = materialize(rule_table(rules), "url-rules")
     # Only sizes that some rule has are expanded. There are fewer of them than the longest rule has characters.
-    label_counts, path_lengths = (
-        sizes or [0] for sizes in rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
-    )
+    labels, longest_path = rules.agg(F.collect_set("labels"), F.max("path_length")).first()
+    label_counts = labels or [0]
     url = F.coalesce("url", F.lit(""))
     urls = pages.select(
         "page_id",
@@ -88,10 +97,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     # URLs that agree as far as any rule reaches are judged once.
     site = {
         "site_host": F.substring_index("host", ".", -max(label_counts)),
-        "site_path": F.substring("path", 1, max(path_lengths)),
+        "site_path": F.substring("path", 1, longest_path or 0),
     }
     urls = urls.withColumns(site)
-    best = _best_rules(urls.select(*site).distinct(), rules, label_counts, path_lengths)
+    best = _best_rules(urls.select(*site).distinct(), rules, label_counts)
     return skew_join(urls, best, list(site), "left").select(
         "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )

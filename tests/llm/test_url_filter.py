@@ -1,14 +1,16 @@
 import hashlib
+import random
 from collections import Counter
 from itertools import count
 
 import pytest
 
 from spendmatch.llm import queries, queries_sql
-from spendmatch.llm.url_filter import PREFIX_BYTES, judge_urls
+from spendmatch.llm.url_filter import PREFIX_BYTES, judge_urls, rule_table, site_expressions
 from tests.duck import assert_matches_sql
 from tests.llm.corpus import bag, table
 
+RULES = "host string, path string, verdict string"
 # URL, then the host, path, rule and verdict that it must get. The addresses are made up.
 CASES = [
     ("https://example.com/en/a?x=/#y", "example.com", "/en/a", "example.com/en/", "block"),
@@ -28,8 +30,7 @@ CASES = [
 
 
 def judge(spark, pages, rules, **options):
-    rules = table(spark, rules, "host string, path string, verdict string")
-    return bag(judge_urls(table(spark, pages, "page_id long, url string"), rules, **options))
+    return bag(judge_urls(table(spark, pages, "page_id long, url string"), table(spark, rules, RULES), **options))
 
 
 def test_hand_worked_urls_with_null_ids_and_repeated_rows(spark):
@@ -47,6 +48,33 @@ def test_ties_go_to_the_longer_host_and_then_to_block(spark):
     }
 
 
+def test_a_long_list_that_is_not_broadcast_matches_trying_every_rule(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(0)
+
+    def address(path_length):
+        host = ".".join(rng.choices(["a", "b", "ab", "c"], k=rng.randint(1, 4)))
+        return host, "/" + "".join(rng.choices("xy/", k=rng.randrange(path_length)))
+
+    def judged(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        ranked = [(len(name + start), len(name), name + start, verdict) for name, start, verdict in fitting]
+        return host, path, *max(ranked, default=(0, 0, None, "allow"))[2:]
+
+    rules = [(*address(8), rng.choice(["allow", "block"])) for _ in range(200)]
+    sites = [address(12) for _ in range(500)]
+    found = judge(spark, [(n, f"h://{host}{path}") for n, (host, path) in enumerate(sites)], rules)
+    assert found == Counter((n, *judged(*site)) for n, site in enumerate(sites))
+
+
+def test_the_rules_of_one_host_add_no_expressions_to_another(spark):
+    rules = [("a.org", "/" + "x" * length, "block") for length in range(50)] + [("b.org", "/", "block")]
+    hosts = ["www.a.org", "www.b.org", "www.c.org"]
+    sites = spark.createDataFrame([(host, "/" + "y" * 80) for host in hosts], "site_host string, site_path string")
+    expressions = site_expressions(sites, rule_table(table(spark, rules, RULES)), [2])
+    assert bag(expressions.select("site_host")) == {("www.a.org",): 50, ("www.b.org",): 1}
+
+
 def test_a_shared_hash_prefix_is_not_a_match(spark):
     seen = {}
     for host in (f"site{number}.org" for number in count()):
