@@ -18,7 +18,7 @@ from spendmatch.sources.folders import Location
 from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.stores import read_plan, read_table
 from spendmatch.sources.upsert_table import Change, UpsertTable
-from spendmatch.sources.writers import export_csv, write_table
+from spendmatch.sources.writers import compression_for, export_csv, write_table
 
 
 def _read_inputs(spark: SparkSession, delivery: str, plan: str) -> tuple[DataFrame, DataFrame]:
@@ -27,7 +27,7 @@ def _read_inputs(spark: SparkSession, delivery: str, plan: str) -> tuple[DataFra
 
 def _export(bill: DataFrame, out: str, run_date: date) -> DataFrame:
     bill = materialize(bill, "bill")
-    export_csv(bill, out, f"cost_match_{run_date - timedelta(days=1):%Y%m%d}")
+    export_csv(bill, out, f"cost_match_{run_date - timedelta(days=1):%Y%m%d}", compression=compression_for(bill))
     return bill
 
 

@@ -5,12 +5,18 @@ folder holds is never touched.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from spendmatch.sources.folders import Location, plain_name
 
+Compression = Literal["none", "gzip"]
+
+# About what a spreadsheet can open. Only programs read a longer export, and they read gzip as well.
+PLAIN_EXPORT_ROWS = 1_000_000
+
 # RFC 4180 quoting. Spark would otherwise escape quotes with a backslash and trim the padding of names.
 CSV_DIALECT = {
     "header": True,
@@ -43,10 +49,17 @@ def write_side_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return write_table(rows.hint("rebalance"), folder, name)
 
 
-def export_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
+def compression_for(stored: DataFrame) -> Compression:
+    """Gzip for a long table. As plain text, a bill takes some thirty times the space that it does as Parquet."""
+    return "gzip" if stored.count() > PLAIN_EXPORT_ROWS else "none"
+
+
+def export_csv(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), compression: Compression = "none"
+) -> None:
     """Replace the export ``<folder>/<name>``: UTF-8 part files, each with a header, nulls as empty fields."""
-    writer = replacing_writer(clustered(rows, partition_by), partition_by)
-    writer.options(**CSV_DIALECT).csv(f"{folder}/{plain_name(name)}")
+    writer = replacing_writer(clustered(rows, partition_by), partition_by).option("zlib.compress.level", "THREE")
+    writer.options(**CSV_DIALECT).csv(f"{folder}/{plain_name(name)}", compression=compression)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
