@@ -26,7 +26,7 @@ from spendmatch.queries.standard import (
     unpacked,
 )
 from spendmatch.sources.scratch import scratch_folder
-from spendmatch.sources.writers import export_csv, read_export
+from spendmatch.sources.writers import Compression, export_csv, read_export
 
 LINES_PER_HEADER = """
 SELECT h.placement_key, h.month_start, h.planned_cost, coalesce(l.lines, 0) AS lines
@@ -163,9 +163,9 @@ def preview_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.preview(fiscal_plan(spark, data_dir))
 
 
-def _through_csv(rows: DataFrame, schema: StructType) -> DataFrame:
+def _through_csv(rows: DataFrame, schema: StructType, compression: Compression = "none") -> DataFrame:
     out = scratch_folder(rows.sparkSession, "export")
-    export_csv(rows, out, "rows")
+    export_csv(rows, out, "rows", compression=compression)
     return read_export(rows.sparkSession, f"{out}/rows", schema)
 
 
@@ -175,8 +175,8 @@ def export_plan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_cost_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bill as the receiver of its CSV export reads it."""
-    return _through_csv(billing.cost_match(*delivery_and_plan(spark, data_dir)), schemas.BILL)
+    """The bill as the receiver of its gzipped CSV export reads it."""
+    return _through_csv(billing.cost_match(*delivery_and_plan(spark, data_dir)), schemas.BILL, "gzip")
 
 
 def plan_export_label(spark: SparkSession, data_dir: str) -> DataFrame:

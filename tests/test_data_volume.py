@@ -7,6 +7,7 @@ import pytest
 
 from spendmatch import schemas
 from spendmatch.plans.billing import export_bill
+from spendmatch.queries import steps
 from spendmatch.queries.standard import paths_of
 from spendmatch.sources import writers
 from tests.rows import bag, data_folder
@@ -30,3 +31,9 @@ def test_a_long_bill_is_gzipped_and_replaces_a_plain_one(spark, tmp_path, month,
     bill = export_bill(spark, *inputs, month, RUN_DATE)
     assert {gzip.decompress(part.read_bytes())[:14] for part in export.glob("part-*")} == {b"delivery_date,"}
     assert bag(writers.read_export(spark, str(export), schemas.BILL)) == bag(bill)
+
+
+def test_the_bill_is_read_back_from_gzipped_parts(spark, month):
+    bill = steps.export_cost_csv(spark, month)
+    assert {name[-7:] for name in bill.inputFiles()} == {".csv.gz"}
+    assert bag(bill, "delivery_date", "delivered_cost") == bag((day, 10) for day in DAYS)
