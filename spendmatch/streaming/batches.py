@@ -28,10 +28,11 @@ _ANY_FILE_AGE = "36500d"
 ApplyBatch = Callable[[DataFrame, Change], object]
 
 
-def watch(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader for the files that appear in a folder. A missing folder is an error."""
+def watch(spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader for the files that appear in a folder, so many or all at a time. A missing folder is an error."""
     Location(spark, folder).require()
-    return spark.readStream.options(path=folder, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    reader = spark.readStream.options(path=folder, maxFileAge=_ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def arriving_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

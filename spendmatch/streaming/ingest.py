@@ -47,7 +47,9 @@ def stream_reports(
     def append(names: DataFrame, change: Change) -> None:
         load_files(names.union(more) if (more := unwatched()) else names)
 
-    arrivals = watch(spark, landing).format("binaryFile").schema(_BINARY_FILE).load(pathGlobFilter=f"*{_RAW_ENDING}")
+    # Every batch lists the whole folder, so a backlog taken in batches of a fixed size would take quadratic time.
+    reader = watch(spark, landing, files_per_batch=None)
+    arrivals = reader.format("binaryFile").schema(_BINARY_FILE).load(pathGlobFilter=f"*{_RAW_ENDING}")
     if waiting := unwatched():
         load_files(waiting)
     return start_batches(arrivals.select(*scanned_file()).select("file_name"), checkpoint, append, every)
