@@ -14,7 +14,6 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from spendmatch import schemas
 from spendmatch.sources import numbering
 from spendmatch.sources.archive import DRAFT_PREFIX, copy_renamed
-from spendmatch.sources.folders import Location
+from spendmatch.sources.folders import Location, in_few_tasks, scanned_names
 from spendmatch.sources.scratch import scratch_folder
 from spendmatch.sources.stores import read_table
 
@@ -134,15 +133,14 @@ def _open_folder(spark: SparkSession, folder: str, ending: str, whole_file_bytes
     Location(spark, folder).require()
     scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{ending}")
     can_open, is_large = ~F.col("_metadata.file_name").contains(":"), F.col("file_bytes") > whole_file_bytes
-    whole, in_blocks = scan.where(can_open).select(*scanned_file(), F.col("content").cast("string")), None
-    sizes = whole.select(*_LISTED)
+    whole = in_few_tasks(scan.where(can_open).select(*scanned_file(), F.col("content").cast("string")))
+    sizes, in_blocks = whole.select(*_LISTED), None
     if not sizes.where(is_large).isEmpty():
         lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{ending}").where(can_open)
         line = F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text")
         whole, in_blocks = whole.where(~is_large), lines.select(*scanned_file(), *line).where(is_large)
 
-    indexed = (unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles())
-    names = pa.table({"file_name": pa.array([name for name in indexed if ":" not in name], pa.string())})
+    names = pa.table({"file_name": pa.array([name for name in scanned_names(scan) if ":" not in name], pa.string())})
     listing = spark.createDataFrame(names).join(sizes, "file_name", "left").fillna(0, ["file_bytes"])
     awkward = awkward_files(spark, folder, ending, whole_file_bytes)
     return TextFiles(listing.union(awkward.listing) if awkward else listing, whole, in_blocks, awkward)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from spendmatch.sources.append_table import finished_markers, is_append_table, read_loads
-from spendmatch.sources.folders import Location
+from spendmatch.sources.folders import Location, limit_listing_tasks
 from spendmatch.sources.scratch import scratch_scope
 from spendmatch.sources.upsert_table import Change, UpsertTable, is_upsert_table
 
@@ -31,6 +31,7 @@ ApplyBatch = Callable[[DataFrame, Change], object]
 def watch(spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataStreamReader:
     """A reader for the files that appear in a folder, so many or all at a time. A missing folder is an error."""
     Location(spark, folder).require()
+    limit_listing_tasks(spark)
     reader = spark.readStream.options(path=folder, maxFileAge=_ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

@@ -7,6 +7,7 @@ from spendmatch.functions.file_names import run_date_of
 from spendmatch.operators import parsing
 from spendmatch.plans.loads import append_parsed, next_file_load, unloaded_files
 from spendmatch.sources import stores
+from spendmatch.sources.folders import in_few_tasks
 from spendmatch.sources.text_files import awkward_files, open_files, scanned_file
 from spendmatch.sources.upsert_table import Change
 from spendmatch.streaming.batches import start_batches, watch
@@ -45,7 +46,7 @@ def stream_reports(
         return found and found.listing.select("file_name")
 
     def append(names: DataFrame, change: Change) -> None:
-        load_files(names.union(more) if (more := unwatched()) else names)
+        load_files(in_few_tasks(names.union(more) if (more := unwatched()) else names))
 
     # Every batch lists the whole folder, so a backlog taken in batches of a fixed size would take quadratic time.
     reader = watch(spark, landing, files_per_batch=None)
