@@ -109,9 +109,20 @@ class TextFiles:
         return rows.join(self.listing, "file_name", "left_semi") if self.narrowed else rows
 
 
+def _percent_decoded(text: Column) -> Column:
+    """Undo Spark's percent-encoding, which leaves plus signs as they are."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def scanned_partition(name: str) -> Column:
+    """The value in the ``<name>=<value>`` folder of the file being read. Both the folder and its URI escape it."""
+    value = F.substring_index(F.substring_index("_metadata.file_path", f"/{name}=", -1), "/", 1)
+    return _percent_decoded(_percent_decoded(value))
+
+
 def scanned_file() -> list[Column]:
-    """The listing's columns for the file being read. Spark percent-encodes its name, but leaves plus signs."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    """The listing's columns for the file being read."""
+    name = _percent_decoded(F.col("_metadata.file_name"))
     values = name, F.col("_metadata.file_size"), F.col("_metadata.file_modification_time").cast(schemas.TIME)
     return [value.alias(column) for column, value in zip(_LISTED, values)]
 

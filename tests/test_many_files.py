@@ -1,9 +1,10 @@
 """Very many small reports must not cost a task, a listing or a commit each. The reports are made up."""
 
+from spendmatch.plans.report_files import read_staged_reports, stage_reports
 from spendmatch.sources.folders import LISTING_TASKS
 from spendmatch.sources.text_files import open_files
 from spendmatch.streaming import batches, ingest
-from tests.rows import land, report, report_line
+from tests.rows import bag, land, report, report_line
 
 REPORTS = {f"R{n}_2020-03-21_raw.csv": report(report_line(n)) for n in range(40)}
 
@@ -25,3 +26,12 @@ def test_small_files_share_tasks(spark, tmp_path, configure):
     spark.conf.unset(LISTING_TASKS)
     batches.watch(spark, landing)
     assert spark.conf.get(LISTING_TASKS) == "5"
+
+
+def test_staged_reports_keep_their_names_without_partition_discovery(spark, tmp_path):
+    names = ["A", "a+b %20 é春", "US: [x]=1#?", "clean_name=B"]
+    landing = land(tmp_path / "in", {f"{name}_2020-03-21_raw.csv": report(name) for name in names})
+    stage_reports(spark, landing, str(tmp_path))
+    staged = read_staged_reports(spark, str(tmp_path))
+    assert bag(staged) == bag((name, "2020-03-20", f"{name}_2020-03-20.csv") for name in names)
+    assert staged._jdf.queryExecution().analyzed().collectLeaves().head().relation().partitionSchema().isEmpty()
