@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendmatch.operators import parsing
 from spendmatch.operators.report_review import footer_verdicts
-from spendmatch.sources.folders import Location
+from spendmatch.sources.folders import Location, in_few_tasks, limit_listing_tasks
 from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.text_files import open_files, scanned_partition
 from spendmatch.sources.writers import write_ordered_text, write_side_table, write_table
@@ -40,10 +40,12 @@ def read_staged_reports(spark: SparkSession, staging: str) -> DataFrame:
     """Each staged ``line`` with its ``business_date`` and ``clean_name``. A missing staging folder is an error."""
     folder = f"{staging}/{_CLEAN_REPORTS}"
     Location(spark, folder).require()
+    limit_listing_tasks(spark)
     # Discovering a partition for each report would keep Spark planning for far longer than it reads.
     files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     day, report = scanned_partition("business_date").cast("date"), scanned_partition("clean_name")
-    return files.select(F.col("value").alias("line"), day.alias("business_date"), report.alias("clean_name"))
+    lines = files.select(F.col("value").alias("line"), day.alias("business_date"), report.alias("clean_name"))
+    return in_few_tasks(lines)
 
 
 def trim_reports(
