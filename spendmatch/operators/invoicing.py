@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.functions.dates import month_label, month_start
 from spendmatch.functions.measures import money_sum, money_total, total
-from spendmatch.operators.billing import SEARCH_CAMPAIGNS, billable, price_days, with_child_count
-from spendmatch.operators.rollup import rollup_delivery
+from spendmatch.operators.billing import SEARCH_CAMPAIGNS, billable, planned, price_days, with_child_count
+from spendmatch.operators.rollup import PLACEMENT_DAY, rollup_delivery, without_names
 from spendmatch.operators.skew import skew_join
 from spendmatch.operators.snapshots import with_snapshot_in_force
 
@@ -53,6 +53,31 @@ def with_state(bills: DataFrame, claimed: DataFrame) -> DataFrame:
     return marked.select(*bills.columns, state.alias("state"))
 
 
+def _days_as_known(delivery: DataFrame, closes: Sequence[date]) -> DataFrame:
+    """Each daily group once for every close that learns of rows of it, with its sums by then.
+
+    They hold from the close ``known_from`` to just before the close ``known_until``, which is null for the last.
+    """
+    closing_day = closes[0].day
+    due = F.greatest("business_date", F.add_months(month_start("delivery_date"), 1))
+    next_close = F.date_add(F.last_day(F.date_sub(due, closing_day)), closing_day)
+    dated = delivery.where(F.col("delivery_date").isNotNull() & (F.col("business_date") <= closes[-1]))
+    dated = without_names(dated).withColumn("known_from", F.greatest(next_close, F.lit(closes[0])))
+    so_far = Window.partitionBy(*PLACEMENT_DAY, "names", "placement_cost_structure").orderBy("known_from")
+    sums = {name: F.sum(name).over(so_far) for name in schemas.MEASURES}
+    arrivals = rollup_delivery(dated, spelled=False, also_by=["names", "known_from"])
+    return arrivals.withColumns(sums | {"known_until": F.lead("known_from").over(so_far)})
+
+
+def _plans_in_force(plan: DataFrame, closes: Sequence[date]) -> DataFrame:
+    """The snapshots that price a close, with their child counts, ``in_force_from`` and exclusive ``in_force_until``."""
+    dates = plan.sparkSession.range(1).select(F.explode(F.lit(list(closes))).alias("close_date"))
+    bounds = F.min("close_date").alias("in_force_from"), F.add_months(F.max("close_date"), 1).alias("in_force_until")
+    periods = with_snapshot_in_force(dates, "close_date", plan).groupBy("snapshot_date").agg(*bounds)
+    in_force = plan.join(F.broadcast(periods), "snapshot_date").distinct()
+    return with_child_count(in_force, ["month_label", "snapshot_date"])
+
+
 def ledger_entries(
     delivery: DataFrame, plan: DataFrame, posted: DataFrame, closes: Sequence[date], exclude: str = SEARCH_CAMPAIGNS
 ) -> DataFrame:
@@ -60,29 +85,28 @@ def ledger_entries(
 
     A close prices the finished months from what was known on its day, delivery and plan alike. A placement month
     gets an entry where that balance differs from the one before: an invoice right after the month, else an
-    adjustment. Days are summed before they are copied to the closes that know them.
+    adjustment. A day is priced once for each run of closes over which neither its sums nor the plan change. That cost
+    enters the balance at the run's first close, and leaves it at the close after the run.
     """
-    close_date = F.col("close_date")
-    known_from = F.greatest("business_date", F.add_months(month_start("delivery_date"), 1)).alias("known_from")
-    dated = billable(delivery, exclude).where(F.col("delivery_date").isNotNull()).select("*", known_from)
-    arrivals = rollup_delivery(dated.where(F.col("business_date") <= closes[-1]), spelled=False, also_by=["known_from"])
-    known = arrivals.withColumn("close_date", F.explode(F.lit(list(closes)))).where(close_date >= F.col("known_from"))
-    daily = with_snapshot_in_force(rollup_delivery(known, spelled=False, also_by=["close_date"]), "close_date", plan)
-    sized = with_child_count(plan.distinct(), ["month_label", "snapshot_date"])
-    bills = price_days(daily, sized, ["snapshot_date"], carry=["close_date"])
-    balances = bills.groupBy("close_date", *_billed_month()).agg(money_total("delivered_cost").alias("cost"))
-
-    # A balance counts at its own close, and is what the next one starts from.
-    own = F.struct(close_date, F.lit(True).alias("is_own"))
-    following = F.struct(F.add_months(close_date, 1).alias("close_date"), F.lit(False).alias("is_own"))
-    sides = balances.select(*PLACEMENT_MONTH, "cost", F.inline(F.array(own, following)))
-    sides = sides.union(posted.select(*PLACEMENT_MONTH, "amount", F.lit(closes[0]), F.lit(False)))
-    balance, before = (money_total(F.when(F.col("is_own") == is_own, F.col("cost"))) for is_own in (True, False))
+    periods = ["known_from", "known_until", "in_force_from", "in_force_until"]
+    days = _days_as_known(billable(delivery, exclude), closes)
+    bills = planned(price_days(days, _plans_in_force(plan, closes), carry=periods))
+    start, end = F.greatest("known_from", "in_force_from"), F.least("known_until", "in_force_until")
+    close_date, cost = F.col("close_date"), F.col("delivered_cost")
+    moves = (F.struct(on.alias("close_date"), by.alias("change")) for on, by in ((start, cost), (end, -cost)))
+    changes = bills.where(start < end).select(*_billed_month(), F.inline(F.array(*moves)))
+
+    # The first close posts the difference between its whole balance and all that was posted before.
+    opening = posted.select(*PLACEMENT_MONTH, F.lit(closes[0]).alias("close_date"), F.col("amount").alias("posted"))
+    balance = F.sum("change").over(Window.partitionBy(*PLACEMENT_MONTH).orderBy(close_date))
     is_invoice = F.col("month_label") == month_label(F.add_months(close_date, -1))
     return (
-        sides.where(close_date <= closes[-1])
+        changes.unionByName(opening, allowMissingColumns=True)
+        .where(close_date <= closes[-1])
         .groupBy("close_date", *PLACEMENT_MONTH)
-        .agg((balance - before).cast(schemas.MONEY_SUM).alias("amount"), balance.alias("balance"))
+        .agg(money_total("change").alias("change"), money_total("posted").alias("posted"))
+        .withColumn("balance", balance.cast(schemas.MONEY_SUM))
+        .withColumn("amount", (F.col("change") - F.col("posted")).cast(schemas.MONEY_SUM))
         .where(F.col("amount") != 0)
         .withColumn("entry_type", F.when(is_invoice, "invoice").otherwise("adjustment"))
         .select(*schemas.LEDGER.names)

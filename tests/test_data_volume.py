@@ -1,21 +1,33 @@
 """How much the jobs write and shuffle. All names and figures are made up for the tests."""
 
 import gzip
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 
 from spendmatch import schemas
+from spendmatch.operators.invoicing import ledger_entries
 from spendmatch.plans.billing import export_bill
 from spendmatch.queries import steps
-from spendmatch.queries.standard import paths_of
+from spendmatch.queries.standard import delivery_and_plan, paths_of
 from spendmatch.sources import writers
+from spendmatch.sources.scratch import no_rows
 from tests.rows import bag, data_folder
 
 RUN_DATE = date(2020, 3, 21)
 DAYS = [f"2020-02-{day:02d}" for day in range(1, 29)]
 
 
+def shuffles_of(rows: DataFrame, *columns: str) -> int:
+    """How many shuffles of the plan carry all of these columns."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert inputs
+    return sum(set(columns) <= set(re.findall(r"(\w+)#", listed)) for listed in inputs)
+
+
 @pytest.fixture
 def month(tmp_path) -> str:
     """A data folder in which one planned placement delivers on 28 days."""
@@ -37,3 +49,10 @@ def test_the_bill_is_read_back_from_gzipped_parts(spark, month):
     bill = steps.export_cost_csv(spark, month)
     assert {name[-7:] for name in bill.inputFiles()} == {".csv.gz"}
     assert bag(bill, "delivery_date", "delivered_cost") == bag((day, 10) for day in DAYS)
+
+
+def test_days_are_shuffled_neither_per_close_nor_with_their_names(spark, month):
+    closes = [date(2020, number, 3) for number in range(2, 13)]
+    entries = ledger_entries(*delivery_and_plan(spark, month), no_rows(spark, schemas.LEDGER), closes)
+    assert shuffles_of(entries, "delivery_date", "close_date") == shuffles_of(entries, "delivery_date", "campaign") == 0
+    assert bag(entries) == bag([("2020-03-03", 1, "Feb-2020", "invoice", 280, 280)])
