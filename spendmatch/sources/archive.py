@@ -12,7 +12,7 @@ from spendmatch.sources.folders import Location
 DRAFT_PREFIX = ".draft-"
 
 
-def _arrow_uri(folder: Location) -> str:
+def arrow_uri(folder: Location) -> str:
     return folder.uri.replace("s3a://", "s3://", 1)
 
 
@@ -24,7 +24,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     """
     target = Location(archive.sparkSession, folder)
     target.make_folder()
-    uri = _arrow_uri(target)
+    uri = arrow_uri(target)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
@@ -44,7 +44,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
 def copy_renamed(names: DataFrame, source: str, target: str) -> None:
     """Have the executors copy each ``<source>/<file_name>`` to ``<target>/<new_name>``."""
-    uris = [_arrow_uri(Location(names.sparkSession, folder)) for folder in (source, target)]
+    uris = [arrow_uri(Location(names.sparkSession, folder)) for folder in (source, target)]
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (old_files, old_root), (new_files, new_root) = map(FileSystem.from_uri, uris)

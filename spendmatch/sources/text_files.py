@@ -59,8 +59,8 @@ class TextFiles:
     """The files that were there when a location was opened. One that lands later is not among them.
 
     ``listing`` has the ``file_name``, ``file_bytes`` and ``landed_at`` of each; the time may be null for an empty
-    one. When rows are asked for ``in_order``, a file's rows lie in successive partitions, which is what
-    ``write_ordered_text`` needs.
+    one. When rows are asked for ``in_order``, a file's rows lie in successive partitions and a small file's in
+    one, which ``write_ordered_text`` writes fastest.
     """
 
     listing: DataFrame

@@ -8,15 +8,20 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendmatch.sources.folders import Location, plain_name
+from spendmatch.sources.scratch import materialize
+from spendmatch.sources.single_parts import write_single_parts
 
 Compression = Literal["none", "gzip"]
 
 # About what a spreadsheet can open. Only programs read a longer export, and they read gzip as well.
 PLAIN_EXPORT_ROWS = 1_000_000
 
+SINGLE_PART_BYTES = 16 * 1024 * 1024
+
 # RFC 4180 quoting. Spark would otherwise escape quotes with a backslash and trim the padding of names.
 CSV_DIALECT = {
     "header": True,
@@ -75,9 +80,20 @@ def write_ordered_text(
 ) -> None:
     """Write one line of ``text`` per row to ``<folder>/<name>``, replacing only the partitions that get rows.
 
-    Nothing is shuffled: a file's rows must already lie in successive partitions of ``rows``. Its part
-    files, read in the order of their names, then give its lines in order.
+    A partition's part files, read in the order of their names, give its lines in order. A small one whose rows lie
+    in one task is written as a single part, and Spark's writer takes the rest. No partition value is null or empty.
     """
-    lines = rows.sortWithinPartitions(*partition_by, order_by).select(*partition_by, text)
-    writer = replacing_writer(lines, partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.text(f"{folder}/{plain_name(name)}")
+    path, keys = f"{folder}/{plain_name(name)}", list(partition_by)
+    rows = rows.select(*(F.col(key).cast("string") for key in keys), order_by, text)
+    is_large = (F.min("task") != F.max("task")) | (F.sum(F.octet_length(text) + 1) > SINGLE_PART_BYTES)
+    sizes = rows.withColumn("task", F.spark_partition_id()).groupBy(*keys).agg(is_large.alias("is_large"))
+    large = materialize(sizes.where("is_large").select(*keys), "large-partitions")
+
+    in_order = F.sort_array(F.collect_list(F.struct(order_by, text)))[text]
+    content = F.concat(F.array_join(in_order, "\n", ""), F.lit("\n")).alias("content")
+    small = rows.join(large, keys, "left_anti").groupBy(*keys).agg(content)
+    rest = large.union(write_single_parts(small, path, keys))
+    if not rest.isEmpty():
+        lines = rows.join(rest, keys, "left_semi").repartitionByRange(*keys, order_by)
+        lines = lines.sortWithinPartitions(*keys, order_by).select(*keys, text)
+        replacing_writer(lines, keys).option("partitionOverwriteMode", "dynamic").text(path)
