@@ -103,15 +103,15 @@ def overbilling(delivery: DataFrame, plan: DataFrame) -> DataFrame:
     return adjustments(price_days(daily, with_child_count(plan)), price_days(daily, payable_plan(plan)))
 
 
-def add_delivery(bill: DataFrame, daily: DataFrame, sized_plan: DataFrame) -> DataFrame:
-    """The bill once further rolled-up delivery is added to it.
+def add_delivery(bill: DataFrame, arrived: DataFrame, sized_plan: DataFrame) -> DataFrame:
+    """The bill once further delivery, rolled up or not, is added to it.
 
     The placement days that get new rows are summed again and priced once, so a day that arrives in
     pieces is not charged its flat fee for each. All other rows pass through untouched.
     """
     # Wrapping the key in a struct makes null ids and null dates match each other.
-    touched = daily.select(F.struct("placement_id", "delivery_date").alias("day_key")).distinct()
+    touched = arrived.select(F.struct("placement_id", "delivery_date").alias("day_key")).distinct()
     bill = bill.withColumn("day_key", F.struct(F.col("delivery_placement_id").alias("placement_id"), "delivery_date"))
     reopened = billed_days(skew_join(bill, touched, ["day_key"], "left_semi"))
-    repriced = price_days(rollup_delivery(reopened.unionByName(daily)), sized_plan)
+    repriced = price_days(rollup_delivery(reopened.unionByName(arrived, allowMissingColumns=True)), sized_plan)
     return skew_join(bill, touched, ["day_key"], "left_anti").drop("day_key").unionByName(repriced)

@@ -9,13 +9,12 @@ from spendmatch import schemas
 from spendmatch.functions.dates import Grain
 from spendmatch.operators import billing, parsing, repricing
 from spendmatch.operators.flattening import INTERACTIVE
-from spendmatch.operators.rollup import rollup_delivery
 from spendmatch.operators.skew import skew_join
 from spendmatch.operators.statements import publisher_statements
 from spendmatch.plans import loads
 from spendmatch.sources import stores
 from spendmatch.sources.folders import Location
-from spendmatch.sources.scratch import cached, materialize
+from spendmatch.sources.scratch import materialize
 from spendmatch.sources.stores import read_plan, read_table
 from spendmatch.sources.upsert_table import Change, UpsertTable
 from spendmatch.sources.writers import compression_for, export_csv, write_table
@@ -65,9 +64,9 @@ def store_bill(
 
 def add_to_bill(bill: UpsertTable, delivery: DataFrame, sized_plan: DataFrame, exclude: str, *changes: Change) -> None:
     """Add new delivery rows to a bill table, rewriting only the partitions that they touch."""
-    with cached(rollup_delivery(billing.billable(delivery, exclude))) as daily:
-        touched = bill.partitions_of(daily)
-        bill.replace(repricing.add_delivery(bill.read(touched), daily, sized_plan), touched, *changes)
+    arrived = billing.billable(delivery, exclude)
+    touched = bill.partitions_of(arrived)
+    bill.replace(repricing.add_delivery(bill.read(touched), arrived, sized_plan), touched, *changes)
 
 
 def update_bill(

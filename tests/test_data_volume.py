@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from spendmatch import schemas
+from spendmatch.operators.billing import SEARCH_CAMPAIGNS, payable_plan
 from spendmatch.operators.invoicing import ledger_entries
-from spendmatch.plans.billing import export_bill
+from spendmatch.plans.billing import add_to_bill, export_bill
 from spendmatch.queries import steps
 from spendmatch.queries.standard import delivery_and_plan, paths_of
-from spendmatch.sources import writers
+from spendmatch.sources import stores, writers
 from spendmatch.sources.scratch import no_rows
+from spendmatch.sources.upsert_table import UpsertTable
 from tests.rows import bag, data_folder
 
 RUN_DATE = date(2020, 3, 21)
@@ -56,3 +58,10 @@ def test_days_are_shuffled_neither_per_close_nor_with_their_names(spark, month):
     entries = ledger_entries(*delivery_and_plan(spark, month), no_rows(spark, schemas.LEDGER), closes)
     assert shuffles_of(entries, "delivery_date", "close_date") == shuffles_of(entries, "delivery_date", "campaign") == 0
     assert bag(entries) == bag([("2020-03-03", 1, "Feb-2020", "invoice", 280, 280)])
+
+
+def test_delivery_that_is_added_to_a_bill_is_summed_once(spark, month, monkeypatch):
+    (delivery, plan), plans = delivery_and_plan(spark, month), []
+    monkeypatch.setattr(UpsertTable, "replace", lambda _, rows, *rest: plans.append(rows._jdf.queryExecution()))
+    add_to_bill(stores.bill_table(spark, f"{month}/bill"), delivery, payable_plan(plan), SEARCH_CAMPAIGNS)
+    assert plans[0].analyzed().toString().count("sum(impressions#") == 1
