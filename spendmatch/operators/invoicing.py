@@ -13,6 +13,7 @@ from spendmatch.operators.billing import SEARCH_CAMPAIGNS, billable, planned, pr
 from spendmatch.operators.rollup import PLACEMENT_DAY, rollup_delivery, without_names
 from spendmatch.operators.skew import skew_join
 from spendmatch.operators.snapshots import with_snapshot_in_force
+from spendmatch.sources.scratch import materialize
 
 PLACEMENT_MONTH = ["placement_id", "month_label"]
 
@@ -47,7 +48,7 @@ def claims(daily: DataFrame, bills: DataFrame) -> DataFrame:
 def with_state(bills: DataFrame, claimed: DataFrame) -> DataFrame:
     """Add to the rows of ``client_bills`` the ``state`` that ``claims`` gave their placement month."""
     is_contested = F.col("state") == "contested"
-    contested = claimed.where(is_contested).select("client_key", *PLACEMENT_MONTH, "state")
+    contested = materialize(claimed.where(is_contested).select("client_key", *PLACEMENT_MONTH, "state"), "contested")
     marked = skew_join(bills.select("*", *_billed_month()), contested, ["client_key", *PLACEMENT_MONTH], "left")
     state = F.when(F.col("client_key").isNull(), "unclaimed").otherwise(F.coalesce("state", F.lit("invoiced")))
     return marked.select(*bills.columns, state.alias("state"))

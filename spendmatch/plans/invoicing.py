@@ -13,7 +13,7 @@ from spendmatch.operators.flattening import INTERACTIVE, flatten_all_clients
 from spendmatch.operators.rollup import rollup_delivery
 from spendmatch.sources.scratch import materialize
 from spendmatch.sources.stores import ledger_table, read_plan, read_table
-from spendmatch.sources.writers import export_csv, write_table
+from spendmatch.sources.writers import compression_for, export_csv, write_table
 
 _CLOSES_UP_TO = "closes-to-"
 
@@ -43,7 +43,8 @@ def invoice_clients(
     day = f"{run_date - timedelta(days=1):%Y%m%d}"
     write_table(rows.where(~is_invoiced), out, f"held_back_{day}", ["state"])
     invoices = rows.where(is_invoiced).select("client_key", *schemas.BILL.names)
-    export_csv(invoices.withColumn("client", folder_value("client_key")), out, f"invoices_{day}", ["client"])
+    invoices = invoices.withColumn("client", folder_value("client_key"))
+    export_csv(invoices, out, f"invoices_{day}", ["client"], compression_for(bills))
     return claimed
 
 

@@ -11,6 +11,7 @@ from spendmatch import schemas
 from spendmatch.operators.billing import SEARCH_CAMPAIGNS, payable_plan
 from spendmatch.operators.invoicing import ledger_entries
 from spendmatch.plans.billing import add_to_bill, export_bill
+from spendmatch.plans.invoicing import invoice_clients
 from spendmatch.queries import steps
 from spendmatch.queries.standard import delivery_and_plan, paths_of
 from spendmatch.sources import stores, writers
@@ -65,3 +66,11 @@ def test_delivery_that_is_added_to_a_bill_is_summed_once(spark, month, monkeypat
     monkeypatch.setattr(UpsertTable, "replace", lambda _, rows, *rest: plans.append(rows._jdf.queryExecution()))
     add_to_bill(stores.bill_table(spark, f"{month}/bill"), delivery, payable_plan(plan), SEARCH_CAMPAIGNS)
     assert plans[0].analyzed().toString().count("sum(impressions#") == 1
+
+
+def test_long_invoices_are_gzipped(spark, month, monkeypatch):
+    monkeypatch.setattr(writers, "PLAIN_EXPORT_ROWS", len(DAYS) - 1)
+    invoice_clients(spark, *paths_of(month, "delivery", "plan_source"), month, date(2020, 1, 1), RUN_DATE)
+    exported = spark.read.csv(f"{month}/invoices_20200320", header=True, multiLine=True, escape='"')
+    assert {name[-7:] for name in exported.inputFiles()} == {".csv.gz"}
+    assert bag(exported, "client", "delivery_date") == bag(("acme", day) for day in DAYS)
