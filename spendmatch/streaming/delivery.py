@@ -8,10 +8,11 @@ from pyspark.sql.types import ArrayType, BinaryType
 from spendmatch import schemas
 from spendmatch.functions.dates import Grain
 from spendmatch.functions.measures import total
+from spendmatch.functions.text import DIGEST_BYTES
 from spendmatch.operators.rollup import PLACEMENT_DAY, keyed
 from spendmatch.schemas import DATE, LONG, MONEY_SUM, TEXT, schema_of
 from spendmatch.sources import stores
-from spendmatch.sources.scratch import cached, materialize
+from spendmatch.sources.scratch import cached
 from spendmatch.sources.upsert_table import Change, UpsertTable
 from spendmatch.streaming.batches import follow, require_own
 
@@ -61,18 +62,19 @@ def newest_figures_table(spark: SparkSession, path: str, grain: Grain = "day") -
 
 
 def _first_sightings(batch: DataFrame, seen: UpsertTable, change: Change) -> DataFrame:
-    """Record and return the distinct rows that no earlier batch had.
+    """The distinct rows that no earlier batch had, each as its version, its figures and a ``digest`` of all of it.
 
-    Only a digest of each row is kept. Copies share their business date, so only the batch's own dates are read.
+    Only the digests are kept. Copies share their business date, so only the batch's own dates are read.
     """
 
-    def with_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.unionByName(arrived.join(stored, "digest", "left_anti"))
+    def shortened(digest: Column) -> Column:
+        return F.substring(digest, 1, DIGEST_BYTES).alias("digest")
 
     digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.DELIVERY.names)), 256))
-    with cached(batch.distinct().withColumns({"digest": digest, "first_batch": F.lit(change.name)})) as rows:
-        dates = seen.merge(rows.select(*_SEEN.names), with_unseen, change)
-        return materialize(rows.join(seen.read(dates), ["digest", "first_batch"], "left_semi"), "first-sightings")
+    rows = batch.select(*_VERSION, "impressions", "clicks", "media_cost", shortened(digest)).dropDuplicates(["digest"])
+    earlier = seen.read(seen.partitions_of(batch)).where(F.col("first_batch") != change.name)
+    unseen = rows.join(earlier.select(shortened(F.col("digest"))), "digest", "left_anti")
+    return unseen.withColumn("first_batch", F.lit(change.name))
 
 
 def _with_new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -115,6 +117,8 @@ def stream_newest_figures(
         raise ValueError(f"{table} does not record which rows it has seen; start a new table")
 
     def add(batch: DataFrame, change: Change) -> None:
-        figures.merge(_first_sightings(keyed(batch), seen, change), _with_new_rows, change)
+        with cached(_first_sightings(keyed(batch), seen, change)) as rows:
+            seen.merge(rows.select(*_SEEN.names), lambda stored, new: stored.unionByName(new), change)
+            figures.merge(rows, _with_new_rows, change)
 
     return follow(spark, arrivals, schemas.DELIVERY, checkpoint, add, every)

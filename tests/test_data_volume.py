@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.operators.billing import SEARCH_CAMPAIGNS, payable_plan
@@ -16,7 +17,8 @@ from spendmatch.queries import steps
 from spendmatch.queries.standard import delivery_and_plan, paths_of
 from spendmatch.sources import stores, writers
 from spendmatch.sources.scratch import no_rows
-from spendmatch.sources.upsert_table import UpsertTable
+from spendmatch.sources.upsert_table import Change, UpsertTable
+from spendmatch.streaming.delivery import _SEEN, _first_sightings
 from tests.rows import bag, data_folder
 
 RUN_DATE = date(2020, 3, 21)
@@ -74,3 +76,13 @@ def test_long_invoices_are_gzipped(spark, month, monkeypatch):
     exported = spark.read.csv(f"{month}/invoices_20200320", header=True, multiLine=True, escape='"')
     assert {name[-7:] for name in exported.inputFiles()} == {".csv.gz"}
     assert bag(exported, "client", "delivery_date") == bag(("acme", day) for day in DAYS)
+
+
+def test_streamed_copies_are_found_without_shuffling_names_also_among_whole_digests(spark, month):
+    delivery, _ = delivery_and_plan(spark, month)
+    seen = stores.by_period(spark, f"{month}/seen", _SEEN, "business_date")
+    record = {"digest": F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), "first_batch": F.lit("earlier")}
+    seen.replace(delivery.where(F.col("delivery_date") > DAYS[0]).withColumns(record))
+    rows = _first_sightings(delivery.union(delivery), seen, Change("stream"))
+    assert shuffles_of(rows, "placement") == 0
+    assert bag(rows, "delivery_date") == bag([(DAYS[0],)])
