@@ -23,7 +23,7 @@ from spendmatch.sources.database import DatabaseTable, read_by_position
 from spendmatch.sources.scratch import cached, materialize
 from spendmatch.sources.stores import read_table
 from spendmatch.sources.text_files import open_files
-from spendmatch.sources.writers import write_side_table, write_table
+from spendmatch.sources.writers import lies_together, write_side_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +33,9 @@ class MissingReportError(FileNotFoundError):
 
 
 def import_delivery(spark: SparkSession, source: str, table: str) -> None:
-    """Start a delivery table from existing Parquet data."""
-    stores.delivery_table(spark, table).append(read_table(spark, source, schemas.DELIVERY), "history")
+    """Start a delivery table from existing Parquet data. It is shuffled only if its business dates are scattered."""
+    delivery, rows = stores.delivery_table(spark, table), read_table(spark, source, schemas.DELIVERY)
+    delivery.append(rows, "history", shuffle=not lies_together(rows, delivery.partition_by))
 
 
 def import_plan(spark: SparkSession, source: str, table: str) -> None:

@@ -21,6 +21,7 @@ Compression = Literal["none", "gzip"]
 PLAIN_EXPORT_ROWS = 1_000_000
 
 SINGLE_PART_BYTES = 16 * 1024 * 1024
+_FEW_FILES = 4
 
 # RFC 4180 quoting. Spark would otherwise escape quotes with a backslash and trim the padding of names.
 CSV_DIALECT = {
@@ -42,6 +43,16 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def lies_together(stored: DataFrame, partition_by: str) -> bool:
+    """Whether rows would make only a few files per partition and task even without being ``clustered``.
+
+    Rows in too few tasks to keep half the cores busy never count as such: the shuffle spreads the writing.
+    """
+    pieces = stored.select(F.spark_partition_id().alias("task"), partition_by).distinct()
+    files, tasks, values = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct(partition_by)).first()
+    return 2 * tasks >= stored.sparkSession.sparkContext.defaultParallelism and files <= _FEW_FILES * (tasks + values)
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table ``<folder>/<name>`` and return it as stored."""
     path = f"{folder}/{plain_name(name)}"

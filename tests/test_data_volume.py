@@ -13,13 +13,14 @@ from spendmatch.operators.billing import SEARCH_CAMPAIGNS, payable_plan
 from spendmatch.operators.invoicing import ledger_entries
 from spendmatch.plans.billing import add_to_bill, export_bill
 from spendmatch.plans.invoicing import invoice_clients
+from spendmatch.plans.loads import import_delivery
 from spendmatch.queries import steps
 from spendmatch.queries.standard import delivery_and_plan, paths_of
-from spendmatch.sources import stores, writers
+from spendmatch.sources import append_table, stores, writers
 from spendmatch.sources.scratch import no_rows
 from spendmatch.sources.upsert_table import Change, UpsertTable
 from spendmatch.streaming.delivery import _SEEN, _first_sightings
-from tests.rows import bag, data_folder
+from tests.rows import bag, data_folder, stored
 
 RUN_DATE = date(2020, 3, 21)
 DAYS = [f"2020-02-{day:02d}" for day in range(1, 29)]
@@ -86,3 +87,18 @@ def test_streamed_copies_are_found_without_shuffling_names_also_among_whole_dige
     rows = _first_sightings(delivery.union(delivery), seen, Change("stream"))
     assert shuffles_of(rows, "placement") == 0
     assert bag(rows, "delivery_date") == bag([(DAYS[0],)])
+
+
+@pytest.mark.parametrize(("step", "shuffles"), [(28, 0), (1, 1)], ids=["in load order", "scattered"])
+def test_history_is_shuffled_only_if_its_dates_are_scattered(
+    spark, tmp_path, month, configure, monkeypatch, step, shuffles
+):
+    configure({"spark.sql.files.openCostInBytes": "128m"})
+    files, calls = max(8, spark.sparkContext.defaultParallelism), []
+    day = F.date_add(F.lit(RUN_DATE), (F.floor(F.col("id") / step) % 28).cast("int")).alias("business_date")
+    row = delivery_and_plan(spark, month)[0].drop("business_date").limit(1)
+    history = spark.range(0, 28 * files, 1, files).select(day).crossJoin(F.broadcast(row))
+    monkeypatch.setattr(append_table, "clustered", lambda *given: calls.append(given) or writers.clustered(*given))
+    import_delivery(spark, stored(history, tmp_path / "history"), f"{month}/table")
+    assert len(calls) == shuffles
+    assert bag(stores.delivery_table(spark, f"{month}/table").read()) == bag(history, *schemas.DELIVERY.names)
