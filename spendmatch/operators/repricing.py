@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from spendmatch import schemas
 from spendmatch.functions.measures import day_bit, money_sum
 from spendmatch.functions.pricing import delivered_cost
+from spendmatch.functions.text import digest
 from spendmatch.operators.billing import (
     PLAN_SIDE,
     billable,
     billed_days,
+    is_billable,
     match_plan,
     payable_plan,
     price_days,
     trafficked,
     with_child_count,
 )
-from spendmatch.operators.rollup import PLACEMENT_DAY, keyed, rollup_delivery
+from spendmatch.operators.rollup import PLACEMENT_DAY, keyed, rollup_delivery, without_names
 from spendmatch.operators.skew import skew_join
 
 BILLED_MONTH = ["delivery_placement_id", "delivery_month"]
@@ -67,7 +69,7 @@ def adjustments(old_bill: DataFrame, new_bill: DataFrame) -> DataFrame:
 
 
 def _recounted(delivery: DataFrame, plan: DataFrame, old_times: Column, new_times: Column) -> DataFrame:
-    """The adjustments if each delivery row counts ``new_times`` instead of ``old_times``.
+    """The adjustments if each billable row, given ``without_names``, counts ``new_times`` instead of ``old_times``.
 
     Both versions of a day are summed side by side, so there is one roll-up and one join with the plan.
     """
@@ -76,7 +78,7 @@ def _recounted(delivery: DataFrame, plan: DataFrame, old_times: Column, new_time
         sums[f"in_{side}"] = F.bool_or(times > 0)
         sums[f"{side}_impressions"] = F.sum(F.when(times > 0, F.col("impressions") * times))
         costs[f"{side}_cost"] = F.when(F.col(f"in_{side}"), delivered_cost(f"{side}_impressions"))
-    daily = rollup_delivery(billable(delivery), spelled=False, **sums)
+    daily = rollup_delivery(delivery, spelled=False, also_by=["names"], **sums)
     return _changed_months(match_plan(daily, payable_plan(plan), carry=list(sums)).withColumns(costs))
 
 
@@ -85,16 +87,22 @@ def restatement_credits(delivery: DataFrame, plan: DataFrame) -> DataFrame:
 
     Delivery is read once. Each version is summed before the newest is picked, so a busy day is few rows by then.
     """
-    rows = keyed(delivery).groupBy(*schemas.DELIVERY.names).agg(F.count("*").alias("copies"))
-    versions = rollup_delivery(rows, spelled=False, also_by=["business_date", "copies"])
+    marks = {"whole_row": digest(*schemas.DELIVERY.names), "is_billable": is_billable()}
+    rows = without_names(keyed(delivery).withColumns(marks))
+    # Copies agree in every measure. As aggregates instead of keys, those that set no price are not shuffled.
+    measures = (F.first(name).alias(name) for name in schemas.MEASURES)
+    rows = rows.groupBy(*rows.drop(*schemas.MEASURES).columns).agg(F.count("*").alias("copies"), *measures)
+    versions = rollup_delivery(rows, spelled=False, also_by=["names", "is_billable", "business_date", "copies"])
     is_newest = F.col("business_date") == F.max("business_date").over(Window.partitionBy(*PLACEMENT_DAY))
-    return _recounted(versions.withColumn("due", is_newest.cast("int")), plan, F.col("copies"), F.col("due"))
+    versions = versions.withColumn("due", is_newest.cast("int")).where("is_billable")
+    return _recounted(versions, plan, F.col("copies"), F.col("due"))
 
 
 def late_true_ups(delivery: DataFrame, plan: DataFrame, grace_days: int = 3) -> DataFrame:
     """The adjustments that late rows make to invoices which were cut ``grace_days`` after each month's end."""
     in_time = F.col("business_date") <= F.date_add(F.last_day("delivery_date"), grace_days)
-    return _recounted(delivery.where(F.col("delivery_date").isNotNull()), plan, in_time.cast("int"), F.lit(1))
+    dated = billable(delivery).where(F.col("delivery_date").isNotNull())
+    return _recounted(without_names(dated), plan, in_time.cast("int"), F.lit(1))
 
 
 def overbilling(delivery: DataFrame, plan: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendmatch import schemas
 from spendmatch.operators.billing import SEARCH_CAMPAIGNS, payable_plan
 from spendmatch.operators.invoicing import ledger_entries
+from spendmatch.operators.repricing import late_true_ups, restatement_credits
 from spendmatch.plans.billing import add_to_bill, export_bill
 from spendmatch.plans.invoicing import invoice_clients
 from spendmatch.plans.loads import import_delivery
@@ -102,3 +103,8 @@ def test_history_is_shuffled_only_if_its_dates_are_scattered(
     import_delivery(spark, stored(history, tmp_path / "history"), f"{month}/table")
     assert len(calls) == shuffles
     assert bag(stores.delivery_table(spark, f"{month}/table").read()) == bag(history, *schemas.DELIVERY.names)
+
+
+@pytest.mark.parametrize("recount", [restatement_credits, late_true_ups])
+def test_delivery_is_recounted_without_shuffling_names(spark, month, recount):
+    assert shuffles_of(recount(*delivery_and_plan(spark, month)), "delivery_date", "placement") == 0
