@@ -12,6 +12,7 @@ from spendmatch import schemas
 from spendmatch.operators.billing import SEARCH_CAMPAIGNS, payable_plan
 from spendmatch.operators.invoicing import ledger_entries
 from spendmatch.operators.repricing import late_true_ups, restatement_credits
+from spendmatch.operators.rollup import rollup_delivery
 from spendmatch.plans.billing import add_to_bill, export_bill
 from spendmatch.plans.invoicing import invoice_clients
 from spendmatch.plans.loads import import_delivery
@@ -108,3 +109,14 @@ def test_history_is_shuffled_only_if_its_dates_are_scattered(
 @pytest.mark.parametrize("recount", [restatement_credits, late_true_ups])
 def test_delivery_is_recounted_without_shuffling_names(spark, month, recount):
     assert shuffles_of(recount(*delivery_and_plan(spark, month)), "delivery_date", "placement") == 0
+
+
+def tasks_with(rows: DataFrame, configure) -> list[int]:
+    """How many of the rows each task has, when nothing is broadcast and no tasks are merged."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    return list(bag(rows.select(F.spark_partition_id())).values())
+
+
+def test_the_rollup_keeps_a_placement_month_together(spark, month, configure):
+    delivery, _ = delivery_and_plan(spark, month)
+    assert tasks_with(rollup_delivery(delivery.union(delivery)), configure) == [len(DAYS)]
