@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
-from spendmatch.operators.billing import SEARCH_CAMPAIGNS, payable_plan
+from spendmatch.operators.billing import SEARCH_CAMPAIGNS, billed_days, cost_match, payable_plan
 from spendmatch.operators.invoicing import ledger_entries
 from spendmatch.operators.repricing import late_true_ups, restatement_credits
 from spendmatch.operators.rollup import rollup_delivery
@@ -120,3 +120,10 @@ def tasks_with(rows: DataFrame, configure) -> list[int]:
 def test_the_rollup_keeps_a_placement_month_together(spark, month, configure):
     delivery, _ = delivery_and_plan(spark, month)
     assert tasks_with(rollup_delivery(delivery.union(delivery)), configure) == [len(DAYS)]
+
+
+def test_days_recovered_from_a_bill_stay_together(spark, month, configure):
+    delivery, plan = delivery_and_plan(spark, month)
+    days = billed_days(cost_match(delivery, plan.union(plan)))
+    assert bag(days) == bag(rollup_delivery(delivery))
+    assert tasks_with(days, configure) == [len(DAYS)]
