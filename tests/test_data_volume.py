@@ -14,6 +14,7 @@ from spendmatch.operators.invoicing import ledger_entries
 from spendmatch.operators.repricing import late_true_ups, restatement_credits
 from spendmatch.operators.rollup import rollup_delivery
 from spendmatch.plans.billing import add_to_bill, export_bill
+from spendmatch.plans.delivery import _summed_together
 from spendmatch.plans.invoicing import invoice_clients
 from spendmatch.plans.loads import import_delivery
 from spendmatch.queries import steps
@@ -127,3 +128,10 @@ def test_days_recovered_from_a_bill_stay_together(spark, month, configure):
     days = billed_days(cost_match(delivery, plan.union(plan)))
     assert bag(days) == bag(rollup_delivery(delivery))
     assert tasks_with(days, configure) == [len(DAYS)]
+
+
+def test_a_merged_increment_stays_with_its_placement_month(spark, month, configure):
+    delivery, _ = delivery_and_plan(spark, month)
+    merged = _summed_together(rollup_delivery(delivery), delivery)
+    assert bag(merged, "delivery_date", "impressions") == bag((day, 200) for day in DAYS)
+    assert tasks_with(merged, configure) == [len(DAYS)]
