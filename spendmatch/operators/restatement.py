@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
-from spendmatch.functions.dates import month_start
+from spendmatch.functions.dates import day_key, month_start
+from spendmatch.functions.evaluation import computed_once
 from spendmatch.functions.measures import total
 from spendmatch.operators.rollup import PLACEMENT_DAY, keyed
 from spendmatch.operators.skew import skew_join
@@ -22,8 +23,12 @@ def newest_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """All rows of each placement day's newest version. On equal business dates the arriving rows win."""
     rows = stored.withColumn("arriving", F.lit(0)).unionByName(arriving.withColumn("arriving", F.lit(1)))
     rows = keyed(rows).withColumn("version", F.unix_date("business_date") * 2 + F.col("arriving"))
-    newest = rows.groupBy(*PLACEMENT_DAY).agg(F.max("version").alias("version"))
-    return skew_join(rows, newest, [*PLACEMENT_DAY, "version"], "left_semi").select(*schemas.DELIVERY.names)
+    # Sorted, the repeated names compress in the shuffle. Spark would drop a sort that stood directly below the join.
+    rows = rows.sortWithinPartitions(*PLACEMENT_DAY).withColumn("day", computed_once(day_key("delivery_date")))
+    newest = rows.groupBy("placement_id", "day").agg(F.max("version").alias("newest"))
+    # An equality would become a key of the join, and scatter the month again.
+    is_newest = F.col("version") >= F.col("newest")
+    return skew_join(rows, newest, ["placement_id", "day"]).where(is_newest).select(*schemas.DELIVERY.names)
 
 
 def overcount(delivery: DataFrame) -> DataFrame:
