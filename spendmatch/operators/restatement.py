@@ -3,13 +3,14 @@
 A version is the rows that a placement day has under one business date. The newest is the true one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
 from spendmatch.functions.dates import day_key, month_start
 from spendmatch.functions.evaluation import computed_once
 from spendmatch.functions.measures import total
+from spendmatch.functions.text import digest
 from spendmatch.operators.rollup import PLACEMENT_DAY, keyed
 from spendmatch.operators.skew import skew_join
 
@@ -33,17 +34,18 @@ def newest_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
 def overcount(delivery: DataFrame) -> DataFrame:
     """Split each campaign's stored monthly impressions into repeats, superseded versions and clean ones."""
-    rows = keyed(delivery)
+    version = [*PLACEMENT_DAY, "business_date", "campaign_id"]
+    other_columns = digest(*(name for name in schemas.DELIVERY.names if name not in (*version, "impressions")))
     versions = (
-        rows.groupBy(*schemas.DELIVERY.names)
+        keyed(delivery)
+        .groupBy(*version, "impressions", other_columns)
         .agg(F.sum("impressions").alias("with_copies"))
-        .groupBy(*PLACEMENT_DAY, "business_date", "campaign_id")
+        .groupBy(*version)
         .agg(total("with_copies").alias("stored"), total("impressions").alias("original"))
     )
-    newest = rows.groupBy(*PLACEMENT_DAY).agg(F.max("business_date").alias("newest_date"))
     original, superseded = F.col("original"), F.col("business_date") < F.col("newest_date")
     return (
-        skew_join(versions, newest, PLACEMENT_DAY)
+        versions.withColumn("newest_date", F.max("business_date").over(Window.partitionBy(*PLACEMENT_DAY)))
         .groupBy("campaign_id", month_start("delivery_date").alias("month_start"))
         .agg(
             total("stored").alias("stored_impressions"),

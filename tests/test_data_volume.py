@@ -12,7 +12,7 @@ from spendmatch import schemas
 from spendmatch.operators.billing import SEARCH_CAMPAIGNS, billed_days, cost_match, payable_plan
 from spendmatch.operators.invoicing import ledger_entries
 from spendmatch.operators.repricing import late_true_ups, restatement_credits
-from spendmatch.operators.restatement import newest_versions
+from spendmatch.operators.restatement import newest_versions, overcount
 from spendmatch.operators.rollup import rollup_delivery
 from spendmatch.plans.billing import add_to_bill, export_bill
 from spendmatch.plans.delivery import _summed_together
@@ -141,3 +141,9 @@ def test_a_merged_increment_stays_with_its_placement_month(spark, month, configu
 def test_the_newest_versions_of_a_placement_month_stay_together(spark, month, configure):
     delivery, _ = delivery_and_plan(spark, month)
     assert tasks_with(newest_versions(delivery, delivery), configure) == [len(DAYS)]
+
+
+def test_the_overcount_reads_delivery_once_and_shuffles_no_names(spark, month):
+    counts = overcount(delivery_and_plan(spark, month)[0])
+    assert shuffles_of(counts, "placement") == 0
+    assert counts._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
