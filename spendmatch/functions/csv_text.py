@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringT
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _FIELD_IN_FILE = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
+_MINIMAL_FIELD = rf'(?:"[^",\r\n]*+(?:""|[,\r\n]){_INSIDE_QUOTES}"|[^",\r\n]*+)'
 
 _VALUE_PATTERNS = {
     DateType: r"\A(?!0000)\d{4}-\d{2}-\d{2}\z",
@@ -50,6 +51,13 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def count_fields(record: Column) -> Column:
+    """How many fields ``split_fields`` would give, without building them."""
+    bare = F.regexp_replace(F.concat(F.lit(","), record), rf',"{_INSIDE_QUOTES}', ",")
+    commas = F.when(record.contains('"'), F.regexp_count(bare, F.lit(",")))
+    return F.when(record == "", 0).otherwise(commas.otherwise(F.regexp_count(record, F.lit(",")) + 1))
+
+
 def _quote_if_needed(value: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(value.rlike('[",\r\n]'), quoted).otherwise(value)
@@ -60,6 +68,13 @@ def join_fields(values: Column) -> Column:
     return F.array_join(F.transform(values, _quote_if_needed), ",")
 
 
+def minimally_quoted(record: Column) -> Column:
+    """The record with quotes only where they are needed. One that is already so is not taken apart."""
+    is_minimal = record.rlike(rf"\A{_MINIMAL_FIELD}(?:,{_MINIMAL_FIELD})*+\z")
+    needs_work = (record.contains('"') | record.contains("\r") | record.contains("\n")) & ~is_minimal
+    return F.when(needs_work, join_fields(split_fields(record))).otherwise(record)
+
+
 def parse_value(text: Column, kind: DataType) -> Column:
     """A field's value in the given type; null if the field is empty or does not fit.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructType
 
 from spendmatch import schemas
-from spendmatch.functions.csv_text import ends_inside_quotes, join_fields, parse_value, split_fields
+from spendmatch.functions.csv_text import count_fields, ends_inside_quotes, minimally_quoted, parse_value, split_fields
 from spendmatch.functions.evaluation import computed_once
 from spendmatch.functions.file_names import business_date_of, clean_name_of
 
@@ -27,11 +27,11 @@ def trim_records(records: DataFrame, leading: int = PREAMBLE_LINES, trailing: in
     """Drop each file's first and last records, then renumber the rest and give them minimal quoting."""
     kept = records.where(F.col("record_no").between(leading + 1, F.col("record_count") - trailing))
     record = F.col("record")
-    return kept.withColumn("fields", split_fields(record)).select(
+    return kept.select(
         "file_name",
         (F.col("record_no") - leading).alias("record_no"),
-        F.size("fields").alias("field_count"),
-        F.when(record.rlike('["\r]'), join_fields(F.col("fields"))).otherwise(record).alias("record"),
+        count_fields(record).alias("field_count"),
+        minimally_quoted(record).alias("record"),
     )
 
 

@@ -1,7 +1,10 @@
 """Very many small reports must not cost a task, a listing or a commit each. The reports are made up."""
 
+from pyspark.sql import functions as F
+
+from spendmatch.functions import csv_text
 from spendmatch.plans.report_files import read_staged_reports, stage_reports, trim_reports
-from spendmatch.sources.folders import LISTING_TASKS
+from spendmatch.sources.folders import LISTING_TASKS, Location
 from spendmatch.sources.single_parts import SINGLE_PART
 from spendmatch.sources.text_files import open_files
 from spendmatch.streaming import batches, ingest
@@ -58,3 +61,19 @@ def test_trimmed_reports_are_single_parts(spark, tmp_path):
     trim_reports(spark, land(tmp_path / "in", REPORTS), str(tmp_path))
     parts = (tmp_path / "trimmed_reports" / f"file_name={name}" / SINGLE_PART for name in REPORTS)
     assert [part.read_text().splitlines() for part in parts] == [text.splitlines()[11:-1] for text in REPORTS.values()]
+
+
+def test_records_that_need_no_requoting_are_not_taken_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_text, "_unquote", lambda field: F.raise_error(field).cast("string"))
+    counts = {'1,"a, b",': 3, '"a ""b""","c\r\nd"': 2, "a,b": 2, "": 0}
+    records = trim_reports(spark, land(tmp_path / "in", {"r.csv": report(*counts)}), str(tmp_path), leading=12)
+    assert bag(records, "record", "field_count") == bag(counts.items())
+
+
+def test_files_are_looked_up_only_if_a_name_fits(spark, tmp_path, monkeypatch):
+    folder, pattern = Location(spark, land(tmp_path / "a b%20", REPORTS)), "{_*,.*,*:*}"
+    listings, list_status = [], folder._files.listStatus
+    monkeypatch.setattr(folder._files, "listStatus", lambda *given: listings.append(given) or list_status(*given))
+    assert folder.files_like(pattern) == [] and not listings
+    land(tmp_path / "a b%20", {"_two\nlines.csv": "abc"})
+    assert [(file.name, file.size) for file in folder.files_like(pattern)] == [("_two\nlines.csv", 3)]

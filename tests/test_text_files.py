@@ -5,12 +5,13 @@ import io
 import random
 import re
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendmatch import schemas
-from spendmatch.functions.csv_text import join_fields, split_fields
+from spendmatch.functions.csv_text import count_fields, join_fields, minimally_quoted, split_fields
 from spendmatch.operators.parsing import parse_csv
 from spendmatch.plans.report_files import stage_reports, trim_reports
 from spendmatch.sources.archive import unpack_archive
@@ -101,6 +102,13 @@ def test_fields_survive_joining_and_splitting(spark):
     assert joined.select(split_fields(F.col("text"))).first()[0] == values
 
 
+def test_counting_and_requoting_agree_with_splitting_for_every_short_record(spark):
+    records = [("".join(letters),) for length in range(7) for letters in product('é,"\r\n', repeat=length)]
+    record, fields = F.col("record"), split_fields(F.col("record"))
+    agrees = (count_fields(record) == F.size(fields)) & (minimally_quoted(record) == join_fields(fields))
+    assert spark.createDataFrame(records, "record string").where(agrees).count() == len(records)
+
+
 def test_each_bad_line_gets_its_first_reason(spark):
     reasons = {
         report_line(): None,
