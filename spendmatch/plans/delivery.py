@@ -6,7 +6,7 @@ from spendmatch import schemas
 from spendmatch.functions.dates import Grain
 from spendmatch.operators import activity, delivery_review, parsing
 from spendmatch.operators.restatement import newest_versions, unkeyed
-from spendmatch.operators.rollup import keyed, rollup_delivery
+from spendmatch.operators.rollup import gathered, keyed, rollup_delivery
 from spendmatch.operators.timelines import name_history
 from spendmatch.sources import stores
 from spendmatch.sources.scratch import cached
@@ -18,12 +18,12 @@ from spendmatch.sources.writers import write_side_table, write_table
 
 def write_rollup(spark: SparkSession, delivery: str, out: str) -> DataFrame:
     """Sum all delivery to the daily grain of billing, and store it by month."""
-    daily = rollup_delivery(read_table(spark, delivery, schemas.DELIVERY))
+    daily = rollup_delivery(gathered(read_table(spark, delivery, schemas.DELIVERY)))
     return write_table(daily, out, "daily_delivery", ["month_label"])
 
 
 def _summed_together(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    return rollup_delivery(stored.unionByName(increment, allowMissingColumns=True))
+    return rollup_delivery(gathered(stored.unionByName(increment, allowMissingColumns=True)))
 
 
 def merge_into_rollup(spark: SparkSession, increment: DataFrame, table: str, name: str) -> DataFrame:
